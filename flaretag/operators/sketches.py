@@ -62,6 +62,8 @@ def frequent_words(messages: DataFrame, support: float = 0.001, error: float = 0
         .select("merge_group", F.explode(words(F.col("message"))).alias("word"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n"))
+        # Without a grouping key, a task that gets no sketch would try to combine nothing, and fail.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("total_words"))
         .select("total_words", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
         .where(F.col("count") >= (support - error / 2) * F.col("total_words"))

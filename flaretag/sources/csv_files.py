@@ -12,6 +12,7 @@ DIALECT = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
