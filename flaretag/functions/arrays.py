@@ -95,6 +95,20 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return lists_of(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as single-precision bytes, which Spark moves far faster than arrays."""
+    values = np.ascontiguousarray(matrix, np.float32)
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * (values.shape[1] * values.itemsize)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(values), [None, *map(pa.py_buffer, (offsets, values))])
+
+
+def unpack_rows(packed: pa.BinaryArray) -> np.ndarray:
+    """The matrix behind one or more rows that ``pack_rows`` made."""
+    _, offsets, values = packed.buffers()
+    start, end = np.frombuffer(offsets, np.int32, packed.offset + len(packed) + 1)[[packed.offset, -1]]
+    return np.frombuffer(values[start:end], np.float32).reshape(len(packed), -1)
+
+
 def sum_runs(matrix: np.ndarray, picks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Add up ``matrix[picks]`` in consecutive runs of the given lengths, in double precision.
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,7 +50,20 @@ def label_numbers(packed: Column, labels: Sequence[str]) -> Column:
 
 
 def valid_label_values(packed: Column, labels: Sequence[str]) -> Column:
-    """The 0/1 values in label order, or null unless each label occurs exactly once, with 0 or 1."""
+    """The 0/1 values in label order, or null unless each label occurs exactly once, with 0 or 1.
+
+    Nearly all rows list just the labels, in order. Their digits stand at fixed places, and only the
+    other rows have to be searched.
+    """
+    usual = ITEM_SEPARATOR.join(f"{re.escape(label)}-[01]" for label in labels)
+    item_ends = accumulate(len(f"{label}-0{ITEM_SEPARATOR}".encode()) for label in labels)
+    raw = packed.cast("binary")
+    digits = F.array(*(F.substring(raw, end - 1, 1) for end in item_ends))
+    in_place = F.when(packed.rlike(rf"\A{usual}\z"), digits.cast("array<string>").cast("array<int>"))
+    return in_place.otherwise(_search_label_values(packed, labels))
+
+
+def _search_label_values(packed: Column, labels: Sequence[str]) -> Column:
     zeros, ones = (constant_array([f"{label}-{bit}" for label in labels], "string") for bit in "01")
 
     def read(found: Column) -> Column:

@@ -9,22 +9,23 @@ vocabulary need not fit on any one machine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flaretag.functions import arrays
-from flaretag.functions.skipgrams import PairSettings, training_pairs
+from flaretag.functions.skipgrams import Pairs, PairSettings, training_pairs, words_needed
 from flaretag.operators.lookup import Lookup, Matches
 from flaretag.operators.partitioning import shuffle_rows
 from flaretag.operators.skipgrams import seeded_texts
 from flaretag.operators.splits import SEED
 from flaretag.operators.sums import weighted_mean_vectors
-from flaretag.operators.vocabulary import MIN_COUNT, UNKNOWN_INDEX, build_vocabulary
+from flaretag.operators.vocabulary import MIN_COUNT, build_vocabulary, rank_words
 from flaretag.session import checkpoint
 
 # Vector entries start uniform between minus and plus this value.
@@ -33,7 +34,10 @@ INITIAL_RANGE = 0.05
 _INITIAL_SCALE_AND_BIAS = (1.0, 0.0)
 _OUTPUT_LEARNING_RATE = 0.05
 _TOKEN_WEIGHT = 1e-3
-_PAIRS_SCORED_AT_ONCE = 1024
+_PAIRS_SCORED_AT_ONCE = 512
+
+_PARAMETERS = "idx int, vector binary"
+_SHARDS = "words array<int>, texts array<array<int>>, seeds array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -53,57 +57,45 @@ class EmbeddingSettings:
 
 
 class _Shard:
-    """The shuffled pairs of some texts, with a private copy of the parameters that they touch."""
-
-    def __init__(self, pairs: pa.Scalar, parameters: np.ndarray):
-        self.centers, self.contexts, self.labels = np.frombuffer(pairs.as_buffer(), np.int32).reshape(3, -1)
-        self.vectors = np.ascontiguousarray(parameters[:, :-2])
-        self.scale, self.bias = parameters[0, -2:]
+    """The pairs of some texts, with a private copy of the parameters of their ``words``."""
 
-    def _minibatches(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        columns = self.centers.astype(np.intp), self.contexts.astype(np.intp), self.labels.astype(np.float32)
-        for start in range(0, len(self.labels), size):
-            yield tuple(column[start : start + size] for column in columns)
+    def __init__(self, pairs: Pairs, words: pa.Array, parameters: np.ndarray):
+        self.words = words
+        self.sides = np.stack([pc.index_in(side, words) for side in (pairs.center, pairs.context)])
+        self.labels = pairs.label
+        self.vectors = parameters[:, :-2].copy()
+        self.scale, self.bias = parameters[0, -2:].tolist()
 
-    def descend(self, settings: EmbeddingSettings) -> None:
-        """Go through the pairs once.
+    def train(self, settings: EmbeddingSettings, pass_no: int) -> arrays.Columns:
+        """Go through the pairs once, in random order, and give each word's parameters and their weight.
 
         As in lock-free training, updates to one word within a minibatch overwrite each other. That
-        is three times faster than adding them, and keeps the commonest words from overshooting.
+        is several times faster than adding them, and keeps the commonest words from overshooting.
         """
-        for centers, contexts, labels in self._minibatches(settings.batch_size):
-            left, right = self.vectors[centers], self.vectors[contexts]
-            dots = np.einsum("ij,ij->i", left, right)
-            errors = labels - arrays.sigmoid(self.scale * dots + self.bias)
-            steps = (settings.learning_rate * self.scale * errors)[:, None]
-            self.vectors[centers] = left + steps * right
-            self.vectors[contexts] += steps * left
-            self.scale += _OUTPUT_LEARNING_RATE * errors.dot(dots) / len(errors)
-            self.bias += _OUTPUT_LEARNING_RATE * errors.sum() / len(errors)
-
-    def loss(self) -> float:
-        """The summed cross-entropy of the pairs."""
-        dots = [
-            np.einsum("ij,ij->i", self.vectors[centers], self.vectors[contexts])
-            for centers, contexts, _ in self._minibatches(_PAIRS_SCORED_AT_ONCE)
-        ]
-        return arrays.cross_entropy(self.scale * np.concatenate([[], *dots]) + self.bias, self.labels)
-
-    def parameters(self) -> np.ndarray:
-        """Each word's vector, followed by the scale and the bias."""
-        return np.hstack([self.vectors, np.tile([self.scale, self.bias], (len(self.vectors), 1))])
-
-    def weights(self) -> np.ndarray:
-        """How often each word occurs in the pairs; for the first row, the number of pairs."""
-        counts = sum(np.bincount(side, minlength=len(self.vectors)) for side in (self.centers, self.contexts))
-        counts[0] = len(self.labels)
-        return counts.astype(np.float32)
-
-
-def _shards(batch: pa.RecordBatch, matches: Matches) -> Iterator[_Shard]:
-    fetched = arrays.to_matrix(matches.entries["vector"])
-    for pairs, rows in zip(batch["pairs"], np.split(matches.positions.to_numpy(), np.cumsum(matches.lengths))):
-        yield _Shard(pairs, fetched[rows])
+        order = np.random.default_rng([settings.seed, pass_no]).permutation(len(self.labels))
+        sides, labels = self.sides.take(order, axis=1), self.labels.take(order)
+        for start in range(0, len(order), settings.batch_size):
+            minibatch = slice(start, start + settings.batch_size)
+            both = self.vectors.take(sides[:, minibatch], axis=0)
+            dots = np.vecdot(*both)
+            errors = labels[minibatch] - arrays.sigmoid(self.scale * dots + self.bias)
+            both += np.einsum("spd,p->spd", both[::-1], settings.learning_rate * self.scale * errors)
+            self.vectors[sides[:, minibatch]] = both
+            self.scale += _OUTPUT_LEARNING_RATE * float(errors @ dots) / len(errors)
+            self.bias += _OUTPUT_LEARNING_RATE * float(errors.sum()) / len(errors)
+        weights = np.bincount(sides.ravel(), minlength=len(self.words))
+        weights[0] = len(labels)
+        met = np.flatnonzero(weights)
+        tail = np.tile(np.float32([self.scale, self.bias]), (len(met), 1))
+        parameters = arrays.pack_rows(np.hstack([self.vectors[met], tail]))
+        return {"idx": self.words.take(met), "vector": parameters, "weight": weights[met].astype(np.float32)}
+
+    def measure(self) -> arrays.Columns:
+        """The number of pairs, of positive ones, and their summed cross-entropy."""
+        chunks = np.array_split(self.sides, 1 + len(self.labels) // _PAIRS_SCORED_AT_ONCE, axis=1)
+        dots = np.concatenate([np.vecdot(*self.vectors.take(chunk, axis=0)) for chunk in chunks])
+        loss = arrays.cross_entropy(self.scale * dots + self.bias, self.labels)
+        return {"pairs": [len(dots)], "positives": [np.count_nonzero(self.labels)], "loss": [loss]}
 
 
 class EmbeddingTrainer:
@@ -115,7 +107,10 @@ class EmbeddingTrainer:
 
     def __init__(self, messages: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()):
         self.settings = replace(settings, subsample=settings.subsample and settings.by_frequency)
-        self.vocabulary = build_vocabulary(messages, settings.min_count, settings.by_frequency)
+        if settings.by_frequency:
+            self.vocabulary = rank_words(messages, settings.min_count)
+        else:
+            self.vocabulary = build_vocabulary(messages, settings.min_count, by_frequency=False)
         texts = seeded_texts(messages, self.vocabulary, settings.seed)
         self._texts = checkpoint(shuffle_rows(texts, messages.count(), settings.seed))
         self._parameters = Lookup(checkpoint(self._initial_parameters()), "idx")
@@ -123,20 +118,8 @@ class EmbeddingTrainer:
 
     def train_pass(self) -> None:
         """Go through all texts once."""
-        settings = self.settings
-
-        def train(batch: pa.RecordBatch, matches: Matches) -> arrays.Columns:
-            shards = list(_shards(batch, matches))
-            for shard in shards:
-                shard.descend(settings)
-            return {
-                "idx": matches.keys,
-                "vector": arrays.from_matrix(np.vstack([shard.parameters() for shard in shards])),
-                "weight": np.concatenate([shard.weights() for shard in shards]),
-            }
-
-        before = self._parameters
-        trained = self._over_shards(train, "idx int, vector array<float>, weight float")
+        settings, pass_no, before = self.settings, self.passes_made, self._parameters
+        trained = self._over_shards(lambda shard: shard.train(settings, pass_no), f"{_PARAMETERS}, weight float")
         # With a token weight, the old vector survives only where no shard has met the word.
         copies = trained.union(before.table.withColumn("weight", F.lit(_TOKEN_WEIGHT).cast("float")))
         self._parameters = Lookup(checkpoint(weighted_mean_vectors(copies, "idx")), "idx")
@@ -145,16 +128,7 @@ class EmbeddingTrainer:
 
     def loss(self) -> DataFrame:
         """One row ``(pass_no, positives, negatives, loss)`` as of now, or none without any pair."""
-
-        def measure(batch: pa.RecordBatch, matches: Matches) -> arrays.Columns:
-            shards = list(_shards(batch, matches))
-            return {
-                "pairs": [len(shard.labels) for shard in shards],
-                "positives": [shard.labels.sum() for shard in shards],
-                "loss": [shard.loss() for shard in shards],
-            }
-
-        sums = self._over_shards(measure, "pairs bigint, positives bigint, loss double").agg(
+        sums = self._over_shards(_Shard.measure, "pairs bigint, positives bigint, loss double").agg(
             F.lit(self.passes_made).alias("pass_no"),
             F.sum("positives").alias("positives"),
             (F.sum("pairs") - F.sum("positives")).alias("negatives"),
@@ -164,9 +138,13 @@ class EmbeddingTrainer:
 
     def vectors(self) -> DataFrame:
         """``(word, occurrences, vector)`` for every known word, as of now."""
-        return self.vocabulary.known.join(self._parameters.table, "idx").select(
-            "word", "occurrences", F.slice("vector", 1, self.settings.dimensions).alias("vector")
-        )
+
+        def unpack(batch: pa.RecordBatch) -> arrays.Columns:
+            vectors = arrays.unpack_rows(batch["vector"])[:, :-2]
+            return {**arrays.columns_of(batch), "vector": arrays.from_matrix(vectors)}
+
+        packed = self.vocabulary.known.join(self._parameters.table, "idx")
+        return arrays.map_batches(packed, unpack, "word string, occurrences bigint, vector array<float>")
 
     def _initial_parameters(self) -> DataFrame:
         dimensions, seed = self.settings.dimensions, np.array([self.settings.seed])
@@ -176,27 +154,30 @@ class EmbeddingTrainer:
             uniform = arrays.random_bits(word_seeds[:, None], np.arange(dimensions)) / 2.0**64
             tail = np.tile(_INITIAL_SCALE_AND_BIAS, (len(batch), 1))
             parameters = np.hstack([INITIAL_RANGE * (2 * uniform - 1), tail])
-            return {"idx": batch["idx"], "vector": arrays.from_matrix(parameters)}
+            return {"idx": batch["idx"], "vector": arrays.pack_rows(parameters)}
 
-        return arrays.map_batches(self.vocabulary.table.select("idx"), draw, "idx int, vector array<float>")
+        return arrays.map_batches(self.vocabulary.table.select("idx"), draw, _PARAMETERS)
 
-    def _over_shards(self, compute, schema: str) -> DataFrame:
+    def _over_shards(self, compute: Callable[[_Shard], arrays.Columns], schema: str) -> DataFrame:
         settings, greatest_index = self.settings, self.vocabulary.greatest_index
         pair_settings = PairSettings(settings.window_size, settings.negative_ratio, settings.subsample)
         # Subsampling leaves most pairs out, so each pass draws anew. Without it, they stay the same.
         draw_no = self.passes_made if settings.subsample else 0
 
-        def make_shard(texts: pa.RecordBatch) -> arrays.Columns:
-            seeds = arrays.random_bits(texts["text_seed"].to_numpy(), draw_no)
-            pairs = training_pairs(texts["indices"], seeds, pair_settings, greatest_index)
-            order = np.random.default_rng(seeds[0]).permutation(len(pairs.label))
-            in_use = np.concatenate([[UNKNOWN_INDEX], pairs.center[order], pairs.context[order]], dtype=np.int32)
-            local = pa.array(in_use).dictionary_encode()
-            packed = np.concatenate([local.indices.to_numpy()[1:], pairs.label[order]], dtype=np.int32)
-            return {"words": [local.dictionary.to_numpy()], "pairs": [packed.tobytes()]}
-
-        shards = arrays.map_batches(self._texts, make_shard, "words array<int>, pairs binary", "indices")
-        return self._parameters.map(shards, "words", compute, schema, block_rows=1)
+        def gather(texts: pa.RecordBatch) -> arrays.Columns:
+            seeds = arrays.random_bits(texts["text_seed"].to_numpy(), draw_no).view(np.int64)
+            words = words_needed(texts["indices"], seeds, pair_settings, greatest_index)
+            columns = {"words": words, "texts": texts["indices"], "seeds": seeds}
+            return {name: arrays.lists_of(values, [len(values)]) for name, values in columns.items()}
+
+        def open_shard(row: pa.RecordBatch, matches: Matches) -> arrays.Columns:
+            texts, seeds = row["texts"].flatten(), row["seeds"].flatten().to_numpy()
+            parameters = arrays.unpack_rows(matches.entries["vector"].take(matches.positions))
+            pairs = training_pairs(texts, seeds, pair_settings, greatest_index)
+            return compute(_Shard(pairs, matches.keys, parameters))
+
+        shards = arrays.map_batches(self._texts, gather, _SHARDS, bounded_by="indices")
+        return self._parameters.map(shards, "words", open_shard, schema, block_rows=1)
 
 
 def learn_word_vectors(messages: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()) -> DataFrame:

@@ -126,13 +126,14 @@ class BandedWeights:
 
 
 def _grow(examples: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
-    return RandomForestClassifier(
+    learner = RandomForestClassifier(
         impurity=settings.criterion,
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         featureSubsetStrategy="onethird",
         seed=settings.seed,
-    ).fit(examples)
+    )
+    return learner.fit(examples).setRawPredictionCol("").setProbabilityCol("")
 
 
 @dataclass(frozen=True)
@@ -176,8 +177,7 @@ class Forest(Classifier):
         # A column per label, not a row, so that nothing has to be shuffled back together.
         for place, label_no in enumerate(self.features.learnable):
             asked = scored.withColumn("features", array_to_vector(F.col("per_label")[place]))
-            answered = self.trees.transform(asked).drop("rawPrediction", "probability")
-            scored = answered.withColumnRenamed("prediction", f"_answer_{label_no}")
+            scored = self.trees.transform(asked).withColumnRenamed("prediction", f"_answer_{label_no}")
             answers[label_no] = F.col(f"_answer_{label_no}")
         return scored.select(*kept, F.array(*answers).cast("array<int>").alias("predicted"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flaretag.functions.columns import digest, null_if_empty, total
 from flaretag.functions.labels import label_numbers, valid_label_values
 from flaretag.operators.labels import discover_labels, label_sets, valid_label_rows
-from flaretag.operators.partitioning import count_copies, salted_join
+from flaretag.operators.partitioning import count_copies, salted_join, spread
 from flaretag.session import checkpoint
 
 MESSAGE_COLUMNS = ("id", "message", "original", "genre")
@@ -61,8 +61,8 @@ def annotations(categories: DataFrame) -> Labelled:
 
 
 def attach_labels(messages: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pair distinct messages with the distinct label sets of their id; the result is distinct too."""
-    return salted_join(messages.where(F.col("id").isNotNull()), sets, "id")
+    """Pair each distinct message with the distinct label sets of its id; the result is distinct too."""
+    return salted_join(messages.where(F.col("id").isNotNull()), sets, "id", collapse=lambda rows: rows.distinct())
 
 
 def clean(messages: DataFrame, categories: DataFrame, keep_texts: bool = True) -> Labelled:
@@ -72,7 +72,7 @@ def clean(messages: DataFrame, categories: DataFrame, keep_texts: bool = True) -
     """
     truth = annotations(categories)
     tidy = tidy_messages(messages) if keep_texts else with_digests(tidy_messages(messages))
-    return Labelled(attach_labels(tidy.distinct(), truth.rows), truth.labels)
+    return Labelled(attach_labels(tidy, truth.rows), truth.labels)
 
 
 def join_counting_copies(
@@ -87,12 +87,13 @@ def join_counting_copies(
         label_rows = valid_label_rows(categories, labels)
     else:
         numbers = label_numbers(F.col("categories"), labels)
-        label_rows = categories.select("id", _or_all_null(numbers, labels).alias("label_values"))
+        label_rows = spread(categories).select("id", _or_all_null(numbers, labels).alias("label_values"))
     joined = salted_join(
-        count_copies(tidy_messages(messages), "message_copies"),
+        tidy_messages(messages),
         count_copies(label_rows, "label_copies"),
         "id",
         "inner" if drop_invalid else "left",
+        collapse=lambda rows: count_copies(rows, "message_copies"),
     )
     return joined.select(
         *MESSAGE_COLUMNS,
@@ -108,7 +109,8 @@ def _or_all_null(values: Column, labels: Sequence[str]) -> Column:
 def unlabelled_messages(messages: DataFrame, categories: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The distinct ``(id, message)`` whose id is null or has no valid label row."""
     labelled = valid_label_rows(categories, labels).select("id", F.lit(True).alias("labelled"))
-    matched = salted_join(messages.select("id", "message").distinct(), labelled.distinct(), "id", "left")
+    texts = messages.select("id", "message")
+    matched = salted_join(texts, labelled.distinct(), "id", "left", collapse=lambda rows: rows.distinct())
     return matched.where(F.col("labelled").isNull()).drop("labelled")
 
 

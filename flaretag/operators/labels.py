@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flaretag.functions import labels as packed
 from flaretag.functions.columns import constant_array, evaluate_once
+from flaretag.operators.partitioning import spread
 
 _FAULTS_BY_PRIORITY = ("repeated", "missing", "above_one", "bad_value")
 
@@ -25,9 +26,9 @@ def discover_labels(categories: DataFrame) -> tuple[str, ...]:
 def valid_label_rows(categories: DataFrame, labels: Sequence[str]) -> DataFrame:
     """``(id, label_values)`` of the rows that have an id and give each label once, as 0 or 1."""
     values = packed.valid_label_values(F.col("categories"), labels)
+    parsed = spread(categories).where(F.col("id").isNotNull()).select("id", values.alias("parsed"))
     # A filter on the parsed values would be pushed below the parsing, and parse each row twice.
-    unless_null = F.explode(F.array_compact(F.array(values)))
-    return categories.where(F.col("id").isNotNull()).select("id", unless_null.alias("label_values"))
+    return parsed.select("id", F.explode(F.array_compact(F.array("parsed"))).alias("label_values"))
 
 
 def label_sets(categories: DataFrame, labels: Sequence[str]) -> DataFrame:

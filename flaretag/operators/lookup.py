@@ -11,7 +11,7 @@ occurrences of ``the`` to one task. Here texts stay whole, and the table comes t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from flaretag.functions import arrays
 from flaretag.functions.columns import total
+from flaretag.operators.partitioning import is_small, salted_join
 from flaretag.session import BROADCAST_BYTES, byte_limit, checkpoint
 
 BLOCK_ROWS = 10_000
@@ -79,6 +80,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return sum(table.agg(*sizes).first()) < byte_limit(table.sparkSession, BROADCAST_BYTES)
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in the one-column table ``keys``. For few keys, ``rows`` is only scanned."""
+    (key,) = keys.columns
+    if is_small(rows):
+        return rows.join(keys, key, "left_semi")
+    distinct = checkpoint(keys.distinct())
+    return rows.join(F.broadcast(distinct), key) if fits_broadcast(distinct) else salted_join(rows, distinct, key)
+
+
 class Lookup:
     """A table with a unique, non-null ``key``, prepared once for any number of lookups.
 
@@ -107,18 +117,22 @@ class Lookup:
         schema: T.StructType | str,
         block_rows: int = BLOCK_ROWS,
     ) -> DataFrame:
-        """Replace each batch of rows with what ``compute`` makes of it and of its keys' matches."""
-        key, shared = self.key, self._broadcast
-        if shared is not None:
-            return arrays.map_batches(
-                rows, lambda batch: compute(batch, _match(batch[keys], shared.value, key)), schema
-            )
-        build = arrays.batch_builder(schema)
+        """Replace each block of rows with what ``compute`` makes of it and of its keys' matches."""
+        key, shared, build = self.key, self._broadcast, arrays.batch_builder(schema)
 
-        def compute_block(block: pa.Table, fetched: pa.Table) -> pa.Table:
-            batch, entries = arrays.one_batch(block), arrays.one_batch(fetched).sort_by(key)
-            return pa.table(build(compute(batch, _match(batch[keys], entries, key))))
+        def compute_block(block: pa.RecordBatch, entries: pa.RecordBatch) -> pa.RecordBatch:
+            return build(compute(block, _match(block[keys], entries, key)))
 
+        def with_whole_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), block_rows):
+                    yield compute_block(batch.slice(start, block_rows), shared.value)
+
+        def with_fetched(block: pa.Table, fetched: pa.Table) -> pa.Table:
+            return pa.table(compute_block(arrays.one_batch(block), arrays.one_batch(fetched).sort_by(key)))
+
+        if shared is not None:
+            return rows.mapInArrow(with_whole_table, schema)
         # Both sides must see each row in the same block, also after a retry: hence the checkpoint.
         serial = F.col("_block")
         blocks = checkpoint(
@@ -129,7 +143,7 @@ class Lookup:
         wanted = blocks.select(serial.alias("_for_block"), F.explode(keys).alias(key)).distinct()
         fetched = wanted.join(self.table, key).select("_for_block", *self.table.columns)
         grouped = blocks.groupBy("_block").cogroup(fetched.groupBy("_for_block"))
-        return grouped.applyInArrow(compute_block, schema)
+        return grouped.applyInArrow(with_fetched, schema)
 
     def derive(
         self, rows: DataFrame, keys: str, compute: Callable[[Matches], arrays.Columns], added: str

@@ -21,10 +21,10 @@ OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 def match_logged_predictions(predictions: DataFrame, truth: Labelled) -> Labelled:
     """Pair each distinct, answered entry of a prediction log with every truth row of its id."""
     answered = predictions.where(F.col("id").isNotNull() & F.col("flagged").isNotNull())
-    distinct = answered.select("prediction_id", "id", "model_name", "flagged").distinct()
+    entries = answered.select("prediction_id", "id", "model_name", "flagged")
+    pairs = salted_join(entries, truth.rows, "id", collapse=lambda rows: rows.distinct())
     predicted = values_of_names(F.col("flagged"), truth.labels)
-    pairs = salted_join(distinct, truth.rows, "id").withColumn("predicted", predicted)
-    return Labelled(pairs.drop("flagged"), truth.labels)
+    return Labelled(pairs.withColumn("predicted", predicted).drop("flagged"), truth.labels)
 
 
 def f1() -> Column:

@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flaretag.functions.columns import constant_array
-from flaretag.session import SALTING_BYTES, byte_limit, checkpoint
+from flaretag.session import SMALL_INPUT_BYTES, byte_limit, checkpoint
 
-_SMALL_BYTES_PER_CORE = 32 << 20
-_MAX_HOT_KEYS = 1000
+_MODEST_BYTES_PER_CORE = 32 << 20
+_MAX_HOT_KEYS = 10_000
 _COPIES_PER_CHUNK = 1000
 
-_FEWEST_ROWS_PER_TASK = 2_500
+_FEWEST_ROWS_PER_TASK = 4_000
 _USUAL_ROWS_PER_TASK = 50_000
 _TASKS_WHEN_SMALL = 8
 _MOST_TASKS = 100_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
+def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. It only ever chooses between plans with the same result."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether there are too few rows for any skew to matter, or to be worth a pass that finds it."""
+    return _estimated_bytes(rows) < byte_limit(rows.sparkSession, SMALL_INPUT_BYTES)
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores. A large one has splits enough and is not shuffled."""
+    """Deal a few modest files out to all cores. A large input has splits enough and is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
+    is_modest = _estimated_bytes(rows) < cores * _MODEST_BYTES_PER_CORE
+    return rows.repartition(cores) if is_modest and len(rows.inputFiles()) < cores else rows
 
 
 def shuffle_rows(rows: DataFrame, row_count: int, seed: int) -> DataFrame:
@@ -65,29 +70,37 @@ def restore_copies(rows: DataFrame) -> DataFrame:
     return few.unionByName(many).withColumn("copy_no", F.explode(numbers)).drop("copies", first)
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join on ``key`` in which no frequent key of ``left`` lands in one task.
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """An inner or left join of ``collapse(left)`` on ``key``, in which no hot key lands in one task.
 
-    The left rows of a hot key are dealt out over all tasks, and its right rows are copied to each.
-    Left rows should be distinct, because their content decides where they go. If either side is
-    too small for skew to matter, this is a plain join.
+    ``collapse`` merges copies of a row, as ``distinct`` or ``count_copies`` do. For ordinary keys it shares
+    the join's shuffle. The rows of a hot key are collapsed before they are shuffled and then dealt
+    out over all tasks by their content, while its right rows are copied to each task.
     """
-    limit = byte_limit(left.sparkSession, SALTING_BYTES)
-    if estimated_bytes(left) < limit:
-        return left.join(right, key, how)
+    if is_small(left):
+        return collapse(left).join(right, key, how)
     salts = _shuffle_partitions(left)
-    is_hot = F.col(key).isin(_hot_keys(left, key, salts))
-    own_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*left.columns), F.lit(salts)))
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    dealt = left.withColumn("_salt", own_salt.otherwise(0))
-    copied = right.withColumn("_salt", F.explode(all_salts))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    is_hot = _is_hot(left, key, salts)
+    ordinary = collapse(left.where(~is_hot).repartition(key)).join(right, key, how)
+    dealt = collapse(left.where(is_hot)).withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(salts)))
+    copied = right.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return ordinary.unionByName(dealt.join(copied, [key, "_salt"], how).drop("_salt"))
+
 
+def _is_hot(rows: DataFrame, key: str, tasks: int) -> Column:
+    """Holds for every key with more than one task's share of the rows, and for a bounded few others.
 
-def _hot_keys(rows: DataFrame, key: str, tasks: int) -> list:
-    """A bounded list, found without a shuffle, of all keys that exceed one task's share of rows."""
-    share = min(max(1 / tasks, 1 / _MAX_HOT_KEYS), 0.1)
-    return [value for value in rows.freqItems([key], share).first()[0] if value is not None]
+    The keys come from a frequent-items sketch, which reads one column and shuffles no rows.
+    """
+    share = min(max(1 / tasks, 1 / _MAX_HOT_KEYS), 0.05)
+    keys = rows.freqItems([key], share).first()[0]
+    return F.when(F.col(key).isNull(), None in keys).otherwise(F.col(key).isin(set(keys) - {None}))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -105,17 +118,21 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
-    """Number rows from 0 without gaps in the given order, and count them.
+def sort_by_hash(rows: DataFrame, column: str) -> DataFrame:
+    """Sort by a 64-bit hash. Its ranges are known to be even, so no pass has to sample them."""
+    tasks = _shuffle_partitions(rows)
+    task = F.shiftright((F.shiftright(column, 32) + (1 << 31)) * tasks, 32)
+    return rows.repartitionById(tasks, task.cast("int")).sortWithinPartitions(column)
+
 
-    The rows are sorted across tasks and each task numbers its own range; only one size per task is
-    collected. The checkpoint pins the ranges, which Spark draws anew for every execution.
+def number_rows(ordered: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Number sorted rows from 0 without gaps, and count them.
+
+    Each task numbers its own range of the order; only one size per task is collected. The checkpoint
+    pins the ranges, which Spark draws anew for every execution of a sort.
     """
-    ranges = checkpoint(
-        rows.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    positions = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = checkpoint(ordered.withColumns(positions))
     extents = sorted(ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (extents[-1][0] + 1 if extents else 0)
     numbered = 0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flaretag.functions import arrays, skipgrams
 from flaretag.functions.columns import uniform_draw
 from flaretag.functions.skipgrams import PairSettings, keep_probability
-from flaretag.operators.partitioning import count_copies, number_rows, restore_copies
+from flaretag.operators.partitioning import count_copies, number_rows, restore_copies, sort_by_hash, spread
 from flaretag.operators.splits import SEED
 from flaretag.operators.vocabulary import Vocabulary
 from flaretag.session import checkpoint
@@ -28,7 +28,7 @@ def seeded_texts(messages: DataFrame, vocabulary: Vocabulary, seed: int, *kept:
     Copies of a row are numbered by ``copy_no`` and so get seeds of their own. The seeds depend on the
     table's content alone, not on its order or layout.
     """
-    copies = restore_copies(count_copies(messages.select("id", "message")))
+    copies = spread(restore_copies(count_copies(messages.select("id", "message"))))
     seeded = copies.withColumn("text_seed", F.xxhash64(F.lit(seed), "copy_no", "id", "message"))
     return vocabulary.encode(seeded, F.col("message"), *kept, "text_seed")
 
@@ -123,7 +123,7 @@ def training_batches(
     together in waves of growing length, until they are full or have seen every text.
     """
     texts = seeded_texts(messages, vocabulary, seed, "id").where(_has_pair(settings.window_size))
-    numbered, text_count = number_rows(texts, ["text_seed"], "text_no")
+    numbered, text_count = number_rows(sort_by_hash(texts, "text_seed"), "text_no")
     cycle = _next_prime(text_count)
     spark = messages.sparkSession
     unfilled = spark.range(1, batches + 1).select(

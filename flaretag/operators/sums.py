@@ -54,7 +54,7 @@ class TaskSums:
 
 
 def weighted_mean_vectors(rows: DataFrame, key: str) -> DataFrame:
-    """The mean ``vector`` of each integer ``key``, weighted by ``weight``.
+    """The mean ``vector``, packed as bytes, of each integer ``key``, weighted by ``weight``.
 
     Rows reach their task sorted by key and are folded as they stream past, so a key's rows are
     never held together.
@@ -63,14 +63,13 @@ def weighted_mean_vectors(rows: DataFrame, key: str) -> DataFrame:
     build = arrays.batch_builder(schema)
 
     def means(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        vectors = (sums[:, 1:] / sums[:, :1]).astype(np.float32)
-        return build({key: keys, "vector": arrays.from_matrix(vectors)})
+        return build({key: keys, "vector": arrays.pack_rows(sums[:, 1:] / sums[:, :1])})
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_key = open_sum = None
         for batch in batches:
             weights = batch["weight"].to_numpy()[:, None]
-            terms = np.hstack([weights, weights * arrays.to_matrix(batch["vector"])])
+            terms = np.hstack([weights, weights * arrays.unpack_rows(batch["vector"])])
             keys, lengths = np.unique(batch[key].to_numpy(), return_counts=True)
             sums = arrays.sum_runs(terms, np.arange(len(terms)), lengths)
             if open_key is not None and open_key[0] == keys[0]:

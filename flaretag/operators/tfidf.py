@@ -42,7 +42,7 @@ def fit_idf(documents: DataFrame, text: str) -> DataFrame:
 
 def index_terms(vocabulary: DataFrame) -> DataFrame:
     """Add ``term_index``, which numbers the terms from 0 in code point order."""
-    numbered, _ = number_rows(vocabulary, ["term"], "term_index")
+    numbered, _ = number_rows(vocabulary.orderBy("term"), "term_index")
     return numbered.withColumn("term_index", F.col("term_index").cast("int"))
 
 

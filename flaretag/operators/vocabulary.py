@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flaretag.functions.text import words
 from flaretag.operators.lookup import Lookup
-from flaretag.operators.partitioning import number_rows
+from flaretag.operators.partitioning import number_rows, spread
 
 # The entry that stands for all words without an index of their own.
 UNKNOWN_WORD = "unk"
@@ -57,30 +57,38 @@ class Vocabulary:
         return lookup.translate(split, "indices", "idx", UNKNOWN_INDEX)
 
 
-def build_vocabulary(
-    messages: DataFrame, min_count: int = MIN_COUNT, by_frequency: bool = True
-) -> Vocabulary:
+def build_vocabulary(messages: DataFrame, min_count: int = MIN_COUNT, by_frequency: bool = True) -> Vocabulary:
     """Number the words that occur ``min_count`` times or more, from 1.
 
     The order is by falling frequency with ties by first appearance, or by first appearance alone.
     Texts appear in the order of ``id`` and ``message``. They are sorted once, after which a word's
     place in the whole corpus is a single number whose minimum aggregates cheaply.
     """
-    in_order = (
+    counts = (
         messages.select("id", "message", F.spark_partition_id().alias("source"))
         # The last key lets the sort share a much-copied text between tasks.
         .orderBy(F.asc_nulls_last("id"), "message", "source")
         .select(F.explode(words(F.col("message"))).alias("word"))
         .withColumn("place", F.monotonically_increasing_id())
+        .groupBy("word")
+        .agg(F.count("*").alias("occurrences"), F.min("place").alias("place"))
     )
-    counted = in_order.groupBy("word").agg(F.count("*").alias("occurrences"), F.min("place").alias("place"))
-    always_present = messages.sparkSession.range(1).select(F.lit(UNKNOWN_WORD), F.lit(0), F.lit(0))
+    return _number_words(counts, min_count, [F.desc("occurrences"), "place"] if by_frequency else ["place"])
+
+
+def rank_words(messages: DataFrame, min_count: int = MIN_COUNT) -> Vocabulary:
+    """Like ``build_vocabulary``, but with ties in alphabetical order, which spares sorting the texts."""
+    counts = count_words(spread(messages), "message").withColumn("place", F.lit(0))
+    return _number_words(counts, min_count, [F.desc("occurrences"), "word"])
+
+
+def _number_words(counts: DataFrame, min_count: int, order: list[Column | str]) -> Vocabulary:
+    always_present = counts.sparkSession.range(1).select(F.lit(UNKNOWN_WORD), F.lit(0), F.lit(0))
     entry = F.when(F.col("occurrences") >= min_count, F.col("word")).otherwise(UNKNOWN_WORD)
     entries = (
-        counted.union(always_present)
+        counts.union(always_present)
         .groupBy(entry.alias("word"))
         .agg(F.sum("occurrences").alias("occurrences"), F.min("place").alias("place"))
     )
-    frequency = [F.desc("occurrences")] if by_frequency else []
-    numbered, size = number_rows(entries, [F.col("word") != UNKNOWN_WORD, *frequency, "place"], "idx")
+    numbered, size = number_rows(entries.orderBy(F.col("word") != UNKNOWN_WORD, *order), "idx")
     return Vocabulary(numbered.select("word", "occurrences", F.col("idx").cast("int")), size - 1)

@@ -28,7 +28,7 @@ def f1_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged model's F1 per label within each genre, to see which channels it fails on."""
     messages, categories = inputs.exports(spark, data_dir)
     truth = annotations(categories)
-    genres = tidy_messages(messages).select("id", "genre").dropna().distinct()
+    genres = tidy_messages(messages).select("id", "genre").dropna()
     by_genre = Labelled(attach_labels(genres, truth.rows), truth.labels)
     scored = metrics.match_logged_predictions(read_table(spark, data_dir, "prediction_log"), by_genre)
     return metrics.label_scores(scored, ["model_name", "genre"]).drop("tn")

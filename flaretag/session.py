@@ -18,14 +18,15 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.flaretag.broadcastBytes"
-SALTING_BYTES = "spark.flaretag.saltingBytes"
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, SALTING_BYTES: 256 << 20}
+SMALL_INPUT_BYTES = "spark.flaretag.smallInputBytes"
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, SMALL_INPUT_BYTES: 16 << 20}
 
 _CONCURRENT_JOBS = 8
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -38,7 +39,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def byte_limit(spark: SparkSession, setting: str) -> int:
-    """The session's value of ``BROADCAST_BYTES`` or ``SALTING_BYTES``."""
+    """The session's value of ``BROADCAST_BYTES`` or ``SMALL_INPUT_BYTES``."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 

@@ -22,6 +22,9 @@ from flaretag.session import run_together
 
 ROWS = "rows"
 
+# A load goes by a name, or by a number if loads come in rising order, as the batches of a stream do.
+Load = str | int
+
 _MANIFESTS = "_manifests"
 
 
@@ -36,9 +39,19 @@ def check_table_name(name: str) -> str:
 class _Manifest:
     version: int = 0
     parts: list[str] = field(default_factory=list)
-    loads: list[str] = field(default_factory=list)
     schemas: dict[str, dict] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
+    load_names: list[str] = field(default_factory=list)
+    last_load_number: int = -1
+
+    def has_load(self, load: Load) -> bool:
+        return load <= self.last_load_number if isinstance(load, int) else load in self.load_names
+
+    def add_load(self, load: Load) -> None:
+        if isinstance(load, int):
+            self.last_load_number = load
+        else:
+            self.load_names.append(load)
 
 
 class Store:
@@ -48,6 +61,7 @@ class Store:
         self.spark = spark
         self.max_parts = max_parts
         self.location = location.rstrip("/")
+        self._version = 0
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -55,9 +69,9 @@ class Store:
         """Whether any write has been completed here."""
         return self._manifest().version > 0
 
-    def has_load(self, load: str) -> bool:
-        """Whether the load of this name has been appended."""
-        return load in self._manifest().loads
+    def has_load(self, load: Load) -> bool:
+        """Whether this load has been appended."""
+        return self._manifest().has_load(load)
 
     def properties(self) -> dict:
         """The properties given to the last ``replace``."""
@@ -73,7 +87,9 @@ class Store:
 
     def superseded(self) -> list[str]:
         """The subfolders of replaced or unfinished writes. Ask while no job is writing here."""
-        unused = set(self._names("part-*")) - set(self._manifest().parts)
+        found = self._files.globStatus(self._path(f"{self.location}/part-*-*")) or []
+        unused = {status.getPath().getName() for status in found if status.isDirectory()}
+        unused -= set(self._manifest().parts)
         return [f"{self.location}/{part}" for part in sorted(unused)]
 
     def read(self, table: str = ROWS) -> DataFrame:
@@ -97,17 +113,17 @@ class Store:
         if write_more:
             write_more(f"{self.location}/{part}")
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        self._commit(_Manifest(version, [part], [], schemas, dict(properties or {})))
+        self._commit(_Manifest(version, [part], schemas, dict(properties or {})))
 
-    def append(self, load: str, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows to each table of the store, unless a load of this name was added before."""
+    def append(self, load: Load, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to each table of the store, unless this load was added before."""
         manifest = self._manifest()
-        if load in manifest.loads:
+        if manifest.has_load(load):
             return
         if not manifest.version:
             manifest.schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         self._add_part(manifest, tables)
-        manifest.loads.append(load)
+        manifest.add_load(load)
         self._commit(manifest)
 
     def compact(self, tables: Mapping[str, DataFrame]) -> None:
@@ -133,7 +149,7 @@ class Store:
 
     def _commit(self, manifest: _Manifest) -> None:
         draft = self._path(f"{self.location}/{_MANIFESTS}/{uuid.uuid4().hex}.draft")
-        final = self._path(f"{self.location}/{_MANIFESTS}/{manifest.version:010d}.json")
+        final = self._manifest_path(manifest.version)
         output = self._files.create(draft, False)
         try:
             output.write(json.dumps(asdict(manifest)).encode())
@@ -142,15 +158,20 @@ class Store:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise RuntimeError(f"another job wrote to {self.location} at the same time")
 
-    def _names(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._path(f"{self.location}/{pattern}")) or []
-        return [status.getPath().getName() for status in found]
+    def _manifest_path(self, version: int):
+        return self._path(f"{self.location}/{_MANIFESTS}/{version:010d}.json")
 
     def _manifest(self) -> _Manifest:
-        names = self._names(f"{_MANIFESTS}/*.json")
-        if not names:
+        """The newest manifest. Versions have no gaps, so strides that double find it without a listing."""
+        stride = 1
+        while stride:
+            if self._files.exists(self._manifest_path(self._version + stride)):
+                self._version, stride = self._version + stride, stride * 2
+            else:
+                stride //= 2
+        if not self._version:
             return _Manifest()
-        source = self._files.open(self._path(f"{self.location}/{_MANIFESTS}/{max(names)}"))
+        source = self._files.open(self._manifest_path(self._version))
         try:
             return _Manifest(**json.loads(bytes(source.readAllBytes())))
         finally:
@@ -182,7 +203,7 @@ class RunningTable:
         self.store = store
         self._merge = merge
 
-    def apply(self, load: str, rows: DataFrame) -> None:
+    def apply(self, load: Load, rows: DataFrame) -> None:
         """Insert new keys and update known ones. Applying a load again changes nothing."""
         self.store.append(load, {ROWS: self._merge(rows)})
         if self.store.needs_compaction():

@@ -40,7 +40,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests, each once."""
-    return read_table(spark, data_dir, "requests").distinct()
+    return spread(read_table(spark, data_dir, "requests").distinct())
 
 
 def stream_table(

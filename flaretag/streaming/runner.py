@@ -51,9 +51,9 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def start(
-    stream: DataFrame, location: str, apply: Callable[[str, DataFrame], None], every: str | None
+    stream: DataFrame, location: str, apply: Callable[[int, DataFrame], None], every: str | None
 ) -> StreamingQuery:
-    """Call ``apply(load, rows)`` for each batch.
+    """Call ``apply(number, rows)`` for each batch.
 
     With an interval such as ``"1 minute"`` the stream keeps running; without, it ends once it has
     caught up with the input.
@@ -61,7 +61,7 @@ def start(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         # Spark needs each batch of a stateful stream run in full, and ``apply`` may read it twice.
-        apply(f"batch {number}", checkpoint(batch))
+        apply(number, checkpoint(batch))
 
     writer = stream.writeStream.option("checkpointLocation", f"{location}/_progress").foreachBatch(apply_batch)
     with _state_on_disk(stream.sparkSession):

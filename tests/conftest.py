@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from flaretag.session import BROADCAST_BYTES, SALTING_BYTES, build_session
+from flaretag.session import BROADCAST_BYTES, SMALL_INPUT_BYTES, build_session
 from tests import awkward
 from tests.support import settings, write_tables
 
@@ -47,6 +47,6 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Make every operator take the path that it takes for tables too large to broadcast."""
-    limits = {BROADCAST_BYTES: 0, SALTING_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    limits = {BROADCAST_BYTES: 0, SMALL_INPUT_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, limits):
         yield

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from flaretag.functions import arrays
 from flaretag.operators.lookup import Lookup, fits_broadcast
-from flaretag.operators.partitioning import number_rows, restore_copies, salted_join, shuffle_rows
+from flaretag.operators.partitioning import (
+    count_copies,
+    number_rows,
+    restore_copies,
+    salted_join,
+    shuffle_rows,
+    sort_by_hash,
+)
 from flaretag.operators.sums import TaskSums, weighted_mean_vectors
 from flaretag.session import BROADCAST_BYTES
 from tests.support import assert_same_rows, physical_plan, settings, tuples
@@ -37,6 +44,13 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, as_if_larg
     assert largest_task_share(joined) < 0.15
 
 
+def test_a_salted_join_collapses_copies_of_hot_and_ordinary_rows(spark, as_if_large):
+    left = spark.range(ROWS).selectExpr("IF(id % 3 = 0, 7, id div 4) AS key", "id % 2 AS payload")
+    right = spark.range(100).selectExpr("id AS key", "-id AS other")
+    joined = salted_join(left, right, "key", "left", count_copies)
+    assert_same_rows(joined, count_copies(left).join(right, "key", "left"))
+
+
 def test_copies_are_restored_in_many_tasks(spark, fixed_partitions):
     counts = {"hot": ROWS + 1, "edge": 1000, "over": 1001, None: 2, "one": 1}
     restored = restore_copies(spark.createDataFrame(counts.items(), "text string, copies bigint"))
@@ -45,12 +59,18 @@ def test_copies_are_restored_in_many_tasks(spark, fixed_partitions):
 
 
 def test_rows_are_numbered_across_tasks_without_gaps(spark, fixed_partitions):
-    numbered, count = number_rows(spark.range(ROWS).repartition(5), [F.desc("id")], "place")
+    numbered, count = number_rows(spark.range(ROWS).repartition(5).orderBy(F.desc("id")), "place")
     assert count == ROWS
     assert numbered.where(F.col("id") + F.col("place") != ROWS - 1).isEmpty()
     assert largest_task_share(numbered) < 0.15
 
 
+def test_hashes_are_sorted_across_tasks(spark):
+    extremes = spark.createDataFrame([(-(2**63),), (-1,), (0,), (2**63 - 1,)], "hash bigint")
+    rows = tuples(sort_by_hash(extremes.union(spark.range(1000).select(F.xxhash64("id"))), "hash"))
+    assert rows == sorted(rows)
+
+
 def test_shuffled_order_does_not_depend_on_the_input_layout(spark):
     layouts = spark.range(6000), spark.range(6000).orderBy(F.desc("id")).repartition(3)
     first, second = (tuples(shuffle_rows(rows, 6000, seed=1)) for rows in layouts)
@@ -96,12 +116,10 @@ def test_task_sums_merge_in_a_tree(spark):
 
 
 def test_weighted_means_span_arrow_batches(spark):
-    rows = [(number % 4, [float(number), 1.0], 1.0 + number % 3) for number in range(50)]
-    expected = [
-        (key, np.average([row[1] for row in rows[key::4]], 0, [row[2] for row in rows[key::4]]).astype("f").tolist())
-        for key in range(4)
-    ]
-    table = spark.createDataFrame(rows, "idx int, vector array<float>, weight float")
+    vectors, weights = np.arange(100, dtype=np.float32).reshape(50, 2), 1.0 + np.arange(50) % 3
+    rows = [(number % 4, vectors[number].tobytes(), float(weights[number])) for number in range(50)]
+    expected = [(key, np.average(vectors[key::4], 0, weights[key::4]).astype("f").tobytes()) for key in range(4)]
+    table = spark.createDataFrame(rows, "idx int, vector binary, weight float")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
         assert_same_rows(weighted_mean_vectors(table, "idx"), expected)
 
