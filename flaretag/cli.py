@@ -7,13 +7,14 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from flaretag.models.kinds import KINDS
+from flaretag.models.kinds import KINDS, load_classifier
 from flaretag.operators.splits import SEED, TEST_SHARE
 from flaretag.plans.cleaning import TABLE_NAME, CleaningOptions, clean_files
 from flaretag.plans.files_to_report import files_to_report
 from flaretag.plans.report import write_overview
-from flaretag.plans.scoring import classify_requests
+from flaretag.plans.scoring import classify_requests, show_labels
 from flaretag.plans.training import train_classifier
 from flaretag.session import build_session
 from flaretag.sources.store import ROWS, Store, check_table_name
@@ -57,6 +58,13 @@ def classify(spark: SparkSession, given: argparse.Namespace) -> None:
     classify_requests(given.model, spark.read.schema(SCHEMAS["requests"]).parquet(given.requests), given.output)
 
 
+def ask(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Print the labels that a saved model gives one text."""
+    rows = show_labels(load_classifier(spark, given.model), spark.range(1), F.lit(given.text), "id")
+    for row in rows.collect():
+        print(f"[{'x' if row['predicted'] else ' '}] {row['display_name']}")
+
+
 def stream(spark: SparkSession, given: argparse.Namespace) -> None:
     """Classify the requests that have arrived in a Parquet folder since the last run."""
     arriving = spark.readStream.schema(SCHEMAS["requests"]).parquet(given.requests)
@@ -94,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--seed", type=int, default=SEED)
     reporting = command(report, "table", "model", "output")
     command(classify, "model", "requests", "output")
+    command(ask, "model", "text")
     streaming = command(stream, "model", "requests", "output")
     streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     all_stages = command(deliveries, "deliveries", "output")

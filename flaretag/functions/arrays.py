@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -35,22 +35,22 @@ def map_batches(
     """Replace each Arrow batch of ``rows`` with the columns that ``compute`` makes of it.
 
     ``bounded_by`` names an array column whose elements decide how much memory ``compute`` takes.
-    A batch with very many of them is handed over in several pieces, cut between rows.
+    A batch with very many of them is handed over in several ``pieces``.
     """
     build = batch_builder(schema)
 
     def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in _pieces(batch, bounded_by) if bounded_by else [batch]:
-                yield build(compute(piece))
+        return (build(compute(batch)) for batch in (pieces(batches, bounded_by) if bounded_by else batches))
 
     return rows.mapInArrow(compute_all, schema)
 
 
-def _pieces(batch: pa.RecordBatch, column: str) -> list[pa.RecordBatch]:
-    piece_of_row = np.cumsum(list_lengths(batch[column])) // _ELEMENTS_PER_PIECE
-    _, starts, sizes = np.unique(piece_of_row, return_index=True, return_counts=True)
-    return [batch.slice(start, size) for start, size in zip(starts, sizes)]
+def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut between rows wherever an array column has too many elements."""
+    for batch in batches:
+        piece_of_row = np.cumsum(list_lengths(batch[column])) // _ELEMENTS_PER_PIECE
+        _, starts, sizes = np.unique(piece_of_row, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)
 
 
 def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:

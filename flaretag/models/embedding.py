@@ -1,16 +1,16 @@
 """Skip-gram word vectors with one shared embedding, trained by averaging local gradient descent.
 
 A pair of words is predicted to be observed, and not random, with probability
-``sigmoid(scale * dot(center, context) + bias)``. In each pass, every shard of texts becomes pairs,
-fetches the vectors of just the words in them and trains these on its own. A shuffle then averages
+``sigmoid(scale * dot(center, context) + bias)``. In each pass, every shard of texts fetches the
+vectors of just the words that it needs and trains these on its own pairs. A shuffle then averages
 each word's copies by how often the shards met it. The vectors are a table throughout, so the
 vocabulary need not fit on any one machine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flaretag.functions import arrays
-from flaretag.functions.skipgrams import Pairs, PairSettings, training_pairs, words_needed
+from flaretag.functions.skipgrams import PairSettings, training_pairs
 from flaretag.operators.lookup import Lookup, Matches
 from flaretag.operators.partitioning import shuffle_rows
 from flaretag.operators.skipgrams import seeded_texts
 from flaretag.operators.splits import SEED
 from flaretag.operators.sums import weighted_mean_vectors
-from flaretag.operators.vocabulary import MIN_COUNT, build_vocabulary, rank_words
+from flaretag.operators.vocabulary import MIN_COUNT, UNKNOWN_INDEX, build_vocabulary, rank_words
 from flaretag.session import checkpoint
 
 # Vector entries start uniform between minus and plus this value.
@@ -34,15 +34,20 @@ INITIAL_RANGE = 0.05
 _INITIAL_SCALE_AND_BIAS = (1.0, 0.0)
 _OUTPUT_LEARNING_RATE = 0.05
 _TOKEN_WEIGHT = 1e-3
-_PAIRS_SCORED_AT_ONCE = 512
 
 _PARAMETERS = "idx int, vector binary"
-_SHARDS = "words array<int>, texts array<array<int>>, seeds array<bigint>"
+_SHARDS = "words array<int>, pool_size int, indices array<array<int>>, text_seed array<bigint>"
 
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """How vectors are learned. Subsampling goes by frequency rank, so it needs ``by_frequency``."""
+    """How vectors are learned.
+
+    Subsampling goes by frequency rank, so it applies only ``by_frequency``. A shard holds about
+    ``shard_words`` words of text. If the vocabulary exceeds ``negative_pool``, each shard draws its
+    negative contexts from a uniform sample of that size: every word is still equally likely, but the
+    shard need not fetch another vector for every negative pair.
+    """
 
     dimensions: int = 100
     window_size: int = 5
@@ -53,49 +58,100 @@ class EmbeddingSettings:
     passes: int = 5
     batch_size: int = 512
     learning_rate: float = 0.2
+    shard_words: int = 2_000_000
+    negative_pool: int = 8192
     seed: int = SEED
 
+    @property
+    def pairs(self) -> PairSettings:
+        """How texts become pairs."""
+        return PairSettings(self.window_size, self.negative_ratio, self.subsample and self.by_frequency)
 
-class _Shard:
-    """The pairs of some texts, with a private copy of the parameters of their ``words``."""
 
-    def __init__(self, pairs: Pairs, words: pa.Array, parameters: np.ndarray):
-        self.words = words
-        self.sides = np.stack([pc.index_in(side, words) for side in (pairs.center, pairs.context)])
-        self.labels = pairs.label
-        self.vectors = parameters[:, :-2].copy()
-        self.scale, self.bias = parameters[0, -2:].tolist()
+def _group_texts(batches: Iterable[pa.RecordBatch], shard_words: int) -> Iterator[pa.RecordBatch]:
+    group, size = [], 0
+    for piece in arrays.pieces(batches, "indices"):
+        group.append(piece)
+        size += len(piece["indices"].flatten())
+        if size >= shard_words:
+            yield pa.concat_batches(group)
+            group, size = [], 0
+    if group:
+        yield pa.concat_batches(group)
 
-    def train(self, settings: EmbeddingSettings, pass_no: int) -> arrays.Columns:
-        """Go through the pairs once, in random order, and give each word's parameters and their weight.
 
-        As in lock-free training, updates to one word within a minibatch overwrite each other. That
-        is several times faster than adding them, and keeps the commonest words from overshooting.
-        """
-        order = np.random.default_rng([settings.seed, pass_no]).permutation(len(self.labels))
-        sides, labels = self.sides.take(order, axis=1), self.labels.take(order)
-        for start in range(0, len(order), settings.batch_size):
-            minibatch = slice(start, start + settings.batch_size)
-            both = self.vectors.take(sides[:, minibatch], axis=0)
-            dots = np.vecdot(*both)
-            errors = labels[minibatch] - arrays.sigmoid(self.scale * dots + self.bias)
-            both += np.einsum("spd,p->spd", both[::-1], settings.learning_rate * self.scale * errors)
-            self.vectors[sides[:, minibatch]] = both
-            self.scale += _OUTPUT_LEARNING_RATE * float(errors @ dots) / len(errors)
-            self.bias += _OUTPUT_LEARNING_RATE * float(errors.sum()) / len(errors)
-        weights = np.bincount(sides.ravel(), minlength=len(self.words))
-        weights[0] = len(labels)
+def _shard_row(texts: pa.RecordBatch, draw_no: int, greatest_index: int, pool_size: int) -> arrays.Columns:
+    """Texts as one row, with the ``words`` they need: the unknown word, the negative pool, their own."""
+    seeds = arrays.random_bits(texts["text_seed"].to_numpy(), draw_no)
+    pool = 1 + np.random.default_rng(seeds[0]).choice(greatest_index, min(pool_size, greatest_index), replace=False)
+    words = pa.array(np.concatenate([[UNKNOWN_INDEX], pool, texts["indices"].flatten()], dtype=np.int32)).unique()
+    lists = {"words": words, "indices": texts["indices"], "text_seed": seeds.view(np.int64)}
+    return {"pool_size": [len(pool)], **{name: arrays.lists_of(v, [len(v)]) for name, v in lists.items()}}
+
+
+class _Shard:
+    """One row of texts inside a task, with a private copy of the parameters of its words."""
+
+    def __init__(self, row: pa.RecordBatch, matches: Matches, settings: EmbeddingSettings):
+        parameters = arrays.unpack_rows(matches.entries["vector"].take(matches.positions))
+        self._settings = settings
+        self._texts = pa.record_batch({name: row[name].flatten() for name in ("indices", "text_seed")})
+        self._pool_size = row["pool_size"][0].as_py()
+        self._words = matches.keys
+        self._vectors = parameters[:, :-2].copy()
+        self._scale, self._bias = parameters[0, -2:].tolist()
+
+    def train(self, pass_no: int) -> arrays.Columns:
+        """Go through the pairs once, and give the parameters of each word met, weighted by how often."""
+        random = np.random.default_rng([self._settings.seed, pass_no])
+        weights = np.zeros(len(self._words), np.float32)
+        for sides, labels in self._pairs():
+            weights += np.bincount(sides.ravel(), minlength=len(weights))
+            weights[0] += len(labels)
+            order = random.permutation(len(labels))
+            for minibatch in self._minibatches(sides.take(order, axis=1), labels.take(order)):
+                self._descend(*minibatch)
         met = np.flatnonzero(weights)
-        tail = np.tile(np.float32([self.scale, self.bias]), (len(met), 1))
-        parameters = arrays.pack_rows(np.hstack([self.vectors[met], tail]))
-        return {"idx": self.words.take(met), "vector": parameters, "weight": weights[met].astype(np.float32)}
+        tail = np.tile(np.float32([self._scale, self._bias]), (len(met), 1))
+        parameters = arrays.pack_rows(np.hstack([self._vectors[met], tail]))
+        return {"idx": self._words.take(met), "vector": parameters, "weight": weights[met]}
 
     def measure(self) -> arrays.Columns:
         """The number of pairs, of positive ones, and their summed cross-entropy."""
-        chunks = np.array_split(self.sides, 1 + len(self.labels) // _PAIRS_SCORED_AT_ONCE, axis=1)
-        dots = np.concatenate([np.vecdot(*self.vectors.take(chunk, axis=0)) for chunk in chunks])
-        loss = arrays.cross_entropy(self.scale * dots + self.bias, self.labels)
-        return {"pairs": [len(dots)], "positives": [np.count_nonzero(self.labels)], "loss": [loss]}
+        pairs, positives, loss = 0, 0, 0.0
+        for sides, labels in self._pairs():
+            dots = [np.vecdot(*self._vectors.take(some, axis=0)) for some, _ in self._minibatches(sides, labels)]
+            loss += arrays.cross_entropy(self._scale * np.concatenate(dots) + self._bias, labels)
+            pairs, positives = pairs + len(labels), positives + np.count_nonzero(labels)
+        return {"pairs": [pairs], "positives": [positives], "loss": [loss]}
+
+    def _pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A bounded number at a time: centers and contexts as two rows of places in ``words``, and labels."""
+        for texts in arrays.pieces([self._texts], "indices"):
+            seeds = texts["text_seed"].to_numpy()
+            pairs = training_pairs(texts["indices"], seeds, self._settings.pairs, self._pool_size)
+            centers, contexts = (pc.index_in(side, self._words) for side in (pairs.center, pairs.context))
+            # Negative contexts were drawn from 1 to the pool's size, which are places already.
+            contexts = np.where(pairs.label, contexts.fill_null(0), pairs.context)
+            if len(contexts):
+                yield np.stack([centers, contexts]), pairs.label
+
+    def _minibatches(self, sides: np.ndarray, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        size = self._settings.batch_size
+        return ((sides[:, at : at + size], labels[at : at + size]) for at in range(0, len(labels), size))
+
+    def _descend(self, sides: np.ndarray, labels: np.ndarray) -> None:
+        """One step. As in lock-free training, updates to one word within it overwrite each other.
+
+        That is several times faster than adding them, and keeps the commonest words from overshooting.
+        """
+        both = self._vectors.take(sides, axis=0)
+        dots = np.vecdot(*both)
+        errors = labels - arrays.sigmoid(self._scale * dots + self._bias)
+        both += np.einsum("spd,p->spd", both[::-1], self._settings.learning_rate * self._scale * errors)
+        self._vectors[sides] = both
+        self._scale += _OUTPUT_LEARNING_RATE * float(errors @ dots) / len(errors)
+        self._bias += _OUTPUT_LEARNING_RATE * float(errors.sum()) / len(errors)
 
 
 class EmbeddingTrainer:
@@ -106,7 +162,8 @@ class EmbeddingTrainer:
     """
 
     def __init__(self, messages: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()):
-        self.settings = replace(settings, subsample=settings.subsample and settings.by_frequency)
+        self.settings = settings
+        self.passes_made = 0
         if settings.by_frequency:
             self.vocabulary = rank_words(messages, settings.min_count)
         else:
@@ -114,12 +171,11 @@ class EmbeddingTrainer:
         texts = seeded_texts(messages, self.vocabulary, settings.seed)
         self._texts = checkpoint(shuffle_rows(texts, messages.count(), settings.seed))
         self._parameters = Lookup(checkpoint(self._initial_parameters()), "idx")
-        self.passes_made = 0
 
     def train_pass(self) -> None:
         """Go through all texts once."""
-        settings, pass_no, before = self.settings, self.passes_made, self._parameters
-        trained = self._over_shards(lambda shard: shard.train(settings, pass_no), f"{_PARAMETERS}, weight float")
+        pass_no, before = self.passes_made, self._parameters
+        trained = self._over_shards(lambda shard: shard.train(pass_no), f"{_PARAMETERS}, weight float")
         # With a token weight, the old vector survives only where no shard has met the word.
         copies = trained.union(before.table.withColumn("weight", F.lit(_TOKEN_WEIGHT).cast("float")))
         self._parameters = Lookup(checkpoint(weighted_mean_vectors(copies, "idx")), "idx")
@@ -159,25 +215,18 @@ class EmbeddingTrainer:
         return arrays.map_batches(self.vocabulary.table.select("idx"), draw, _PARAMETERS)
 
     def _over_shards(self, compute: Callable[[_Shard], arrays.Columns], schema: str) -> DataFrame:
-        settings, greatest_index = self.settings, self.vocabulary.greatest_index
-        pair_settings = PairSettings(settings.window_size, settings.negative_ratio, settings.subsample)
+        settings, greatest_index, build = self.settings, self.vocabulary.greatest_index, arrays.batch_builder(_SHARDS)
         # Subsampling leaves most pairs out, so each pass draws anew. Without it, they stay the same.
-        draw_no = self.passes_made if settings.subsample else 0
+        draw_no = self.passes_made if settings.pairs.subsample else 0
 
-        def gather(texts: pa.RecordBatch) -> arrays.Columns:
-            seeds = arrays.random_bits(texts["text_seed"].to_numpy(), draw_no).view(np.int64)
-            words = words_needed(texts["indices"], seeds, pair_settings, greatest_index)
-            columns = {"words": words, "texts": texts["indices"], "seeds": seeds}
-            return {name: arrays.lists_of(values, [len(values)]) for name, values in columns.items()}
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for texts in _group_texts(batches, settings.shard_words):
+                yield build(_shard_row(texts, draw_no, greatest_index, settings.negative_pool))
 
         def open_shard(row: pa.RecordBatch, matches: Matches) -> arrays.Columns:
-            texts, seeds = row["texts"].flatten(), row["seeds"].flatten().to_numpy()
-            parameters = arrays.unpack_rows(matches.entries["vector"].take(matches.positions))
-            pairs = training_pairs(texts, seeds, pair_settings, greatest_index)
-            return compute(_Shard(pairs, matches.keys, parameters))
+            return compute(_Shard(row, matches, settings))
 
-        shards = arrays.map_batches(self._texts, gather, _SHARDS, bounded_by="indices")
-        return self._parameters.map(shards, "words", open_shard, schema, block_rows=1)
+        return self._parameters.map(self._texts.mapInArrow(gather, _SHARDS), "words", open_shard, schema, block_rows=1)
 
 
 def learn_word_vectors(messages: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()) -> DataFrame:

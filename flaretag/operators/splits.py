@@ -15,6 +15,7 @@ from flaretag.operators.partitioning import number_rows, sort_by_hash
 
 log = logging.getLogger(__name__)
 
+# The standard split: the share of ids held out, its seed, and the number of cross-validation folds.
 TEST_SHARE = 0.25
 SEED = 135
 FOLDS = 3

@@ -15,6 +15,7 @@ from flaretag.operators.partitioning import number_rows, spread
 UNKNOWN_WORD = "unk"
 UNKNOWN_INDEX = 0
 
+# How often a word must occur to get an index.
 MIN_COUNT = 2
 
 

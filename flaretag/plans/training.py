@@ -1,4 +1,4 @@
-"""Training jobs: they fit a model, judge it and store it."""
+"""Training jobs: they fit a model, test it and store it."""
 
 from __future__ import annotations
 
@@ -56,10 +56,12 @@ def train_classifier(
     """Split a stored table, tune and fit on its training side, score on the other, and save all that.
 
     The model, its ``scores`` and the ``search`` results replace the content of ``model_location`` in
-    one step.
+    one step. If the table was stored without the label filter, only its validly labelled rows are used.
     """
     classifier = classifier_of_kind(kind)
-    experiment = Experiment.prepare(read_cleaned(spark, table_location, table_name), test_share, seed)
+    stored = read_cleaned(spark, table_location, table_name)
+    is_fully_labelled = F.forall("label_values", lambda value: value.between(0, 1))
+    experiment = Experiment.prepare(stored.where(is_fully_labelled), test_share, seed)
     chosen, records = classifier.default(), {}
     if search:
         results = cross_validate(classifier, experiment)

@@ -1,4 +1,4 @@
-"""What the exact queries in ``terms`` return, stated in DuckDB SQL."""
+"""What the queries in ``terms`` return or estimate, stated in DuckDB SQL."""
 
 from flaretag.queries.inputs_sql import (
     CLEANED,
@@ -95,3 +95,9 @@ SELECT CAST(make_timestamp(epoch_us(received_at)) AS DATE) AS day, count(*) AS r
     unknown_terms / nullif(terms, 0) AS unknown_share, count(*) FILTER (known IS NULL) AS blind_requests
 FROM asked LEFT JOIN hits USING (request_id) GROUP BY 1
 """
+
+EXACT_VOCABULARY_SIZES = f"""
+SELECT CASE grouping(name) WHEN 1 THEN 'all' ELSE 'genre' END AS scope, coalesce(name, '') AS genre,
+    count(*) AS documents, coalesce(len(list_distinct(flatten(list(found)))), 0) AS distinct_terms
+FROM (SELECT coalesce(genre, '') AS name, {MESSAGE_TERMS} AS found FROM messages) GROUP BY ROLLUP (name)
+"""

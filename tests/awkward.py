@@ -16,9 +16,9 @@ TEXTS = [
     "Road closed.\r\nSend food, tents\rand \"blankets\" \\",
     "See http://a.io/x?y=1, now http://a.io https://b.io/~u#f HTTP://C.IO xhttp://d.io http://",
     "We cannot go, gonna wanna; cannots uncannot lemme",
-    "Route fermée café Straße ВОДА ミロ ｗater ٣٤ x² snake_case 🚨 𝒜𝒷 ﬁ",
+    "Route fermée cafe\u0301 Straße ВОДА ミロ ｗater ٣٤ x² snake_case 🚨 𝒜𝒷 ﬁ",
     "unk unk UNK the children ran; Tents tents leaves saws",
-    "no break​space wide\u0085next\u001ffield",
+    "no\u00a0break\u200bspace\u2003wide\u0085next\u001ffield",
     "water " * 400 + "food",
     "zero twin_a twin food",
     ' "quoted" , ',
@@ -72,14 +72,14 @@ CATEGORIES = [
 _FILES = [
     ("categories", "id,categories\n100,water-1;food-0;urgent_24h-1;never-0\n4,water-0;food-0;urgent_24h-1;never-0"),
     ("messages", 'id,message,original,genre\n100,"two\nlines, ""quoted""",,direct\n101, NA ,"",a\\\n'),
-    ("messages", '﻿\r\n"id",message,original,genre\r\n\r\n102,"cr\r\n\r\nlf",x,"news"\r\n007,"""",,\n'),
+    ("messages", '\ufeff\r\n"id",message,original,genre\r\n\r\n102,"cr\r\n\r\nlf",x,"news"\r\n007,"""",,\n'),
     ("messages", "id,message,original,genre\n1,a,b\n1,a,b,c,d\n,a,b,c\n+1,a,b,c\n 1,a,b,c\n \n\"\"\n#x\n,,,\n"),
     ("messages", "103,no header,,\n1234567890123456789,long id,,\n123456789012345678,just fits,,\n"),
     ("messages", ""),
     ("messages", ""),
     ("messages", "id,message,original,genre\n1,\"We need water, now\",,direct\n1,another text,,direct\n"),
     ("categories", ""),
-    ("categories", "﻿id,categories"),
+    ("categories", "\ufeffid,categories"),
     ("categories", "id,categories\n101,water-2;food-0;urgent_24h-1;never-0\n101,\n102,x,y\n\"1\n\",z\n"),
     ("categories", "id,labels\n102,never-0;water-0;food-1;urgent_24h-1\n1,water-0;food-0;urgent_24h-1;never-0\n"),
     ("messages", 'id,message,original,genre\n100,"two\nlines, ""quoted""",,direct\n101, NA ,"",a\\\n'),

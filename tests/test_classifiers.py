@@ -1,4 +1,4 @@
-"""Classifiers, judged by held-out accuracy against always answering each label's commoner value."""
+"""Classifiers, measured by held-out accuracy against always answering each label's commoner value."""
 
 from collections import Counter, defaultdict
 from itertools import product
@@ -168,7 +168,8 @@ def test_case_and_word_order_do_not_matter_and_null_is_empty(spark, awkward_dir,
 
 
 def test_a_forest_is_saved_with_its_text_cleaning_and_ignores_the_layout(spark, small_dir, tmp_path):
-    data, settings = inputs.experiment(spark, small_dir).train, ForestSettings(cleaner=inputs.lemmatizing_cleaner(spark, small_dir))
+    data = inputs.experiment(spark, small_dir).train
+    settings = ForestSettings(cleaner=inputs.lemmatizing_cleaner(spark, small_dir))
     store = Store(spark, str(tmp_path))
     store.replace({"earlier": spark.range(1)})
     Forest.fit(Labelled(data.rows.repartition(5), data.labels), settings).save(store)

@@ -118,9 +118,10 @@ def test_labels_spread_into_columns_by_name(spark, tmp_path):
     assert narrow_labels(wide, ["id"]).labels == ("id", "b.c")
 
 
-def test_in_a_foreign_table_all_other_columns_are_labels(spark):
+def test_in_a_foreign_table_all_other_columns_are_labels(spark, tmp_path):
     table = spark.createDataFrame([(1, "m", None, "g", 1, 0)], SCHEMAS["messages"] + ", water bigint, food int")
-    assert narrow_labels(table).labels == ("water", "food")
+    table.write.parquet(str(tmp_path / "theirs"))
+    assert read_cleaned(spark, str(tmp_path), "theirs").labels == ("water", "food")
     assert_same_rows(narrow_labels(table, ["message"], ["food"]).rows, [("m", [0])])
 
 

@@ -12,7 +12,7 @@ from flaretag.sources.tables import SCHEMAS
 from tests.awkward import START
 from tests.support import assert_same_rows
 
-PIECES = ["a", "NA", "null", " ", "\t", ",", '"', '""', "\\", "\n", "\r\n", "#", "'", "é", "🚨", "﻿", " ", "\0"]
+PIECES = ["a", "NA", "null", " ", "\t", ",", '"', '""', "\\", "\n", "\r\n", "#", "'", "é", "🚨", "\ufeff", "\u2028", "\0"]
 HEADER = "id,message,original,genre"
 
 READERS = pytest.mark.parametrize("read", [parse, land_and_read])
@@ -44,7 +44,7 @@ def random_deliveries(seed, files):
                 bad.append((file_id, "bad_id"))
             else:
                 good.append((file_id, int(id_text), *(field or None for field in fields[1:])))
-        start = generator.choice(["", "﻿", "\r\n", "﻿\n"])
+        start = generator.choice(["", "\ufeff", "\r\n", "\ufeff\n"])
         ends = [*generator.choices(["\n", "\r\n", "\n\r\n"], k=len(lines) - 1), generator.choice(["", "\n"])]
         rows.append((file_id, "messages", START, start + "".join(map(str.__add__, lines, ends))))
     return rows, good, bad

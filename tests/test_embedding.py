@@ -60,6 +60,16 @@ def test_searches_find_the_words_of_a_planted_topic(spark, tmp_path):
     assert np.mean([word in topics[topic] for topic, _, word, _ in answers]) > 0.95
 
 
+def test_small_shards_with_small_pools_still_see_every_pair(spark, small_dir):
+    messages = read_table(spark, small_dir, "messages")
+    whole = EmbeddingTrainer(messages, EmbeddingSettings(subsample=False)).loss().first()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        trainer = EmbeddingTrainer(messages, EmbeddingSettings(subsample=False, shard_words=1500, negative_pool=50))
+        trainer.train_pass()
+        cut_up = trainer.loss().first()
+    assert cut_up[1:3] == whole[1:3] and cut_up["loss"] < whole["loss"]
+
+
 def test_vectors_start_small_and_uniform(spark, small_dir):
     trainer = EmbeddingTrainer(read_table(spark, small_dir, "messages"))
     entries = np.array([row[2] for row in tuples(trainer.vectors())])

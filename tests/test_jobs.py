@@ -50,10 +50,12 @@ def test_the_command_line_goes_from_exports_to_predictions(spark, small_dir, tmp
     main(["report", path["table"], path["model"], path["report"], "--table-name", "own"])
     main(["classify", path["model"], requests, path["batch"]])
     main(["stream", path["model"], requests + "*", path["stream"]])
+    main(["ask", path["model"], "We need water"])
     main(["show", path["batch"]])
 
     printed = capsys.readouterr().out
     assert "0 after" in printed and "test share 0.5, seed 7" in printed and "Asks For Help" in printed
+    assert "[x] On Topic" in printed and "[ ] Volcanic Ash" in printed
     report = Store(spark, path["report"]).read()
     scores = Store(spark, path["model"]).read(SCORES)
     assert_same_rows(report.where("series = 'f1'").drop("series"), scores.select("label", "f1"))

@@ -3,18 +3,12 @@ from collections import Counter
 import pytest
 
 from flaretag.operators import sketches
-from flaretag.queries.inputs_sql import MESSAGE_TERMS
 from flaretag.queries.terms import approx_frequent_words, approx_vocabulary_size
+from flaretag.queries.terms_sql import EXACT_VOCABULARY_SIZES
 from tests.support import run_sql, table_rows, tuples, words_of
 
 FOLDERS = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 
-EXACT_SIZES = f"""
-SELECT CASE grouping(name) WHEN 1 THEN 'all' ELSE 'genre' END, coalesce(name, ''), count(*),
-    coalesce(len(list_distinct(flatten(list(found)))), 0)
-FROM (SELECT coalesce(genre, '') AS name, {MESSAGE_TERMS} AS found FROM messages) GROUP BY ROLLUP (name)
-"""
-
 
 def assert_within_bounds(reported, counts):
     total = counts.total()
@@ -28,7 +22,8 @@ def assert_within_bounds(reported, counts):
 @FOLDERS
 def test_vocabulary_sizes_are_within_five_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    estimated, exact = sorted(tuples(approx_vocabulary_size(spark, data_dir))), tuples(run_sql(data_dir, EXACT_SIZES))
+    estimated = sorted(tuples(approx_vocabulary_size(spark, data_dir)))
+    exact = tuples(run_sql(data_dir, EXACT_VOCABULARY_SIZES))
     assert [row[:3] for row in estimated] == [row[:3] for row in sorted(exact)]
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in sorted(exact)], rel=0.05)
 

@@ -35,7 +35,8 @@ def test_a_split_follows_the_seed_and_not_the_layout(spark):
 def test_the_split_queries_agree_with_each_other(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     cleaned = tuples(run_sql(data_dir, CLEANED_TABLE))
-    sides, folds = (sorted(tuples(query(spark, data_dir))) for query in (training.train_test_split, training.kfold_assignment))
+    sides = sorted(tuples(training.train_test_split(spark, data_dir)))
+    folds = sorted(tuples(training.kfold_assignment(spark, data_dir)))
     test_ids = {id for id, _, side in sides if side == "test"}
 
     assert {id: rows for id, rows, _ in sides} == Counter(row[0] for row in cleaned)

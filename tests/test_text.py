@@ -89,7 +89,7 @@ def test_stemmed_tokens_equal_a_plain_python_version(spark, awkward_dir):
         (text.word_tokens, "We CANNOT go", ["we", "can", "not", "go"]),
         (text.word_tokens, "?!", []),
         (text.terms, "A route fermée_2 𝒜", ["route", "fermée_2"]),
-        (text.words_and_symbols, "Don't go!!", ["Don", "'", "t", "go", "!", "!"]),
+        (text.words_and_symbols, "Don't\u00a0go!!", ["Don", "'", "t", "go", "!", "!"]),
     ],
 )
 def test_text_expressions(spark, function, given, expected):
