@@ -199,7 +199,7 @@ class EmbeddingTrainer:
             vectors = arrays.unpack_rows(batch["vector"])[:, :-2]
             return {**arrays.columns_of(batch), "vector": arrays.from_matrix(vectors)}
 
-        packed = self.vocabulary.known.join(self._parameters.table, "idx")
+        packed = self.vocabulary.known.join(self._parameters.table.hint("merge"), "idx")
         return arrays.map_batches(packed, unpack, "word string, occurrences bigint, vector array<float>")
 
     def _initial_parameters(self) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flaretag.functions.columns import digest, null_if_empty, total
 from flaretag.functions.labels import label_numbers, valid_label_values
 from flaretag.operators.labels import discover_labels, label_sets, valid_label_rows
+from flaretag.operators.lookup import rows_with_keys
 from flaretag.operators.partitioning import count_copies, salted_join, spread
 from flaretag.session import checkpoint
 
@@ -36,6 +37,10 @@ class Labelled:
         """These columns and the label values, computed once for repeated use."""
         return Labelled(checkpoint(self.rows.select(*columns, "label_values")), self.labels)
 
+    def for_ids_of(self, others: DataFrame) -> Labelled:
+        """The rows that share an ``id`` with some others, so that a small join need not shuffle them all."""
+        return Labelled(rows_with_keys(self.rows, others.select("id")), self.labels)
+
     def totals(self) -> tuple[int, list[int]]:
         """The number of rows, and for each label the number of rows where it is 1."""
         sums = [total(F.col("label_values")[i]) for i in range(len(self.labels))]
@@ -62,7 +67,7 @@ def annotations(categories: DataFrame) -> Labelled:
 
 def attach_labels(messages: DataFrame, sets: DataFrame) -> DataFrame:
     """Pair each distinct message with the distinct label sets of its id; the result is distinct too."""
-    return salted_join(messages.where(F.col("id").isNotNull()), sets, "id", collapse=lambda rows: rows.distinct())
+    return salted_join(messages.where(F.col("id").isNotNull()), sets, "id")
 
 
 def clean(messages: DataFrame, categories: DataFrame, keep_texts: bool = True) -> Labelled:
@@ -110,7 +115,7 @@ def unlabelled_messages(messages: DataFrame, categories: DataFrame, labels: Sequ
     """The distinct ``(id, message)`` whose id is null or has no valid label row."""
     labelled = valid_label_rows(categories, labels).select("id", F.lit(True).alias("labelled"))
     texts = messages.select("id", "message")
-    matched = salted_join(texts, labelled.distinct(), "id", "left", collapse=lambda rows: rows.distinct())
+    matched = salted_join(texts, labelled.distinct(), "id", "left")
     return matched.where(F.col("labelled").isNull()).drop("labelled")
 
 

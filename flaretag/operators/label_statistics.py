@@ -38,9 +38,13 @@ def label_counts(data: Labelled) -> DataFrame:
 
 
 def overview_counts(data: Labelled) -> DataFrame:
-    """``genre_counts`` and ``label_counts`` as two series: ``(series, name, total)``."""
-    genres = genre_counts(data.rows).select(F.lit("genre"), "genre", "messages")
-    labels = label_counts(data).select(F.lit("label"), "label", "positives")
+    """``genre_counts`` and ``label_counts`` as two series ``(series, name, total)``, from one pass."""
+    sums = F.count("message").alias("messages"), label_sums(data.labels).alias("positives")
+    per_genre = checkpoint(data.rows.groupBy("genre").agg(*sums))
+    genres = per_genre.where(F.col("genre").isNotNull()).select(F.lit("genre"), "genre", "messages")
+    # Sums add up just as 0/1 values do.
+    overall = label_counts(Labelled(per_genre.withColumnRenamed("positives", "label_values"), data.labels))
+    labels = overall.select(F.lit("label"), "label", "positives")
     return genres.union(labels).toDF("series", "name", "total")
 
 

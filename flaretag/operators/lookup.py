@@ -84,7 +84,7 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in the one-column table ``keys``. For few keys, ``rows`` is only scanned."""
     (key,) = keys.columns
     if is_small(rows):
-        return rows.join(keys, key, "left_semi")
+        return rows.join(keys.distinct(), key)
     distinct = checkpoint(keys.distinct())
     return rows.join(F.broadcast(distinct), key) if fits_broadcast(distinct) else salted_join(rows, distinct, key)
 
@@ -141,7 +141,8 @@ class Lookup:
             )
         )
         wanted = blocks.select(serial.alias("_for_block"), F.explode(keys).alias(key)).distinct()
-        fetched = wanted.join(self.table, key).select("_for_block", *self.table.columns)
+        # The hint keeps Spark from broadcasting, on a low estimate, what was measured to be too large.
+        fetched = wanted.join(self.table.hint("merge"), key).select("_for_block", *self.table.columns)
         grouped = blocks.groupBy("_block").cogroup(fetched.groupBy("_for_block"))
         return grouped.applyInArrow(with_fetched, schema)
 

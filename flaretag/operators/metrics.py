@@ -22,7 +22,7 @@ def match_logged_predictions(predictions: DataFrame, truth: Labelled) -> Labelle
     """Pair each distinct, answered entry of a prediction log with every truth row of its id."""
     answered = predictions.where(F.col("id").isNotNull() & F.col("flagged").isNotNull())
     entries = answered.select("prediction_id", "id", "model_name", "flagged")
-    pairs = salted_join(entries, truth.rows, "id", collapse=lambda rows: rows.distinct())
+    pairs = salted_join(entries, truth.rows, "id")
     predicted = values_of_names(F.col("flagged"), truth.labels)
     return Labelled(pairs.withColumn("predicted", predicted).drop("flagged"), truth.labels)
 

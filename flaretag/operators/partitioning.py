@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flaretag.functions.columns import constant_array
 from flaretag.session import SMALL_INPUT_BYTES, byte_limit, checkpoint
 
+_FEWEST_BYTES_PER_TASK = 64 << 10
 _MODEST_BYTES_PER_CORE = 32 << 20
 _MAX_HOT_KEYS = 10_000
 _COPIES_PER_CHUNK = 1000
@@ -31,10 +32,11 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a few modest files out to all cores. A large input has splits enough and is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_modest = _estimated_bytes(rows) < cores * _MODEST_BYTES_PER_CORE
-    return rows.repartition(cores) if is_modest and len(rows.inputFiles()) < cores else rows
+    """Deal a few modest files out to the cores. A large input has splits enough and is not shuffled."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)
+    is_too_coarse = size < cores * _MODEST_BYTES_PER_CORE and max(len(rows.inputFiles()), 1) < tasks
+    return rows.repartition(tasks) if is_too_coarse else rows
 
 
 def shuffle_rows(rows: DataFrame, row_count: int, seed: int) -> DataFrame:
@@ -48,6 +50,11 @@ def shuffle_rows(rows: DataFrame, row_count: int, seed: int) -> DataFrame:
     return ticketed.repartition(tasks, "_ticket").sortWithinPartitions("_ticket").drop("_ticket")
 
 
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once. Copies collapse before the shuffle."""
+    return rows.distinct()
+
+
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     """Each distinct row with how often it occurs. Copies collapse before the shuffle."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
@@ -75,13 +82,13 @@ def salted_join(
     right: DataFrame,
     key: str,
     how: str = "inner",
-    collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    collapse: Callable[[DataFrame], DataFrame] = drop_copies,
 ) -> DataFrame:
     """An inner or left join of ``collapse(left)`` on ``key``, in which no hot key lands in one task.
 
-    ``collapse`` merges copies of a row, as ``distinct`` or ``count_copies`` do. For ordinary keys it shares
-    the join's shuffle. The rows of a hot key are collapsed before they are shuffled and then dealt
-    out over all tasks by their content, while its right rows are copied to each task.
+    For ordinary keys, collapsing the copies of a row shares the join's shuffle. The rows of a hot key
+    are collapsed before they are shuffled and then dealt out over all tasks by their content, while
+    its right rows are copied to each task.
     """
     if is_small(left):
         return collapse(left).join(right, key, how)

@@ -19,7 +19,8 @@ from flaretag.operators.splits import SEED
 from flaretag.operators.vocabulary import Vocabulary
 from flaretag.session import checkpoint
 
-_MAX_DRAWS_PER_WAVE = 4096
+_FIRST_WAVE_STEPS = 16
+_LONGEST_WAVE_STEPS = 1024
 
 
 def seeded_texts(messages: DataFrame, vocabulary: Vocabulary, seed: int, *kept: str) -> DataFrame:
@@ -129,13 +130,13 @@ def training_batches(
     unfilled = spark.range(1, batches + 1).select(
         F.col("id").cast("int").alias("batch_no"), F.lit(0).alias("filled")
     )
-    waves, first_step, steps = [], 0, 16
+    waves, first_step, steps = [], 0, _FIRST_WAVE_STEPS
     while True:
         visits = _visits(unfilled, range(first_step, min(first_step + steps, cycle)), cycle, seed)
         offers = _offers(visits.join(numbered, "text_no"), batch_size, settings, vocabulary)
         waves.append(checkpoint(_accept(offers, batch_size)))
         progress = waves[-1].select("batch_no", (F.col("filled") + F.size("label")).alias("filled"))
-        first_step, steps = first_step + steps, min(steps * 4, _MAX_DRAWS_PER_WAVE)
+        first_step, steps = first_step + steps, min(steps * 4, _LONGEST_WAVE_STEPS)
         unfilled = checkpoint(
             unfilled.union(progress)
             .groupBy("batch_no")

@@ -19,7 +19,8 @@ _FAN_IN = 32
 class TaskSums:
     """Has every task summarize its part of a table as a fixed-size array, and adds these up.
 
-    They are added in a tree, so that no more than ``fan_in`` of them ever meet in one place.
+    They are added in a tree, so that no more than ``fan_in`` of them ever meet in one place. The
+    table is read for every sum, so it should be checkpointed.
     """
 
     def __init__(self, rows: DataFrame, fan_in: int = _FAN_IN):

@@ -13,7 +13,6 @@ from flaretag.functions.vectors import NEGLIGIBLE_LENGTH, add_all, norm, scale,
 from flaretag.operators.cleaning import Labelled
 from flaretag.operators.lookup import Lookup, Matches
 from flaretag.operators.partitioning import salted_join
-from flaretag.operators.sums import TaskSums
 from flaretag.session import small_table
 
 OK = "ok"
@@ -105,13 +104,18 @@ def label_directions(data: Labelled, vectors: WordVectors) -> DataFrame:
     """
     label_count, dimensions = len(data.labels), vectors.dimensions
 
-    def sums_by_value(batch: pa.RecordBatch) -> np.ndarray:
+    def sums_by_value(batch: pa.RecordBatch, matches: Matches) -> arrays.Columns:
+        """For the values 0 and 1 of each label: the number of rows, followed by their summed vector."""
         values = arrays.to_matrix(batch["label_values"], label_count).T.astype(np.float64)
-        counted = np.insert(arrays.to_matrix(batch["vector"], dimensions), 0, 1.0, axis=1)
-        return np.stack([1 - values, values]) @ counted
-
-    averaged = vectors.average(data.rows, F.col("message"), "label_values")
-    sums = TaskSums(averaged).of_batches(sums_by_value, np.zeros((2, label_count, 1 + dimensions)))
+        counted = np.insert(mean_matrix(matches, dimensions)[1], 0, 1.0, axis=1)
+        cells = (np.stack([1 - values, values]) @ counted).ravel()
+        return {"cell": np.arange(len(cells)), "value": cells}
+
+    split = data.rows.select("label_values", words(F.col("message")).alias("tokens"))
+    totals = vectors.lookup.map(split, "tokens", sums_by_value, "cell int, value double").groupBy("cell").sum("value")
+    sums = np.zeros((2, label_count, 1 + dimensions))
+    for cell, value in totals.collect():
+        sums.flat[cell] = value
     directions = [
         (label, inside[1:] / inside[0] - outside[1:] / outside[0])
         for label, outside, inside in zip(data.labels, *sums)

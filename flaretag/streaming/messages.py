@@ -52,7 +52,7 @@ def count_overview(
     truth = annotations(categories).checkpointed("id")
 
     def count(batch: DataFrame) -> DataFrame:
-        return overview_counts(Labelled(attach_labels(batch, truth.rows), truth.labels))
+        return overview_counts(Labelled(attach_labels(batch, truth.for_ids_of(batch).rows), truth.labels))
 
     identified = with_digests(tidy_messages(messages)).where(F.col("id").isNotNull())
     table = running_overview(messages.sparkSession, location)

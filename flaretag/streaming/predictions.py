@@ -48,7 +48,7 @@ def monitor_f1(
     truth = annotations(categories).checkpointed("id")
 
     def count(batch: DataFrame) -> DataFrame:
-        return count_outcomes(match_logged_predictions(batch, truth), ["model_name"])
+        return count_outcomes(match_logged_predictions(batch, truth.for_ids_of(batch)), ["model_name"])
 
     table = running_scores(predictions.sparkSession, location)
     return update_totals(first_arrivals(predictions, "prediction_id"), count, table, every)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flaretag.functions import arrays
-from flaretag.session import checkpoint
 from flaretag.sources.store import ROWS, RunningTable, Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -60,8 +59,12 @@ def start(
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        # Spark needs each batch of a stateful stream run in full, and ``apply`` may read it twice.
-        apply(number, checkpoint(batch))
+        try:
+            # Spark needs each batch of a stateful stream run in full, and ``apply`` may read it twice.
+            batch.persist().count()
+            apply(number, batch)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", f"{location}/_progress").foreachBatch(apply_batch)
     with _state_on_disk(stream.sparkSession):

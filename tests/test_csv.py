@@ -12,7 +12,7 @@ from flaretag.sources.tables import SCHEMAS
 from tests.awkward import START
 from tests.support import assert_same_rows
 
-PIECES = ["a", "NA", "null", " ", "\t", ",", '"', '""', "\\", "\n", "\r\n", "#", "'", "é", "🚨", "\ufeff", "\u2028", "\0"]
+PIECES = ["NA", "null", '""', "\r\n", *"a \t,\"\\\n#'é🚨\ufeff\u2028\0"]
 HEADER = "id,message,original,genre"
 
 READERS = pytest.mark.parametrize("read", [parse, land_and_read])
