@@ -80,13 +80,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return sum(table.agg(*sizes).first()) < byte_limit(table.sparkSession, BROADCAST_BYTES)
 
 
+def measured_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join distinct rows with a checkpointed table: by broadcast if it fits, or else with salt."""
+    return rows.join(F.broadcast(table), key, how) if fits_broadcast(table) else salted_join(rows, table, key, how)
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in the one-column table ``keys``. For few keys, ``rows`` is only scanned."""
-    (key,) = keys.columns
-    if is_small(rows):
-        return rows.join(keys.distinct(), key)
-    distinct = checkpoint(keys.distinct())
-    return rows.join(F.broadcast(distinct), key) if fits_broadcast(distinct) else salted_join(rows, distinct, key)
+    (key,), distinct = keys.columns, keys.distinct()
+    return rows.join(distinct, key) if is_small(rows) else measured_join(rows, checkpoint(distinct), key)
 
 
 class Lookup:

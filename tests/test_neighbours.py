@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from flaretag.operators.cell_index import IndexSettings
 from flaretag.operators.neighbours import exact_neighbours
 from flaretag.operators.similarity import word_neighbours
 from flaretag.plans.searching import REJECTED, answer_searches
@@ -69,6 +70,23 @@ def test_recall_holds_however_the_vectors_lie(spark, shape):
         assert twins == [f"w{number:05d}" for number in range(0, 33, 3) if number != 3]
 
 
+def clustered(count, seed):
+    generator = np.random.default_rng(seed)
+    return generator.normal(size=(count, 24)) + np.repeat(3 * generator.normal(size=(count // 20, 24)), 20, axis=0)
+
+
+def test_recall_holds_when_the_centers_need_an_index_of_their_own(spark, as_if_large):
+    table, words = vector_table(spark, clustered(6000, seed=2))
+    found = word_neighbours(table, index=IndexSettings(recall=0.97, cell_rows=16, broadcast_centers=50))
+    assert 0.93 <= share_of_hits(found, words, words, 1e-5, skip_self=True) < 1
+
+
+def test_queries_whose_cells_hold_too_few_candidates_still_get_all_answers(spark):
+    table, words = vector_table(spark, clustered(2000, seed=3))
+    found = word_neighbours(table, index=IndexSettings(recall=0.1, cell_rows=2))
+    assert share_of_hits(found, words, words, 1e-5, skip_self=True) > 0.5
+
+
 @FOLDERS
 def test_similar_messages_of_the_tables(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
