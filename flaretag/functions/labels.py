@@ -44,23 +44,27 @@ def per_label(packed: Column, labels: Sequence[str], read: Callable[[Column], Co
     return evaluate_once(items(packed), read_labels)
 
 
-def label_numbers(packed: Column, labels: Sequence[str]) -> Column:
-    """Each label's number, or null where the label is missing, repeated or not a number."""
-    return per_label(packed, labels, lambda own: F.when(F.size(own) == 1, item_value(own[0])))
-
+def _usual_label_values(packed: Column, labels: Sequence[str]) -> Column:
+    """The values of a row that lists just the labels, in order and with 0 or 1; else null.
 
-def valid_label_values(packed: Column, labels: Sequence[str]) -> Column:
-    """The 0/1 values in label order, or null unless each label occurs exactly once, with 0 or 1.
-
-    Nearly all rows list just the labels, in order. Their digits stand at fixed places, and only the
-    other rows have to be searched.
+    Nearly all rows do. Their digits stand at fixed places, so only the other rows have to be searched.
     """
     usual = ITEM_SEPARATOR.join(f"{re.escape(label)}-[01]" for label in labels)
     item_ends = accumulate(len(f"{label}-0{ITEM_SEPARATOR}".encode()) for label in labels)
     raw = packed.cast("binary")
     digits = F.array(*(F.substring(raw, end - 1, 1) for end in item_ends))
-    in_place = F.when(packed.rlike(rf"\A{usual}\z"), digits.cast("array<string>").cast("array<int>"))
-    return in_place.otherwise(_search_label_values(packed, labels))
+    return F.when(packed.rlike(rf"\A{usual}\z"), digits.cast("array<string>").cast("array<int>"))
+
+
+def label_numbers(packed: Column, labels: Sequence[str]) -> Column:
+    """Each label's number, or null where the label is missing, repeated or not a number."""
+    searched = per_label(packed, labels, lambda own: F.when(F.size(own) == 1, item_value(own[0])))
+    return F.coalesce(_usual_label_values(packed, labels), searched)
+
+
+def valid_label_values(packed: Column, labels: Sequence[str]) -> Column:
+    """The 0/1 values in label order, or null unless each label occurs exactly once, with 0 or 1."""
+    return F.coalesce(_usual_label_values(packed, labels), _search_label_values(packed, labels))
 
 
 def _search_label_values(packed: Column, labels: Sequence[str]) -> Column:

@@ -4,7 +4,7 @@ Exploding texts into tokens, joining and regrouping would shuffle every token tw
 occurrences of ``the`` to one task. Here texts stay whole, and the table comes to them:
 
 * A table measured to be within ``spark.flaretag.broadcastBytes`` is broadcast. Nothing is shuffled.
-* Otherwise the texts are cut into blocks of a fixed number of rows, and a join fetches for each
+* Otherwise the texts are cut into blocks of bounded size, and a join fetches for each
   block just the entries that it uses. A word is fetched once per block however often it occurs, so
   neither a frequent word nor a much-copied text makes a hot key.
 """
@@ -28,6 +28,7 @@ from flaretag.session import BROADCAST_BYTES, byte_limit, checkpoint
 
 BLOCK_ROWS = 10_000
 
+_USUAL_KEYS_PER_ROW = 256
 _OFFSET_BYTES = 4
 _VALUE_BYTES = {T.ByteType: 1, T.IntegerType: 4, T.FloatType: 4, T.LongType: 8, T.DoubleType: 8}
 
@@ -91,6 +92,14 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(distinct, key) if is_small(rows) else measured_join(rows, checkpoint(distinct), key)
 
 
+def _cut_into_blocks(rows: DataFrame, keys: str, block_rows: int) -> DataFrame:
+    """Give runs of neighbouring rows one ``_block``. Rows with many keys form shorter runs of their own."""
+    weight = F.pow(2, F.ceil(F.log2(F.greatest(F.size(keys) / _USUAL_KEYS_PER_ROW, F.lit(1)))))
+    run, serial = F.ceil(block_rows / weight), F.col("_block")
+    numbered = rows.withColumn("_block", F.monotonically_increasing_id())
+    return numbered.withColumn("_block", F.xxhash64(run, serial - serial % run))
+
+
 class Lookup:
     """A table with a unique, non-null ``key``, prepared once for any number of lookups.
 
@@ -136,13 +145,8 @@ class Lookup:
         if shared is not None:
             return rows.mapInArrow(with_whole_table, schema)
         # Both sides must see each row in the same block, also after a retry: hence the checkpoint.
-        serial = F.col("_block")
-        blocks = checkpoint(
-            rows.withColumn("_block", F.monotonically_increasing_id()).withColumn(
-                "_block", serial - serial % block_rows
-            )
-        )
-        wanted = blocks.select(serial.alias("_for_block"), F.explode(keys).alias(key)).distinct()
+        blocks = checkpoint(_cut_into_blocks(rows, keys, block_rows))
+        wanted = blocks.select(F.col("_block").alias("_for_block"), F.explode(keys).alias(key)).distinct()
         # The hint keeps Spark from broadcasting, on a low estimate, what was measured to be too large.
         fetched = wanted.join(self.table.hint("merge"), key).select("_for_block", *self.table.columns)
         grouped = blocks.groupBy("_block").cogroup(fetched.groupBy("_for_block"))

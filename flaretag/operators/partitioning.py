@@ -71,7 +71,7 @@ def restore_copies(rows: DataFrame) -> DataFrame:
     many = (
         rows.where(last >= _COPIES_PER_CHUNK)
         .withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, chunk)))
-        .repartition(_shuffle_partitions(rows), *rows.columns, first)
+        .repartition(_shuffle_tasks(rows), *rows.columns, first)
     )
     numbers = F.sequence(first, F.least(first + chunk - 1, last))
     return few.unionByName(many).withColumn("copy_no", F.explode(numbers)).drop("copies", first)
@@ -92,7 +92,7 @@ def salted_join(
     """
     if is_small(left):
         return collapse(left).join(right, key, how)
-    salts = _shuffle_partitions(left)
+    salts = _shuffle_tasks(left)
     is_hot = _is_hot(left, key, salts)
     ordinary = collapse(left.where(~is_hot).repartition(key)).join(right, key, how)
     dealt = collapse(left.where(is_hot)).withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(salts)))
@@ -110,8 +110,11 @@ def _is_hot(rows: DataFrame, key: str, tasks: int) -> Column:
     return F.when(F.col(key).isNull(), None in keys).otherwise(F.col(key).isin(set(keys) - {None}))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, but no more than one per core for a small input."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_small(rows) else partitions
 
 
 def top_per_group(
@@ -127,7 +130,7 @@ def top_per_group(
 
 def sort_by_hash(rows: DataFrame, column: str) -> DataFrame:
     """Sort by a 64-bit hash. Its ranges are known to be even, so no pass has to sample them."""
-    tasks = _shuffle_partitions(rows)
+    tasks = _shuffle_tasks(rows)
     task = F.shiftright((F.shiftright(column, 32) + (1 << 31)) * tasks, 32)
     return rows.repartitionById(tasks, task.cast("int")).sortWithinPartitions(column)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flaretag.functions.columns import uniform_draw
-from flaretag.operators.partitioning import number_rows, sort_by_hash
+from flaretag.operators.partitioning import number_rows
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def exact_split(
     if folds < 1:
         raise ValueError(f"folds must be at least 1, not {folds}")
     tickets = rows.select(_ticket(seed).alias("ticket")).distinct()
-    numbered, ids = number_rows(sort_by_hash(tickets, "ticket"), "place")
+    numbered, ids = number_rows(tickets.orderBy("ticket"), "place")
     test_ids = math.ceil(ids * Fraction(str(test_share)))
     size, longer = divmod(ids - test_ids, folds)
     places = [test_ids + fold * size + min(fold, longer) for fold in range(folds)]

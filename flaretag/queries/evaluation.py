@@ -51,7 +51,8 @@ def upsert_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "prediction_log")
     for load, rows in cut_into_loads(log, F.col("prediction_id"), LOADS).items():
         table.apply(load, rows)
-    return table.read()
+    table.compact()
+    return table.store.read()
 
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,7 +207,11 @@ class RunningTable:
         """Insert new keys and update known ones. Applying a load again changes nothing."""
         self.store.append(load, {ROWS: self._merge(rows)})
         if self.store.needs_compaction():
-            self.store.compact({ROWS: self.read()})
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as a single part with one row per key."""
+        self.store.compact({ROWS: self.read()})
 
     def read(self) -> DataFrame:
         """One row per key, as of the last complete load."""

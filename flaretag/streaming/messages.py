@@ -39,10 +39,12 @@ def clean_deliveries(
 
 
 def running_overview(spark: SparkSession, location: str) -> RunningTable:
-    """The table ``(series, name, total)`` that ``count_overview`` keeps."""
-    return RunningTable(
-        Store(spark, location), lambda counts: counts.groupBy("series", "name").agg(F.sum("total").alias("total"))
-    )
+    """The small table ``(series, name, total)`` that ``count_overview`` rewrites each batch."""
+
+    def add(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("series", "name").agg(F.sum("total").alias("total"))
+
+    return RunningTable(Store(spark, location, max_parts=1), add)
 
 
 def count_overview(

@@ -37,8 +37,12 @@ def count_by_hour(predictions: DataFrame, location: str, every: str | None = Non
 
 
 def running_scores(spark: SparkSession, location: str) -> RunningTable:
-    """The table of outcome counts and F1 per model and label that ``monitor_f1`` keeps."""
-    return RunningTable(Store(spark, location), lambda counts: add_outcomes(counts, ["model_name"]).select("*", f1()))
+    """The small table of outcomes and F1 per model and label that ``monitor_f1`` rewrites each batch."""
+
+    def add(counts: DataFrame) -> DataFrame:
+        return add_outcomes(counts, ["model_name"]).select("*", f1())
+
+    return RunningTable(Store(spark, location, max_parts=1), add)
 
 
 def monitor_f1(

@@ -109,6 +109,14 @@ def test_a_large_lookup_table_is_joined_by_blocks_despite_hot_keys(spark, as_if_
     assert largest_task_share(translated) < 0.25
 
 
+def test_long_rows_make_blocks_of_fewer_rows(spark, as_if_large):
+    rows = spark.range(0, 400, 1, 1).selectExpr("array_repeat(1L, IF(id % 2 = 0, 10000, 1)) AS keys")
+    lookup = Lookup(spark.range(5), "id")
+    blocks = lookup.map(rows, "keys", lambda _, matches: {"size": [len(matches.keys)]}, "size int", block_rows=400)
+    sizes = [size for (size,) in tuples(blocks)]
+    assert sum(sizes) == 200 * 10001 and max(sizes) <= 400 * 256
+
+
 def test_task_sums_merge_in_a_tree(spark):
     sums = TaskSums(spark.range(0, 1000, 1, 20).where("id < 900"), fan_in=3)
     result = sums.of_batches(lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()]), np.zeros(2))
