@@ -35,10 +35,12 @@ from flaretag.operators.tokens import Lemmatizer, StopWords, TextCleaner
 from flaretag.session import checkpoint, run_together
 from flaretag.sources.store import Store
 
+# The split criteria that a search tries; the first is the default.
 CRITERIA = ("gini", "entropy")
 
 BANDS = 15
 
+# A term's leaning is shrunk as if it also stood in this many documents with the base rate.
 _PRIOR_DOCUMENTS = 3
 _FEWEST_DOCUMENTS_TO_LEAN = 4
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}

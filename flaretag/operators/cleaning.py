@@ -41,6 +41,11 @@ class Labelled:
         """The rows that share an ``id`` with some others, so that a small join need not shuffle them all."""
         return Labelled(rows_with_keys(self.rows, others.select("id")), self.labels)
 
+    def tallied(self) -> Labelled:
+        """Cleaned rows in the form of a ``tally``, each counting for itself."""
+        counts = {"cleaned_rows": F.lit(1), "messages": F.col("message").isNotNull().cast("int")}
+        return Labelled(self.rows.withColumns(counts), self.labels)
+
     def totals(self) -> tuple[int, list[int]]:
         """The number of rows, and for each label the number of rows where it is 1."""
         sums = [total(F.col("label_values")[i]) for i in range(len(self.labels))]
@@ -70,14 +75,30 @@ def attach_labels(messages: DataFrame, sets: DataFrame) -> DataFrame:
     return salted_join(messages.where(F.col("id").isNotNull()), sets, "id")
 
 
-def clean(messages: DataFrame, categories: DataFrame, keep_texts: bool = True) -> Labelled:
-    """Each distinct message with each distinct valid label set of its id.
+def clean(messages: DataFrame, categories: DataFrame) -> Labelled:
+    """Each distinct message with each distinct valid label set of its id."""
+    truth = annotations(categories)
+    return Labelled(attach_labels(tidy_messages(messages), truth.rows), truth.labels)
+
 
-    With ``keep_texts`` off, the same rows carry digests in place of their two texts.
+def tally(messages: DataFrame, truth: Labelled) -> Labelled:
+    """The rows that ``clean`` would give, only counted.
+
+    For each id, genre and label set there is one row with its ``cleaned_rows``, and the ``messages``
+    among them that have a text. Messages are counted before the join, so no pairs are ever formed.
     """
-    truth = annotations(categories)
-    tidy = tidy_messages(messages) if keep_texts else with_digests(tidy_messages(messages))
-    return Labelled(attach_labels(tidy, truth.rows), truth.labels)
+
+    def count_distinct(rows: DataFrame) -> DataFrame:
+        counts = F.count("*").alias("cleaned_rows"), F.count("message").alias("messages")
+        return rows.distinct().groupBy("id", "genre").agg(*counts)
+
+    identified = messages.where(F.col("id").isNotNull())
+    return Labelled(salted_join(identified, truth.rows, "id", collapse=count_distinct), truth.labels)
+
+
+def tally_exports(messages: DataFrame, categories: DataFrame) -> Labelled:
+    """The ``tally`` of the raw exports, shuffling digests in place of the texts."""
+    return tally(with_digests(tidy_messages(messages)), annotations(categories))
 
 
 def join_counting_copies(
@@ -152,7 +173,7 @@ def join_coverage(messages: DataFrame, categories: DataFrame) -> DataFrame:
 
 def row_counts(messages: DataFrame, categories: DataFrame) -> DataFrame:
     """One row that follows the input through the join, the label filter and duplicate removal."""
-    cleaned = clean(messages, categories, keep_texts=False)
+    cleaned = tally_exports(messages, categories)
     is_valid = valid_label_values(F.col("categories"), cleaned.labels).isNotNull()
     has_id = F.col("id").isNotNull()
     before = _rows_per_id(messages, categories, valid_labels=(has_id & is_valid).cast("int")).select(
@@ -161,10 +182,11 @@ def row_counts(messages: DataFrame, categories: DataFrame) -> DataFrame:
         F.when(has_id, _left_join_rows()).otherwise(F.col("message_rows")).alias("joined_rows"),
         (F.col("message_rows") * F.col("valid_labels")).alias("valid_rows"),
     )
-    steps = before.unionByName(duplicate_counts(cleaned.rows), allowMissingColumns=True)
-    return steps.agg(
-        *(total(name).alias(name) for name in before.columns),
-        total("all_rows").alias("cleaned_rows"),
-        (total("valid_rows") - total("all_rows")).alias("duplicates_before"),
-        total("surplus_rows").alias("duplicates_after"),
+    after = count_copies(cleaned.rows).select(
+        "cleaned_rows", (F.col("cleaned_rows") * (F.col("copies") - 1)).alias("duplicates_after")
+    )
+    return before.unionByName(after, allowMissingColumns=True).agg(
+        *(total(name).alias(name) for name in [*before.columns, "cleaned_rows"]),
+        (total("valid_rows") - total("cleaned_rows")).alias("duplicates_before"),
+        total("duplicates_after").alias("duplicates_after"),
     )

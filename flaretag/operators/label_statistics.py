@@ -1,4 +1,4 @@
-"""Summaries of labelled messages. Their size depends on the labels and genres, not on the rows."""
+"""Summaries of a ``tally`` of labelled messages. Their size depends on the labels and genres alone."""
 
 from __future__ import annotations
 
@@ -13,6 +13,10 @@ from flaretag.operators.cleaning import Labelled
 from flaretag.session import checkpoint
 
 
+def _rows() -> Column:
+    return F.col("cleaned_rows")
+
+
 def label_sums(labels: Sequence[str], weight: Column | None = None) -> Column:
     """An aggregate: for each label, the summed ``weight`` (or 1) of the rows where it is 1."""
     values = [F.col("label_values")[i] for i in range(len(labels))]
@@ -28,22 +32,25 @@ def row_per_label(labels: Sequence[str], *arrays: str) -> Column:
 def genre_counts(rows: DataFrame) -> DataFrame:
     """For each genre, the number of its rows that have a message."""
     with_genre = rows.where(F.col("genre").isNotNull())
-    return with_genre.groupBy("genre").agg(F.count("message").alias("messages"))
+    return with_genre.groupBy("genre").agg(total("messages").alias("messages"))
+
+
+def _positives_per_label(rows: DataFrame, labels: Sequence[str], weight: Column | None = None) -> DataFrame:
+    return rows.agg(label_sums(labels, weight).alias("positives")).select(row_per_label(labels, "positives"))
 
 
 def label_counts(data: Labelled) -> DataFrame:
     """For each label, the number of rows where it is 1."""
-    sums = data.rows.agg(label_sums(data.labels).alias("positives"))
-    return sums.select(row_per_label(data.labels, "positives"))
+    return _positives_per_label(data.rows, data.labels, _rows())
 
 
 def overview_counts(data: Labelled) -> DataFrame:
     """``genre_counts`` and ``label_counts`` as two series ``(series, name, total)``, from one pass."""
-    sums = F.count("message").alias("messages"), label_sums(data.labels).alias("positives")
+    sums = total("messages").alias("messages"), label_sums(data.labels, _rows()).alias("positives")
     per_genre = checkpoint(data.rows.groupBy("genre").agg(*sums))
     genres = per_genre.where(F.col("genre").isNotNull()).select(F.lit("genre"), "genre", "messages")
     # Sums add up just as 0/1 values do.
-    overall = label_counts(Labelled(per_genre.withColumnRenamed("positives", "label_values"), data.labels))
+    overall = _positives_per_label(per_genre.withColumnRenamed("positives", "label_values"), data.labels)
     labels = overall.select(F.lit("label"), "label", "positives")
     return genres.union(labels).toDF("series", "name", "total")
 
@@ -54,9 +61,9 @@ def genre_label_counts(data: Labelled) -> DataFrame:
         data.rows.where(F.col("genre").isNotNull())
         .groupBy("genre")
         .agg(
-            F.count("*").alias("cleaned_rows"),
-            F.count("message").alias("messages"),
-            label_sums(data.labels).alias("positives"),
+            total(_rows()).alias("cleaned_rows"),
+            total("messages").alias("messages"),
+            label_sums(data.labels, _rows()).alias("positives"),
         )
         .select("genre", "cleaned_rows", "messages", row_per_label(data.labels, "positives"))
         .select("genre", "label", "cleaned_rows", "messages", "positives")
@@ -64,16 +71,20 @@ def genre_label_counts(data: Labelled) -> DataFrame:
     )
 
 
+def _rows_per_label_set(data: Labelled) -> DataFrame:
+    return data.rows.groupBy("label_values").agg(total(_rows()).alias("cleaned_rows"))
+
+
 def label_set_counts(data: Labelled) -> DataFrame:
     """Each combination of labels that occurs, with its number and share of the rows."""
-    counts = checkpoint(data.rows.groupBy("label_values").count())
-    all_rows = counts.agg(total("count")).first()[0]
+    counts = checkpoint(_rows_per_label_set(data))
+    all_rows = counts.agg(total(_rows())).first()[0]
     names = names_of_ones(F.col("label_values"), data.labels)
     return counts.select(
         F.array_join(names, ITEM_SEPARATOR).alias("label_set"),
         F.size(names).alias("label_count"),
-        F.col("count").alias("cleaned_rows"),
-        (F.col("count") / all_rows).alias("share"),
+        _rows(),
+        (_rows() / all_rows).alias("share"),
     )
 
 
@@ -82,10 +93,9 @@ def label_cooccurrence(data: Labelled) -> DataFrame:
     labels = data.labels
     # A label set that no row has keeps every pair in the result, even over an empty table.
     no_rows = data.rows.sparkSession.range(1).select(F.array_repeat(F.lit(0), len(labels)), F.lit(0))
-    rows_with_a = F.col("count") * F.col("a_value")
+    rows_with_a = _rows() * F.col("a_value")
     return (
-        data.rows.groupBy("label_values")
-        .count()
+        _rows_per_label_set(data)
         .union(no_rows)
         .select("*", F.posexplode("label_values").alias("a", "a_value"))
         .groupBy(label_at(F.col("a"), labels).alias("label_a"))
@@ -99,11 +109,11 @@ def label_cooccurrence(data: Labelled) -> DataFrame:
 
 def split_balance(data: Labelled, is_test: Column) -> DataFrame:
     """For each label, how its positives fall on the two sides of a split."""
-    on_test_side = is_test.cast("int")
+    on_test_side = _rows() * is_test.cast("int")
     sums = data.rows.agg(
-        F.count("*").alias("cleaned_rows"),
+        total(_rows()).alias("cleaned_rows"),
         total(on_test_side).alias("test_rows"),
-        label_sums(data.labels).alias("positives"),
+        label_sums(data.labels, _rows()).alias("positives"),
         label_sums(data.labels, on_test_side).alias("test_positives"),
     )
     train_positives = F.col("positives") - F.col("test_positives")

@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 from flaretag.functions.columns import total
 from flaretag.functions.labels import label_at, names_of_ones, values_of_names
 from flaretag.operators.cleaning import Labelled
-from flaretag.operators.label_statistics import row_per_label
+from flaretag.operators.label_statistics import label_sums, row_per_label
 from flaretag.operators.partitioning import salted_join
 from flaretag.session import checkpoint
 
-# The true and the predicted value behind each outcome.
-OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+OUTCOMES = ("tp", "fp", "fn", "tn")
+
+
+def _answered(predictions: DataFrame) -> DataFrame:
+    return predictions.where(F.col("id").isNotNull() & F.col("flagged").isNotNull())
+
+
+def _entries(predictions: DataFrame, labels: Sequence[str]) -> DataFrame:
+    predicted = values_of_names(F.col("flagged"), labels).alias("predicted")
+    return _answered(predictions).select("prediction_id", "id", "model_name", predicted)
 
 
 def match_logged_predictions(predictions: DataFrame, truth: Labelled) -> Labelled:
     """Pair each distinct, answered entry of a prediction log with every truth row of its id."""
-    answered = predictions.where(F.col("id").isNotNull() & F.col("flagged").isNotNull())
-    entries = answered.select("prediction_id", "id", "model_name", "flagged")
-    pairs = salted_join(entries, truth.rows, "id")
-    predicted = values_of_names(F.col("flagged"), truth.labels)
-    return Labelled(pairs.withColumn("predicted", predicted).drop("flagged"), truth.labels)
+    return Labelled(salted_join(_entries(predictions, truth.labels), truth.rows, "id"), truth.labels)
 
 
 def f1() -> Column:
@@ -38,45 +42,63 @@ def add_outcomes(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.groupBy(*by, "label").agg(*(total(name).alias(name) for name in OUTCOMES))
 
 
-def count_outcomes(scored: Labelled, by: Sequence[str] = ()) -> DataFrame:
-    """``tp``, ``fp``, ``fn`` and ``tn`` for each label, within each group that has rows."""
-    actual, predicted = F.col("actual"), F.col("predicted")[F.col("label_no")]
-    counts = [
-        F.count_if((actual == truth) & (predicted == answer)).alias(name)
-        for name, (truth, answer) in OUTCOMES.items()
-    ]
+def _count_outcomes(scored: Labelled, by: Sequence[str], truths: Column) -> DataFrame:
+    """Each row stands for ``truths`` label sets, of which ``label_values`` have each label set."""
+    ones, flagged = F.col("ones"), F.col("predicted")[F.col("label_no")]
+    cells = [flagged * ones, flagged * (truths - ones), (1 - flagged) * ones, (1 - flagged) * (truths - ones)]
     return (
-        scored.rows.select(*by, "predicted", F.posexplode("label_values").alias("label_no", "actual"))
+        scored.rows.select("*", F.posexplode("label_values").alias("label_no", "ones"))
         .groupBy(*by, "label_no")
-        .agg(*counts)
+        .agg(*(F.sum(cell).alias(name) for name, cell in zip(OUTCOMES, cells)))
         .select(*by, label_at(F.col("label_no"), scored.labels).alias("label"), *OUTCOMES)
     )
 
 
-def label_scores(scored: Labelled, by: Sequence[str] = ()) -> DataFrame:
-    """The outcome counts with their ``f1``. Without groups, each label has a row even over no rows."""
-    counts = count_outcomes(scored, by)
-    if not by:
-        every_label = counts.sparkSession.range(1).select(row_per_label(scored.labels))
-        counts = add_outcomes(counts.unionByName(every_label, allowMissingColumns=True))
-    return counts.select("*", f1())
+def label_scores(scored: Labelled) -> DataFrame:
+    """``tp``, ``fp``, ``fn``, ``tn`` and ``f1`` for each label, even over no rows."""
+    every_label = scored.rows.sparkSession.range(1).select(row_per_label(scored.labels))
+    counts = _count_outcomes(scored, [], F.lit(1)).unionByName(every_label, allowMissingColumns=True)
+    return add_outcomes(counts).select("*", f1())
 
 
-def subset_accuracy(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The share of rows with every label right; 0 over no rows."""
-    return (
-        scored.groupBy(*by)
-        .agg(
-            F.count("*").alias("pairs"),
-            F.count_if(F.col("predicted") == F.col("label_values")).alias("all_right"),
-        )
-        .withColumn("accuracy", F.coalesce(F.try_divide("all_right", "pairs"), F.lit(0.0)))
-    )
+def logged_label_scores(predictions: DataFrame, truth: Labelled, by: Sequence[str] = ()) -> DataFrame:
+    """``label_scores`` for each model of a log, and for each value of the truth's columns ``by``.
+
+    An entry counts against every truth row of its id. These are added up first, so no pairs are formed.
+    """
+    sums = F.count("*").alias("truths"), label_sums(truth.labels).alias("label_values")
+    pooled = Labelled(truth.rows.groupBy("id", *by).agg(*sums), truth.labels)
+    scored = match_logged_predictions(predictions, pooled)
+    return _count_outcomes(scored, ["model_name", *by], F.col("truths")).select("*", f1())
 
 
-def compare_models(scored: DataFrame) -> DataFrame:
-    """Each model's subset accuracy, with the ``best`` one marked; ties go to the first by name."""
-    scores = checkpoint(subset_accuracy(scored, ["model_name"]))
+def _accuracy() -> Column:
+    return F.coalesce(F.try_divide("all_right", "pairs"), F.lit(0.0)).alias("accuracy")
+
+
+def subset_accuracy(scored: DataFrame) -> DataFrame:
+    """One row: the ``pairs`` of truth and answer, those ``all_right``, and their share; 0 over no rows."""
+    all_right = F.count_if(F.col("predicted") == F.col("label_values")).alias("all_right")
+    return scored.agg(F.count("*").alias("pairs"), all_right).select("*", _accuracy())
+
+
+def compare_models(predictions: DataFrame, truth: Labelled) -> DataFrame:
+    """The ``subset_accuracy`` of each model of a log, with the ``best`` marked; ties go to the first by name.
+
+    An entry counts against every label set of its id and can equal only one, so no pairs are formed.
+    """
+    entries = _entries(predictions, truth.labels).distinct()
+    answers = entries.groupBy("id", "model_name", F.col("predicted").alias("label_values")).count()
+    right = answers.join(truth.rows, ["id", "label_values"]).select("model_name", F.col("count").alias("all_right"))
+    pairs = (
+        answers.groupBy("id", "model_name")
+        .agg(F.sum("count").alias("entries"))
+        .join(truth.rows.groupBy("id").count(), "id")
+        .select("model_name", (F.col("entries") * F.col("count")).alias("pairs"))
+    )
+    sums = [total(name).alias(name) for name in ("pairs", "all_right")]
+    both = pairs.unionByName(right, allowMissingColumns=True)
+    scores = checkpoint(both.groupBy("model_name").agg(*sums).select("*", _accuracy()))
     winner = scores.orderBy(F.desc("accuracy"), "model_name").first()
     return scores.withColumn("best", F.col("model_name") == F.lit(winner and winner["model_name"]))
 
@@ -104,10 +126,10 @@ def model_in_use(predictions: DataFrame) -> str | None:
 
 def latest_answers(predictions: DataFrame) -> DataFrame:
     """Each model's newest answer per message. Failed entries and those without an id are ignored."""
-    answered = predictions.where(F.col("id").isNotNull() & F.col("flagged").isNotNull())
     newest = F.max(F.struct("scored_at", "prediction_id", "flagged")).alias("newest")
     return (
-        answered.groupBy("id", "model_name")
+        _answered(predictions)
+        .groupBy("id", "model_name")
         .agg(newest)
         .select("id", "model_name", "newest.prediction_id", "newest.scored_at", "newest.flagged")
     )

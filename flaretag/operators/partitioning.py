@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from flaretag.functions.columns import constant_array
 from flaretag.session import SMALL_INPUT_BYTES, byte_limit, checkpoint
 
+# The sizes between which an input with few files is worth dealing out to the cores.
 _FEWEST_BYTES_PER_TASK = 64 << 10
 _MODEST_BYTES_PER_CORE = 32 << 20
+
 _MAX_HOT_KEYS = 10_000
 _COPIES_PER_CHUNK = 1000
 
+# The layout of training rows. It ignores the cluster's size, which would otherwise change the model.
 _FEWEST_ROWS_PER_TASK = 4_000
 _USUAL_ROWS_PER_TASK = 50_000
 _TASKS_WHEN_SMALL = 8
@@ -95,7 +98,8 @@ def salted_join(
     salts = _shuffle_tasks(left)
     is_hot = _is_hot(left, key, salts)
     ordinary = collapse(left.where(~is_hot).repartition(key)).join(right, key, how)
-    dealt = collapse(left.where(is_hot)).withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(salts)))
+    hot = collapse(left.where(is_hot))
+    dealt = hot.withColumn("_salt", F.pmod(F.hash(*hot.columns), F.lit(salts)))
     copied = right.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return ordinary.unionByName(dealt.join(copied, [key, "_salt"], how).drop("_salt"))
 

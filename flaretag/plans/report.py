@@ -32,7 +32,7 @@ def write_overview(
 ) -> DataFrame:
     """Store the three series as ``(series, name, value)``. A label without a score gets an F1 of 0."""
     data = read_cleaned(spark, table_location, table_name)
-    counts = overview_counts(data).select("series", "name", F.col("total").cast("double").alias("value"))
+    counts = overview_counts(data.tallied()).select("series", "name", F.col("total").cast("double").alias("value"))
     scores = (
         spark.range(1)
         .select(row_per_label(data.labels))

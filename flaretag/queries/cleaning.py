@@ -75,27 +75,27 @@ def genre_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cleaned messages in each genre."""
-    return label_statistics.genre_counts(inputs.cleaned_for_counting(spark, data_dir).rows)
+    return label_statistics.genre_counts(inputs.tallied(spark, data_dir).rows)
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of cleaned messages that carry each label."""
-    return label_statistics.label_counts(inputs.cleaned_for_counting(spark, data_dir))
+    return label_statistics.label_counts(inputs.tallied(spark, data_dir))
 
 
 def genre_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's cleaned messages, and how many of them carry each label."""
-    return label_statistics.genre_label_counts(inputs.cleaned_for_counting(spark, data_dir))
+    return label_statistics.genre_label_counts(inputs.tallied(spark, data_dir))
 
 
 def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labels are set together on the cleaned messages."""
-    return label_statistics.label_cooccurrence(inputs.cleaned_for_counting(spark, data_dir))
+    return label_statistics.label_cooccurrence(inputs.tallied(spark, data_dir))
 
 
 def label_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label combinations. The share of the commonest is the subset accuracy a model must beat."""
-    return label_statistics.label_set_counts(inputs.cleaned_for_counting(spark, data_dir))
+    return label_statistics.label_set_counts(inputs.tallied(spark, data_dir))
 
 
 def clean_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

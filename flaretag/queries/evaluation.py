@@ -15,6 +15,7 @@ from flaretag.queries import inputs
 from flaretag.session import new_folder
 from flaretag.sources.tables import read_table
 
+# Into how many loads the prediction log is cut, in the order of its entries.
 LOADS = 3
 
 
@@ -30,18 +31,18 @@ def f1_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     truth = annotations(categories)
     genres = tidy_messages(messages).select("id", "genre").dropna()
     by_genre = Labelled(attach_labels(genres, truth.rows), truth.labels)
-    scored = metrics.match_logged_predictions(read_table(spark, data_dir, "prediction_log"), by_genre)
-    return metrics.label_scores(scored, ["model_name", "genre"]).drop("tn")
+    log = read_table(spark, data_dir, "prediction_log")
+    return metrics.logged_label_scores(log, by_genre, ["genre"]).drop("tn")
 
 
 def subset_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged model's share of messages with every label right, and which model is best."""
-    return metrics.compare_models(_scored_log(spark, data_dir).rows)
+    return metrics.compare_models(*_log_and_truth(spark, data_dir))
 
 
 def misclassified_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged prediction that disagrees with the annotators, and on which labels."""
-    wrong = metrics.mistakes(_scored_log(spark, data_dir))
+    wrong = metrics.mistakes(metrics.match_logged_predictions(*_log_and_truth(spark, data_dir)))
     return wrong.select("prediction_id", "id", "model_name", "missed", "spurious")
 
 
@@ -65,6 +66,5 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_overview(spark, table, scores, new_folder(spark, "overview"), model_name=in_use)
 
 
-def _scored_log(spark: SparkSession, data_dir: str) -> Labelled:
-    truth = annotations(read_table(spark, data_dir, "categories"))
-    return metrics.match_logged_predictions(read_table(spark, data_dir, "prediction_log"), truth)
+def _log_and_truth(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Labelled]:
+    return read_table(spark, data_dir, "prediction_log"), annotations(read_table(spark, data_dir, "categories"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flaretag.models.forest import Forest
 from flaretag.models.tuning import Experiment
-from flaretag.operators.cleaning import Labelled, clean
+from flaretag.operators.cleaning import Labelled, clean, tally_exports
 from flaretag.operators.tokens import Lemmatizer, StopWords, TextCleaner
 from flaretag.operators.word_vectors import WordVectors
 from flaretag.plans.cleaning import store_cleaned
@@ -25,9 +25,9 @@ def cleaned(spark: SparkSession, data_dir: str) -> Labelled:
     return clean(*exports(spark, data_dir))
 
 
-def cleaned_for_counting(spark: SparkSession, data_dir: str) -> Labelled:
-    """The cleaned messages with digests in place of their texts."""
-    return clean(*exports(spark, data_dir), keep_texts=False)
+def tallied(spark: SparkSession, data_dir: str) -> Labelled:
+    """The cleaned messages, counted per id, genre and label set."""
+    return tally_exports(*exports(spark, data_dir))
 
 
 def stored_cleaned(spark: SparkSession, data_dir: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flaretag.models.classifier import Classifier
 from flaretag.models.forest import Forest
@@ -42,7 +43,7 @@ def kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the split leaves each label positives to learn from and to score."""
-    data = inputs.cleaned_for_counting(spark, data_dir).checkpointed("id")
+    data = inputs.tallied(spark, data_dir).checkpointed("id", "cleaned_rows")
     return split_balance(data, exact_split(data.rows).is_test)
 
 
@@ -121,7 +122,8 @@ def files_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(count_copies(inputs.cleaned_for_counting(spark, data_dir).rows.select("id"), "cleaned_rows"))
+    rows = inputs.tallied(spark, data_dir).rows
+    return checkpoint(rows.groupBy("id").agg(F.sum("cleaned_rows").alias("cleaned_rows")))
 
 
 def _training_job(spark: SparkSession, data_dir: str, kind: type[Classifier]) -> DataFrame:

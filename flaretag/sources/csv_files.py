@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Reader and writer options for RFC 4180, under which every character of a field survives.
 DIALECT = {
     "header": "true",
     "multiLine": "true",

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flaretag.operators.cleaning import (
-    MESSAGE_COLUMNS,
-    Labelled,
-    annotations,
-    attach_labels,
-    tidy_messages,
-    with_digests,
-)
+from flaretag.operators.cleaning import MESSAGE_COLUMNS, Labelled, annotations, tally, tidy_messages, with_digests
 from flaretag.operators.label_statistics import overview_counts
 from flaretag.plans.incremental import CleanedMessages
 from flaretag.session import small_table
@@ -54,7 +47,7 @@ def count_overview(
     truth = annotations(categories).checkpointed("id")
 
     def count(batch: DataFrame) -> DataFrame:
-        return overview_counts(Labelled(attach_labels(batch, truth.for_ids_of(batch).rows), truth.labels))
+        return overview_counts(tally(batch, truth.for_ids_of(batch)))
 
     identified = with_digests(tidy_messages(messages)).where(F.col("id").isNotNull())
     table = running_overview(messages.sparkSession, location)

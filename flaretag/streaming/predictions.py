@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flaretag.operators.cleaning import annotations
-from flaretag.operators.metrics import add_outcomes, count_outcomes, f1, match_logged_predictions
+from flaretag.operators.metrics import add_outcomes, f1, logged_label_scores
 from flaretag.sources.store import RunningTable, Store
 from flaretag.streaming.runner import first_arrivals, update_totals
 
@@ -52,7 +52,7 @@ def monitor_f1(
     truth = annotations(categories).checkpointed("id")
 
     def count(batch: DataFrame) -> DataFrame:
-        return count_outcomes(match_logged_predictions(batch, truth.for_ids_of(batch)), ["model_name"])
+        return logged_label_scores(batch, truth.for_ids_of(batch))
 
     table = running_scores(predictions.sparkSession, location)
     return update_totals(first_arrivals(predictions, "prediction_id"), count, table, every)

@@ -18,7 +18,7 @@ from flaretag.operators.metrics import label_scores, subset_accuracy
 from flaretag.plans.training import train_classifier
 from flaretag.queries import inputs, streams, training
 from flaretag.queries.cleaning_sql import CLEANED_TABLE
-from flaretag.queries.inputs_sql import LABEL_SETS, LABELS
+from flaretag.queries.training_sql import ORDERED_LABELS, UNLABELLED_MESSAGES
 from flaretag.sources.store import Store
 from tests.support import assert_same_rows, run_sql, table_rows, tuples
 
@@ -26,7 +26,7 @@ from tests.support import assert_same_rows, run_sql, table_rows, tuples
 class Truth:
     def __init__(self, spark, data_dir):
         self.rows = tuples(run_sql(data_dir, CLEANED_TABLE))
-        self.labels = [row[0] for row in tuples(run_sql(data_dir, f"WITH {LABELS} FROM label_names ORDER BY 2"))]
+        self.labels = [row[0] for row in tuples(run_sql(data_dir, ORDERED_LABELS))]
         self.folds = {id: fold for id, _, fold in tuples(training.kfold_assignment(spark, data_dir))}
         self.train = np.array([row[4] for row in self.rows if self.folds[row[0]] is not None])
         self.test = np.array([row[4] for row in self.rows if self.folds[row[0]] is None])
@@ -144,8 +144,7 @@ def test_requests_are_classified_well_and_alike_in_batch_and_stream(spark, sampl
 
 def test_the_backfill_covers_exactly_the_unlabelled_messages(spark, awkward_dir, as_if_large):
     rows = tuples(training.classify_unlabelled_messages(spark, awkward_dir))
-    unlabelled = f"WITH {LABEL_SETS} SELECT DISTINCT id, message FROM messages ANTI JOIN label_sets USING (id)"
-    assert_same_rows([row[:2] for row in rows], run_sql(awkward_dir, unlabelled))
+    assert_same_rows([row[:2] for row in rows], run_sql(awkward_dir, UNLABELLED_MESSAGES))
     assert all(flagged[-1] == "urgent_24h" and "never" not in flagged for _, _, flagged in rows)
 
 

@@ -62,6 +62,19 @@ def test_top_terms_are_cut_before_their_shuffle(spark, awkward_dir):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(terms.top_terms_per_label(spark, awkward_dir)))
 
 
+def test_counts_form_no_pairs_where_one_id_dominates_all_tables(spark, tmp_path):
+    texts, labels = 100_000, 14
+    packed = [";".join(f"l{bit}-{number >> bit & 1}" for bit in range(labels)) for number in range(2**labels)]
+    tables = {
+        "messages": [(1, str(number), None, "news") for number in range(texts)],
+        "categories": [(1, one) for one in packed],
+        "prediction_log": [(number, 1, "a", awkward.START, ["l0"]) for number in range(texts)],
+    }
+    data_dir, half_of_the_pairs = write_tables(tmp_path, tables), texts * len(packed) // 2
+    assert_same_rows(cleaning.genre_label_counts(spark, data_dir).select("positives"), [(half_of_the_pairs,)] * labels)
+    assert_same_rows(evaluation.f1_per_label(spark, data_dir).selectExpr("tp + fn"), [(half_of_the_pairs,)] * labels)
+
+
 @pytest.fixture(scope="module")
 def long_text_dir(tmp_path_factory):
     message = " ".join(["water", "food", "road"] * (LONG_TEXT_WORDS // 3))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from flaretag.operators.splits import exact_split, is_stable_test_id
 from flaretag.queries import training
 from flaretag.queries.cleaning_sql import CLEANED_TABLE
-from flaretag.queries.inputs_sql import LABELS
+from flaretag.queries.training_sql import ORDERED_LABELS, ROWS_PER_MESSAGE_ID
 from tests.support import assert_same_rows, run_sql, tuples
 
 FOLDERS = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -46,7 +46,7 @@ def test_the_split_queries_agree_with_each_other(spark, request, folder):
         assert abs(size - len(folds) / 8) <= 2 * math.sqrt(len(folds))
 
     expected = []
-    for label, label_no in tuples(run_sql(data_dir, f"WITH {LABELS} FROM label_names")):
+    for label, label_no in tuples(run_sql(data_dir, ORDERED_LABELS)):
         on_side = Counter(row[0] in test_ids for row in cleaned if row[4][label_no - 1])
         test_rows = sum(row[0] in test_ids for row in cleaned)
         expected.append(
@@ -59,7 +59,7 @@ def test_the_split_queries_agree_with_each_other(spark, request, folder):
 def test_the_stable_split_holds_out_about_a_quarter_of_any_group_of_ids(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     sides = sorted(tuples(training.stable_test_split(spark, data_dir)))
-    counted = run_sql(data_dir, "SELECT id, count(*) FROM messages WHERE id IS NOT NULL GROUP BY id")
+    counted = run_sql(data_dir, ROWS_PER_MESSAGE_ID)
     assert_same_rows([row[:2] for row in sides], counted)
     for group in (sides, sides[: len(sides) // 2], [row for row in sides if row[0] % 2 == 0]):
         assert abs(sum(row[2] == "test" for row in group) - len(group) / 4) <= 3 * math.sqrt(len(group))
