@@ -12,7 +12,7 @@ from flaretag.llm.byte_pairs import BytePairs, encode_and_decode
 from flaretag.llm.corpus import read_table, whole_text
 from flaretag.llm.decontamination import flag_contamination
 from flaretag.llm.importance import resample_by_quality
-from flaretag.llm.packing import Packing, write_sequences
+from flaretag.llm.packing import Packing, pack_texts, write_sequences
 from flaretag.llm.repeated_passages import remove_repeated_passages
 from flaretag.llm.sharding import ShardTree, assign_shards
 from flaretag.llm.simhash import find_near_duplicates
