@@ -175,8 +175,9 @@ def _index(benchmark: DataFrame, settings: Matching) -> tuple[DataFrame, list[in
     forms = F.posexplode(F.array_distinct(F.array("text", F.lower("text")))).alias("form", "text")
     template = F.slice("template", F.col("start") + 1, F.col("size")).alias("item_template")
     own_size = F.array(F.least(F.size("template"), F.lit(settings.window)))
+    templates = _templates(items.select(item.alias("item"), forms), "item", "form")
     index = checkpoint(
-        _windows(_templates(items.select(item.alias("item"), forms), "item", "form"), own_size, "item", "form", template)
+        _windows(templates, own_size, "item", "form", template)
         .withColumnsRenamed({"start": "item_start", "tokens": "item_tokens"})
         .where(F.size(F.filter("item_template", lambda token: ~token.isin(*SLOTS))) >= max(settings.min_literals, 1))
     )

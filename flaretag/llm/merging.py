@@ -13,7 +13,6 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 
-from flaretag.functions import arrays
 from flaretag.llm.batches import flat_bytes
 from flaretag.llm.perfect_hash import PerfectHash
 

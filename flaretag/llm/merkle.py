@@ -119,9 +119,8 @@ def _differences(pair: Column) -> Column:
     """
 
     def tags(sides: Column, side: int) -> Column:
-        return F.transform(
-            sides[side], lambda node, at: F.struct(node["hash"].alias("hash"), F.lit(side).alias("side"), at.alias("at"))
-        )
+        origin = F.lit(side).alias("side")
+        return F.transform(sides[side], lambda node, at: F.struct(node["hash"].alias("hash"), origin, at.alias("at")))
 
     def surplus(run: Column) -> Column:
         firsts = F.size(F.filter(run, lambda tag: tag["side"] == 0))

@@ -131,7 +131,8 @@ def unpack_sequences(sequences: DataFrame, settings: Packing) -> DataFrame:
     """The rows ``(doc_id, ids)`` that were packed, without their end marks."""
     width, at = settings.dtype.itemsize, F.col("at")
     start, end = F.col("cu_seqlens")[at], F.col("cu_seqlens")[at + 1]
-    piece = F.struct("segment.piece_no", F.substring("input_ids", width * start + 1, width * (end - start)).alias("ids"))
+    ids = F.substring("input_ids", width * start + 1, width * (end - start))
+    piece = F.struct("segment.piece_no", ids.alias("ids"))
     documents = (
         sequences.select("*", F.posexplode("segments").alias("at", "segment"))
         .groupBy("matrix_id", "segment.doc_no", "segment.doc_id")

@@ -24,7 +24,8 @@ def test_running_sums_of_every_length(spark):
 
 def test_matches_count_code_points(spark):
     texts = ["", "12", "😀1 é22\n333", "none"]
-    found = small_table(spark, [(text,) for text in texts], "text string").select(spans.matches(F.col("text"), "[0-9]+"))
+    rows = small_table(spark, [(text,) for text in texts], "text string")
+    found = rows.select(spans.matches(F.col("text"), "[0-9]+"))
     expected = [[(*match.span(), match[0]) for match in re.finditer("[0-9]+", text)] for text in texts]
     assert [list(map(tuple, row[0])) for row in found.collect()] == expected
 
