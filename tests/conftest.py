@@ -3,19 +3,27 @@ from pathlib import Path
 
 import pytest
 
-from flaretag.session import BROADCAST_BYTES, SMALL_INPUT_BYTES, build_session
+from flaretag.session import BROADCAST_BYTES, SHARED_FOLDER, SMALL_INPUT_BYTES, build_session
 from tests import awkward
 from tests.support import settings, write_tables
 
 
+def data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            SHARED_FOLDER: str(tmp_path_factory.mktemp("shared")),
         }
     )
     session.sparkContext.setLogLevel("OFF")
@@ -26,12 +34,12 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables with enough messages for models to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
