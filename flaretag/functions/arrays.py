@@ -53,6 +53,11 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
         yield from map(batch.slice, starts, sizes)
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into at most ``rows`` rows each."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     """A batch's columns by name."""
     return dict(zip(batch.schema.names, batch.columns))

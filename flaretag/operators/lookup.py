@@ -59,7 +59,20 @@ class Matches:
 
 def _match(lists: pa.ListArray, entries: pa.RecordBatch, key: str) -> Matches:
     keys = lists.flatten()
-    return Matches(entries, keys, pc.index_in(keys, entries[key]), arrays.list_lengths(lists))
+    return Matches(entries, keys, _positions(keys, entries[key]), arrays.list_lengths(lists))
+
+
+def _positions(keys: pa.Array, ordered: pa.Array) -> pa.Array:
+    """Where each key stands in ``ordered``, or null. A table larger than the batch is searched, not hashed."""
+    if len(ordered) <= len(keys):
+        return pc.index_in(keys, ordered)
+    encoded = keys.dictionary_encode()
+    distinct, places = encoded.dictionary, np.zeros(len(encoded.dictionary), np.int32)
+    for bit in reversed(range(len(ordered).bit_length())):
+        further = np.minimum(places + (1 << bit), len(ordered) - 1)
+        places = np.where(pc.less_equal(ordered.take(further), distinct), further, places)
+    is_missing = pc.not_equal(ordered.take(places), distinct).to_numpy(zero_copy_only=False)
+    return pa.array(places, mask=is_missing).take(encoded.indices)
 
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
@@ -135,9 +148,7 @@ class Lookup:
             return build(compute(block, _match(block[keys], entries, key)))
 
         def with_whole_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), block_rows):
-                    yield compute_block(batch.slice(start, block_rows), shared.value)
+            return (compute_block(block, shared.value) for block in arrays.slices(batches, block_rows))
 
         def with_fetched(block: pa.Table, fetched: pa.Table) -> pa.Table:
             return pa.table(compute_block(arrays.one_batch(block), arrays.one_batch(fetched).sort_by(key)))

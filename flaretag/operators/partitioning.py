@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +18,8 @@ _MODEST_BYTES_PER_CORE = 32 << 20
 _MAX_HOT_KEYS = 10_000
 _COPIES_PER_CHUNK = 1000
 
-# The layout of training rows. It ignores the cluster's size, which would otherwise change the model.
-_FEWEST_ROWS_PER_TASK = 4_000
-_USUAL_ROWS_PER_TASK = 50_000
-_TASKS_WHEN_SMALL = 8
-_MOST_TASKS = 100_000
+# How many rows a task of a training job gets, unless its settings say otherwise.
+ROWS_PER_TASK = 5_000
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -42,13 +40,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if is_too_coarse else rows
 
 
-def shuffle_rows(rows: DataFrame, row_count: int, seed: int) -> DataFrame:
+def shuffle_rows(rows: DataFrame, row_count: int, seed: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Put rows in a random order and layout that follow from their content and the seed alone.
 
-    Training then gives the same model however the input was stored. The rows should be distinct.
+    A task gets about ``rows_per_task`` rows at every size of table and of cluster. Training then gives the
+    same model however the input was stored. The rows should be distinct.
     """
-    few = min(max(row_count // _FEWEST_ROWS_PER_TASK, 2), _TASKS_WHEN_SMALL)
-    tasks = min(max(few, row_count // _USUAL_ROWS_PER_TASK), _MOST_TASKS)
+    tasks = max(math.ceil(row_count / rows_per_task), 1)
     ticketed = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), *rows.columns))
     return ticketed.repartition(tasks, "_ticket").sortWithinPartitions("_ticket").drop("_ticket")
 
@@ -89,29 +87,40 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join of ``collapse(left)`` on ``key``, in which no hot key lands in one task.
 
-    For ordinary keys, collapsing the copies of a row shares the join's shuffle. The rows of a hot key
-    are collapsed before they are shuffled and then dealt out over all tasks by their content, while
-    its right rows are copied to each task.
+    It is one join over one full scan of each side; finding the hot keys reads only the left key once more.
+    Each side has a salt, which is 0 for ordinary keys. The rows of a key that is hot on one side are dealt
+    out over that side's salts by their content, and its rows on the other side are copied to each.
     """
     if is_small(left):
         return collapse(left).join(right, key, how)
-    salts = _shuffle_tasks(left)
-    is_hot = _is_hot(left, key, salts)
-    ordinary = collapse(left.where(~is_hot).repartition(key)).join(right, key, how)
-    hot = collapse(left.where(is_hot))
-    dealt = hot.withColumn("_salt", F.pmod(F.hash(*hot.columns), F.lit(salts)))
-    copied = right.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return ordinary.unionByName(dealt.join(copied, [key, "_salt"], how).drop("_salt"))
-
-
-def _is_hot(rows: DataFrame, key: str, tasks: int) -> Column:
-    """Holds for every key with more than one task's share of the rows, and for a bounded few others.
-
-    The keys come from a frequent-items sketch, which reads one column and shuffles no rows.
-    """
-    share = min(max(1 / tasks, 1 / _MAX_HOT_KEYS), 0.05)
-    keys = rows.freqItems([key], share).first()[0]
-    return F.when(F.col(key).isNull(), None in keys).otherwise(F.col(key).isin(set(keys) - {None}))
+    salts, right = _shuffle_tasks(left), checkpoint(right.where(F.col(key).isNotNull()))
+    hot_left, hot_right = (_hot_keys(side, key, salts) for side in (left, right))
+    # Without a hot key, collapsing the copies of a row shares the join's shuffle.
+    collapsed = collapse(left if hot_left or hot_right else left.repartition(key))
+    if not (hot_left or hot_right):
+        return collapsed.join(right, key, how)
+
+    def is_among(keys: set) -> Column:
+        return F.when(F.col(key).isNull(), None in keys).otherwise(F.col(key).isin(keys - {None}))
+
+    def salted(rows: DataFrame, own_salt: str, own_keys: set, other_salt: str, other_keys: set) -> DataFrame:
+        dealt = F.when(is_among(own_keys), F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+        copied = F.explode(F.sequence(F.lit(0), F.when(is_among(other_keys), salts - 1).otherwise(0)))
+        return rows.select("*", dealt.alias(own_salt), copied.alias(other_salt))
+
+    offered = salted(right, "_right_salt", hot_right, "_left_salt", hot_left).withColumn("_matched", F.lit(True))
+    asking = salted(collapsed, "_left_salt", hot_left, "_right_salt", hot_right)
+    joined = asking.join(offered, [key, "_left_salt", "_right_salt"], how)
+    # A key that is hot on the right has matches, though perhaps not under every salt.
+    return joined.where(F.col("_matched") | ~is_among(hot_right)).drop("_left_salt", "_right_salt", "_matched")
+
+
+def _hot_keys(rows: DataFrame, key: str, tasks: int) -> set:
+    """The keys with more than one task's share of the rows, by an exact count that combines in each task."""
+    most = min(max(tasks, 20), _MAX_HOT_KEYS)
+    counts = rows.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
+    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).take(most + 1)
+    return {row[key] for row in largest[1:] if row["_rows"] > max(largest[0]["_rows"] / most, 1)}
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:

@@ -44,6 +44,18 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, as_if_larg
     assert largest_task_share(joined) < 0.15
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_one_join_over_one_scan_spreads_keys_that_are_hot_on_either_side(spark, as_if_large, fixed_partitions, how):
+    left = spark.range(ROWS).selectExpr("IF(id % 3 = 0, 7, id) AS key", "id AS payload")
+    right = spark.range(ROWS // 2).selectExpr("IF(id % 3 = 0, 8, id) AS key", "id AS other")
+
+    joined = salted_join(left, right, "key", how)
+
+    assert [physical_plan(joined).count(node) for node in ("Join ", "Range (", "Scan ExistingRDD")] == [1, 1, 1]
+    assert_same_rows(joined, left.join(right, "key", how))
+    assert largest_task_share(joined) < 0.1
+
+
 def test_a_salted_join_collapses_copies_of_hot_and_ordinary_rows(spark, as_if_large):
     left = spark.range(ROWS).selectExpr("IF(id % 3 = 0, 7, id div 4) AS key", "id % 2 AS payload")
     right = spark.range(100).selectExpr("id AS key", "-id AS other")
