@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flaretag.functions.columns import evaluate_once
@@ -44,6 +44,11 @@ def words(text: Column) -> Column:
     return _matches(F.lower(text), _WORD)
 
 
+def words_or_tokens(rows: DataFrame, text: Column) -> Column:
+    """The ``words`` of a column of ``rows``, or the column itself if it already is an array of tokens."""
+    return text if rows.select(text).dtypes[0][1] == "array<string>" else words(text)
+
+
 def word_tokens(text: Column) -> Column:
     """Like ``words``, but with each of the ``CONTRACTIONS`` split in two."""
     return _matches(F.lower(text), f"{_CONTRACTION_START}|{_WORD}")

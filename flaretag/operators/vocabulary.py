@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flaretag.functions.text import words
-from flaretag.operators.lookup import Lookup
+from flaretag.functions.text import words_or_tokens
+from flaretag.operators.lookup import Lookup, rows_with_keys
 from flaretag.operators.partitioning import number_rows, spread
+from flaretag.session import checkpoint
 
 # The entry that stands for all words without an index of their own.
 UNKNOWN_WORD = "unk"
@@ -18,6 +19,9 @@ UNKNOWN_INDEX = 0
 # How often a word must occur to get an index.
 MIN_COUNT = 2
 
+# No string can hold more words.
+_MOST_WORDS_PER_TEXT = 1 << 30
+
 
 def count_tokens(rows: DataFrame, tokens: Column) -> DataFrame:
     """Each distinct ``token`` with its ``occurrences`` and the number of ``documents`` that hold it."""
@@ -35,7 +39,7 @@ def count_tokens(rows: DataFrame, tokens: Column) -> DataFrame:
 
 def count_words(rows: DataFrame, text: str) -> DataFrame:
     """Each distinct ``word`` of a text column with its ``occurrences``."""
-    exploded = rows.select(F.explode(words(F.col(text))).alias("word"))
+    exploded = rows.select(F.explode(words_or_tokens(rows, F.col(text))).alias("word"))
     return exploded.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
@@ -53,7 +57,7 @@ class Vocabulary:
 
     def encode(self, rows: DataFrame, text: Column, *kept: str) -> DataFrame:
         """The ``kept`` columns, and the ``indices`` of the words of ``text`` in their order."""
-        split = rows.select(*kept, words(text).alias("indices"))
+        split = rows.select(*kept, words_or_tokens(rows, text).alias("indices"))
         lookup = Lookup(self.table.select("word", "idx"), "word")
         return lookup.translate(split, "indices", "idx", UNKNOWN_INDEX)
 
@@ -62,23 +66,31 @@ def build_vocabulary(messages: DataFrame, min_count: int = MIN_COUNT, by_frequen
     """Number the words that occur ``min_count`` times or more, from 1.
 
     The order is by falling frequency with ties by first appearance, or by first appearance alone.
-    Texts appear in the order of ``id`` and ``message``. They are sorted once, after which a word's
-    place in the whole corpus is a single number whose minimum aggregates cheaply.
+    Texts appear in the order of ``id`` and ``message``. The corpus is not sorted for that: counting also
+    finds each word's smallest id, and only the distinct texts of those ids are then put in order.
     """
-    counts = (
-        messages.select("id", "message", F.spark_partition_id().alias("source"))
-        # The last key lets the sort share a much-copied text between tasks.
-        .orderBy(F.asc_nulls_last("id"), "message", "source")
-        .select(F.explode(words(F.col("message"))).alias("word"))
-        .withColumn("place", F.monotonically_increasing_id())
+    split = words_or_tokens(messages, F.col("message"))
+    counted = checkpoint(
+        spread(messages)
+        .select("id", F.explode(split).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("occurrences"), F.xxhash64(F.min("id")).alias("id_hash"))
+    )
+    # Ids are matched by their hash, which also a null id has.
+    first_ids = counted.where(F.col("occurrences") >= min_count).select("id_hash")
+    texts = rows_with_keys(messages.select("id", "message", F.xxhash64("id").alias("id_hash")), first_ids).distinct()
+    ordered, _ = number_rows(texts.orderBy(F.asc_nulls_last("id"), "message"), "text_no")
+    places = (
+        ordered.select("text_no", F.posexplode(split).alias("word_no", "word"))
         .groupBy("word")
-        .agg(F.count("*").alias("occurrences"), F.min("place").alias("place"))
+        .agg(F.min(F.col("text_no") * _MOST_WORDS_PER_TEXT + F.col("word_no")).alias("place"))
     )
+    counts = counted.drop("id_hash").join(places, "word", "left")
     return _number_words(counts, min_count, [F.desc("occurrences"), "place"] if by_frequency else ["place"])
 
 
 def rank_words(messages: DataFrame, min_count: int = MIN_COUNT) -> Vocabulary:
-    """Like ``build_vocabulary``, but with ties in alphabetical order, which spares sorting the texts."""
+    """Like ``build_vocabulary``, but with ties in alphabetical order, which spares a second pass."""
     counts = count_words(spread(messages), "message").withColumn("place", F.lit(0))
     return _number_words(counts, min_count, [F.desc("occurrences"), "word"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flaretag.functions import arrays
-from flaretag.functions.text import words
+from flaretag.functions.text import words, words_or_tokens
 from flaretag.functions.vectors import NEGLIGIBLE_LENGTH, add_all, norm, scale, unit
 from flaretag.operators.cleaning import Labelled
 from flaretag.operators.lookup import Lookup, Matches
@@ -45,7 +45,7 @@ class WordVectors:
             counts, matrix = mean_matrix(matches, dimensions)
             return {"known_words": counts, "vector": arrays.from_matrix(matrix)}
 
-        split = rows.select(*kept, words(text).alias("tokens"))
+        split = rows.select(*kept, words_or_tokens(rows, text).alias("tokens"))
         return self.lookup.derive(split, "tokens", means, f"known_words int, vector array<{precision}>")
 
 
