@@ -91,16 +91,24 @@ def observed_pairs(texts: pa.ListArray, seeds: np.ndarray, settings: PairSetting
     )
 
 
+def negative_contexts(
+    observed: Pairs, seeds: np.ndarray, settings: PairSettings, greatest_index: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many negative pairs each text gets, and their contexts: uniform from 1 to ``greatest_index``."""
+    wanted = (np.bincount(observed.text, minlength=len(seeds)) * settings.negative_ratio).astype(np.int64)
+    contexts = 1 + _draws(seeds, _CONTEXT_DRAWS, wanted) % np.uint64(max(greatest_index, 1))
+    return wanted, contexts.astype(observed.center.dtype)
+
+
 def negative_pairs(observed: Pairs, seeds: np.ndarray, settings: PairSettings, greatest_index: int) -> Pairs:
     """For each text, centers drawn from its observed pairs without replacement, with uniform contexts."""
     available = np.bincount(observed.text, minlength=len(seeds))
-    wanted = (available * settings.negative_ratio).astype(np.int64)
+    wanted, contexts = negative_contexts(observed, seeds, settings, greatest_index)
     text = owners(wanted)
     # A ratio above 1 goes through the shuffled centers more than once.
     picks = (np.cumsum(available) - available)[text] + places(wanted) % available[text]
     centers = observed.center[_shuffled(seeds, _CENTER_DRAWS, available)[picks]]
-    contexts = 1 + _draws(seeds, _CONTEXT_DRAWS, wanted) % np.uint64(max(greatest_index, 1))
-    return Pairs(text, centers, contexts.astype(centers.dtype), np.zeros(len(text), np.int8))
+    return Pairs(text, centers, contexts, np.zeros(len(text), np.int8))
 
 
 def training_pairs(texts: pa.ListArray, seeds: np.ndarray, settings: PairSettings, greatest_index: int) -> Pairs:

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flaretag.functions import arrays
-from flaretag.functions.skipgrams import PairSettings, training_pairs
+from flaretag.functions.skipgrams import PairSettings, negative_contexts, observed_pairs, training_pairs
 from flaretag.operators.lookup import Lookup, Matches
-from flaretag.operators.partitioning import shuffle_rows
+from flaretag.operators.partitioning import ROWS_PER_TASK, shuffle_rows
 from flaretag.operators.skipgrams import seeded_texts
 from flaretag.operators.splits import SEED
 from flaretag.operators.sums import weighted_mean_vectors
@@ -36,17 +36,16 @@ _OUTPUT_LEARNING_RATE = 0.05
 _TOKEN_WEIGHT = 1e-3
 
 _PARAMETERS = "idx int, vector binary"
-_SHARDS = "words array<int>, pool_size int, indices array<array<int>>, text_seed array<bigint>"
+_SHARDS = "words array<int>, indices array<array<int>>, text_seed array<bigint>"
 
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
     """How vectors are learned.
 
-    Subsampling goes by frequency rank, so it applies only ``by_frequency``. A shard holds about
-    ``shard_words`` words of text. If the vocabulary exceeds ``negative_pool``, each shard draws its
-    negative contexts from a uniform sample of that size: every word is still equally likely, but the
-    shard need not fetch another vector for every negative pair.
+    Subsampling goes by frequency rank, so it applies only ``by_frequency``. Each task trains on about
+    ``rows_per_task`` texts, at every size of corpus, and cuts them into shards of about ``shard_words``
+    words. A shard holds the vectors of its words and of its negatives, so that bounds its memory.
     """
 
     dimensions: int = 100
@@ -58,8 +57,8 @@ class EmbeddingSettings:
     passes: int = 5
     batch_size: int = 512
     learning_rate: float = 0.2
-    shard_words: int = 2_000_000
-    negative_pool: int = 8192
+    rows_per_task: int = ROWS_PER_TASK
+    shard_words: int = 250_000
     seed: int = SEED
 
     @property
@@ -80,23 +79,42 @@ def _group_texts(batches: Iterable[pa.RecordBatch], shard_words: int) -> Iterato
         yield pa.concat_batches(group)
 
 
-def _shard_row(texts: pa.RecordBatch, draw_no: int, greatest_index: int, pool_size: int) -> arrays.Columns:
-    """Texts as one row, with the ``words`` they need: the unknown word, the negative pool, their own."""
+def _shard_row(texts: pa.RecordBatch, draw_no: int, greatest_index: int, settings: PairSettings) -> arrays.Columns:
+    """Texts as one row, with the ``words`` they need: the unknown word, their own, and their negatives."""
     seeds = arrays.random_bits(texts["text_seed"].to_numpy(), draw_no)
-    pool = 1 + np.random.default_rng(seeds[0]).choice(greatest_index, min(pool_size, greatest_index), replace=False)
-    words = pa.array(np.concatenate([[UNKNOWN_INDEX], pool, texts["indices"].flatten()], dtype=np.int32)).unique()
+    _, drawn = negative_contexts(observed_pairs(texts["indices"], seeds, settings), seeds, settings, greatest_index)
+    words = pa.array(np.concatenate([[UNKNOWN_INDEX], texts["indices"].flatten(), drawn], dtype=np.int32)).unique()
     lists = {"words": words, "indices": texts["indices"], "text_seed": seeds.view(np.int64)}
-    return {"pool_size": [len(pool)], **{name: arrays.lists_of(v, [len(v)]) for name, v in lists.items()}}
+    return {name: arrays.lists_of(values, [len(values)]) for name, values in lists.items()}
+
+
+def descend(
+    vectors: np.ndarray, scale: float, bias: float, sides: np.ndarray, labels: np.ndarray, learning_rate: float
+) -> tuple[float, float]:
+    """One step on pairs, given as two rows of places in ``vectors``. It returns the new scale and bias.
+
+    Each word moves by the mean gradient of all its pairs, so every pair counts and the commonest words do
+    not overshoot.
+    """
+    both = vectors.take(sides, axis=0)
+    dots = np.vecdot(*both)
+    errors = labels - arrays.sigmoid(scale * dots + bias)
+    _, word_nos, uses = np.unique(sides, return_inverse=True, return_counts=True)
+    rates = (learning_rate * scale * errors / uses[word_nos].reshape(sides.shape)).astype(vectors.dtype)
+    cells = sides.reshape(-1, 1).astype(np.int64) * vectors.shape[1] + np.arange(vectors.shape[1])
+    np.add.at(vectors.reshape(-1), cells.ravel(), np.einsum("spd,sp->spd", both[::-1], rates).ravel())
+    output_rate = _OUTPUT_LEARNING_RATE / len(errors)
+    return scale + output_rate * float(errors @ dots), bias + output_rate * float(errors.sum())
 
 
 class _Shard:
     """One row of texts inside a task, with a private copy of the parameters of its words."""
 
-    def __init__(self, row: pa.RecordBatch, matches: Matches, settings: EmbeddingSettings):
+    def __init__(self, row: pa.RecordBatch, matches: Matches, settings: EmbeddingSettings, greatest_index: int):
         parameters = arrays.unpack_rows(matches.entries["vector"].take(matches.positions))
         self._settings = settings
         self._texts = pa.record_batch({name: row[name].flatten() for name in ("indices", "text_seed")})
-        self._pool_size = row["pool_size"][0].as_py()
+        self._greatest_index = greatest_index
         self._words = matches.keys
         self._vectors = parameters[:, :-2].copy()
         self._scale, self._bias = parameters[0, -2:].tolist()
@@ -110,7 +128,9 @@ class _Shard:
             weights[0] += len(labels)
             order = random.permutation(len(labels))
             for minibatch in self._minibatches(sides.take(order, axis=1), labels.take(order)):
-                self._descend(*minibatch)
+                self._scale, self._bias = descend(
+                    self._vectors, self._scale, self._bias, *minibatch, self._settings.learning_rate
+                )
         met = np.flatnonzero(weights)
         tail = np.tile(np.float32([self._scale, self._bias]), (len(met), 1))
         parameters = arrays.pack_rows(np.hstack([self._vectors[met], tail]))
@@ -129,34 +149,21 @@ class _Shard:
         """A bounded number at a time: centers and contexts as two rows of places in ``words``, and labels."""
         for texts in arrays.pieces([self._texts], "indices"):
             seeds = texts["text_seed"].to_numpy()
-            pairs = training_pairs(texts["indices"], seeds, self._settings.pairs, self._pool_size)
-            centers, contexts = (pc.index_in(side, self._words) for side in (pairs.center, pairs.context))
-            # Negative contexts were drawn from 1 to the pool's size, which are places already.
-            contexts = np.where(pairs.label, contexts.fill_null(0), pairs.context)
-            if len(contexts):
-                yield np.stack([centers, contexts]), pairs.label
+            pairs = training_pairs(texts["indices"], seeds, self._settings.pairs, self._greatest_index)
+            if len(pairs.label):
+                places = pc.index_in(np.concatenate([pairs.center, pairs.context]), self._words)
+                yield places.to_numpy().reshape(2, -1), pairs.label
 
     def _minibatches(self, sides: np.ndarray, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         size = self._settings.batch_size
         return ((sides[:, at : at + size], labels[at : at + size]) for at in range(0, len(labels), size))
 
-    def _descend(self, sides: np.ndarray, labels: np.ndarray) -> None:
-        """One step. As in lock-free training, updates to one word within it overwrite each other.
-
-        That is several times faster than adding them, and keeps the commonest words from overshooting.
-        """
-        both = self._vectors.take(sides, axis=0)
-        dots = np.vecdot(*both)
-        errors = labels - arrays.sigmoid(self._scale * dots + self._bias)
-        both += np.einsum("spd,p->spd", both[::-1], self._settings.learning_rate * self._scale * errors)
-        self._vectors[sides] = both
-        self._scale += _OUTPUT_LEARNING_RATE * float(errors @ dots) / len(errors)
-        self._bias += _OUTPUT_LEARNING_RATE * float(errors.sum()) / len(errors)
-
 
 class EmbeddingTrainer:
     """Learns vectors for the words of ``(id, message)`` rows, one pass at a time.
 
+    A ``message`` is a text or an array of tokens.
+
     The parameters are a checkpointed table ``(idx, vector)``. Each row ends in a scale and a bias;
     those in force are in the row of the unknown word, which is in no pair but in every shard.
     """
@@ -169,7 +176,7 @@ class EmbeddingTrainer:
         else:
             self.vocabulary = build_vocabulary(messages, settings.min_count, by_frequency=False)
         texts = seeded_texts(messages, self.vocabulary, settings.seed)
-        self._texts = checkpoint(shuffle_rows(texts, messages.count(), settings.seed))
+        self._texts = checkpoint(shuffle_rows(texts, messages.count(), settings.seed, settings.rows_per_task))
         self._parameters = Lookup(checkpoint(self._initial_parameters()), "idx")
 
     def train_pass(self) -> None:
@@ -221,10 +228,10 @@ class EmbeddingTrainer:
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for texts in _group_texts(batches, settings.shard_words):
-                yield build(_shard_row(texts, draw_no, greatest_index, settings.negative_pool))
+                yield build(_shard_row(texts, draw_no, greatest_index, settings.pairs))
 
         def open_shard(row: pa.RecordBatch, matches: Matches) -> arrays.Columns:
-            return compute(_Shard(row, matches, settings))
+            return compute(_Shard(row, matches, settings, greatest_index))
 
         return self._parameters.map(self._texts.mapInArrow(gather, _SHARDS), "words", open_shard, schema, block_rows=1)
 

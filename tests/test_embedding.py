@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flaretag.models.embedding import EmbeddingSettings, EmbeddingTrainer, learn_word_vectors
+from flaretag.models.embedding import EmbeddingSettings, EmbeddingTrainer, descend, learn_word_vectors
 from flaretag.plans.training import train_embedding
 from flaretag.queries import embeddings
 from flaretag.queries.embeddings_sql import SKIPGRAM_PAIR_COUNTS
@@ -60,16 +60,41 @@ def test_searches_find_the_words_of_a_planted_topic(spark, tmp_path):
     assert np.mean([word in topics[topic] for topic, _, word, _ in answers]) > 0.95
 
 
-def test_small_shards_with_small_pools_still_see_every_pair(spark, small_dir):
+def test_small_shards_still_see_every_pair(spark, small_dir):
     messages = read_table(spark, small_dir, "messages")
     whole = EmbeddingTrainer(messages, EmbeddingSettings(subsample=False)).loss().first()
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
-        trainer = EmbeddingTrainer(messages, EmbeddingSettings(subsample=False, shard_words=1500, negative_pool=50))
+        trainer = EmbeddingTrainer(messages, EmbeddingSettings(subsample=False, shard_words=1500))
         trainer.train_pass()
         cut_up = trainer.loss().first()
     assert cut_up[1:3] == whole[1:3] and cut_up["loss"] < whole["loss"]
 
 
+def test_every_pair_counts_in_a_step_with_repeated_words():
+    before = np.random.default_rng(0).normal(size=(4, 3))
+    sides, labels = np.array([[0, 0, 0, 1, 0], [1, 2, 1, 2, 0]]), np.array([1, 0, 1, 1, 0])
+
+    def loss(vectors):
+        logits = 1.5 * np.vecdot(*vectors[sides]) - 0.2
+        return (np.logaddexp(0, logits) - labels * logits).sum()
+
+    nudges = 1e-6 * np.eye(12).reshape(12, 4, 3)
+    gradient = np.reshape([(loss(before + nudge) - loss(before - nudge)) / 2e-6 for nudge in nudges], (4, 3))
+    after = before.copy()
+    descend(after, 1.5, -0.2, sides, labels, learning_rate=0.1)
+    assert after == pytest.approx(before - 0.1 * gradient / [[5], [3], [2], [1]], abs=1e-7)
+
+
+def test_the_negatives_of_one_shard_span_a_large_vocabulary(spark):
+    lone_words = spark.range(20_000).selectExpr("id", "concat('w', id div 2) AS message")
+    messages = lone_words.union(spark.range(1).selectExpr("id", "repeat('a b ', 15000)"))
+    trainer = EmbeddingTrainer(messages, EmbeddingSettings(dimensions=2, subsample=False))
+    before = {word: vector for word, _, vector in tuples(trainer.vectors())}
+    trainer.train_pass()
+    moves = [np.abs(np.subtract(vector, before[word])).max() for word, _, vector in tuples(trainer.vectors())]
+    assert len(moves) == 10_002 and np.mean(np.greater(moves, 1e-6)) > 0.99
+
+
 def test_vectors_start_small_and_uniform(spark, small_dir):
     trainer = EmbeddingTrainer(read_table(spark, small_dir, "messages"))
     entries = np.array([row[2] for row in tuples(trainer.vectors())])
