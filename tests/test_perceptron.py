@@ -59,6 +59,13 @@ def test_the_kept_network_is_that_of_the_best_epoch_and_not_the_last(quadrants):
     assert np.array_equal(full.network.parameters, cut.network.parameters)
 
 
+def test_the_finished_network_has_the_accuracy_that_was_recorded(quadrants):
+    examples, inputs, labels = quadrants
+    (training,) = train_perceptrons(examples.coalesce(1), 2, 4, [PerceptronSettings((16,), max_epochs=2)])
+    is_right = (training.network.predict(inputs[4::10]) == labels[4::10]).all(axis=1)
+    assert is_right.mean() == max(training.accuracies)
+
+
 def test_training_on_given_vectors_stops_after_eleven_stale_epochs(spark, sample_dir):
     epochs, losses, accuracies, kept = zip(*sorted(tuples(network_early_stopping(spark, sample_dir))))
     label_sets = Counter(tuple(row[4]) for row in tuples(run_sql(sample_dir, CLEANED_TABLE)))
