@@ -81,6 +81,13 @@ def test_recall_holds_when_the_centers_need_an_index_of_their_own(spark, as_if_l
     assert 0.93 <= share_of_hits(found, words, words, 1e-5, skip_self=True) < 1
 
 
+def test_a_missed_recall_widens_the_probes_and_starts_no_exact_search(spark, monkeypatch):
+    monkeypatch.delattr("flaretag.operators.cell_index.exact_neighbours")
+    table, words = vector_table(spark, np.random.default_rng(4).normal(size=(3000, 24)))
+    found = word_neighbours(table, index=IndexSettings(cell_rows=100, first_probes=2))
+    assert 0.93 <= share_of_hits(found, words, words, 1e-5, skip_self=True) < 1
+
+
 def test_queries_whose_cells_hold_too_few_candidates_still_get_all_answers(spark):
     table, words = vector_table(spark, clustered(2000, seed=3))
     found = word_neighbours(table, index=IndexSettings(recall=0.1, cell_rows=2))
