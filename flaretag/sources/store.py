@@ -98,8 +98,11 @@ class Store:
         manifest = self._complete_manifest()
         if table not in manifest.schemas:
             raise ValueError(f"{self.location} holds {sorted(manifest.schemas)}, not {table!r}")
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schemas[table]))
-        return reader.parquet(*(f"{self.location}/{part}/{table}" for part in manifest.parts))
+        return self._read_parts(table, manifest.schemas[table], manifest.parts)
+
+    def qualified(self, path: str) -> str:
+        """A path in the store with its file system spelled out, so that it means the same to any reader."""
+        return self._files.makeQualified(self._path(path)).toString()
 
     def replace(
         self,
@@ -133,6 +136,27 @@ class Store:
         self._add_part(manifest, tables)
         self._commit(manifest)
 
+    def merge_recent_parts(self, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """If there are too many parts, rewrite the newest as one, each table laid out by ``arrange``.
+
+        An older part is left alone while it is larger than all newer ones together. A row is therefore
+        rewritten only a logarithmic number of times, and a small load never rewrites a large table.
+        """
+        manifest = self._manifest()
+        if len(manifest.parts) <= self.max_parts:
+            return
+        sizes = [self._files.getContentSummary(self._path(folder)).getLength() for folder in self.folders()]
+        first = next((no for no in range(len(sizes) - 1) if sizes[no] <= sum(sizes[no + 1 :])), len(sizes) - 2)
+        manifest.parts, recent = manifest.parts[:first], manifest.parts[first:]
+        arrange = arrange or (lambda rows: rows.hint("rebalance"))
+        tables = {name: arrange(self._read_parts(name, schema, recent)) for name, schema in manifest.schemas.items()}
+        self._add_part(manifest, tables)
+        self._commit(manifest)
+
+    def _read_parts(self, table: str, schema: dict, parts: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        return reader.parquet(*(f"{self.location}/{part}/{table}" for part in parts))
+
     def _add_part(self, manifest: _Manifest, tables: Mapping[str, DataFrame]) -> None:
         stored = {name: StructType.fromJson(s).simpleString() for name, s in manifest.schemas.items()}
         given = {name: rows.schema.simpleString() for name, rows in tables.items()}

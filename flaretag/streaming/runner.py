@@ -76,7 +76,12 @@ def append_rows(
 ) -> StreamingQuery:
     """Add what ``transform`` makes of each batch to the table stored at ``location``."""
     store = Store(stream.sparkSession, location)
-    return start(stream, location, lambda load, rows: store.append(load, {ROWS: transform(rows)}), every)
+
+    def append(load: int, rows: DataFrame) -> None:
+        store.append(load, {ROWS: transform(rows)})
+        store.merge_recent_parts()
+
+    return start(stream, location, append, every)
 
 
 def update_totals(

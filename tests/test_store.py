@@ -60,6 +60,17 @@ def test_a_running_table_remembers_its_loads_across_compaction(spark, tmp_path):
     assert len(store.folders()) == 2
 
 
+def test_many_appends_leave_few_parts_and_spare_a_large_one(spark, tmp_path):
+    store = Store(spark, str(tmp_path), max_parts=3)
+    store.append(0, {ROWS: spark.range(-50_000, 1)})
+    (large,) = store.folders()
+    for load in [1, 2, 3, 4, 5, 6, 3]:
+        store.append(load, {ROWS: spark.range(load, load + 1)})
+        store.merge_recent_parts()
+        assert len(store.folders()) <= 3 and store.folders()[0] == large
+    assert_same_rows(store.read().where("id >= 0"), [(load,) for load in range(7)])
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     first, second = new_folder(spark, "x"), new_folder(spark, "x")
     assert first != second
