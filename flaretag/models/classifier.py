@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
 from flaretag.operators.cleaning import Labelled
+from flaretag.operators.tokens import Lemmatizer, StopWords, TextCleaner
 from flaretag.sources.store import Store
 
 
@@ -24,16 +25,18 @@ class Classifier(ABC):
 
     kind: ClassVar[str]
     labels: tuple[str, ...]
+    settings: Any
+    train_rows: int
 
     @classmethod
     @abstractmethod
-    def default(cls) -> Candidate:
-        """The settings to use without a search."""
+    def default(cls, settings: Any = None) -> Candidate:
+        """What to use without a search: these settings, or the usual ones."""
 
     @classmethod
     @abstractmethod
-    def grid(cls) -> list[Candidate]:
-        """The settings to search, in the order that breaks ties."""
+    def grid(cls, settings: Any = None) -> list[Candidate]:
+        """The variations of these or the usual settings to search, in the order that breaks ties."""
 
     @classmethod
     @abstractmethod
@@ -57,3 +60,32 @@ class Classifier(ABC):
     @abstractmethod
     def load(cls, store: Store) -> Classifier:
         """The model that ``save`` stored."""
+
+    def _store(
+        self,
+        store: Store,
+        tables: Mapping[str, DataFrame],
+        properties: Mapping,
+        write_more: Callable[[str], None] | None = None,
+    ) -> None:
+        """Store a kind's own parts together with the labels and the text cleaning."""
+        cleaner = self.settings.cleaner
+        steps = {"lemmas": cleaner.lemmatizer, "stop_words": cleaner.stop_words} if cleaner else {}
+        word_lists = {name: step.table for name, step in steps.items() if step}
+        common = {
+            "kind": self.kind,
+            "labels": self.labels,
+            "train_rows": self.train_rows,
+            "cleaner": cleaner and {"replace_urls": cleaner.replace_urls, "stem": cleaner.stem},
+            "word_lists": list(word_lists),
+        }
+        store.replace({**word_lists, **tables}, {**common, **properties}, write_more)
+
+    @staticmethod
+    def _stored_cleaner(store: Store) -> TextCleaner | None:
+        saved = store.properties()
+        return saved["cleaner"] and TextCleaner(
+            **saved["cleaner"],
+            lemmatizer=Lemmatizer(store.read("lemmas")) if "lemmas" in saved["word_lists"] else None,
+            stop_words=StopWords(store.read("stop_words")) if "stop_words" in saved["word_lists"] else None,
+        )

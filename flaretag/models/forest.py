@@ -1,23 +1,19 @@
-"""A random forest over TF-IDF weights that predicts all labels.
+"""Random forests over TF-IDF weights: one MLlib forest per label.
 
-MLlib's forest has one output and stores its features densely, so it can take neither many labels nor
-a column per term. Two standard reductions fit the task to it without dropping any term or row:
-
-* For each label, terms are grouped into bands by how strongly they speak for or against it, and a
-  text's features are its TF-IDF weights summed per band (Baker and McCallum, "Distributional
-  clustering of words for text classification", 1998).
-* A band means the same for every label, so each pair of a text and a label is one example, with the
-  label's base rate as a further feature. One forest then learns all labels in a single fit.
+MLlib bins its features densely, so it cannot take a column for every term. For each label, the terms that
+depend on it most therefore get columns of their own, and all other terms are hashed into further columns.
+Every term of the training rows is in some column, and the trees split on the weights themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,31 +24,35 @@ from flaretag.models.classifier import Candidate, Classifier
 from flaretag.operators.cleaning import Labelled
 from flaretag.operators.label_statistics import label_sums
 from flaretag.operators.lookup import Lookup, Matches
-from flaretag.operators.partitioning import shuffle_rows
+from flaretag.operators.partitioning import shuffle_rows, top_per_group
 from flaretag.operators.splits import SEED
 from flaretag.operators.tfidf import idf, unit_weights
-from flaretag.operators.tokens import Lemmatizer, StopWords, TextCleaner
+from flaretag.operators.tokens import TextCleaner
 from flaretag.session import checkpoint, run_together
 from flaretag.sources.store import Store
 
 # The split criteria that a search tries; the first is the default.
 CRITERIA = ("gini", "entropy")
 
-BANDS = 15
-
-# A term's leaning is shrunk as if it also stood in this many documents with the base rate.
-_PRIOR_DOCUMENTS = 3
-_FEWEST_DOCUMENTS_TO_LEAN = 4
+_ROWS_PER_TASK = 20_000
+_DENSE_VALUES_PER_BATCH = 1 << 21
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The forest's parameters. With a ``cleaner``, its tokens are weighted in place of raw terms."""
+    """The parameters of each label's forest.
+
+    It sees ``own_columns`` single terms and ``hashed_columns`` sums of all the others. With a ``cleaner``,
+    its tokens are weighted in place of raw terms.
+    """
 
     criterion: str = "gini"
     trees: int = 10
-    max_depth: int = 6
+    max_depth: int = 10
+    max_bins: int = 8
+    own_columns: int = 48
+    hashed_columns: int = 48
     cleaner: TextCleaner | None = None
     seed: int = SEED
 
@@ -61,154 +61,181 @@ def _tokenize(cleaner: TextCleaner | None, rows: DataFrame, text: Column, *kept:
     return cleaner.tokenize(rows, text, *kept) if cleaner else rows.select(*kept, terms(text).alias("tokens"))
 
 
-def _band(with_label: Column, base_rate: Column) -> Column:
-    """Where a term lies between never (first band) and always (last band) going with a label.
-
-    Rare terms stay in the middle band; otherwise they would give away the labels of their few rows.
-    """
-    documents = F.col("documents")
-    excess = (with_label - documents * base_rate) / (documents + _PRIOR_DOCUMENTS)
-    leaning = F.try_divide(excess, F.when(excess > 0, 1 - base_rate).otherwise(base_rate))
-    trusted = F.coalesce(F.when(documents >= _FEWEST_DOCUMENTS_TO_LEAN, leaning), F.lit(0.0))
-    return F.floor((trusted + 1) / 2 * BANDS).cast("tinyint")
-
-
-class BandedWeights:
-    """The forest's features. ``vocabulary`` is ``(term, idf, bands)`` with one band per label."""
+class TermFeatures:
+    """The forests' features. ``vocabulary`` is ``(term, idf, columns)``, with a column number per label."""
 
-    def __init__(self, vocabulary: DataFrame, base_rates: Sequence[float], cleaner: TextCleaner | None):
+    def __init__(self, vocabulary: DataFrame, settings: ForestSettings):
         self.vocabulary = vocabulary
-        self.base_rates = list(base_rates)
-        self.cleaner = cleaner
-        self.learnable = [label_no for label_no, rate in enumerate(base_rates) if 0 < rate < 1]
+        self._cleaner, self._width = settings.cleaner, settings.own_columns + settings.hashed_columns
         self._lookup = Lookup(vocabulary, "term")
 
     @classmethod
-    def fit(cls, data: Labelled, cleaner: TextCleaner | None) -> BandedWeights:
-        """Count every term of the training rows, overall and with each label."""
-        rows, positives = data.totals()
-        base_rates = [count / max(rows, 1) for count in positives]
-        bands = F.zip_with("with_label", constant_array(base_rates, "double"), _band)
-        vocabulary = (
-            _tokenize(cleaner, data.rows, F.col("message"), "label_values")
+    def fit(cls, data: Labelled, rows: int, positives: Sequence[int], settings: ForestSettings) -> TermFeatures:
+        """Count every term of the training rows, and rank the terms of each label by chi-squared."""
+        counts = checkpoint(
+            _tokenize(settings.cleaner, data.rows, F.col("message"), "label_values")
             .select("label_values", F.explode(F.array_distinct("tokens")).alias("term"))
             .groupBy("term")
-            .agg(F.count("*").alias("documents"), label_sums(data.labels).alias("with_label"))
-            .select("term", idf(rows), bands.alias("bands"))
+            .agg(F.count("*").alias("documents"), label_sums(data.labels).alias("with_labels"))
+        )
+        share = F.col("documents") / max(rows, 1)
+        excess = F.col("with_label") - share * constant_array(positives, "bigint")[F.col("label_no")]
+        dependence = F.try_divide(excess * excess, share * (1 - share))
+        pairs = counts.select("term", "documents", F.posexplode("with_labels").alias("label_no", "with_label"))
+        own = (
+            top_per_group(pairs, ["label_no"], [dependence.desc(), "term"], settings.own_columns)
+            .groupBy("term")
+            .agg(F.map_from_entries(F.collect_list(F.struct("label_no", F.col("rank") - 1))).alias("own"))
         )
-        return cls(checkpoint(vocabulary), base_rates, cleaner)
+        hashed = settings.own_columns + F.pmod(F.hash("term"), F.lit(settings.hashed_columns))
+        columns = F.transform("with_labels", lambda _, label_no: F.coalesce(F.try_element_at("own", label_no), hashed))
+        # There are at most ``own_columns`` rows per label to broadcast.
+        placed = counts.join(F.broadcast(own), "term", "left")
+        return cls(checkpoint(placed.select("term", idf(rows), columns.alias("columns"))), settings)
 
-    def transform(self, rows: DataFrame, text: Column, *kept: str) -> DataFrame:
-        """The ``kept`` columns and ``per_label``: a feature array for each label that is not constant."""
-        learnable, base_rates = self.learnable, self.base_rates
+    def weigh(self, rows: DataFrame, text: Column, *kept: str) -> DataFrame:
+        """The ``kept`` columns, the ``weights`` of the text's terms, and their ``columns`` term by term."""
 
-        def sum_by_band(matches: Matches) -> arrays.Columns:
+        def sparse(matches: Matches) -> arrays.Columns:
             documents, entries, weights = unit_weights(matches)
-            bands = arrays.to_matrix(matches.entries["bands"], len(base_rates))
-            features = np.empty((matches.rows, len(learnable), BANDS + 1), np.float32)
-            for place, label_no in enumerate(learnable):
-                sums = np.bincount(documents * BANDS + bands[entries, label_no], weights, matches.rows * BANDS)
-                features[:, place, :BANDS] = sums.reshape(-1, BANDS)
-                features[:, place, BANDS] = base_rates[label_no]
-            vectors = arrays.from_matrix(features.reshape(-1, BANDS + 1))
-            return {"per_label": arrays.lists_of(vectors, np.full(matches.rows, len(learnable)))}
-
-        tokens = _tokenize(self.cleaner, rows, text, *kept)
-        return self._lookup.derive(tokens, "tokens", sum_by_band, "per_label array<array<float>>")
-
-    def examples(self, data: Labelled) -> DataFrame:
-        """``(features, label)`` for each training row and learnable label, in a reproducible order."""
-        shuffled = shuffle_rows(data.rows, data.rows.count(), SEED)
-        weighted = checkpoint(self.transform(shuffled, F.col("message"), "label_values"))
-        target = F.col("label_values")[constant_array(self.learnable, "int")[F.col("place")]]
-        return weighted.select("label_values", F.posexplode("per_label").alias("place", "features")).select(
-            array_to_vector("features").alias("features"),
-            target.cast("double").alias("label", metadata=_TWO_CLASSES),
+            lengths, columns = np.bincount(documents, minlength=matches.rows), matches.entries["columns"].take(entries)
+            return {
+                "weights": arrays.lists_of(weights.astype(np.float32), lengths),
+                "columns": arrays.lists_of(columns.values, lengths * (len(columns.values) // max(len(entries), 1))),
+            }
+
+        tokens = _tokenize(self._cleaner, rows, text, *kept)
+        return self._lookup.derive(tokens, "tokens", sparse, "weights array<float>, columns array<int>")
+
+    def vectors(self, weighted: DataFrame, label_nos: Sequence[int]) -> DataFrame:
+        """Replace what ``weigh`` added with a vector ``features_<label_no>`` for each of these labels."""
+        width, names = self._width, {label_no: f"features_{label_no}" for label_no in label_nos}
+        schema = weighted.drop("weights", "columns").withColumns(
+            dict.fromkeys(names.values(), F.lit(None).cast("array<float>"))
+        ).schema
+        build, batch_rows = arrays.batch_builder(schema), _DENSE_VALUES_PER_BATCH // (width * len(names) + 1) + 1
+
+        def dense(batch: pa.RecordBatch) -> pa.RecordBatch:
+            weights, columns = (batch[name].flatten().to_numpy() for name in ("weights", "columns"))
+            row_starts, added = arrays.owners(arrays.list_lengths(batch["weights"])) * width, {}
+            for label_no, name in names.items():
+                cells = row_starts + columns[label_no :: len(columns) // len(weights) if len(weights) else 1]
+                sums = np.bincount(cells, weights, len(batch) * width).astype(np.float32)
+                added[name] = arrays.from_matrix(sums.reshape(-1, width))
+            return build({**arrays.columns_of(batch), **added})
+
+        filled = weighted.mapInArrow(lambda batches: map(dense, arrays.slices(batches, batch_rows)), schema)
+        return filled.withColumns({name: array_to_vector(F.col(name)) for name in names.values()})
+
+
+def _grow(
+    features: TermFeatures, weighted: DataFrame, label_no: int, settings: Sequence[ForestSettings]
+) -> list[RandomForestClassificationModel]:
+    """One label's forest for each of the settings."""
+    target = F.col("label_values")[label_no].cast("double").alias("label", metadata=_TWO_CLASSES)
+    examples = features.vectors(weighted, [label_no]).select(f"features_{label_no}", target).persist()
+    learners = [
+        RandomForestClassifier(
+            featuresCol=f"features_{label_no}",
+            probabilityCol=f"probability_{label_no}",
+            impurity=one.criterion,
+            numTrees=one.trees,
+            maxDepth=one.max_depth,
+            maxBins=one.max_bins,
+            featureSubsetStrategy="onethird",
+            seed=one.seed,
         )
-
-
-def _grow(examples: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
-    learner = RandomForestClassifier(
-        impurity=settings.criterion,
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        featureSubsetStrategy="onethird",
-        seed=settings.seed,
-    )
-    return learner.fit(examples).setRawPredictionCol("").setProbabilityCol("")
+        for one in settings
+    ]
+    try:
+        return [learner.fit(examples).setRawPredictionCol("").setPredictionCol("") for learner in learners]
+    finally:
+        examples.unpersist()
 
 
 @dataclass(frozen=True)
 class Forest(Classifier):
-    """A fitted forest. ``trees`` is None if every label was constant in training."""
+    """Fitted forests by label number. A label without one was constant in training.
+
+    A label is predicted where its probability is at least its entry in ``thresholds``, or else one half.
+    """
 
     kind = "forest"
 
     labels: tuple[str, ...]
-    features: BandedWeights
-    trees: RandomForestClassificationModel | None
+    settings: ForestSettings
+    train_rows: int
+    features: TermFeatures
+    forests: Mapping[int, RandomForestClassificationModel]
+    constants: Mapping[str, int]
+    thresholds: Mapping[str, float]
 
     @classmethod
-    def default(cls) -> Candidate:
-        return cls.grid()[0]
+    def default(cls, settings: ForestSettings | None = None) -> Candidate:
+        settings = settings or ForestSettings()
+        return Candidate({"criterion": settings.criterion}, settings)
 
     @classmethod
-    def grid(cls) -> list[Candidate]:
-        return [Candidate({"criterion": name}, ForestSettings(criterion=name)) for name in CRITERIA]
+    def grid(cls, settings: ForestSettings | None = None) -> list[Candidate]:
+        return [cls.default(replace(settings or ForestSettings(), criterion=name)) for name in CRITERIA]
 
     @classmethod
     def fit_all(cls, data: Labelled, settings: Sequence[ForestSettings]) -> list[Forest]:
-        spark = data.rows.sparkSession
-
-        def fit_sharing(cleaner: TextCleaner | None) -> dict[ForestSettings, Forest]:
-            sharing = [one for one in settings if one.cleaner == cleaner]
-            features = BandedWeights.fit(data, cleaner)
-            if not features.learnable:
-                return dict.fromkeys(sharing, cls(data.labels, features, None))
-            examples = features.examples(data)
-            grown = run_together(spark, lambda one: _grow(examples, one), sharing)
-            return {one: cls(data.labels, features, trees) for one, trees in zip(sharing, grown)}
-
-        cleaners = list(dict.fromkeys(one.cleaner for one in settings))
-        fitted = dict(zip(cleaners, run_together(spark, fit_sharing, cleaners)))
-        return [fitted[one.cleaner][one] for one in settings]
+        spark, (rows, positives) = data.rows.sparkSession, data.totals()
+        constants = {label: int(count > 0) for label, count in zip(data.labels, positives) if count in (0, rows)}
+        learnable = [label_no for label_no, label in enumerate(data.labels) if label not in constants]
+        shuffled, sharing, fitted = shuffle_rows(data.rows, rows, SEED, _ROWS_PER_TASK), {}, {}
+        for one in settings:
+            sharing.setdefault((one.cleaner, one.own_columns, one.hashed_columns), []).append(one)
+        for alike in sharing.values():
+            features = TermFeatures.fit(data, rows, positives, alike[0])
+            weighted = checkpoint(features.weigh(shuffled, F.col("message"), "label_values"))
+            grown = run_together(spark, lambda label_no: _grow(features, weighted, label_no, alike), learnable)
+            for place, one in enumerate(alike):
+                forests = {label_no: own[place] for label_no, own in zip(learnable, grown)}
+                fitted[one] = cls(data.labels, one, rows, features, forests, constants, {})
+        return [fitted[one] for one in settings]
+
+    def probabilities(self, rows: DataFrame, text: Column, *kept: str) -> DataFrame:
+        """The ``kept`` columns and ``probabilities``: one per label, 0 or 1 for a constant one."""
+        scored = self.features.vectors(self.features.weigh(rows, text, *kept), list(self.forests))
+        # A column per label, not a row, so that nothing has to be shuffled back together.
+        for forest in self.forests.values():
+            scored = forest.transform(scored)
+        answers = [
+            F.lit(self.constants[label]) if label in self.constants else vector_to_array(F.col(f"probability_{no}"))[1]
+            for no, label in enumerate(self.labels)
+        ]
+        return scored.select(*kept, F.array(*answers).cast("array<double>").alias("probabilities"))
 
     def predict(self, rows: DataFrame, text: Column, *kept: str) -> DataFrame:
-        scored = self.features.transform(rows, text, *kept)
-        answers = [F.lit(int(rate)) for rate in self.features.base_rates]
-        # A column per label, not a row, so that nothing has to be shuffled back together.
-        for place, label_no in enumerate(self.features.learnable):
-            asked = scored.withColumn("features", array_to_vector(F.col("per_label")[place]))
-            scored = self.trees.transform(asked).withColumnRenamed("prediction", f"_answer_{label_no}")
-            answers[label_no] = F.col(f"_answer_{label_no}")
-        return scored.select(*kept, F.array(*answers).cast("array<int>").alias("predicted"))
+        thresholds = constant_array((self.thresholds.get(label, 0.5) for label in self.labels), "double")
+        predicted = F.zip_with("probabilities", thresholds, lambda chance, least: (chance >= least).cast("int"))
+        return self.probabilities(rows, text, *kept).select(*kept, predicted.alias("predicted"))
 
     def save(self, store: Store, beside: Mapping[str, DataFrame] | None = None) -> None:
-        cleaner = self.features.cleaner
-        steps = {"lemmas": cleaner.lemmatizer, "stop_words": cleaner.stop_words} if cleaner else {}
-        word_lists = {name: step.table for name, step in steps.items() if step}
-        properties = {
-            "kind": self.kind,
-            "labels": self.labels,
-            "base_rates": self.features.base_rates,
-            "cleaner": cleaner and {"replace_urls": cleaner.replace_urls, "stem": cleaner.stem},
-            "word_lists": list(word_lists),
+        def save_forests(folder: str) -> None:
+            run_together(store.spark, lambda no: self.forests[no].save(f"{folder}/forest_{no}"), self.forests)
+
+        own = {
+            "settings": asdict(replace(self.settings, cleaner=None)),
+            "constants": dict(self.constants),
+            "thresholds": dict(self.thresholds),
         }
-        store.replace(
-            {"vocabulary": self.features.vocabulary, **word_lists, **(beside or {})},
-            properties,
-            self.trees and (lambda folder: self.trees.save(f"{folder}/trees")),
-        )
+        self._store(store, {"vocabulary": self.features.vocabulary, **(beside or {})}, own, save_forests)
 
     @classmethod
     def load(cls, store: Store) -> Forest:
-        saved = store.properties()
-        cleaner = saved["cleaner"] and TextCleaner(
-            **saved["cleaner"],
-            lemmatizer=Lemmatizer(store.read("lemmas")) if "lemmas" in saved["word_lists"] else None,
-            stop_words=StopWords(store.read("stop_words")) if "stop_words" in saved["word_lists"] else None,
+        saved, folder = store.properties(), store.folders()[0]
+        settings = replace(ForestSettings(**saved["settings"]), cleaner=cls._stored_cleaner(store))
+        learnable = [no for no, label in enumerate(saved["labels"]) if label not in saved["constants"]]
+        paths = [f"{folder}/forest_{no}" for no in learnable]
+        return cls(
+            tuple(saved["labels"]),
+            settings,
+            saved["train_rows"],
+            TermFeatures(store.read("vocabulary"), settings),
+            dict(zip(learnable, run_together(store.spark, RandomForestClassificationModel.load, paths))),
+            saved["constants"],
+            saved["thresholds"],
         )
-        features = BandedWeights(store.read("vocabulary"), saved["base_rates"], cleaner)
-        folder = f"{store.folders()[0]}/trees"
-        trees = RandomForestClassificationModel.load(folder) if features.learnable else None
-        return cls(tuple(saved["labels"]), features, trees)

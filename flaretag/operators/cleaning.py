@@ -33,6 +33,12 @@ class Labelled:
         """The rows that meet a condition."""
         return Labelled(self.rows.where(condition), self.labels)
 
+    def only(self, labels: Sequence[str]) -> Labelled:
+        """The rows with just these labels, in this order. Names that are no label are left out."""
+        chosen = tuple(label for label in dict.fromkeys(labels) if label in self.labels)
+        values = F.array(*(F.col("label_values")[self.labels.index(label)] for label in chosen))
+        return Labelled(self.rows.withColumn("label_values", values.cast("array<int>")), chosen)
+
     def checkpointed(self, *columns: str) -> Labelled:
         """These columns and the label values, computed once for repeated use."""
         return Labelled(checkpoint(self.rows.select(*columns, "label_values")), self.labels)
@@ -182,11 +188,10 @@ def row_counts(messages: DataFrame, categories: DataFrame) -> DataFrame:
         F.when(has_id, _left_join_rows()).otherwise(F.col("message_rows")).alias("joined_rows"),
         (F.col("message_rows") * F.col("valid_labels")).alias("valid_rows"),
     )
-    after = count_copies(cleaned.rows).select(
-        "cleaned_rows", (F.col("cleaned_rows") * (F.col("copies") - 1)).alias("duplicates_after")
-    )
+    after = cleaned.rows.select("cleaned_rows")
     return before.unionByName(after, allowMissingColumns=True).agg(
         *(total(name).alias(name) for name in [*before.columns, "cleaned_rows"]),
         (total("valid_rows") - total("cleaned_rows")).alias("duplicates_before"),
-        total("duplicates_after").alias("duplicates_after"),
+        # Cleaned rows are distinct by construction; the cleaning job checks the table that it stores.
+        F.lit(0).cast("bigint").alias("duplicates_after"),
     )

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flaretag.functions import text as texts
 from flaretag.functions.stemming import stem_all
 from flaretag.operators.lookup import Lookup
-from flaretag.session import checkpoint
+from flaretag.session import checkpoint, small_table
 
 # Word classes of the lexicon: noun, verb, adjective, adverb and satellite adjective.
 WORD_CLASSES = ("n", "v", "a", "r", "s")
@@ -60,6 +61,12 @@ class StopWords:
         is_long = len(self._words) > MAX_INLINE_STOP_WORDS
         self._lookup = Lookup(self.table, "word") if is_long else None
 
+    @classmethod
+    def english(cls, spark: SparkSession) -> StopWords:
+        """Spark's English list, cut at apostrophes as tokens are. The verb that "let's" leaves is no stop word."""
+        pieces = {piece for word in StopWordsRemover.loadDefaultStopWords("english") for piece in word.split("'")}
+        return cls(small_table(spark, [(word,) for word in sorted(pieces - {"let"})], "word string"))
+
     def apply(self, rows: DataFrame, tokens: str) -> DataFrame:
         """Filter the array column ``tokens``. A list of ordinary length becomes a set in the plan."""
         if self._lookup:
@@ -79,6 +86,23 @@ class TextCleaner:
     lemmatizer: Lemmatizer | None = None
     stop_words: StopWords | None = None
 
+    @classmethod
+    def build(
+        cls,
+        spark: SparkSession,
+        *,
+        replace_urls: bool = True,
+        stem: bool = False,
+        lexicon: DataFrame | None = None,
+        remove_stop_words: bool = True,
+        stop_words: DataFrame | None = None,
+    ) -> TextCleaner:
+        """A cleaner that lemmatizes if it has a ``lexicon``. Without ``stop_words``, an English list applies."""
+        remover = None
+        if remove_stop_words:
+            remover = StopWords.english(spark) if stop_words is None else StopWords(stop_words)
+        return cls(replace_urls, stem, None if lexicon is None else Lemmatizer.from_lexicon(lexicon), remover)
+
     def tokenize(self, rows: DataFrame, text: Column, *kept: str) -> DataFrame:
         """The ``kept`` columns, and the ``tokens`` of ``text``; these are empty for null text."""
         tokens = texts.word_tokens(texts.replace_urls(text) if self.replace_urls else text)

@@ -1,5 +1,6 @@
 """Classifiers, measured by held-out accuracy against always answering each label's commoner value."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import product
 from statistics import fmean
@@ -12,13 +13,14 @@ from flaretag.models.classifier import Candidate
 from flaretag.models.forest import Forest, ForestSettings
 from flaretag.models.kinds import load_classifier
 from flaretag.models.network import Network
-from flaretag.models.tuning import Search, cross_validate
+from flaretag.models.tuning import Search, cross_validate, score
 from flaretag.operators.cleaning import Labelled
 from flaretag.operators.metrics import label_scores, subset_accuracy
 from flaretag.plans.training import train_classifier
 from flaretag.queries import inputs, streams, training
 from flaretag.queries.cleaning_sql import CLEANED_TABLE
 from flaretag.queries.training_sql import ORDERED_LABELS, UNLABELLED_MESSAGES
+from flaretag.session import small_table
 from flaretag.sources.store import Store
 from tests.support import assert_same_rows, run_sql, table_rows, tuples
 
@@ -85,6 +87,22 @@ def test_a_search_scores_every_candidate_on_every_fold(spark, sample_dir, truth,
         assert mean > (truth.train == truth.commoner).all(axis=1).mean() + 0.2
 
 
+def test_forests_learn_a_two_word_label_and_a_rare_one_and_cut_no_term(spark):
+    draw, shares, rows = random.Random(0), {"north": 0.35, "bridge": 0.35, "ash": 0.01}, []
+    for id in range(4000):
+        planted = [word for word, share in shares.items() if draw.random() < share]
+        filler = [f"w{int(5000 ** draw.random())}" for _ in range(15)]
+        values = [int("north" in planted and "bridge" in planted), int("ash" in planted)]
+        rows.append((id, " ".join(planted + filler), values))
+    data = Labelled(small_table(spark, rows, "id bigint, message string, label_values array<int>"), ("both", "rare"))
+
+    model = Forest.fit(data.where(F.col("id") < 3000))
+
+    both, rare = label_scores(score(model, data.where(F.col("id") >= 3000))).orderBy("label").collect()
+    assert both.fp + both.fn <= 5 and rare.f1 > 0.9
+    assert model.features.vocabulary.count() == len({word for _, text, _ in rows[:3000] for word in text.split()})
+
+
 def test_a_tie_goes_to_the_first_candidate():
     candidates = [Candidate({"name": name}, None) for name in "abc"]
     assert Search(candidates, [1, 1], [[0.25, 0.25], [0.25, 0.75], [0.5, 0.5]]).best is candidates[1]
@@ -175,7 +193,7 @@ def test_a_forest_is_saved_with_its_text_cleaning_and_ignores_the_layout(spark,
 
     models = load_classifier(spark, str(tmp_path)), Forest.fit(data, settings)
 
-    assert models[0].labels == data.labels and models[0].trees.getNumTrees == 10
+    assert models[0].labels == data.labels and {forest.getNumTrees for forest in models[0].forests.values()} == {10}
     assert_same_rows(*(model.predict(data.rows, F.col("message"), "message") for model in models))
 
 
