@@ -23,14 +23,17 @@ def read_f1(spark: SparkSession, location: str, model_name: str | None = None) -
 
 def write_overview(
     spark: SparkSession,
-    table_location: str,
+    table_location: str | None,
     scores_location: str,
     location: str,
     *,
     table_name: str = TABLE_NAME,
     model_name: str | None = None,
 ) -> DataFrame:
-    """Store the three series as ``(series, name, value)``. A label without a score gets an F1 of 0."""
+    """Store the three series as ``(series, name, value)``. A label without a score gets an F1 of 0.
+
+    Without a ``table_location``, the table is looked up in the catalog by its name.
+    """
     data = read_cleaned(spark, table_location, table_name)
     counts = overview_counts(data.tallied()).select("series", "name", F.col("total").cast("double").alias("value"))
     scores = (

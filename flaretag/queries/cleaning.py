@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from flaretag.functions.labels import label_numbers
 from flaretag.operators import cleaning, label_statistics, labels
 from flaretag.operators.cleaning import MESSAGE_COLUMNS, Labelled
-from flaretag.operators.wide_table import LABEL_ROLE, columns_with_role, gather, one_hot, widen_labels
-from flaretag.plans.cleaning import CleaningOptions, clean_files, quarantine_label_rows
+from flaretag.operators.wide_table import LABEL_ROLE, columns_with_role, describe_columns, gather, one_hot, widen_labels
+from flaretag.plans.cleaning import CleaningOptions, clean_files, quarantine_label_rows, store_cleaned
 from flaretag.queries import inputs
 from flaretag.session import new_folder, run_together
 from flaretag.sources.csv_files import write_csv
@@ -108,6 +108,13 @@ def clean_table_keep_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_through_csv(spark, data_dir, CleaningOptions(drop_invalid=False, drop_duplicates=False))
 
 
+def named_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned table in the catalog, and describe the columns that a reader finds under its name."""
+    options = CleaningOptions(table_name="emergency_table", register=True)
+    store_cleaned(*inputs.exports(spark, data_dir), new_folder(spark, "published"), options)
+    return describe_columns(spark.table(options.table_name))
+
+
 def _clean_through_csv(spark: SparkSession, data_dir: str, options: CleaningOptions) -> DataFrame:
     paths = {name: new_folder(spark, f"{name}-csv") for name in ("messages", "categories")}
     run_together(spark, lambda name: write_csv(read_spread(spark, data_dir, name), paths[name]), paths)

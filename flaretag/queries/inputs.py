@@ -9,7 +9,7 @@ from flaretag.models.tuning import Experiment
 from flaretag.operators.cleaning import Labelled, clean, tally_exports
 from flaretag.operators.tokens import Lemmatizer, StopWords, TextCleaner
 from flaretag.operators.word_vectors import WordVectors
-from flaretag.plans.cleaning import store_cleaned
+from flaretag.plans.cleaning import CleaningOptions, store_cleaned
 from flaretag.session import new_folder
 from flaretag.sources.store import Store
 from flaretag.sources.tables import WORD_VECTOR_DIMENSIONS, read_table
@@ -31,9 +31,9 @@ def tallied(spark: SparkSession, data_dir: str) -> Labelled:
 
 
 def stored_cleaned(spark: SparkSession, data_dir: str) -> str:
-    """Store the cleaned messages, and say where."""
+    """Store the cleaned messages without columns for their genres, and say where."""
     location = new_folder(spark, "cleaned")
-    store_cleaned(*exports(spark, data_dir), location)
+    store_cleaned(*exports(spark, data_dir), location, CleaningOptions(genre_columns=False))
     return location
 
 

@@ -5,9 +5,17 @@ Such files cannot be split, so a large export should come as many files.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flaretag.session import checkpoint, run_together
+from flaretag.sources.tables import escape_glob
+
 # Reader and writer options for RFC 4180, under which every character of a field survives.
 DIALECT = {
     "header": "true",
@@ -18,16 +26,59 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_HEAD_BYTES = 1 << 14
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
     """Read an export by position with a declared schema, or infer one in an extra pass if None.
 
     A record that does not fit the schema fails the job. Only empty fields are null; ``NA`` is text.
     """
-    reader = spark.read.options(**DIALECT, mode="FAILFAST")
-    return reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema)
+    declared = schema or spark.read.options(**DIALECT).csv(path, inferSchema=True).schema
+    return reduce(DataFrame.union, _read_by_line_end(spark, path, declared, mode="FAILFAST"))
+
+
+def read_csv_leniently(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """The records of an export that fit its schema, and ``(file, record)`` for those that do not."""
+    parts = _read_by_line_end(spark, path, f"{schema}, _record string", columnNameOfCorruptRecord="_record")
+    is_bad = F.col("_record").isNotNull()
+    located = (part.withColumn("_file", F.when(is_bad, F.col("_metadata.file_path"))) for part in parts)
+    # Spark judges a record only by the columns that a query reads, so all are parsed once.
+    rows = checkpoint(reduce(DataFrame.union, located))
+    return rows.where(~is_bad).drop("_file", "_record"), rows.where(is_bad).selectExpr("_file file", "_record record")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write an export to a new folder. All fields are quoted, so a row of nulls is no empty line."""
     rows.write.options(**DIALECT, quoteAll="true", lineSep="\n").csv(path)
+
+
+def _read_by_line_end(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> list[DataFrame]:
+    """One scan for each kind of line end among the files.
+
+    A reader that is left to detect the line end would also rewrite the line breaks inside quoted fields.
+    """
+    files = [unquote(uri) for uri in spark.read.format("binaryFile").load(path).inputFiles()]
+    by_line_end: dict[str, list[str]] = {}
+    for file, line_end in zip(files, run_together(spark, lambda file: _line_end(spark, file), files)):
+        by_line_end.setdefault(line_end, []).append(escape_glob(file))
+    if len(by_line_end) < 2:
+        by_line_end = {next(iter(by_line_end), "\n"): [path]}
+    return [
+        spark.read.options(**DIALECT, **options, lineSep=line_end).csv(paths, schema)
+        for line_end, paths in by_line_end.items()
+    ]
+
+
+def _line_end(spark: SparkSession, file: str) -> str:
+    """How the header of a file ends. Only its first bytes are read."""
+    hadoop, configuration = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(file)
+    codec = hadoop.io.compress.CompressionCodecFactory(configuration).getCodec(path)
+    stream = path.getFileSystem(configuration).open(path)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        found = re.search(rb"\r\n?|\n", bytes(stream.readNBytes(_HEAD_BYTES)))
+    finally:
+        stream.close()
+    return found[0].decode() if found else "\n"

@@ -43,11 +43,15 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "requests").distinct())
 
 
+def escape_glob(path: str) -> str:
+    """A path that Spark's readers take literally, and not as a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 << 30
 ) -> DataFrame:
     """A table as a stream of its files, those there now and those that arrive later."""
     # A file stream takes a folder or a pattern; a one-choice pattern matches a single file too.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", data_dir)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")

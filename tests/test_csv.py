@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from flaretag.plans.cleaning import CleaningOptions, clean_files
 from flaretag.plans.ingestion import BAD_RECORDS, ingest, land_and_read
 from flaretag.sources.csv_files import read_csv, write_csv
 from flaretag.sources.deliveries import audit, parse
@@ -104,3 +105,23 @@ def test_exports_survive_writing_and_reading(spark, tmp_path):
     ]
     write_csv(spark.createDataFrame(rows, SCHEMAS["messages"]), str(tmp_path / "export"))
     assert_same_rows(read_csv(spark, str(tmp_path / "export"), SCHEMAS["messages"]), rows)
+
+
+def test_line_breaks_in_fields_survive_either_line_end(spark, tmp_path):
+    generator, rows = random.Random(4), []
+    for name, line_end in {"windows": "\r\n", "unix": "\n"}.items():
+        records = [[str(id), *(random_text(generator, [*PIECES, "\r"]) for _ in range(3))] for id in range(2000)]
+        lines = [HEADER, *(render(generator, fields) for fields in records), ""]
+        (tmp_path / f"{name}.csv").write_bytes(line_end.join(lines).encode())
+        rows += [(int(id), *(field or None for field in fields)) for id, *fields in records]
+    assert_same_rows(read_csv(spark, str(tmp_path), SCHEMAS["messages"]), rows)
+
+
+def test_cleaning_keeps_line_breaks_apart_and_sets_a_short_record_aside(spark, tmp_path):
+    (tmp_path / "messages.csv").write_bytes(f'{HEADER}\r\n1,"a\r\nb",,news\r\n1,short\r\n1,"a\nb",,news\r\n'.encode())
+    (tmp_path / "categories.csv").write_bytes(b"id,categories\r\n1,water-1\r\n")
+    paths = [str(tmp_path / name) for name in ("messages.csv", "categories.csv", "table")]
+    result = clean_files(spark, *paths, CleaningOptions(set_aside_bad_records=True))
+    assert_same_rows(result.table.select("message", "water", "news"), [("a\r\nb", 1, 1), ("a\nb", 1, 1)])
+    (bad,) = Store(spark, paths[2]).read(BAD_RECORDS).collect()
+    assert bad.file.endswith("messages.csv") and bad.record.strip() == "1,short"
