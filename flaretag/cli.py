@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from flaretag.models.kinds import KINDS, load_classifier
 from flaretag.operators.splits import SEED, TEST_SHARE
+from flaretag.operators.tokens import TextCleaner
 from flaretag.plans.cleaning import TABLE_NAME, CleaningOptions, clean_files
 from flaretag.plans.files_to_report import files_to_report
 from flaretag.plans.report import write_overview
@@ -22,23 +26,38 @@ from flaretag.sources.tables import SCHEMAS
 from flaretag.streaming import requests
 
 _ROWS_SHOWN = 200
+_IN_CATALOG = "-"
 
 
 def clean(spark: SparkSession, given: argparse.Namespace) -> None:
     """Clean a message export and a label export (CSV) into a stored table."""
-    options = CleaningOptions(not given.keep_invalid, not given.keep_duplicates, given.table_name)
+    options = CleaningOptions(
+        drop_invalid=not given.keep_invalid,
+        drop_duplicates=not given.keep_duplicates,
+        table_name=given.table_name,
+        genre_columns=not given.no_genre_columns,
+        set_aside_bad_records=given.set_aside_bad_records,
+        register=given.register,
+    )
     result = clean_files(spark, given.messages, given.categories, given.table, options)
     print(f"surplus duplicate rows: {result.duplicates_before} before, {result.duplicates_after} after")
 
 
 def train(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Tune, fit, test and save a classifier on a stored table."""
+    """Tune, fit, test and save a classifier on a stored table, or with "-" on the catalog's table of that name."""
+    cleaner = None
+    if given.clean_text or given.stem or given.lexicon or given.stop_words:
+        lexicon, stop_words = (path and spark.read.parquet(path) for path in (given.lexicon, given.stop_words))
+        cleaner = TextCleaner.build(spark, stem=given.stem, lexicon=lexicon, stop_words=stop_words)
     result = train_classifier(
         spark,
-        given.table,
+        _location(given.table),
         given.model,
         given.kind,
         table_name=given.table_name,
+        cleaner=cleaner,
+        labels=given.labels,
+        settings=_overridden(KINDS[given.kind].default().settings, given.settings),
         search=not given.no_search,
         test_share=given.test_share,
         seed=given.seed,
@@ -48,8 +67,8 @@ def train(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def report(spark: SparkSession, given: argparse.Namespace) -> None:
-    """Store the overview of a table and of the scores saved beside a model."""
-    overview = write_overview(spark, given.table, given.model, given.output, table_name=given.table_name)
+    """Store the overview of a table, or with "-" of the catalog's table, and of the scores saved beside a model."""
+    overview = write_overview(spark, _location(given.table), given.model, given.output, table_name=given.table_name)
     overview.orderBy("series", "name").show(_ROWS_SHOWN, truncate=False)
 
 
@@ -82,6 +101,17 @@ def show(spark: SparkSession, given: argparse.Namespace) -> None:
     Store(spark, given.location).read(given.table_name).show(given.rows, truncate=80)
 
 
+def _location(table: str) -> str | None:
+    return None if table == _IN_CATALOG else table
+
+
+def _overridden(usual: Any, given: Any) -> Any:
+    """Settings, which may be nested, with the values of a JSON object in place of their own."""
+    if isinstance(given, dict):
+        return replace(usual, **{name: _overridden(getattr(usual, name), value) for name, value in given.items()})
+    return tuple(given) if isinstance(given, list) else given
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flaretag", description="Clean and classify multi-label messages.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -96,7 +126,16 @@ def _parser() -> argparse.ArgumentParser:
     cleaning = command(clean, "messages", "categories", "table")
     cleaning.add_argument("--keep-invalid", action="store_true", help="keep messages without valid labels")
     cleaning.add_argument("--keep-duplicates", action="store_true", help="keep all copies of a row")
+    cleaning.add_argument("--no-genre-columns", action="store_true", help="add no 0/1 column per genre")
+    cleaning.add_argument("--set-aside-bad-records", action="store_true", help="store them and do not fail")
+    cleaning.add_argument("--register", action="store_true", help="enter the table in the catalog by its name")
     training = command(train, "table", "model")
+    training.add_argument("--labels", nargs="+", help="learn only these labels, in this order")
+    training.add_argument("--settings", type=json.loads, default={}, help='as JSON, such as {"trees": 20}')
+    training.add_argument("--clean-text", action="store_true", help="replace web addresses and drop stop words")
+    training.add_argument("--stem", action="store_true", help="clean the text and stem it")
+    training.add_argument("--lexicon", help="clean the text and lemmatize it with this Parquet table")
+    training.add_argument("--stop-words", help="clean the text with this Parquet table, not the English list")
     training.add_argument("--no-search", action="store_true", help="use the default settings")
     training.add_argument("--test-share", type=float, default=TEST_SHARE)
     training.add_argument("--seed", type=int, default=SEED)

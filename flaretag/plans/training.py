@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +15,13 @@ from flaretag.models.classifier import Classifier
 from flaretag.models.embedding import EmbeddingSettings, EmbeddingTrainer
 from flaretag.models.forest import Forest, ForestSettings
 from flaretag.models.kinds import classifier_of_kind
-from flaretag.models.network import train_on_vectors
+from flaretag.models.network import NetworkSettings, train_on_vectors
 from flaretag.models.perceptron import PerceptronSettings
+from flaretag.models.stages import PerLabel
+from flaretag.models.thresholds import tune_thresholds
 from flaretag.models.tuning import Experiment, cross_validate, score
 from flaretag.operators.cleaning import Labelled
-from flaretag.operators.metrics import label_scores
+from flaretag.operators.metrics import OUTCOMES, label_scores
 from flaretag.operators.splits import SEED, TEST_SHARE, side_name
 from flaretag.operators.tokens import TextCleaner
 from flaretag.operators.word_vectors import WordVectors
@@ -30,25 +33,30 @@ log = logging.getLogger(__name__)
 SCORES = "scores"
 SEARCH = "search"
 HISTORY = "history"
+CURVES = "curves"
 
 
 @dataclass(frozen=True)
 class TrainingResult:
-    """The stored test scores per label, the settings that were chosen, and the split that was used."""
+    """The stored test scores per label, the chosen settings, the split, and any names that were no label."""
 
     scores: DataFrame
     choices: Mapping[str, str | int]
     test_share: float
     seed: int
+    unknown_labels: Sequence[str]
 
 
 def train_classifier(
     spark: SparkSession,
-    table_location: str,
+    table_location: str | None,
     model_location: str,
     kind: str = Forest.kind,
     *,
     table_name: str = TABLE_NAME,
+    cleaner: TextCleaner | None = None,
+    labels: Sequence[str] | None = None,
+    settings: ForestSettings | NetworkSettings | None = None,
     search: bool = True,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
@@ -57,14 +65,23 @@ def train_classifier(
 
     The model, its ``scores`` and the ``search`` results replace the content of ``model_location`` in
     one step. If the table was stored without the label filter, only its validly labelled rows are used.
+    Without a ``table_location``, the table is looked up in the catalog by its name.
+
+    The model learns the ``labels`` in their given order, by default all, from the tokens of ``cleaner`` if
+    there is one. ``settings`` are those of its kind; a search varies some of them and keeps the others.
     """
     classifier = classifier_of_kind(kind)
+    settings = settings or classifier.default().settings
+    settings = replace(settings, cleaner=cleaner or settings.cleaner)
     stored = read_cleaned(spark, table_location, table_name)
     is_fully_labelled = F.forall("label_values", lambda value: value.between(0, 1))
-    experiment = Experiment.prepare(stored.where(is_fully_labelled), test_share, seed)
-    chosen, records = classifier.default(), {}
+    valid = stored.where(is_fully_labelled)
+    if unknown := [label for label in labels or () if label not in valid.labels]:
+        log.warning("left out, as they are no labels of %s: %s", table_name, unknown)
+    experiment = Experiment.prepare(valid if labels is None else valid.only(labels), test_share, seed)
+    chosen, records = classifier.default(settings), {}
     if search:
-        results = cross_validate(classifier, experiment)
+        results = cross_validate(classifier, experiment, classifier.grid(settings))
         chosen, records = results.best, {SEARCH: results.table(spark)}
     model = classifier.fit(experiment.train, chosen.settings)
     choices = {name: F.lit(value) for name, value in chosen.choices.items()}
@@ -72,15 +89,45 @@ def train_classifier(
     store = Store(spark, model_location)
     model.save(store, {SCORES: scores, **records})
     log.info("saved a %s with %s at %s", kind, chosen.choices, model_location)
-    return TrainingResult(store.read(SCORES), chosen.choices, experiment.split.test_share, experiment.split.seed)
+    return TrainingResult(store.read(SCORES), chosen.choices, test_share, seed, unknown)
 
 
-def fit_and_predict(classifier: type[Classifier], experiment: Experiment) -> DataFrame:
-    """Fit default settings on the training side; give every row's ``actual`` and ``predicted`` labels."""
-    model = classifier.fit(experiment.train)
-    scored = model.predict(experiment.data.rows, F.col("message"), "id", "message", "label_values")
+def predict_all(model: Classifier, experiment: Experiment) -> DataFrame:
+    """Every row's ``side``, its ``tokens`` if the model cleans texts, and its ``actual`` and ``predicted`` labels."""
+    rows, cleaner, text = experiment.data.only(model.labels).rows, model.settings.cleaner, F.col("message")
+    kept, tokens = ["id", "message", "label_values"], ["tokens"] if cleaner else []
+    scored = model.predict(rows, text, *kept)
+    shown = cleaner.tokenize(scored, text, *kept, "predicted") if cleaner else scored
     side = side_name(experiment.split.is_test).alias("side")
-    return scored.select("id", "message", side, F.col("label_values").alias("actual"), "predicted")
+    return shown.select("id", "message", side, *tokens, F.col("label_values").alias("actual"), "predicted")
+
+
+def fit_and_predict(classifier: type[Classifier], experiment: Experiment) -> DataFrame:
+    """Fit default settings on the training side, and ``predict_all``."""
+    return predict_all(classifier.fit(experiment.train), experiment)
+
+
+def train_with_thresholds(experiment: Experiment, location: str, settings: ForestSettings | None = None) -> DataFrame:
+    """Save a forest with a tuned threshold per label, its test ``scores`` and all ``curves``; return these."""
+    model, curves = tune_thresholds(experiment, settings)
+    store = Store(curves.sparkSession, location)
+    scores = curves.where("chosen AND side = 'test'").select("label", *OUTCOMES, "f1")
+    model.save(store, {SCORES: scores, CURVES: curves})
+    return store.read(CURVES)
+
+
+def train_chain(
+    data: Labelled, stages: Sequence[Transformer | Estimator], classifier: Estimator, location: str
+) -> None:
+    """Fit ``stages`` that end in ``features``, then the caller's classifier per label, and save them as one."""
+    model = Pipeline(stages=[*stages, PerLabel(classifier, len(data.labels))]).fit(data.rows)
+    store = Store(data.rows.sparkSession, location)
+    store.replace({}, {"labels": data.labels}, lambda folder: model.save(f"{folder}/chain"))
+
+
+def load_chain(spark: SparkSession, location: str) -> PipelineModel:
+    """The model that ``train_chain`` saved. It takes raw texts and adds the array ``predicted``."""
+    return PipelineModel.load(f"{Store(spark, location).folders()[0]}/chain")
 
 
 def compare_tokenizers(experiment: Experiment, cleaners: Mapping[str, TextCleaner | None]) -> DataFrame:

@@ -4,24 +4,36 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flaretag.models.classifier import Classifier
-from flaretag.models.forest import Forest
-from flaretag.models.kinds import KINDS
+from flaretag.models.forest import Forest, ForestSettings
+from flaretag.models.kinds import KINDS, load_classifier
 from flaretag.models.network import Network
-from flaretag.models.tuning import cross_validate
+from flaretag.models.stages import MeanWordVectors, TextCleaning
+from flaretag.models.tuning import Experiment, cross_validate
+from flaretag.operators.cleaning import MESSAGE_COLUMNS
 from flaretag.operators.label_statistics import split_balance
 from flaretag.operators.metrics import OUTCOMES
 from flaretag.operators.partitioning import count_copies
 from flaretag.operators.splits import exact_split, is_stable_test_id, side_name
+from flaretag.operators.tokens import TextCleaner
 from flaretag.plans import scoring, training
+from flaretag.plans.cleaning import read_cleaned
 from flaretag.plans.files_to_report import files_to_report
+from flaretag.plans.promotion import retrain_and_promote
 from flaretag.queries import inputs
+from flaretag.queries.deliveries import merged_table
 from flaretag.session import checkpoint, new_folder, run_together
+from flaretag.sources.store import Store
 from flaretag.sources.tables import read_requests, read_table
 
+# The labels of the most pressing needs.
+CHOSEN_LABELS = ("shelter_need", "food_supply", "medical_care", "asks_for_help")
+
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned id with its side: exactly a quarter are held out, at random but reproducibly."""
@@ -94,6 +106,43 @@ def network_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("label", *OUTCOMES, "f1", "window_size", "hidden_layers", "activation")
 
 
+def custom_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and save forests of 20 trees over lemmas for a few labels; the loaded copy's answers for every row."""
+    table, model = inputs.stored_cleaned(spark, data_dir), new_folder(spark, "model")
+    cleaner = TextCleaner.build(spark, lexicon=read_table(spark, data_dir, "lemma_lexicon"))
+    settings = ForestSettings(trees=20)
+    training.train_classifier(spark, table, model, cleaner=cleaner, labels=CHOSEN_LABELS, settings=settings)
+    loaded = load_classifier(spark, model)
+    answers = training.predict_all(loaded, Experiment.prepare(read_cleaned(spark, table)))
+    return answers.where(F.lit(bool(loaded.labels)))
+
+
+def own_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a chain of cleaning, mean vectors and logistic regression; the loaded copy's answers."""
+    experiment, location = inputs.experiment(spark, data_dir), new_folder(spark, "chain")
+    lexicon, stop_words = (read_table(spark, data_dir, name) for name in ("lemma_lexicon", "stop_words"))
+    stages = [TextCleaning(lexicon=lexicon, stop_words=stop_words), MeanWordVectors()]
+    training.train_chain(experiment.train, stages, LogisticRegression(regParam=0.001, maxIter=25), location)
+    side = side_name(experiment.split.is_test).alias("side")
+    rows = experiment.data.rows.select("id", "message", side, F.col("label_values").alias("actual"))
+    vector = vector_to_array(F.col("features")).alias("vector")
+    answers = training.load_chain(spark, location).transform(rows)
+    return answers.select("id", "message", "side", "tokens", "known_tokens", vector, "actual", "predicted")
+
+
+def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a forest in use, retrain after the deliveries, and compare both on ids that neither has learned."""
+    in_use = new_folder(spark, "model")
+    old_rows = inputs.cleaned(spark, data_dir).where(~is_stable_test_id()).checkpointed(*MESSAGE_COLUMNS)
+    Forest.fit(old_rows).save(Store(spark, in_use))
+    return retrain_and_promote(spark, merged_table(spark, data_dir).store.location, in_use)
+
+
+def threshold_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each label's outcomes at every threshold, and the one that the saved forest now applies."""
+    return training.train_with_thresholds(inputs.experiment(spark, data_dir), new_folder(spark, "model"))
+
+
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label of every request under its display name, as predicted by a saved forest."""
     requests = read_table(spark, data_dir, "requests")
