@@ -1,7 +1,6 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from flaretag.operators import wide_table
 from flaretag.operators.cleaning import unlabelled_messages
 from flaretag.operators.labels import discover_labels, label_items, rejected_label_rows
 from flaretag.operators.wide_table import free_names, narrow_labels, one_hot
@@ -125,8 +124,8 @@ def test_in_a_foreign_table_all_other_columns_are_labels(spark, tmp_path):
     assert_same_rows(narrow_labels(table, ["message"], ["food"]).rows, [("m", [0])])
 
 
-def test_clashing_column_names_are_numbered():
-    assert free_names(["News", "news", "news_2", "ID"], ["id"]) == ["News", "news_2", "news_2_2", "ID_2"]
+def test_clashing_column_names_are_numbered_without_taking_a_wanted_name():
+    assert free_names(["News", "news", "news_2", "ID"], ["id"]) == ["News", "news_3", "news_2", "ID_2"]
 
 
 def test_one_hot_reports_its_columns_and_drops_the_source(spark):
@@ -136,10 +135,9 @@ def test_one_hot_reports_its_columns_and_drops_the_source(spark):
     assert_same_rows(encoded, [(1, 0, 1), (2, 1, 0), (3, 0, 0)])
 
 
-def test_one_hot_refuses_a_column_that_is_no_category(spark, monkeypatch):
-    monkeypatch.setattr(wide_table, "MAX_ONE_HOT_COLUMNS", 5)
+def test_one_hot_refuses_a_column_that_is_no_category(spark):
     with pytest.raises(ValueError, match="more than 5"):
-        one_hot(spark.range(6).selectExpr("string(id) AS genre"), "genre")
+        one_hot(spark.range(6).selectExpr("string(id) AS genre"), "genre", max_values=5)
 
 
 def test_messages_without_a_valid_label_row_are_found(spark, as_if_large):

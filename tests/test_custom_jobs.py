@@ -15,7 +15,6 @@ from flaretag.models.thresholds import threshold_curves
 from flaretag.models.tuning import score
 from flaretag.operators.metrics import label_scores
 from flaretag.operators.tokens import StopWords
-from flaretag.operators.wide_table import free_names
 from flaretag.plans.cleaning import CleaningOptions, store_cleaned
 from flaretag.plans.training import SCORES
 from flaretag.queries import cleaning, inputs, training
@@ -60,10 +59,6 @@ def test_the_published_table_replaces_any_other_and_reads_without_this_library(s
         assert_same_rows(table.select(names), [row[:4] for row in rows])
 
 
-def test_a_numbered_name_takes_no_name_that_is_wanted():
-    assert free_names(["News", "news", "news_2"], []) == ["News", "news_3", "news_2"]
-
-
 def test_training_and_reports_find_a_table_by_name_however_many_genres_it_has(spark, tmp_path, caplog):
     texts = "id", "IF(id % 2 = 0, 'the waters rising', 'the roads closed') AS message", "string(NULL) AS original"
     messages = spark.range(10_001).selectExpr(*texts, "string(id) AS genre")
