@@ -41,11 +41,13 @@ class Resampling:
     """The size of the models and the seed of all draws.
 
     At most ``max_target_documents`` of the documents labelled good, drawn at random, make up the target.
-    Only their ids are broadcast. The raw model always counts every document.
+    Only their ids are broadcast. The raw model always counts every document. A document is estimated to
+    be bad only if its weight is below ``min_weight``: a short text gives little evidence either way.
     """
 
     buckets: int = 1 << 14
     max_target_documents: int = 1_000_000
+    min_weight: float = 0.01
     seed: int = 0
 
 
@@ -132,7 +134,7 @@ def resample_by_quality(
 
     ``labels`` has ``doc_id`` and ``quality``. Null ids and labels are ignored, and an id is good only if
     all its labels are 1. ``k`` defaults to the number of good documents in the corpus, by the larger of
-    two estimates: their share among the labelled ids, and the documents with a weight of at least 1.
+    two estimates: their share among the labelled ids, and the documents that reach ``min_weight``.
     Without any good document to learn from, every text that has a token is therefore kept.
     """
     judged = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
@@ -147,7 +149,8 @@ def resample_by_quality(
     target = texts.join(F.broadcast(good_ids), "doc_id", "left_semi")
     weights = checkpoint(importance_weights(docs, fit_log_ratios(texts, target, settings.buckets)))
     if k is None:
-        rows, likely = weights.where("ngrams > 0").agg(F.count("*"), F.count_if(F.col("log_weight") >= 0)).first()
+        is_likely = F.col("log_weight") >= math.log(settings.min_weight)
+        rows, likely = weights.where("ngrams > 0").agg(F.count("*"), F.count_if(is_likely)).first()
         k = max(likely, math.ceil(rows * good / max(labelled, 1)))
     return gumbel_top_k(weights, k, settings.seed)
 
