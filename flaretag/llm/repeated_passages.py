@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from flaretag.functions import arrays
 from flaretag.llm.batches import cut_bytes, flat_bytes, rows_as_bytes, text_pieces
-from flaretag.llm.corpus import texts_of, write_working_table
+from flaretag.llm.corpus import attach, texts_of, write_working_table
 from flaretag.llm.multikey_quicksort import multikey_quicksort
 from flaretag.llm.suffixes import Shape, Suffixes
 from flaretag.operators.partitioning import number_rows
@@ -56,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, bucket_suffixes:
 
     at_boundary = ranges.where(F.col("window").isNotNull())
     earliest = at_boundary.groupBy("window").agg(F.min("doc_id").alias("earliest"))
-    across = at_boundary.join(earliest, "window").where(F.col("doc_id") > F.col("earliest")).drop("earliest")
+    across = attach(at_boundary, earliest, "window").where(F.col("doc_id") > F.col("earliest")).drop("earliest")
     repeats = (
         ranges.where(F.col("window").isNull())
         .unionByName(across)
