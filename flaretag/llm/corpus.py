@@ -55,7 +55,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def attach(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to the one row that ``facts`` has per ``key``, however many rows share a key.
+    """Join ``rows`` to the few rows that ``facts`` has per ``key``, however many rows share a key.
 
     The rows are salted by their content. A fact is copied only to the salts that occur with its key,
     so a rare key costs one copy and a hot key is spread over all tasks. ``rows`` is read twice.

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flaretag.llm.corpus import document_key, texts_of, whole_text, without
+from flaretag.llm.corpus import attach, document_key, texts_of, whole_text, without, write_working_table
+from flaretag.llm.sieve import sieve
 from flaretag.session import BROADCAST_BYTES, byte_limit, checkpoint
 
 NAME, NUMBER, UNIT = SLOTS = ("<name>", "<number>", "<unit>")
@@ -68,9 +69,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: Matching
     id. Items without a window, such as null and empty ones, match nothing. Repeated documents are
     reported once.
     """
-    index, sizes = _index(benchmark, settings)
-    hits = _windows(_templates(texts_of(docs), document_key()), sizes, "doc").join(index, "window")
-
+    hits = _hits(docs, _index(benchmark, settings))
     item_values, values = (F.transform(tokens, _slot_value) for tokens in ("item_tokens", "tokens"))
     compared = F.arrays_zip(F.col("item_template").alias("slot"), item_values.alias("was"), values.alias("now"))
     slots = F.filter(compared, lambda token: token["slot"].isin(*SLOTS))
@@ -167,8 +166,8 @@ def _windows(templates: DataFrame, sizes: Sequence[int] | Column, *kept: Column
     )
 
 
-def _index(benchmark: DataFrame, settings: Matching) -> tuple[DataFrame, list[int]]:
-    """The windows of all items, broadcast if they were measured to be few, and their distinct sizes."""
+def _index(benchmark: DataFrame, settings: Matching) -> DataFrame:
+    """The windows of all items."""
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
     item = F.struct("item_id", F.xxhash64("text"), F.regexp_count("text", F.lit(_TOKEN)).alias("length"))
     # A passage in a single case shows no names, so each item is also indexed without them.
@@ -176,16 +175,27 @@ def _index(benchmark: DataFrame, settings: Matching) -> tuple[DataFrame, list[in
     template = F.slice("template", F.col("start") + 1, F.col("size")).alias("item_template")
     own_size = F.array(F.least(F.size("template"), F.lit(settings.window)))
     templates = _templates(items.select(item.alias("item"), forms), "item", "form")
-    index = checkpoint(
+    return checkpoint(
         _windows(templates, own_size, "item", "form", template)
         .withColumnsRenamed({"start": "item_start", "tokens": "item_tokens"})
         .where(F.size(F.filter("item_template", lambda token: ~token.isin(*SLOTS))) >= max(settings.min_literals, 1))
     )
-    size = F.size("item_tokens")
+
+
+def _hits(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """Each window of a document beside every window of the index that has its hash.
+
+    An index that was measured to be small is broadcast. A larger one is joined with salt, and only to the
+    windows that ``sieve`` lets through, so the shuffle grows with the matches and not with the corpus.
+    """
+    size, limit = F.size("item_tokens"), byte_limit(docs.sparkSession, BROADCAST_BYTES)
     row_bytes = 2 * F.octet_length(F.array_join("item_tokens", "")) + _INDEX_BYTES_PER_TOKEN * size
     sizes, index_bytes = index.agg(F.collect_set(size), F.sum(row_bytes)).first()
-    fits = (index_bytes or 0) <= byte_limit(benchmark.sparkSession, BROADCAST_BYTES)
-    return index.hint("broadcast" if fits else "shuffle_hash"), sorted(sizes)
+    windows = _windows(_templates(texts_of(docs), document_key()), sorted(sizes), "doc")
+    if (index_bytes or 0) <= limit:
+        return windows.join(F.broadcast(index), "window")
+    suspects = write_working_table(sieve(windows, index, "window", limit), "suspects")
+    return attach(suspects, index.hint("merge"), "window")
 
 
 def _union(lists: Column) -> Column:

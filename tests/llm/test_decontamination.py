@@ -55,6 +55,13 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, benchmark, as_
     assert_cases_are_flagged(flags)
 
 
+def test_only_likely_windows_are_joined_to_a_large_benchmark(spark, benchmark, as_if_large):
+    rows = [(no, f"{prose(no, 500)} {SHORT if no % 3 == 0 else ''}") for no in range(90)]
+    flags = flag_contamination(documents(spark, rows), benchmark)
+    assert_same_rows(flags.select("doc_id", "contaminated"), [(no, no % 3 == 0) for no in range(90)])
+    assert 30 <= spark.read.parquet(*flags.inputFiles()).count() < 100
+
+
 def test_only_contaminated_rows_are_dropped(spark, benchmark):
     clean = [(no, text) for no, (text, item, _) in enumerate(CASES) if item is None] + odd_rows()
     assert_same_rows(decontaminate(documents(spark, ROWS + odd_rows()), benchmark), documents(spark, clean))
