@@ -86,7 +86,14 @@ def test_very_long_and_very_wide_records_do_not_fail_the_job(spark, read):
     quoted = text.replace('"', '""')
     records = read(deliveries(spark, f'{HEADER}\n1,"{quoted}",,\n2{"," * 30_000}\n3,b,,'), "messages")
     assert_same_rows(records.good, [(0, 1, text, None, None), (0, 3, "b", None, None)])
-    assert records.bad.count() == 1
+    assert_same_rows(records.bad.select("reason", "record"), [("wrong_width", "2" + "," * 30_000)])
+
+
+@READERS
+def test_records_with_broken_quoting_are_set_aside_as_delivered(spark, read):
+    damaged = ['1,"never closed,,\r\n2,b,,\n', '3,"a"b"c",,', '"one ""quoted"" field"', "4,false,short"]
+    bad = read(deliveries(spark, *(f"{HEADER}\n{record}" for record in damaged)), "messages").bad
+    assert_same_rows(bad.select("file_id", "record"), list(enumerate(damaged)))
 
 
 def test_bad_records_are_stored_with_their_file_and_text(spark, tmp_path):
