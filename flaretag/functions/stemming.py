@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Container
+from collections.abc import Callable, Container, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from flaretag.functions.arrays import list_lengths, lists_of
 
+_REMEMBERED_STEMS = 1 << 16
+
 # The paper's suffix tables: what replaces each suffix in steps 1a, 2 and 3, and what step 4 removes.
 _PLURALS = {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}
 _DOUBLE_SUFFIXES = {
@@ -108,21 +111,27 @@ def porter_stem(word: str) -> str:
     return _strip_ending(_swap_suffix(_swap_suffix(word, _DOUBLE_SUFFIXES, 1), _DERIVATIONS, 1))
 
 
-def _stem_distinct(words: pa.Array) -> pa.Array:
+def _stem_distinct(words: pa.Array, stem_of: Callable[[str], str]) -> pa.Array:
     encoded = words.dictionary_encode()
-    stems = pa.array([porter_stem(word) for word in encoded.dictionary.to_pylist()], words.type)
+    stems = pa.array([stem_of(word) for word in encoded.dictionary.to_pylist()], words.type)
     return stems.take(encoded.indices)
 
 
-def _stem_lists(tokens: pa.Array) -> pa.Array:
-    return lists_of(_stem_distinct(tokens.flatten()), list_lengths(tokens))
+def _stem_words(words: pa.Array) -> pa.Array:
+    return _stem_distinct(words, porter_stem)
+
+
+def _stem_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    remembered = lru_cache(_REMEMBERED_STEMS)(porter_stem)
+    for tokens in batches:
+        yield lists_of(_stem_distinct(tokens.flatten(), remembered), list_lengths(tokens))
 
 
 def stem(word: Column) -> Column:
     """The stem of a word column."""
-    return F.arrow_udf(_stem_distinct, "string")(word)
+    return F.arrow_udf(_stem_words, "string")(word)
 
 
 def stem_all(tokens: Column) -> Column:
-    """The stems of an array of words. Each Arrow batch stems a word once, however often it occurs."""
+    """The stems of an array of words. A task remembers recent stems, so it stems a common word only once."""
     return F.arrow_udf(_stem_lists, "array<string>")(tokens)
