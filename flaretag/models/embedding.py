@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ _OUTPUT_LEARNING_RATE = 0.05
 _TOKEN_WEIGHT = 1e-3
 
 _PARAMETERS = "idx int, vector binary"
-_SHARDS = "words array<int>, indices array<array<int>>, text_seed array<bigint>"
+_SHARDS = "shard_id bigint, words array<int>, indices array<array<int>>, text_seed array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -177,6 +178,7 @@ class EmbeddingTrainer:
             self.vocabulary = build_vocabulary(messages, settings.min_count, by_frequency=False)
         texts = seeded_texts(messages, self.vocabulary, settings.seed)
         self._texts = checkpoint(shuffle_rows(texts, messages.count(), settings.seed, settings.rows_per_task))
+        self._tasks = self._texts.rdd.getNumPartitions()
         self._parameters = Lookup(checkpoint(self._initial_parameters()), "idx")
 
     def train_pass(self) -> None:
@@ -185,7 +187,7 @@ class EmbeddingTrainer:
         trained = self._over_shards(lambda shard: shard.train(pass_no), f"{_PARAMETERS}, weight float")
         # With a token weight, the old vector survives only where no shard has met the word.
         copies = trained.union(before.table.withColumn("weight", F.lit(_TOKEN_WEIGHT).cast("float")))
-        self._parameters = Lookup(checkpoint(weighted_mean_vectors(copies, "idx")), "idx")
+        self._parameters = Lookup(checkpoint(weighted_mean_vectors(copies, "idx", most_copies=self._tasks)), "idx")
         before.release()
         self.passes_made += 1
 
@@ -227,13 +229,16 @@ class EmbeddingTrainer:
         draw_no = self.passes_made if settings.pairs.subsample else 0
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for texts in _group_texts(batches, settings.shard_words):
-                yield build(_shard_row(texts, draw_no, greatest_index, settings.pairs))
+            # The checkpoint fixes each task's texts and their order, and with them the shards and their ids.
+            first_id = TaskContext.get().partitionId() << 32
+            for shard_id, texts in enumerate(_group_texts(batches, settings.shard_words), first_id):
+                yield build({"shard_id": [shard_id], **_shard_row(texts, draw_no, greatest_index, settings.pairs)})
 
         def open_shard(row: pa.RecordBatch, matches: Matches) -> arrays.Columns:
             return compute(_Shard(row, matches, settings, greatest_index))
 
-        return self._parameters.map(self._texts.mapInArrow(gather, _SHARDS), "words", open_shard, schema, block_rows=1)
+        shards = self._texts.mapInArrow(gather, _SHARDS)
+        return self._parameters.map(shards, "words", open_shard, schema, block_rows=1, block_id=F.col("shard_id"))
 
 
 def learn_word_vectors(messages: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()) -> DataFrame:

@@ -140,8 +140,13 @@ class Lookup:
         compute: Callable[[pa.RecordBatch, Matches], arrays.Columns],
         schema: T.StructType | str,
         block_rows: int = BLOCK_ROWS,
+        block_id: Column | None = None,
     ) -> DataFrame:
-        """Replace each block of rows with what ``compute`` makes of it and of its keys' matches."""
+        """Replace each block of rows with what ``compute`` makes of it and of its keys' matches.
+
+        Rows that come in blocks already, the same ones at every reading, name their ``block_id``. They
+        then need no checkpoint.
+        """
         key, shared, build = self.key, self._broadcast, arrays.batch_builder(schema)
 
         def compute_block(block: pa.RecordBatch, entries: pa.RecordBatch) -> pa.RecordBatch:
@@ -155,8 +160,11 @@ class Lookup:
 
         if shared is not None:
             return rows.mapInArrow(with_whole_table, schema)
-        # Both sides must see each row in the same block, also after a retry: hence the checkpoint.
-        blocks = checkpoint(_cut_into_blocks(rows, keys, block_rows))
+        if block_id is None:
+            # Both sides must see each row in the same block, also after a retry: hence the checkpoint.
+            blocks = checkpoint(_cut_into_blocks(rows, keys, block_rows))
+        else:
+            blocks = rows.withColumn("_block", block_id)
         wanted = blocks.select(F.col("_block").alias("_for_block"), F.explode(keys).alias(key)).distinct()
         # The hint keeps Spark from broadcasting, on a low estimate, what was measured to be too large.
         fetched = wanted.join(self.table.hint("merge"), key).select("_for_block", *self.table.columns)

@@ -8,12 +8,14 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flaretag.functions import arrays
 
 Summary = Callable[[Iterable[pa.RecordBatch]], np.ndarray]
 
 _FAN_IN = 32
+_COPIES_PER_SALT = 10_000
 
 
 class TaskSums:
@@ -54,17 +56,19 @@ class TaskSums:
         return (zero.ravel() + add(sums.toArrow().to_batches())).reshape(zero.shape)
 
 
-def weighted_mean_vectors(rows: DataFrame, key: str) -> DataFrame:
+def weighted_mean_vectors(rows: DataFrame, key: str, most_copies: int = 1) -> DataFrame:
     """The mean ``vector``, packed as bytes, of each integer ``key``, weighted by ``weight``.
 
     Rows reach their task sorted by key and are folded as they stream past, so a key's rows are
-    never held together.
+    never held together. ``most_copies`` is how many rows one key may have. If these are many, they
+    are first salted and averaged in parts, so that no task has to fold them all.
     """
-    schema = rows.select(key, "vector").schema
+    schema = rows.select(key, "vector", F.col("weight").cast("double")).schema
     build = arrays.batch_builder(schema)
 
     def means(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        return build({key: keys, "vector": arrays.pack_rows(sums[:, 1:] / sums[:, :1])})
+        vectors = arrays.pack_rows(sums[:, 1:] / sums[:, :1])
+        return build({key: keys, "vector": vectors, "weight": sums[:, 0].astype(np.float64)})
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_key = open_sum = None
@@ -82,4 +86,7 @@ def weighted_mean_vectors(rows: DataFrame, key: str) -> DataFrame:
         if open_key is not None:
             yield means(open_key, open_sum)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(fold, schema)
+    if most_copies > _COPIES_PER_SALT:
+        salt = F.pmod(F.xxhash64("vector", "weight"), F.lit(math.ceil(most_copies / _COPIES_PER_SALT)))
+        rows = rows.repartition(key, salt).sortWithinPartitions(key).mapInArrow(fold, schema)
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(fold, schema).drop("weight")

@@ -109,6 +109,22 @@ def test_neither_layout_nor_a_joined_vocabulary_changes_the_vectors(spark, small
     assert broadcast == joined
 
 
+def test_passes_over_a_joined_vocabulary_do_not_store_the_texts_again(spark, small_dir, monkeypatch):
+    messages = read_table(spark, small_dir, "messages")
+    small_shards = EmbeddingSettings(dimensions=4, subsample=False, rows_per_task=200, shard_words=1500)
+
+    def loss_after_a_pass(trainer):
+        trainer.train_pass()
+        return trainer.loss()
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        expected = loss_after_a_pass(EmbeddingTrainer(messages, small_shards))
+        with settings(spark, {BROADCAST_BYTES: 0}):
+            joined = EmbeddingTrainer(messages, small_shards)
+            monkeypatch.setattr("flaretag.operators.lookup.checkpoint", None)
+            assert_same_rows(loss_after_a_pass(joined), expected)
+
+
 def test_vectors_are_stored_with_their_words_even_without_any_pair(spark, tmp_path):
     messages = spark.createDataFrame([(1, "alone"), (None, "alone"), (2, None)], "id bigint, message string")
     assert train_embedding(messages, str(tmp_path), EmbeddingSettings(passes=1)).isEmpty()

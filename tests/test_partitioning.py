@@ -144,6 +144,18 @@ def test_weighted_means_span_arrow_batches(spark):
         assert_same_rows(weighted_mean_vectors(table, "idx"), expected)
 
 
+def test_the_vectors_of_a_hot_key_are_averaged_in_parts(spark):
+    generator = np.random.default_rng(1)
+    vectors, weights = generator.normal(size=(600, 3)).astype("f"), generator.integers(1, 9, 600)
+    rows = [(no % 2, vectors[no].tobytes(), float(weights[no])) for no in range(600)]
+    table = spark.createDataFrame(rows, "idx int, vector binary, weight float")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        means = weighted_mean_vectors(table, "idx", most_copies=10**6)
+        assert physical_plan(means).count("Exchange hashpartitioning") == 2
+        found = [np.frombuffer(vector, "f") for _, vector in sorted(means.collect())]
+    assert np.allclose(found, [np.average(vectors[key::2], 0, weights[key::2]) for key in range(2)], atol=1e-6)
+
+
 def test_run_sums_equal_a_loop():
     generator = np.random.default_rng(0)
     matrix, lengths = generator.normal(size=(9, 3)), np.array([0, 5000, 1, 0, *[3] * 2000])
