@@ -2,7 +2,8 @@
 
 1. A sorted sample of the suffixes (see ``suffixes``) gives splitters.
 2. The splitters range-partition all suffixes by their leading bytes. Ties go by origin, so a passage
-   that is in a third of the corpus is cut into buckets like any other range.
+   that is in a third of the corpus is cut into buckets like any other range. Where the buckets are very
+   many, suffixes first go to runs of neighbouring buckets, so that they still travel in compressed packets.
 3. Each bucket is sorted by multikey quicksort, and neighbours in that order are compared.
 4. Suffixes that begin like a splitter may have their match in another bucket. Their windows are
    compared across the boundaries by one more, small aggregation.
@@ -39,19 +40,23 @@ _RANGES = "doc_id bigint, checksum bigint, start int, size int, window binary"
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, bucket_suffixes: int = 400_000) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 50, bucket_suffixes: int = 400_000, fan_out: int = 8192
+) -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)`` for every row, reading texts as UTF-8 bytes.
 
     A byte is removed if it lies in a string of ``window`` bytes that a document with a smaller id has
     too. ``removed`` lists the maximal removed runs as ``(start, end)``, and ``kept`` is the other bytes,
     which may begin or end inside a character. Texts shorter than a window, null and empty ones among
     them, stay whole. Rows with the same id take nothing from each other, and a row without an id neither
-    loses bytes nor causes a loss. ``bucket_suffixes`` bounds a task's memory and never changes the result.
+    loses bytes nor causes a loss. ``bucket_suffixes`` bounds a task's memory, and ``fan_out`` the number of
+    ranges over which a task that reads texts scatters them. Neither changes the result.
     """
     shape, texts = Shape(window), texts_of(docs)
     ordered = texts.where(F.col("doc_id").isNotNull())
     splitters = docs.sparkSession.sparkContext.broadcast(_splitters(ordered, shape, bucket_suffixes))
-    ranges = write_working_table(_compare_in_buckets(ordered, shape, splitters), "repeats")
+    dealt = _deal_into_buckets(ordered, shape, splitters, fan_out)
+    ranges = write_working_table(_compare_in_buckets(dealt, shape, splitters), "repeats")
     splitters.unpersist()
 
     at_boundary = ranges.where(F.col("window").isNotNull())
@@ -79,15 +84,25 @@ def _as_strings(matrix: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(matrix).view(f"S{matrix.shape[1]}").ravel()
 
 
-def _in_bulk(batches: Iterable[pa.RecordBatch], shape: Shape) -> Iterator[Suffixes]:
+def _suffixes_of(texts: Iterable[pa.RecordBatch], shape: Shape) -> Iterator[Suffixes]:
+    for batch in filter(len, texts):
+        yield from shape.suffixes(batch)
+
+
+def _unpacked(packets: Iterable[pa.RecordBatch], shape: Shape) -> Iterator[Suffixes]:
+    for batch in packets:
+        for passages, origins in zip(batch["passages"], batch["origins"]):
+            yield shape.unpack(passages.as_py(), origins.as_py())
+
+
+def _in_bulk(suffixes: Iterable[Suffixes]) -> Iterator[Suffixes]:
     parts, size = [], 0
-    for batch in filter(len, batches):
-        for part in shape.suffixes(batch):
-            parts.append(part)
-            size += len(part.origins)
-            if size >= _SUFFIXES_PER_SEND:
-                bulk, parts, size = Suffixes.join(parts), [], 0
-                yield bulk
+    for part in suffixes:
+        parts.append(part)
+        size += len(part.origins)
+        if size >= _SUFFIXES_PER_SEND:
+            bulk, parts, size = Suffixes.join(parts), [], 0
+            yield bulk
     if size:
         yield Suffixes.join(parts)
 
@@ -101,7 +116,7 @@ def _splitters(texts: DataFrame, shape: Shape, bucket_suffixes: int) -> list[byt
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
-        for suffixes in _in_bulk(batches, shape):
+        for suffixes in _in_bulk(_suffixes_of(batches, shape)):
             drawn = suffixes.take(np.flatnonzero(random.random(len(suffixes.origins)) < rate))
             yield pa.record_batch({"key": rows_as_bytes(_range_keys(drawn, shape))})
 
@@ -111,25 +126,36 @@ def _splitters(texts: DataFrame, shape: Shape, bucket_suffixes: int) -> list[byt
     return sorted(ranked.where((F.col("place") + 1) % stride == 0).toArrow()["key"].to_pylist())
 
 
-def _compare_in_buckets(texts: DataFrame, shape: Shape, splitters: Broadcast) -> DataFrame:
-    build_packed, build_ranges = arrays.batch_builder(_PACKED), arrays.batch_builder(_RANGES)
+def _deal_into_buckets(texts: DataFrame, shape: Shape, splitters: Broadcast, fan_out: int) -> DataFrame:
+    """Packets of suffixes, with one partition for each bucket."""
+    build, bucket_count = arrays.batch_builder(_PACKED), len(splitters.value) + 1
+    run_length = math.ceil(bucket_count / fan_out)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = np.array(splitters.value, np.bytes_)
-        for suffixes in _in_bulk(batches, shape):
+    def deal(parts: Iterable[Suffixes], stride: int) -> Iterator[pa.RecordBatch]:
+        bounds = np.array(splitters.value[stride - 1 :: stride], np.bytes_)
+        for suffixes in _in_bulk(parts):
             buckets = np.searchsorted(bounds, _as_strings(_range_keys(suffixes, shape)))
             order = np.argsort(buckets, kind="stable")
             used, starts = np.unique(buckets[order], return_index=True)
             passages, origins = zip(*(shape.pack(suffixes.take(picks)) for picks in np.split(order, starts[1:])))
-            yield build_packed({"bucket": used.tolist(), "passages": list(passages), "origins": list(origins)})
+            yield build({"bucket": used.tolist(), "passages": list(passages), "origins": list(origins)})
+
+    dealt = texts.mapInArrow(lambda batches: deal(_suffixes_of(batches, shape), run_length), _PACKED)
+    if run_length > 1:
+        runs = dealt.repartitionById(math.ceil(bucket_count / run_length), F.col("bucket"))
+        dealt = runs.mapInArrow(lambda batches: deal(_unpacked(batches, shape), 1), _PACKED)
+    return dealt.repartitionById(bucket_count, F.col("bucket"))
+
+
+def _compare_in_buckets(dealt: DataFrame, shape: Shape, splitters: Broadcast) -> DataFrame:
+    build = arrays.batch_builder(_RANGES)
 
     def compare(packed: pa.Table) -> pa.Table:
         bucket = packed["bucket"][0].as_py()
-        suffixes = Suffixes.join(map(shape.unpack, packed["passages"].to_pylist(), packed["origins"].to_pylist()))
+        suffixes = Suffixes.join(_unpacked(packed.to_batches(), shape))
         bounds = splitters.value[max(bucket - 1, 0) : bucket + 1]
-        return pa.Table.from_batches(map(build_ranges, _compare_bucket(suffixes, bounds, shape)))
+        return pa.Table.from_batches(map(build, _compare_bucket(suffixes, bounds, shape)))
 
-    dealt = texts.mapInArrow(deal, _PACKED).repartitionById(len(splitters.value) + 1, F.col("bucket"))
     return dealt.groupBy("bucket").applyInArrow(compare, _RANGES)
 
 
