@@ -52,6 +52,10 @@ class Classifier(ABC):
     def predict(self, rows: DataFrame, text: Column, *kept: str) -> DataFrame:
         """The ``kept`` columns and ``predicted``: 0 or 1 per label. Null text counts as empty."""
 
+    @abstractmethod
+    def release(self) -> None:
+        """Free what was broadcast for this model and those fitted with it. Earlier predictions must have run."""
+
     @abstractmethod
     def save(self, store: Store, beside: Mapping[str, DataFrame] | None = None) -> None:
         """Replace the store's content with the whole model, and any further tables beside it."""

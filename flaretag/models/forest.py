@@ -67,7 +67,7 @@ class TermFeatures:
     def __init__(self, vocabulary: DataFrame, settings: ForestSettings):
         self.vocabulary = vocabulary
         self._cleaner, self._width = settings.cleaner, settings.own_columns + settings.hashed_columns
-        self._lookup = Lookup(vocabulary, "term")
+        self.lookup = Lookup(vocabulary, "term")
 
     @classmethod
     def fit(cls, data: Labelled, rows: int, positives: Sequence[int], settings: ForestSettings) -> TermFeatures:
@@ -105,7 +105,7 @@ class TermFeatures:
             }
 
         tokens = _tokenize(self._cleaner, rows, text, *kept)
-        return self._lookup.derive(tokens, "tokens", sparse, "weights array<float>, columns array<int>")
+        return self.lookup.derive(tokens, "tokens", sparse, "weights array<float>, columns array<int>")
 
     def vectors(self, weighted: DataFrame, label_nos: Sequence[int]) -> DataFrame:
         """Replace what ``weigh`` added with a vector ``features_<label_no>`` for each of these labels."""
@@ -213,6 +213,9 @@ class Forest(Classifier):
         predicted = F.zip_with("probabilities", thresholds, lambda chance, least: (chance >= least).cast("int"))
         return self.probabilities(rows, text, *kept).select(*kept, predicted.alias("predicted"))
 
+    def release(self) -> None:
+        self.features.lookup.release()
+
     def save(self, store: Store, beside: Mapping[str, DataFrame] | None = None) -> None:
         def save_forests(folder: str) -> None:
             run_together(store.spark, lambda no: self.forests[no].save(f"{folder}/forest_{no}"), self.forests)

@@ -84,7 +84,10 @@ def cross_validate(
     def score_fold(fold: int) -> list:
         models = kind.fit_all(experiment.train.where(fold_of_row != fold), [one.settings for one in candidates])
         held_out = experiment.train.where(fold_of_row == fold)
-        return run_together(spark, lambda model: subset_accuracy(score(model, held_out).rows).first(), models)
+        results = run_together(spark, lambda model: subset_accuracy(score(model, held_out).rows).first(), models)
+        for model in models:
+            model.release()
+        return results
 
     by_fold = run_together(spark, score_fold, range(experiment.split.folds))
     accuracies = [[result["accuracy"] for result in results] for results in zip(*by_fold)]

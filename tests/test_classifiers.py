@@ -22,7 +22,7 @@ from flaretag.queries.cleaning_sql import CLEANED_TABLE
 from flaretag.queries.training_sql import ORDERED_LABELS, UNLABELLED_MESSAGES
 from flaretag.session import small_table
 from flaretag.sources.store import Store
-from tests.support import assert_same_rows, run_sql, table_rows, tuples
+from tests.support import assert_same_rows, physical_plan, run_sql, table_rows, tuples
 
 
 class Truth:
@@ -184,6 +184,17 @@ def test_case_and_word_order_do_not_matter_and_null_is_empty(spark, awkward_dir,
     assert first[2:] == empty[2:] == [1, 0]
 
 
+@pytest.mark.parametrize("kind", [Forest, Network])
+def test_a_released_model_still_predicts_the_same(spark, awkward_dir, kind):
+    data = inputs.experiment(spark, awkward_dir).train
+    model = kind.fit(data)
+    before = tuples(score(model, data).rows)
+    model.release()
+    joined = score(model, data).rows
+    assert "CoGroups" in physical_plan(joined)
+    assert_same_rows(joined, before)
+
+
 def test_a_forest_is_saved_with_its_text_cleaning_and_ignores_the_layout(spark, small_dir, tmp_path):
     data = inputs.experiment(spark, small_dir).train
     settings = ForestSettings(cleaner=inputs.lemmatizing_cleaner(spark, small_dir))
