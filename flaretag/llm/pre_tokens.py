@@ -3,29 +3,43 @@
 from __future__ import annotations
 
 import sys
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 
 from flaretag.llm.batches import cut_bytes, flat_bytes
 
-# What ``PreTokenizer`` computes. Letters and numbers follow the Unicode version of the ``regex`` package.
+# What ``PreTokenizer`` computes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
+_SURROGATES = range(0xD800, 0xE000)
+
+
+def _character_classes() -> np.ndarray:
+    """The class of every code point, as the pattern engine of the ``tiktoken`` package sees it.
+
+    Each engine follows its own version of Unicode, and they disagree on thousands of recent letters. With
+    a vocabulary of single bytes, that package merges nothing and gives back just what a pattern matched.
+    """
+    every_character = "".join(map(chr, chain(range(_SURROGATES.start), range(_SURROGATES.stop, sys.maxunicode + 1))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_BLANK, r"\s+")):
+        matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        matched = bytes(matcher.encode_ordinary(every_character)).decode()
+        classes[np.frombuffer(matched.encode("utf-32-le"), "<u4")] = kind
+    return classes
 
 
 class PreTokenizer:
     """Finds the matches of ``SPLIT_PATTERN`` from character classes, with no Python object per match."""
 
     def __init__(self):
-        every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        self._classes = np.full(len(every_character), _OTHER, np.uint8)
-        for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_BLANK, r"\s+")):
-            for run in regex.finditer(pattern, every_character):
-                self._classes[run.start() : run.end()] = kind
+        self._classes = _character_classes()
 
     def split(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         """The pre-tokens of all texts end to end, and the bounds of each text among them."""

@@ -51,8 +51,8 @@ def test_ids_equal_the_library_and_decode_exactly(vocabulary, library_ids, texts
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-def test_every_assigned_character_of_the_first_planes_splits_as_in_the_library(vocabulary, library_ids):
-    characters = [chr(point) for point in range(0x20000) if unicodedata.category(chr(point)) not in ("Cs", "Cn")]
+def test_every_code_point_of_the_planes_with_letters_splits_as_in_the_library(vocabulary, library_ids):
+    characters = [chr(point) for point in range(0x40000) if unicodedata.category(chr(point)) != "Cs"]
     texts = [f"{character}'s\n\n{character}" for character in characters]
     ids = vocabulary.encode(pa.array(texts)).to_pylist()
     assert [hex(ord(text[0])) for text, own in zip(texts, ids) if own != library_ids(text)] == []
