@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flaretag.functions.columns import digest, evaluate_once
 from flaretag.llm import spans
-from flaretag.llm.corpus import attach, document_key, texts_of, write_working_table
+from flaretag.llm.corpus import attach, document_key, texts_of, with_findings, write_working_table
 from flaretag.session import checkpoint
 
 # Look-behinds and possessive repeats change no match. They keep long runs from costing quadratic time
@@ -73,6 +73,22 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Pe
     no spans. Copies of a text add no evidence, as the graph holds each pair of pattern and string once.
     A tie between kinds goes to the last in the alphabet.
     """
+    found, patterns = _find(docs, settings)
+    return PersonalData(found.select("doc.doc_id", "spans"), patterns)
+
+
+def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap(), marker: str = "[PERSONAL]") -> DataFrame:
+    """``docs`` with ``marker`` in place of all that ``find_personal_data`` finds, one for spans that overlap.
+
+    No row goes or multiplies, no other column changes, and a null text stays null.
+    """
+    findings = checkpoint(_find(docs, settings)[0].where(F.size("spans") > 0).distinct())
+    redacted = F.col("row").withField("text", spans.mask(F.col("row.text"), F.col("spans"), marker))
+    return with_findings(docs, findings).select(redacted.alias("row")).select("row.*")
+
+
+def _find(docs: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
+    """``(doc, spans)`` for every row, and the trusted patterns."""
     if settings.iterations < 1:
         raise ValueError("bootstrapping needs at least one iteration")
     scanned = checkpoint(texts_of(docs).select(document_key(), _mentions(F.col("text")).alias("mentions")))
@@ -88,7 +104,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Pe
     )
     by_start = F.sort_array(F.concat(seeds, F.coalesce("discovered", F.array())))
     by_kind = evaluate_once(by_start, lambda ordered: F.concat(*(spans.of_kind(ordered, kind) for kind in KINDS)))
-    return PersonalData(scanned.join(discovered, "doc", "left").select("doc.doc_id", by_kind.alias("spans")), patterns)
+    return scanned.join(discovered, "doc", "left").select("doc", by_kind.alias("spans")), patterns
 
 
 def _span(start: Column, end: Column, kind: Column, confidence: Column, is_seed: bool) -> Column:
