@@ -3,14 +3,15 @@
 A pair of words is predicted to be observed, and not random, with probability
 ``sigmoid(scale * dot(center, context) + bias)``. In each pass, every shard of texts fetches the
 vectors of just the words that it needs and trains these on its own pairs. A shuffle then averages
-each word's copies by how often the shards met it. The vectors are a table throughout, so the
-vocabulary need not fit on any one machine.
+each word's copies by how often the shards met it, after every wave of a fixed number of texts. The
+vectors are a table throughout, so the vocabulary need not fit on any one machine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from flaretag.functions import arrays
 from flaretag.functions.skipgrams import PairSettings, negative_contexts, observed_pairs, training_pairs
 from flaretag.operators.lookup import Lookup, Matches
-from flaretag.operators.partitioning import ROWS_PER_TASK, shuffle_rows
+from flaretag.operators.partitioning import ROWS_PER_TASK, ROWS_PER_WAVE, shuffle_into_waves
 from flaretag.operators.skipgrams import seeded_texts
 from flaretag.operators.splits import SEED
 from flaretag.operators.sums import weighted_mean_vectors
@@ -47,6 +48,7 @@ class EmbeddingSettings:
     Subsampling goes by frequency rank, so it applies only ``by_frequency``. Each task trains on about
     ``rows_per_task`` texts, at every size of corpus, and cuts them into shards of about ``shard_words``
     words. A shard holds the vectors of its words and of its negatives, so that bounds its memory.
+    The shards' vectors are averaged after every ``rows_per_wave`` texts, and at the end of a pass.
     """
 
     dimensions: int = 100
@@ -59,6 +61,7 @@ class EmbeddingSettings:
     batch_size: int = 512
     learning_rate: float = 0.2
     rows_per_task: int = ROWS_PER_TASK
+    rows_per_wave: int = ROWS_PER_WAVE
     shard_words: int = 250_000
     seed: int = SEED
 
@@ -177,23 +180,20 @@ class EmbeddingTrainer:
         else:
             self.vocabulary = build_vocabulary(messages, settings.min_count, by_frequency=False)
         texts = seeded_texts(messages, self.vocabulary, settings.seed)
-        self._texts = checkpoint(shuffle_rows(texts, messages.count(), settings.seed, settings.rows_per_task))
-        self._tasks = self._texts.rdd.getNumPartitions()
+        sizes = settings.rows_per_task, settings.rows_per_wave
+        self._waves = list(map(checkpoint, shuffle_into_waves(texts, messages.count(), settings.seed, *sizes)))
         self._parameters = Lookup(checkpoint(self._initial_parameters()), "idx")
 
     def train_pass(self) -> None:
         """Go through all texts once."""
-        pass_no, before = self.passes_made, self._parameters
-        trained = self._over_shards(lambda shard: shard.train(pass_no), f"{_PARAMETERS}, weight float")
-        # With a token weight, the old vector survives only where no shard has met the word.
-        copies = trained.union(before.table.withColumn("weight", F.lit(_TOKEN_WEIGHT).cast("float")))
-        self._parameters = Lookup(checkpoint(weighted_mean_vectors(copies, "idx", most_copies=self._tasks)), "idx")
-        before.release()
+        for texts in self._waves:
+            self._train_wave(texts)
         self.passes_made += 1
 
     def loss(self) -> DataFrame:
         """One row ``(pass_no, positives, negatives, loss)`` as of now, or none without any pair."""
-        sums = self._over_shards(_Shard.measure, "pairs bigint, positives bigint, loss double").agg(
+        texts = reduce(DataFrame.union, self._waves)
+        sums = self._over_shards(texts, _Shard.measure, "pairs bigint, positives bigint, loss double").agg(
             F.lit(self.passes_made).alias("pass_no"),
             F.sum("positives").alias("positives"),
             (F.sum("pairs") - F.sum("positives")).alias("negatives"),
@@ -211,6 +211,14 @@ class EmbeddingTrainer:
         packed = self.vocabulary.known.join(self._parameters.table.hint("merge"), "idx")
         return arrays.map_batches(packed, unpack, "word string, occurrences bigint, vector array<float>")
 
+    def _train_wave(self, texts: DataFrame) -> None:
+        pass_no, before, tasks = self.passes_made, self._parameters, texts.rdd.getNumPartitions()
+        trained = self._over_shards(texts, lambda shard: shard.train(pass_no), f"{_PARAMETERS}, weight float")
+        # With a token weight, the old vector survives only where no shard has met the word.
+        copies = trained.union(before.table.withColumn("weight", F.lit(_TOKEN_WEIGHT).cast("float")))
+        self._parameters = Lookup(checkpoint(weighted_mean_vectors(copies, "idx", most_copies=tasks)), "idx")
+        before.release()
+
     def _initial_parameters(self) -> DataFrame:
         dimensions, seed = self.settings.dimensions, np.array([self.settings.seed])
 
@@ -223,7 +231,7 @@ class EmbeddingTrainer:
 
         return arrays.map_batches(self.vocabulary.table.select("idx"), draw, _PARAMETERS)
 
-    def _over_shards(self, compute: Callable[[_Shard], arrays.Columns], schema: str) -> DataFrame:
+    def _over_shards(self, wave: DataFrame, compute: Callable[[_Shard], arrays.Columns], schema: str) -> DataFrame:
         settings, greatest_index, build = self.settings, self.vocabulary.greatest_index, arrays.batch_builder(_SHARDS)
         # Subsampling leaves most pairs out, so each pass draws anew. Without it, they stay the same.
         draw_no = self.passes_made if settings.pairs.subsample else 0
@@ -237,7 +245,7 @@ class EmbeddingTrainer:
         def open_shard(row: pa.RecordBatch, matches: Matches) -> arrays.Columns:
             return compute(_Shard(row, matches, settings, greatest_index))
 
-        shards = self._texts.mapInArrow(gather, _SHARDS)
+        shards = wave.mapInArrow(gather, _SHARDS)
         return self._parameters.map(shards, "words", open_shard, schema, block_rows=1, block_id=F.col("shard_id"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flaretag.functions.columns import constant_array
-from flaretag.session import SMALL_INPUT_BYTES, byte_limit, checkpoint
+from flaretag.session import SMALL_INPUT_BYTES, byte_limit, checkpoint, new_folder
 
 # The sizes between which an input with few files is worth dealing out to the cores.
 _FEWEST_BYTES_PER_TASK = 64 << 10
@@ -18,8 +18,10 @@ _MODEST_BYTES_PER_CORE = 32 << 20
 _MAX_HOT_KEYS = 10_000
 _COPIES_PER_CHUNK = 1000
 
-# How many rows a task of a training job gets, unless its settings say otherwise.
+# Unless its settings say otherwise: how many rows a task of a training job gets, and after how many rows
+# the models of all tasks are averaged.
 ROWS_PER_TASK = 5_000
+ROWS_PER_WAVE = 50_000_000
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -51,6 +53,24 @@ def shuffle_rows(rows: DataFrame, row_count: int, seed: int, rows_per_task: int
     return ticketed.repartition(tasks, "_ticket").sortWithinPartitions("_ticket").drop("_ticket")
 
 
+def shuffle_into_waves(
+    rows: DataFrame, row_count: int, seed: int, rows_per_task: int = ROWS_PER_TASK, rows_per_wave: int = ROWS_PER_WAVE
+) -> list[DataFrame]:
+    """Deal all rows at random into equal waves of at most about ``rows_per_wave``, each as by ``shuffle_rows``.
+
+    Training takes one wave after the other, so its number of sequential steps grows with the table. Several
+    waves are written to a folder each, and reading one of them scans no other.
+    """
+    count, waves = max(math.ceil(row_count / rows_per_wave), 1), [rows]
+    if count > 1:
+        spark, ticket = rows.sparkSession, F.xxhash64(F.lit("wave"), F.lit(seed), *rows.columns)
+        dealt, folder = rows.withColumn("wave_no", F.pmod(ticket, F.lit(count))), new_folder(spark, "waves")
+        dealt.hint("rebalance", "wave_no").write.partitionBy("wave_no").parquet(folder)
+        stored = spark.read.schema(dealt.schema).parquet(folder)
+        waves = [stored.where(F.col("wave_no") == wave_no).drop("wave_no") for wave_no in range(count)]
+    return [shuffle_rows(wave, math.ceil(row_count / count), seed, rows_per_task) for wave in waves]
+
+
 def drop_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once. Copies collapse before the shuffle."""
     return rows.distinct()

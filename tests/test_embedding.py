@@ -133,3 +133,14 @@ def test_vectors_are_stored_with_their_words_even_without_any_pair(spark, tmp_pa
 
 def test_no_messages_give_no_vectors(spark, empty_dir):
     assert learn_word_vectors(read_table(spark, empty_dir, "messages"), EmbeddingSettings(passes=1)).isEmpty()
+
+
+def test_waves_cover_the_same_pairs_and_learn_more_in_a_pass(spark, small_dir):
+    def loss_after_a_pass(rows_per_wave):
+        own = EmbeddingSettings(dimensions=16, subsample=False, rows_per_task=125, rows_per_wave=rows_per_wave)
+        trainer = EmbeddingTrainer(read_table(spark, small_dir, "messages"), own)
+        trainer.train_pass()
+        return trainer.loss().first()
+
+    at_once, in_waves = loss_after_a_pass(10**6), loss_after_a_pass(150)
+    assert in_waves[:3] == at_once[:3] and in_waves["loss"] < at_once["loss"]

@@ -11,6 +11,7 @@ from flaretag.operators.partitioning import (
     number_rows,
     restore_copies,
     salted_join,
+    shuffle_into_waves,
     shuffle_rows,
     sort_by_hash,
 )
@@ -162,3 +163,11 @@ def test_run_sums_equal_a_loop():
     picks = generator.integers(9, size=lengths.sum())
     expected = [matrix[run].sum(axis=0) for run in np.split(picks, np.cumsum(lengths)[:-1])]
     assert np.allclose(arrays.sum_runs(matrix, picks, lengths), expected)
+
+
+def test_waves_are_even_hold_every_row_once_and_scan_only_their_own_files(spark):
+    waves = shuffle_into_waves(spark.range(6000), 6000, seed=1, rows_per_task=1000, rows_per_wave=2500)
+    contents = list(map(tuples, waves))
+    assert list(map(len, contents)) == pytest.approx([2000] * 3, rel=0.1)
+    assert_same_rows([row for wave in contents for row in wave], spark.range(6000))
+    assert "PartitionFilters: [isnotnull(wave_no" in physical_plan(waves[0])

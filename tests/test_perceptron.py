@@ -79,3 +79,11 @@ def test_training_on_given_vectors_stops_after_eleven_stale_epochs(spark, sample
 def test_unknown_activations_are_rejected():
     with pytest.raises(ValueError, match="unknown activation"):
         PerceptronSettings(activation="sigmoid")
+
+
+def test_each_wave_starts_from_the_one_before_and_an_empty_one_changes_nothing(quadrants):
+    examples, one_epoch = quadrants[0], [PerceptronSettings(max_epochs=1)]
+    layouts = [examples], [examples, examples.limit(0)], [examples] * 3
+    single, padded, triple = (train_perceptrons(waves, 2, 4, one_epoch)[0].network for waves in layouts)
+    errors = [(network.predict(quadrants[1]) != quadrants[2]).sum() for network in (single, triple)]
+    assert padded.parameters == pytest.approx(single.parameters) and errors[1] < errors[0]
