@@ -3,7 +3,8 @@
 Items and documents are reduced to templates: "Ann ran 5 km" and "Bo Li ran 12 miles" both become
 ``<name> ran <number> <unit>``. Windows of template tokens are hashed and joined. The windows that line
 an item up with one place in a document then have their slots compared: a question that was merely given
-new parameters replaces each value in the same way throughout. All steps are built-in Spark functions.
+new parameters replaces each value in the same way throughout. A window of mostly slots says too little as
+a template, so it is hashed by its actual tokens. All steps are built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flaretag.llm.corpus import attach, document_key, texts_of, whole_text, without, write_working_table
@@ -41,6 +42,7 @@ mph kph ° degree degrees % percent
 # A token is a run of capitalised words, another word, a number or a unit sign. Punctuation is skipped.
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED})*+|\p{{L}}[\p{{L}}\p{{M}}]*+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥°%]"
+_BARE_DIGITS = r"^[0-9\s]*+$"
 
 _INDEX_BYTES_PER_TOKEN = 48
 
@@ -49,9 +51,10 @@ _INDEX_BYTES_PER_TOKEN = 48
 class Matching:
     """When an item counts as present.
 
-    Windows are ``window`` tokens long, or as long as a shorter item, and need ``min_literals`` tokens
-    that are no slot. The accepted windows must cover ``min_tokens`` of the item's tokens, or
-    ``min_share`` of them.
+    Windows are ``window`` tokens long, or as long as a shorter item. One with ``min_literals`` tokens that
+    are no slot matches by its template, any other only word for word. Where literals lie further apart, a
+    longer template window spans each ``min_literals`` of them. The accepted windows must cover ``min_tokens``
+    of the item's tokens or ``min_share`` of them, or the template windows ``min_share`` of what they can cover.
     """
 
     window: int = 8
@@ -66,32 +69,44 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: Matching
     ``benchmark`` has ``item_id`` and ``text``. A window with the item's own values is always accepted;
     one with other values only if the slots at that place are consistent. Punctuation, spacing, and
     putting a whole passage in upper or lower case make no difference. Equal items go by their smallest
-    id. Items without a window, such as null and empty ones, match nothing. Repeated documents are
-    reported once.
+    id. Items that any text could hold by chance match nothing: those of fewer than ``min_literals`` words,
+    numbers and unit signs in all, null and empty ones among them, and bare runs of digits. Repeated
+    documents are reported once.
     """
-    hits = _hits(docs, _index(benchmark, settings))
+    hits = _hits(docs, _index(benchmark, settings), settings)
+    is_template = F.col("is_template")
+    is_held = F.zip_with("tokens", "item_tokens", lambda now, was: F.lower(now).contains(F.lower(was)))
     item_values, values = (F.transform(tokens, _slot_value) for tokens in ("item_tokens", "tokens"))
     compared = F.arrays_zip(F.col("item_template").alias("slot"), item_values.alias("was"), values.alias("now"))
-    slots = F.filter(compared, lambda token: token["slot"].isin(*SLOTS))
+    slots = F.filter(compared, lambda token: is_template & token["slot"].isin(*SLOTS))
     is_verbatim = F.forall("slots", lambda slot: slot["was"] == slot["now"])
     covered = F.sequence("item_start", F.col("item_start") + F.size("tokens") - 1)
     places = (
         hits.withColumn("slots", slots)
-        .groupBy("doc", "item", "form", (F.col("start") - F.col("item_start")).alias("shift"))
+        .groupBy("doc", "item", "form", "reach", (F.col("start") - F.col("item_start")).alias("shift"))
         .agg(
             _union(F.col("slots")).alias("slots"),
-            _union(covered).alias("covered"),
-            _union(F.when(is_verbatim, covered)).alias("verbatim"),
+            _union(F.when(is_template, covered)).alias("aligned"),
+            _union(F.when(is_template & is_verbatim, covered)).alias("unchanged"),
+            _union(F.when(~is_template & F.array_min(is_held), covered)).alias("quoted"),
         )
     )
 
-    accepted = F.when(_is_consistent(F.col("slots")), F.col("covered")).otherwise(F.col("verbatim"))
+    accepted = F.when(_is_consistent(F.col("slots")), F.col("aligned")).otherwise(F.col("unchanged"))
+    forms = places.groupBy("doc", "item", "form", "reach").agg(
+        _union(accepted).alias("accepted"), _union(F.concat("unchanged", "quoted")).alias("verbatim")
+    )
     needed = F.least(F.lit(settings.min_tokens), F.col("item.length") * settings.min_share)
+    fills_template = F.size("accepted") >= F.greatest(F.col("reach") * settings.min_share, F.lit(1))
     matched = F.col("matched_tokens")
     return (
-        places.groupBy("doc", "item")
-        .agg(F.size(_union(accepted)).alias("matched_tokens"), F.size(_union(F.col("verbatim"))).alias("verbatim"))
-        .where(matched >= needed)
+        forms.groupBy("doc", "item")
+        .agg(
+            F.size(_union(F.concat("accepted", "verbatim"))).alias("matched_tokens"),
+            F.size(_union(F.col("verbatim"))).alias("verbatim"),
+            F.bool_or(fills_template).alias("fills_template"),
+        )
+        .where((matched >= needed) | F.col("fills_template"))
         .select(
             "doc",
             "item.item_id",
@@ -150,39 +165,70 @@ def _templates(texts: DataFrame, *kept: Column | str) -> DataFrame:
     return tokens.withColumn("template", F.zip_with("tokens", lowered, _placeholder))
 
 
-def _windows(templates: DataFrame, sizes: Sequence[int] | Column, *kept: Column | str) -> DataFrame:
-    """The ``kept`` columns, ``start``, hash (``window``) and ``tokens`` of every window of the given sizes."""
-    start, size = F.col("start"), F.col("size")
-    starts = F.sequence(F.lit(0), F.size("template") - size)
+def _wording(tokens: Column, size: Column) -> Column:
+    """A window in lower case. A name at either end may run on into the text around it, so its inner word counts."""
+    first = F.substring_index(F.get(tokens, 0), " ", -1)
+    last = F.when(size > 1, F.substring_index(F.get(tokens, size - 1), " ", 1))
+    return F.lower(F.concat_ws("|", first, F.slice(tokens, 2, F.greatest(size - 2, F.lit(0))), last))
+
+
+def _windows(templates: DataFrame, sizes: Sequence[int] | Column, settings: Matching, *kept: Column | str) -> DataFrame:
+    """The ``kept`` columns, ``start``, ``is_template``, hash (``window``) and ``tokens`` of every window.
+
+    These are all windows of the given sizes, and the longer ones that it takes to span enough literals.
+    """
+    start, size, fewest = F.col("start"), F.col("size"), max(settings.min_literals, 1)
+
+    def run(length: Column, first: Column, last: Column) -> Column:
+        return F.struct(length.alias("size"), first.alias("first_start"), last.alias("last_start"))
+
+    places = F.array_compact(F.transform("is_literal", lambda is_literal, place: F.when(is_literal, place)))
+    ends = F.slice("literals", fewest, F.size("literals"))
+    spanning = F.zip_with("literals", ends, lambda first, last: run(last - first + 1, first, first))
+    longer = F.filter(spanning, lambda span: span["size"] > settings.window)
+    sliding = F.transform(F.lit(sizes).cast("array<int>"), lambda it: run(it, F.lit(0), F.size("template") - it))
+
+    # No lambda may follow the explosion: outside generated code, each window would copy its whole text.
+    tokens = F.slice("tokens", start + 1, size)
+    is_template = F.size(F.array_remove(F.slice("is_literal", start + 1, size), False)) >= fewest
+    by_template, by_wording = F.xxhash64(F.slice("template", start + 1, size)), F.xxhash64(_wording(tokens, size))
     return (
-        templates.withColumn("size", F.explode(F.lit(sizes).cast("array<int>")))
-        .withColumn("start", F.explode(F.when(F.size("template") >= size, starts)))
+        templates.withColumn("is_literal", F.transform("template", lambda token: ~token.isin(*SLOTS)))
+        .withColumn("literals", places)
+        .withColumn("runs", F.concat(sliding, longer))
+        .select("*", F.inline_outer("runs"))
+        .where((size > 0) & (F.col("last_start") >= 0))
+        .withColumn("start", F.explode(F.sequence("first_start", "last_start")))
         .select(
             *kept,
             start,
-            F.xxhash64(F.slice("template", start + 1, size)).alias("window"),
-            F.slice("tokens", start + 1, size).alias("tokens"),
+            is_template.alias("is_template"),
+            F.when(is_template, by_template).otherwise(by_wording).alias("window"),
+            tokens.alias("tokens"),
         )
     )
 
 
 def _index(benchmark: DataFrame, settings: Matching) -> DataFrame:
-    """The windows of all items."""
+    """The windows of all items, with the number of tokens that the template windows cover (``reach``)."""
+    is_telling = F.regexp_count(F.lower("text"), F.lit(_TOKEN)) >= settings.min_literals
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
+    items = items.where(is_telling & ~F.col("text").rlike(_BARE_DIGITS))
     item = F.struct("item_id", F.xxhash64("text"), F.regexp_count("text", F.lit(_TOKEN)).alias("length"))
     # A passage in a single case shows no names, so each item is also indexed without them.
     forms = F.posexplode(F.array_distinct(F.array("text", F.lower("text")))).alias("form", "text")
     template = F.slice("template", F.col("start") + 1, F.col("size")).alias("item_template")
     own_size = F.array(F.least(F.size("template"), F.lit(settings.window)))
     templates = _templates(items.select(item.alias("item"), forms), "item", "form")
+    covered = F.when(F.col("is_template"), F.sequence("start", F.col("start") + F.size("tokens") - 1))
     return checkpoint(
-        _windows(templates, own_size, "item", "form", template)
+        _windows(templates, own_size, settings, "item", "form", template)
+        .withColumn("reach", F.size(_union(covered, Window.partitionBy("item", "form"))))
         .withColumnsRenamed({"start": "item_start", "tokens": "item_tokens"})
-        .where(F.size(F.filter("item_template", lambda token: ~token.isin(*SLOTS))) >= max(settings.min_literals, 1))
     )
 
 
-def _hits(docs: DataFrame, index: DataFrame) -> DataFrame:
+def _hits(docs: DataFrame, index: DataFrame, settings: Matching) -> DataFrame:
     """Each window of a document beside every window of the index that has its hash.
 
     An index that was measured to be small is broadcast. A larger one is joined with salt, and only to the
@@ -191,16 +237,17 @@ def _hits(docs: DataFrame, index: DataFrame) -> DataFrame:
     size, limit = F.size("item_tokens"), byte_limit(docs.sparkSession, BROADCAST_BYTES)
     row_bytes = 2 * F.octet_length(F.array_join("item_tokens", "")) + _INDEX_BYTES_PER_TOKEN * size
     sizes, index_bytes = index.agg(F.collect_set(size), F.sum(row_bytes)).first()
-    windows = _windows(_templates(texts_of(docs), document_key()), sorted(sizes), "doc")
+    windows = _windows(_templates(texts_of(docs), document_key()), sorted(sizes), settings, "doc").drop("is_template")
     if (index_bytes or 0) <= limit:
         return windows.join(F.broadcast(index), "window")
     suspects = write_working_table(sieve(windows, index, "window", limit), "suspects")
     return attach(suspects, index.hint("merge"), "window")
 
 
-def _union(lists: Column) -> Column:
+def _union(lists: Column, over: WindowSpec | None = None) -> Column:
     """The distinct elements of a group's lists. Here they never outnumber the tokens of one item."""
-    return F.array_distinct(F.flatten(F.collect_set(lists)))
+    collected = F.collect_set(lists)
+    return F.array_distinct(F.flatten(collected if over is None else collected.over(over)))
 
 
 def _is_consistent(slots: Column) -> Column:

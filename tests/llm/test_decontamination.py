@@ -55,6 +55,40 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, benchmark, as_
     assert_cases_are_flagged(flags)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_items_dense_in_numbers_units_or_names_are_found(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    items = [
+        "Find the mean of the numbers 12, 15, 18, 22, 27, 31, 36 and 40.",
+        "What is 15% of 240 dollars plus 30% of 80 dollars?",
+        "Sort these from least to greatest: 91, 17, 45, 62, 38, 74, 29, 53, 86, 10",
+        "Rank Oslo, Lima, Quito and Cape Town",
+        "(317 + 48) * 12 - 905 / 5 = ?",
+        "Name The Longest River In Peru",
+    ]
+    cases = [(f"Preface {item} Next {prose(no)}", no, False) for no, item in enumerate(items[:-1])]
+    cases += [(case(item), no, False) for no, item in enumerate(items) for case in (str, str.lower, str.upper)]
+    cases += [
+        ("Find the mean of the numbers 3, 5, 8, 13, 21, 34, 55 and 89.", 0, True),
+        ("What is 20% of 300 euros plus 5% of 60 euros?", 1, True),
+        ("Sort these from least to greatest: 9, 1, 4, 6, 3, 7, 2, 5, 8, 0", 2, True),
+        ("What is 20% of 300 euros plus 5 km of 60 hours?", None, False),
+        ("Find the mean of the numbers 12, 15, 18", None, False),
+        ("12, 15, 18, 22, 27, 31, 36 and 40", None, False),
+        ("Meet Ann, Ben, Cem and Dan", None, False),
+        ("Rank Oslo, Lima, Quito and Cape Coast", None, False),
+        ("(1 + 2) * 3 - 4 / 5 = ?", None, False),
+        ("a trip to Peru", None, False),
+    ]
+    docs = documents(spark, [(no, text) for no, (text, _, _) in enumerate(cases)])
+    flags = flag_contamination(docs, small_table(spark, list(enumerate(items)), "item_id bigint, text string"))
+    rows = sorted(flags.collect())
+    assert [(cases[row.doc_id][0], row.best_item_id, row.reparameterised) for row in rows] == cases
+    assert all(row.coverage == 1 for row in rows if row.contaminated and not row.reparameterised)
+    assert_native(flags)
+
+
 def test_only_likely_windows_are_joined_to_a_large_benchmark(spark, benchmark, as_if_large):
     rows = [(no, f"{prose(no, 500)} {SHORT if no % 3 == 0 else ''}") for no in range(90)]
     flags = flag_contamination(documents(spark, rows), benchmark)
