@@ -17,7 +17,7 @@ from flaretag.llm import spans
 from flaretag.llm.corpus import attach, document_key, texts_of, with_findings
 from flaretag.session import checkpoint
 
-# These kinds are reported whatever their verdict. An ``opaque`` token is reported only if it is live.
+# These kinds are reported whatever their verdict. An ``opaque`` token is reported if it is live or shared.
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "opaque")
 
@@ -145,7 +145,7 @@ def _findings(scanned: DataFrame, settings: Ownership) -> DataFrame:
     return (
         attach(candidates.drop("repository", "owner"), holders, "value_hash")
         .withColumn("verdict", verdict)
-        .where(F.col("kind").isin(*PATTERN_KINDS) | (F.col("verdict") == "live"))
+        .where(F.col("kind").isin(*PATTERN_KINDS) | F.col("verdict").isin("live", "shared"))
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(in_order))["finding"].alias("secrets"))
     )
