@@ -43,12 +43,15 @@ class Resampling:
     At most ``max_target_documents`` of the documents labelled good, drawn at random, make up the target.
     Only their ids are broadcast. The raw model always counts every document. A document is estimated to
     be bad only if its weight is below ``min_weight``: a short text gives little evidence either way.
+    A small target underrates all texts outside it, so that bar is lowered per n-gram until only the share
+    ``missed_good`` of the target's documents would miss it, each weighed as if left out of the target.
     """
 
     buckets: int = 1 << 14
     max_target_documents: int = 1_000_000
     min_weight: float = 0.01
     seed: int = 0
+    missed_good: float = 0.01
 
 
 def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,9 +101,7 @@ def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int) -> np.ndarra
 
     The target model is smoothed towards the raw one, so an empty target gives ratios of exactly 1.
     """
-    in_raw, in_target = run_together(raw.sparkSession, lambda docs: count_ngrams(docs, buckets), [raw, target])
-    raw_model = (in_raw + 1) / (in_raw.sum() + buckets)
-    return np.log((in_target / raw_model + buckets) / (in_target.sum() + buckets))
+    return _Models.fit(raw, target, buckets).log_ratios()
 
 
 def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
@@ -133,25 +134,24 @@ def resample_by_quality(
     """``(doc, ngrams, log_weight, draw_no, keep)`` for every row, towards the documents labelled good.
 
     ``labels`` has ``doc_id`` and ``quality``. Null ids and labels are ignored, and an id is good only if
-    all its labels are 1. ``k`` defaults to the number of good documents in the corpus, by the larger of
-    two estimates: their share among the labelled ids, and the documents that reach ``min_weight``.
-    Without any good document to learn from, every text that has a token is therefore kept.
+    all its labels are 1. ``k`` defaults to the number of documents whose weight reaches the bar that
+    ``Resampling`` describes, so the labels need not be an even sample of the corpus. Without any good
+    document to learn from, all weights are 1 and every text that has a token is kept.
     """
     judged = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    is_good = F.col("quality") == 1
-    labelled, good = judged.agg(F.count("*"), F.count_if(is_good)).first()
-    good_ids = judged.where(is_good).select("doc_id")
-    if good > settings.max_target_documents:
+    good_ids = judged.where(F.col("quality") == 1).select("doc_id")
+    if good_ids.count() > settings.max_target_documents:
         shuffled, _ = number_rows(good_ids.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id"), "place")
         good_ids = shuffled.where(F.col("place") < settings.max_target_documents).select("doc_id")
 
     texts = texts_of(docs)
     target = texts.join(F.broadcast(good_ids), "doc_id", "left_semi")
-    weights = checkpoint(importance_weights(docs, fit_log_ratios(texts, target, settings.buckets)))
+    models = _Models.fit(texts, target, settings.buckets)
+    weights = checkpoint(importance_weights(docs, models.log_ratios()))
     if k is None:
-        is_likely = F.col("log_weight") >= math.log(settings.min_weight)
-        rows, likely = weights.where("ngrams > 0").agg(F.count("*"), F.count_if(is_likely)).first()
-        k = max(likely, math.ceil(rows * good / max(labelled, 1)))
+        allowance = F.col("ngrams") * _shortfall_per_ngram(target, models, settings)
+        is_likely = F.col("log_weight") + allowance >= math.log(settings.min_weight)
+        k = weights.where((F.col("ngrams") > 0) & is_likely).count()
     return gumbel_top_k(weights, k, settings.seed)
 
 
@@ -159,3 +159,41 @@ def keep_quality(docs: DataFrame, labels: DataFrame, settings: Resampling = Resa
     """The rows that ``resample_by_quality`` keeps, with all their columns. Repeated rows stay if one does."""
     decided = resample_by_quality(docs, labels, settings=settings).groupBy("doc").agg(F.max("keep").alias("keep"))
     return without(docs, decided.where(~F.col("keep")))
+
+
+@dataclass(frozen=True)
+class _Models:
+    """Per bucket, its probability in the raw texts and its count in the target texts."""
+
+    raw_model: np.ndarray
+    in_target: np.ndarray
+
+    @classmethod
+    def fit(cls, raw: DataFrame, target: DataFrame, buckets: int) -> _Models:
+        in_raw, in_target = run_together(raw.sparkSession, lambda docs: count_ngrams(docs, buckets), [raw, target])
+        return cls((in_raw + 1) / (in_raw.sum() + buckets), in_target)
+
+    def log_ratios(self) -> np.ndarray:
+        return self._log_ratio(self.in_target, self.in_target.sum(), self.raw_model)
+
+    def weigh_left_out(self, texts: pa.Array) -> arrays.Columns:
+        """The log weights of target texts, each under a target model without its own n-grams."""
+        owners, buckets = hashed_ngrams(texts, len(self.raw_model))
+        ngrams = np.bincount(owners, minlength=len(texts))
+        cells, own = np.unique(owners.astype(np.int64) * len(self.raw_model) + buckets, return_counts=True)
+        owners, buckets = np.divmod(cells, len(self.raw_model))
+        others, total = self.in_target[buckets] - own, self.in_target.sum() - ngrams[owners]
+        weights = np.bincount(owners, own * self._log_ratio(others, total, self.raw_model[buckets]), len(texts))
+        return {"ngrams": ngrams, "log_weight": weights.astype(np.float64)}
+
+    def _log_ratio(self, count: np.ndarray, total: np.ndarray, in_raw: np.ndarray) -> np.ndarray:
+        return np.log((count / in_raw + len(self.raw_model)) / (total + len(self.raw_model)))
+
+
+def _shortfall_per_ngram(target: DataFrame, models: _Models, settings: Resampling) -> float:
+    """How far the log weight of a good text outside the target may fall short of ``min_weight``, per n-gram."""
+    left_out = map_texts(target, models.weigh_left_out, "ngrams bigint, log_weight double", _PIECE_BYTES)
+    shortfall = (math.log(settings.min_weight) - F.col("log_weight")) / F.col("ngrams")
+    # Rounded up, so that the exact percentile has few distinct values to count.
+    rounded = F.ceil(F.greatest(shortfall, F.lit(0.0)) * 1000) / 1000
+    return left_out.where("ngrams > 0").agg(F.percentile(rounded, 1 - settings.missed_good)).first()[0] or 0.0

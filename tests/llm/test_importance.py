@@ -89,6 +89,16 @@ def test_junk_goes_with_a_bounded_target_and_odd_labels(spark):
     assert_same_rows(kept, documents(spark, good))
 
 
+@pytest.mark.parametrize("labelled_bad", [0, 3])
+def test_junk_beyond_its_share_of_the_labels_goes(spark, labelled_bad):
+    good = [(no, prose(no, 300, 200)) for no in range(60)]
+    # Deliberately corrupted text, made up for the test.
+    junk = [(100 + no, prose(no, 600, 200).upper().replace(" ", "!! ")) for no in range(80)]
+    labels = [(no, 1) for no in range(30)] + [(100 + no, 0) for no in range(labelled_bad)]
+    kept = keep_quality(documents(spark, good + junk), small_table(spark, labels, LABELS))
+    assert_same_rows(kept, documents(spark, good))
+
+
 def test_without_labels_every_text_with_a_token_stays(spark):
     no_labels = small_table(spark, [(1, 1)], LABELS).limit(0)
     with_tokens = [row for row in odd_rows() if (row[1] or "").strip()]
