@@ -10,7 +10,9 @@ only digests of the strings are shuffled or stored.
 
 from __future__ import annotations
 
+import itertools
 import operator
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -42,14 +44,16 @@ KINDS = ("email", "ip", "card", "phone")
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """How patterns are scored, and for how many turns at most.
+    """How patterns are scored, and for how many turns.
 
     A pattern's confidence is the summed confidence of its distinct strings of its commonest kind, over
     the number of its known strings, plus ``unknown_weight`` per unknown one, plus ``prior``. With the
     defaults, it takes at least five strings of one kind to trust a pattern.
+
+    The search goes on until a turn adds no string. If ``iterations`` is given and ends it sooner, it warns.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_confidence: float = 0.65
     unknown_weight: float = 0.25
     prior: float = 2.0
@@ -89,7 +93,7 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap(), mar
 
 def _find(docs: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
     """``(doc, spans)`` for every row, and the trusted patterns."""
-    if settings.iterations < 1:
+    if settings.iterations is not None and settings.iterations < 1:
         raise ValueError("bootstrapping needs at least one iteration")
     scanned = checkpoint(texts_of(docs).select(document_key(), _mentions(F.col("text")).alias("mentions")))
     mentions = scanned.select("doc", F.inline("mentions"))
@@ -184,13 +188,16 @@ def _bootstrap(mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, Dat
     seeds = mentions.where(F.col("kind").isNotNull()).select("instance", "kind", F.lit(1.0).alias("confidence"))
     known = checkpoint(_likeliest(seeds))
     size = known.count()
-    for _ in range(settings.iterations):
+    for turn in itertools.count(1):
         patterns = checkpoint(_trusted_patterns(attach(edges, known, "instance", "left"), settings))
         claims = known.unionByName(attach(edges, patterns, "pattern").drop("pattern"))
         known = write_working_table(_likeliest(claims), "instances")
         before, size = size, known.count()
         if size == before:
             break
+        if turn == settings.iterations:
+            warnings.warn(f"the search for personal data was still growing when it ended at turn {turn}", stacklevel=4)
+            break
     return known, patterns
 
 
