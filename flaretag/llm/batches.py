@@ -1,4 +1,4 @@
-"""Texts inside a task: as one flat array of bytes, a bounded amount at a time."""
+"""Texts and vectors inside a task: as flat arrays, a bounded amount at a time."""
 
 from __future__ import annotations
 
@@ -32,6 +32,14 @@ def rows_as_bytes(matrix: np.ndarray) -> pa.BinaryArray:
     return cut_bytes(matrix.ravel(), np.arange(len(matrix) + 1) * (matrix.shape[1] * matrix.itemsize))
 
 
+def padded_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors without nulls as the rows of a matrix, the shorter ones filled up with zeros."""
+    lengths, values = arrays.list_lengths(vectors), vectors.flatten().to_numpy(zero_copy_only=False)
+    matrix = np.zeros((len(vectors), lengths.max(initial=0)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix
+
+
 def text_pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batches, cut between rows so that a piece holds about ``piece_bytes`` of ``text``."""
     for batch in filter(len, batches):

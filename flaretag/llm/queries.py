@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from flaretag.llm import personal_data, secret_scan, spans
 from flaretag.llm.byte_pairs import BytePairs, encode_and_decode
+from flaretag.llm.collocations import top_collocations
 from flaretag.llm.corpus import read_table, whole_text
 from flaretag.llm.decontamination import flag_contamination
+from flaretag.llm.embedding_duplicates import find_embedding_duplicates
+from flaretag.llm.hard_negatives import mine_hard_negatives
 from flaretag.llm.importance import resample_by_quality
 from flaretag.llm.packing import Packing, pack_texts, write_sequences
 from flaretag.llm.repeated_passages import remove_repeated_passages
@@ -19,6 +22,7 @@ from flaretag.llm.simhash import find_near_duplicates
 from flaretag.session import new_folder
 
 SHARDS = 40
+IDS_PER_ANCHOR = 100
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +102,30 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, its number of links at a cosine of 0.9 or more, and the smallest id that they reach."""
+    return find_embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth id, its five best rows of the same label, each with ten hard negatives."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % IDS_PER_ANCHOR == 0)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases: their count ``a``, their parts' ``l`` and ``r``, all words ``n``."""
+    return top_collocations(read_table(spark, data_dir, "documents")).select(
+        "lang",
+        F.col("rank").cast("long"),
+        "phrase",
+        F.col("count").alias("a"),
+        F.col("first_count").alias("l"),
+        F.col("rest_count").alias("r"),
+        F.col("all_words").alias("n"),
+        "score",
+    )
+
+
 def _span_report(found: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
     """Counts and a digest of the spans that fixed patterns give, then all spans and how many were added."""
     return [

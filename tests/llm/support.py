@@ -64,3 +64,16 @@ def stored_rows(data_dir, table="documents", columns=("doc_id", "text")):
 
 def assert_native(rows):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(rows))
+
+
+def embeddings(spark, rows, element=pa.float32()):
+    """``(vec_id, embedding, label)`` rows, with further columns under the names that the operators use."""
+    ids, vectors, labels = zip(*rows) if rows else ((), (), ())
+    clashing = "key digest code copies vector row_no is_anchor shard block cluster score rank root a.b".split()
+    columns = {
+        "vec_id": pa.array(ids, pa.int64()),
+        "embedding": pa.array(vectors, pa.list_(element)),
+        "label": pa.array(labels, pa.int32()),
+        **{name: pa.array(["extra"] * len(ids), pa.string()) for name in clashing},
+    }
+    return spark.createDataFrame(pa.table(columns)).coalesce(3)
