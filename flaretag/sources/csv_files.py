@@ -1,20 +1,18 @@
-"""CSV exports: files with a header, doubled quotes, and line breaks inside quoted fields.
+"""CSV exports: files with a header, doubled quotes, line breaks inside quoted fields and any mix of line ends.
 
-Such files cannot be split, so a large export should come as many files.
+Spark's own reader gives such a file to one task and allows it one kind of line end, so ``csv_records`` finds the
+records here. Fields are taken by position, and every character of one survives. Only empty fields are null.
 """
 
 from __future__ import annotations
 
-import re
-from functools import reduce
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from flaretag.session import checkpoint, run_together
-from flaretag.sources.tables import escape_glob
+from flaretag.functions.arrays import as_struct
+from flaretag.functions.columns import null_if_empty
+from flaretag.sources.csv_records import read_records
 
 # Reader and writer options for RFC 4180, under which every character of a field survives.
 DIALECT = {
@@ -26,26 +24,36 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_HEAD_BYTES = 1 << 14
+# The types that are tried in turn for a column whose type is not declared.
+INFERRED_TYPES = ("int", "bigint", "double", "boolean", "timestamp", "string")
+
+# A field is a quoted part, if it starts with a quote, and whatever stands between that and the next comma.
+_FIELD_AND_COMMA = r'(?:"((?:[^"]++|"")*+)")?+([^,]*+),'
+_SHOWN_CHARACTERS = 200
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
-    """Read an export by position with a declared schema, or infer one in an extra pass if None.
+    """Read an export with a declared schema, or infer one in an extra pass if None.
 
-    A record that does not fit the schema fails the job. Only empty fields are null; ``NA`` is text.
+    A record that does not fit the schema fails the job.
     """
-    declared = schema or spark.read.options(**DIALECT).csv(path, inferSchema=True).schema
-    return reduce(DataFrame.union, _read_by_line_end(spark, path, declared, mode="FAILFAST"))
+    return read_numbered_csv(spark, path, schema).select("row.*")
+
+
+def read_numbered_csv(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
+    """Like ``read_csv``, as ``(file, record_no, row)``. Numbers count from 1 after the header, without gaps."""
+    records = read_records(spark, path)
+    complaint = F.format_string(
+        "record %d of %s does not fit the schema: %s", "record_no", "file", F.left("record", F.lit(_SHOWN_CHARACTERS))
+    )
+    checked = F.when(F.col("fits"), F.col("row")).otherwise(F.raise_error(complaint))
+    return _typed(records, schema or _infer_schema(records)).select("file", "record_no", checked.alias("row"))
 
 
-def read_csv_leniently(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, DataFrame]:
-    """The records of an export that fit its schema, and ``(file, record)`` for those that do not."""
-    parts = _read_by_line_end(spark, path, f"{schema}, _record string", columnNameOfCorruptRecord="_record")
-    is_bad = F.col("_record").isNotNull()
-    located = (part.withColumn("_file", F.when(is_bad, F.col("_metadata.file_path"))) for part in parts)
-    # Spark judges a record only by the columns that a query reads, so all are parsed once.
-    rows = checkpoint(reduce(DataFrame.union, located))
-    return rows.where(~is_bad).drop("_file", "_record"), rows.where(is_bad).selectExpr("_file file", "_record record")
+def read_csv_leniently(spark: SparkSession, path: str, schema: StructType | str) -> tuple[DataFrame, DataFrame]:
+    """The records of an export that fit its schema, and ``(file, record_no, record)`` for those that do not."""
+    records = _typed(read_records(spark, path), schema)
+    return records.where("fits").select("row.*"), records.where("NOT fits").select("file", "record_no", "record")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -53,32 +61,44 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, quoteAll="true", lineSep="\n").csv(path)
 
 
-def _read_by_line_end(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> list[DataFrame]:
-    """One scan for each kind of line end among the files.
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns as the output of a generator, which Spark does not compute again inside each later filter."""
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
-    A reader that is left to detect the line end would also rewrite the line breaks inside quoted fields.
-    """
-    files = [unquote(uri) for uri in spark.read.format("binaryFile").load(path).inputFiles()]
-    by_line_end: dict[str, list[str]] = {}
-    for file, line_end in zip(files, run_together(spark, lambda file: _line_end(spark, file), files)):
-        by_line_end.setdefault(line_end, []).append(escape_glob(file))
-    if len(by_line_end) < 2:
-        by_line_end = {next(iter(by_line_end), "\n"): [path]}
-    return [
-        spark.read.options(**DIALECT, **options, lineSep=line_end).csv(paths, schema)
-        for line_end, paths in by_line_end.items()
-    ]
-
-
-def _line_end(spark: SparkSession, file: str) -> str:
-    """How the header of a file ends. Only its first bytes are read."""
-    hadoop, configuration = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
-    path = hadoop.fs.Path(file)
-    codec = hadoop.io.compress.CompressionCodecFactory(configuration).getCodec(path)
-    stream = path.getFileSystem(configuration).open(path)
-    try:
-        stream = stream if codec is None else codec.createInputStream(stream)
-        found = re.search(rb"\r\n?|\n", bytes(stream.readNBytes(_HEAD_BYTES)))
-    finally:
-        stream.close()
-    return found[0].decode() if found else "\n"
+
+def _split(records: DataFrame) -> DataFrame:
+    """Add the two parts of all fields, which ``_field`` puts together."""
+    ended, pattern = F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA)
+    quoted, plain = (F.regexp_extract_all(ended, pattern, group) for group in (1, 2))
+    return _computed_once(records, quoted=quoted, plain=plain)
+
+
+def _field(place: Column | int) -> Column:
+    return null_if_empty(F.concat(F.replace(F.get("quoted", place), F.lit('""'), F.lit('"')), F.get("plain", place)))
+
+
+def _typed(records: DataFrame, schema: StructType | str) -> DataFrame:
+    """The records after the headers, each as a ``row`` of the schema, and whether it ``fits`` that."""
+    declared = as_struct(schema)
+    values = [_field(place).try_cast(field.dataType).alias(field.name) for place, field in enumerate(declared)]
+    fits = F.col("is_complete") & (F.size("plain") == len(declared))
+    for place, field in enumerate(declared):
+        if field.dataType.simpleString() != "string":
+            fits &= values[place].isNull() == _field(place).isNull()
+    return _computed_once(_split(records.where(F.col("record_no") > 0)), row=F.struct(*values), fits=fits)
+
+
+def _infer_schema(records: DataFrame) -> StructType:
+    """The names in the first file's header, each with the first of the ``INFERRED_TYPES`` that holds its column."""
+    fields = _split(records).select("*", F.posexplode("plain").alias("place", "part"))
+    is_header, value = F.col("record_no") == 0, _field(F.col("place"))
+
+    def holds_all(kind: str) -> Column:
+        return F.every(is_header | value.isNull() | value.try_cast(kind).isNotNull())
+
+    columns = fields.groupBy("place").agg(
+        F.min_by(F.coalesce(value, F.concat(F.lit("_c"), "place")), F.when(is_header, F.col("file"))).alias("name"),
+        F.coalesce(*(F.when(holds_all(kind), kind) for kind in INFERRED_TYPES)),
+    )
+    named = sorted(columns.where(F.col("name").isNotNull()).collect())
+    return StructType([StructField(name, DataType.fromDDL(kind)) for _, name, kind in named])
