@@ -12,11 +12,14 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from flaretag.functions.labels import names_of_ones
 from flaretag.models.kinds import KINDS, load_classifier
 from flaretag.operators.splits import SEED, TEST_SHARE
 from flaretag.operators.tokens import TextCleaner
-from flaretag.plans.cleaning import TABLE_NAME, CleaningOptions, clean_files
+from flaretag.plans.cleaning import TABLE_NAME, CleaningOptions, clean_files, read_cleaned
 from flaretag.plans.files_to_report import files_to_report
+from flaretag.plans.ingestion import load_export
+from flaretag.plans.lookups import look_up, store_by_id
 from flaretag.plans.report import write_overview
 from flaretag.plans.scoring import classify_requests, show_labels
 from flaretag.plans.training import train_classifier
@@ -29,6 +32,12 @@ _ROWS_SHOWN = 200
 _IN_CATALOG = "-"
 
 
+def load(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Load a CSV export, which may be one very large file, into a stored table that keeps each record's place."""
+    table = load_export(spark, given.export, SCHEMAS.get(given.schema, given.schema), given.table)
+    print(f"records: {table.count()}")
+
+
 def clean(spark: SparkSession, given: argparse.Namespace) -> None:
     """Clean a message export and a label export (CSV) into a stored table."""
     options = CleaningOptions(
@@ -43,6 +52,18 @@ def clean(spark: SparkSession, given: argparse.Namespace) -> None:
     print(f"surplus duplicate rows: {result.duplicates_before} before, {result.duplicates_after} after")
 
 
+def index(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Lay out a copy of a stored table, or with "-" of the catalog's table, for lookups and joins by id."""
+    store_by_id(read_cleaned(spark, _location(given.table), given.table_name), given.indexed)
+
+
+def lookup(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Print the messages of one id with their labels, reading only their own buckets of an indexed table."""
+    found = look_up(spark, given.indexed, given.id)
+    shown = found.rows.withColumn("labels", names_of_ones(F.col("label_values"), found.labels))
+    shown.drop("label_values").show(_ROWS_SHOWN, truncate=80)
+
+
 def train(spark: SparkSession, given: argparse.Namespace) -> None:
     """Tune, fit, test and save a classifier on a stored table, or with "-" on the catalog's table of that name."""
     cleaner = None
@@ -123,12 +144,16 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(path)
         return own
 
+    loading = command(load, "export", "table")
+    loading.add_argument("--schema", help="'messages', 'categories' or columns such as 'id bigint, text string'")
     cleaning = command(clean, "messages", "categories", "table")
     cleaning.add_argument("--keep-invalid", action="store_true", help="keep messages without valid labels")
     cleaning.add_argument("--keep-duplicates", action="store_true", help="keep all copies of a row")
     cleaning.add_argument("--no-genre-columns", action="store_true", help="add no 0/1 column per genre")
     cleaning.add_argument("--set-aside-bad-records", action="store_true", help="store them and do not fail")
     cleaning.add_argument("--register", action="store_true", help="enter the table in the catalog by its name")
+    indexing = command(index, "table", "indexed")
+    command(lookup, "indexed").add_argument("id", type=int)
     training = command(train, "table", "model")
     training.add_argument("--labels", nargs="+", help="learn only these labels, in this order")
     training.add_argument("--settings", type=json.loads, default={}, help='as JSON, such as {"trees": 20}')
@@ -148,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     showing = command(show, "location")
     showing.add_argument("--table-name", type=check_table_name, default=ROWS)
     showing.add_argument("--rows", type=int, default=20)
-    for own in (cleaning, training, reporting):
+    for own in (cleaning, indexing, training, reporting):
         own.add_argument("--table-name", type=check_table_name, default=TABLE_NAME)
     for own in (training, all_stages):
         own.add_argument("--kind", choices=sorted(KINDS), default="forest")

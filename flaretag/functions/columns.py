@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """The columns that Spark can hash and compare: all but those that hold a map or a variant."""
+    return [named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def null_if_empty(text: Column) -> Column:
     """Null in place of the empty string."""
     return F.when(text != "", text)

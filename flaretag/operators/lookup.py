@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flaretag.functions import arrays
-from flaretag.functions.columns import total
+from flaretag.functions.columns import named, total
 from flaretag.operators.partitioning import is_small, salted_join
 from flaretag.session import BROADCAST_BYTES, byte_limit, checkpoint
 
@@ -30,7 +31,8 @@ BLOCK_ROWS = 10_000
 
 _USUAL_KEYS_PER_ROW = 256
 _OFFSET_BYTES = 4
-_VALUE_BYTES = {T.ByteType: 1, T.IntegerType: 4, T.FloatType: 4, T.LongType: 8, T.DoubleType: 8}
+_WIDEST_VALUE_BYTES = 16
+_VALUE_BYTES = {T.BooleanType: 1, T.ByteType: 1, T.IntegerType: 4, T.FloatType: 4, T.LongType: 8, T.DoubleType: 8}
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,10 @@ def _positions(keys: pa.Array, ordered: pa.Array) -> pa.Array:
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + _OFFSET_BYTES
+    if isinstance(kind, T.StructType):
+        return sum(_value_bytes(value[field.name], field.dataType) for field in kind)
     if not isinstance(kind, T.ArrayType):
-        return F.lit(_VALUE_BYTES[type(kind)])
+        return F.lit(_VALUE_BYTES.get(type(kind), _WIDEST_VALUE_BYTES))
     element = kind.elementType
     if type(element) in _VALUE_BYTES:
         content = F.array_size(value) * _VALUE_BYTES[type(element)]
@@ -88,10 +92,11 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _OFFSET_BYTES
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, overhead_per_row: int = 0) -> bool:
     """Whether the table's content, measured and not estimated, is within the broadcast limit."""
-    sizes = [total(_value_bytes(F.col(field.name), field.dataType)) for field in table.schema]
-    return sum(table.agg(*sizes).first()) < byte_limit(table.sparkSession, BROADCAST_BYTES)
+    sizes = [total(_value_bytes(named(field.name), field.dataType)) for field in table.schema]
+    measured = table.agg(F.count("*") * overhead_per_row, *sizes).first()
+    return sum(measured) < byte_limit(table.sparkSession, BROADCAST_BYTES)
 
 
 def measured_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -127,6 +132,11 @@ class Lookup:
             entries = arrays.one_batch(table.toArrow()).sort_by(key)
             self._broadcast = table.sparkSession.sparkContext.broadcast(entries)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether tasks hold the whole table, so that looking something up shuffles nothing."""
+        return self._broadcast is not None
+
     def release(self) -> None:
         """Free the broadcast copy. DataFrames built on this lookup must not run afterwards."""
         if self._broadcast is not None:
@@ -136,7 +146,7 @@ class Lookup:
     def map(
         self,
         rows: DataFrame,
-        keys: str,
+        keys: str | Callable[[pa.RecordBatch], pa.ListArray],
         compute: Callable[[pa.RecordBatch, Matches], arrays.Columns],
         schema: T.StructType | str,
         block_rows: int = BLOCK_ROWS,
@@ -144,13 +154,19 @@ class Lookup:
     ) -> DataFrame:
         """Replace each block of rows with what ``compute`` makes of it and of its keys' matches.
 
-        Rows that come in blocks already, the same ones at every reading, name their ``block_id``. They
-        then need no checkpoint.
+        ``keys`` is an array column, or a function that derives the key lists from a batch of rows. Rows that
+        come in blocks already, the same ones at every reading, name their ``block_id``. They then need no
+        checkpoint, and no shuffle if they are stored in buckets by it.
         """
         key, shared, build = self.key, self._broadcast, arrays.batch_builder(schema)
+        keys_of = keys if callable(keys) else itemgetter(keys)
+
+        def keys_by_block(batch: pa.RecordBatch) -> arrays.Columns:
+            lists = keys_of(batch)
+            return {"_for_block": batch["_block"].take(arrays.owners(arrays.list_lengths(lists))), key: lists.flatten()}
 
         def compute_block(block: pa.RecordBatch, entries: pa.RecordBatch) -> pa.RecordBatch:
-            return build(compute(block, _match(block[keys], entries, key)))
+            return build(compute(block, _match(keys_of(block), entries, key)))
 
         def with_whole_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (compute_block(block, shared.value) for block in arrays.slices(batches, block_rows))
@@ -160,19 +176,25 @@ class Lookup:
 
         if shared is not None:
             return rows.mapInArrow(with_whole_table, schema)
+        if rows.isStreaming:
+            raise ValueError(f"a stream can look up only in tables within {BROADCAST_BYTES}; handle it batch by batch")
         if block_id is None:
             # Both sides must see each row in the same block, also after a retry: hence the checkpoint.
             blocks = checkpoint(_cut_into_blocks(rows, keys, block_rows))
         else:
             blocks = rows.withColumn("_block", block_id)
-        wanted = blocks.select(F.col("_block").alias("_for_block"), F.explode(keys).alias(key)).distinct()
+        if callable(keys):
+            pair = T.StructType([T.StructField("_for_block", T.LongType()), self.table.schema[key]])
+            wanted = arrays.map_batches(blocks, keys_by_block, pair).distinct()
+        else:
+            wanted = blocks.select(F.col("_block").alias("_for_block"), F.explode(keys).alias(key)).distinct()
         # The hint keeps Spark from broadcasting, on a low estimate, what was measured to be too large.
         fetched = wanted.join(self.table.hint("merge"), key).select("_for_block", *self.table.columns)
         grouped = blocks.groupBy("_block").cogroup(fetched.groupBy("_for_block"))
         return grouped.applyInArrow(with_fetched, schema)
 
     def derive(
-        self, rows: DataFrame, keys: str, compute: Callable[[Matches], arrays.Columns], added: str
+        self, rows: DataFrame, keys: str, compute: Callable[[Matches], arrays.Columns], added: T.StructType | str
     ) -> DataFrame:
         """Replace the array column ``keys`` with the columns declared in ``added``, row for row."""
         kept = [field for field in rows.schema if field.name != keys]

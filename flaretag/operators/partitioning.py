@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flaretag.functions.columns import constant_array
+from flaretag.functions.columns import constant_array, hashable_columns
 from flaretag.session import SMALL_INPUT_BYTES, byte_limit, checkpoint, new_folder
 
 # The sizes between which an input with few files is worth dealing out to the cores.
@@ -92,7 +92,7 @@ def restore_copies(rows: DataFrame) -> DataFrame:
     many = (
         rows.where(last >= _COPIES_PER_CHUNK)
         .withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, chunk)))
-        .repartition(_shuffle_tasks(rows), *rows.columns, first)
+        .repartition(_shuffle_tasks(rows), *hashable_columns(rows), first)
     )
     numbers = F.sequence(first, F.least(first + chunk - 1, last))
     return few.unionByName(many).withColumn("copy_no", F.explode(numbers)).drop("copies", first)
@@ -114,7 +114,7 @@ def salted_join(
     if is_small(left):
         return collapse(left).join(right, key, how)
     salts, right = _shuffle_tasks(left), checkpoint(right.where(F.col(key).isNotNull()))
-    hot_left, hot_right = (_hot_keys(side, key, salts) for side in (left, right))
+    hot_left, hot_right = (hot_keys(side, key, salts) for side in (left, right))
     # Without a hot key, collapsing the copies of a row shares the join's shuffle.
     collapsed = collapse(left if hot_left or hot_right else left.repartition(key))
     if not (hot_left or hot_right):
@@ -135,7 +135,7 @@ def salted_join(
     return joined.where(F.col("_matched") | ~is_among(hot_right)).drop("_left_salt", "_right_salt", "_matched")
 
 
-def _hot_keys(rows: DataFrame, key: str, tasks: int) -> set:
+def hot_keys(rows: DataFrame, key: str, tasks: int) -> set:
     """The keys with more than one task's share of the rows, by an exact count that combines in each task."""
     most = min(max(tasks, 20), _MAX_HOT_KEYS)
     counts = rows.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))

@@ -9,6 +9,7 @@ from flaretag.operators import metrics
 from flaretag.operators.cleaning import Labelled, annotations, attach_labels, tidy_messages
 from flaretag.plans.incremental import latest_predictions
 from flaretag.plans.ingestion import cut_into_loads
+from flaretag.plans.lookups import look_up, store_by_id
 from flaretag.plans.report import write_overview
 from flaretag.plans.scoring import score_prediction_log
 from flaretag.queries import inputs
@@ -46,6 +47,13 @@ def misclassified_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return wrong.select("prediction_id", "id", "model_name", "missed", "spurious")
 
 
+def lookup_by_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned rows in buckets by id, and show each logged prediction beside the stored rows of its id."""
+    location = new_folder(spark, "by-id")
+    store_by_id(inputs.cleaned(spark, data_dir), location)
+    return look_up(spark, location, read_table(spark, data_dir, "prediction_log").drop("scored_at").distinct()).rows
+
+
 def upsert_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each model's current answers, after the log was applied load by load."""
     table = latest_predictions(spark, new_folder(spark, "latest-predictions"))

@@ -62,3 +62,9 @@ scores AS (FROM ({_F1.format(by="model_name")}) SEMI JOIN in_use USING (model_na
 SELECT series, name, CAST(total AS DOUBLE) AS value FROM ({OVERVIEW_SERIES})
 UNION ALL SELECT 'f1', label, coalesce(f1, 0) FROM label_names LEFT JOIN scores USING (label)
 """
+
+PREDICTIONS_WITH_MESSAGES = f"""
+WITH {CLEANED}
+SELECT prediction_id, id, model_name, flagged, message, original, genre, label_values
+FROM (SELECT DISTINCT * FROM prediction_log) LEFT JOIN cleaned USING (id)
+"""

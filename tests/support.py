@@ -95,6 +95,12 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def exchanged_columns(rows):
+    """The names of all columns that a plan shuffles or broadcasts."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return {name for inputs in re.findall(r"Exchange\nInput(.*)", plan) for name in re.findall(r"(\w+)#", inputs)}
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}
