@@ -4,11 +4,13 @@ A pair of words is predicted to be observed, and not random, with probability
 ``sigmoid(scale * dot(center, context) + bias)``. In each pass, every shard of texts fetches the
 vectors of just the words that it needs and trains these on its own pairs. A shuffle then averages
 each word's copies by how often the shards met it, after every wave of a fixed number of texts. The
-vectors are a table throughout, so the vocabulary need not fit on any one machine.
+vectors are a table throughout, so the vocabulary need not fit on any one machine. The shards are stored
+once and never move: vectors too many to broadcast are sent to the buckets in which the shards lie.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -28,7 +30,8 @@ from flaretag.operators.skipgrams import seeded_texts
 from flaretag.operators.splits import SEED
 from flaretag.operators.sums import weighted_mean_vectors
 from flaretag.operators.vocabulary import MIN_COUNT, UNKNOWN_INDEX, build_vocabulary, rank_words
-from flaretag.session import checkpoint
+from flaretag.session import checkpoint, new_folder
+from flaretag.sources.bucketed import MOST_BUCKETS, read_buckets, write_buckets
 
 # Vector entries start uniform between minus and plus this value.
 INITIAL_RANGE = 0.05
@@ -38,7 +41,8 @@ _OUTPUT_LEARNING_RATE = 0.05
 _TOKEN_WEIGHT = 1e-3
 
 _PARAMETERS = "idx int, vector binary"
-_SHARDS = "shard_id bigint, words array<int>, indices array<array<int>>, text_seed array<bigint>"
+_MEASURES = "pairs bigint, positives bigint, loss double"
+_SHARDS = "shard_id bigint, indices array<array<int>>, text_seed array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -83,13 +87,23 @@ def _group_texts(batches: Iterable[pa.RecordBatch], shard_words: int) -> Iterato
         yield pa.concat_batches(group)
 
 
-def _shard_row(texts: pa.RecordBatch, draw_no: int, greatest_index: int, settings: PairSettings) -> arrays.Columns:
-    """Texts as one row, with the ``words`` they need: the unknown word, their own, and their negatives."""
-    seeds = arrays.random_bits(texts["text_seed"].to_numpy(), draw_no)
-    _, drawn = negative_contexts(observed_pairs(texts["indices"], seeds, settings), seeds, settings, greatest_index)
-    words = pa.array(np.concatenate([[UNKNOWN_INDEX], texts["indices"].flatten(), drawn], dtype=np.int32)).unique()
-    lists = {"words": words, "indices": texts["indices"], "text_seed": seeds.view(np.int64)}
-    return {name: arrays.lists_of(values, [len(values)]) for name, values in lists.items()}
+def _gather_shards(texts: DataFrame, shard_words: int) -> DataFrame:
+    """Each task's texts in their order, about ``shard_words`` words to a row."""
+    build = arrays.batch_builder(_SHARDS)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard_id, group in enumerate(_group_texts(batches, shard_words), TaskContext.get().partitionId() << 32):
+            lists = {name: arrays.lists_of(group[name], [len(group)]) for name in ("indices", "text_seed")}
+            yield build({"shard_id": [shard_id], **lists})
+
+    return texts.mapInArrow(gather, _SHARDS)
+
+
+def _needed_words(texts: pa.RecordBatch, greatest_index: int, settings: PairSettings) -> pa.Array:
+    """The words whose vectors some texts need: the unknown word, their own, and their negatives."""
+    indices, seeds = texts["indices"], texts["text_seed"].to_numpy()
+    _, drawn = negative_contexts(observed_pairs(indices, seeds, settings), seeds, settings, greatest_index)
+    return pa.array(np.concatenate([[UNKNOWN_INDEX], indices.flatten(), drawn], dtype=np.int32)).unique()
 
 
 def descend(
@@ -112,12 +126,12 @@ def descend(
 
 
 class _Shard:
-    """One row of texts inside a task, with a private copy of the parameters of its words."""
+    """One shard of texts inside a task, with a private copy of the parameters of its words."""
 
-    def __init__(self, row: pa.RecordBatch, matches: Matches, settings: EmbeddingSettings, greatest_index: int):
+    def __init__(self, texts: pa.RecordBatch, matches: Matches, settings: EmbeddingSettings, greatest_index: int):
         parameters = arrays.unpack_rows(matches.entries["vector"].take(matches.positions))
         self._settings = settings
-        self._texts = pa.record_batch({name: row[name].flatten() for name in ("indices", "text_seed")})
+        self._texts = texts
         self._greatest_index = greatest_index
         self._words = matches.keys
         self._vectors = parameters[:, :-2].copy()
@@ -179,21 +193,22 @@ class EmbeddingTrainer:
             self.vocabulary = rank_words(messages, settings.min_count)
         else:
             self.vocabulary = build_vocabulary(messages, settings.min_count, by_frequency=False)
-        texts = seeded_texts(messages, self.vocabulary, settings.seed)
-        sizes = settings.rows_per_task, settings.rows_per_wave
-        self._waves = list(map(checkpoint, shuffle_into_waves(texts, messages.count(), settings.seed, *sizes)))
         self._parameters = Lookup(checkpoint(self._initial_parameters()), "idx")
+        texts, rows = seeded_texts(messages, self.vocabulary, settings.seed), messages.count()
+        self._tasks = max(math.ceil(min(rows, settings.rows_per_wave) / settings.rows_per_task), 1)
+        waves = shuffle_into_waves(texts, rows, settings.seed, settings.rows_per_task, settings.rows_per_wave)
+        self._waves = [self._store(_gather_shards(wave, settings.shard_words)) for wave in waves]
 
     def train_pass(self) -> None:
         """Go through all texts once."""
-        for texts in self._waves:
-            self._train_wave(texts)
+        for shards in self._waves:
+            self._train_wave(shards)
         self.passes_made += 1
 
     def loss(self) -> DataFrame:
         """One row ``(pass_no, positives, negatives, loss)`` as of now, or none without any pair."""
-        texts = reduce(DataFrame.union, self._waves)
-        sums = self._over_shards(texts, _Shard.measure, "pairs bigint, positives bigint, loss double").agg(
+        measured = (self._over_shards(shards, _Shard.measure, _MEASURES) for shards in self._waves)
+        sums = reduce(DataFrame.union, measured).agg(
             F.lit(self.passes_made).alias("pass_no"),
             F.sum("positives").alias("positives"),
             (F.sum("pairs") - F.sum("positives")).alias("negatives"),
@@ -211,12 +226,19 @@ class EmbeddingTrainer:
         packed = self.vocabulary.known.join(self._parameters.table.hint("merge"), "idx")
         return arrays.map_batches(packed, unpack, "word string, occurrences bigint, vector array<float>")
 
-    def _train_wave(self, texts: DataFrame) -> None:
-        pass_no, before, tasks = self.passes_made, self._parameters, texts.rdd.getNumPartitions()
-        trained = self._over_shards(texts, lambda shard: shard.train(pass_no), f"{_PARAMETERS}, weight float")
+    def _store(self, shards: DataFrame) -> DataFrame:
+        if self._parameters.is_broadcast:
+            return checkpoint(shards)
+        layout = "shard_id", min(self._tasks, MOST_BUCKETS), new_folder(shards.sparkSession, "shards")
+        write_buckets(shards, *layout)
+        return read_buckets(shards.sparkSession, shards.schema, *layout)
+
+    def _train_wave(self, shards: DataFrame) -> None:
+        pass_no, before = self.passes_made, self._parameters
+        trained = self._over_shards(shards, lambda shard: shard.train(pass_no), f"{_PARAMETERS}, weight float")
         # With a token weight, the old vector survives only where no shard has met the word.
         copies = trained.union(before.table.withColumn("weight", F.lit(_TOKEN_WEIGHT).cast("float")))
-        self._parameters = Lookup(checkpoint(weighted_mean_vectors(copies, "idx", most_copies=tasks)), "idx")
+        self._parameters = Lookup(checkpoint(weighted_mean_vectors(copies, "idx", most_copies=self._tasks)), "idx")
         before.release()
 
     def _initial_parameters(self) -> DataFrame:
@@ -231,22 +253,23 @@ class EmbeddingTrainer:
 
         return arrays.map_batches(self.vocabulary.table.select("idx"), draw, _PARAMETERS)
 
-    def _over_shards(self, wave: DataFrame, compute: Callable[[_Shard], arrays.Columns], schema: str) -> DataFrame:
-        settings, greatest_index, build = self.settings, self.vocabulary.greatest_index, arrays.batch_builder(_SHARDS)
+    def _over_shards(self, shards: DataFrame, compute: Callable[[_Shard], arrays.Columns], schema: str) -> DataFrame:
+        settings, greatest_index = self.settings, self.vocabulary.greatest_index
         # Subsampling leaves most pairs out, so each pass draws anew. Without it, they stay the same.
         draw_no = self.passes_made if settings.pairs.subsample else 0
 
-        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # The checkpoint fixes each task's texts and their order, and with them the shards and their ids.
-            first_id = TaskContext.get().partitionId() << 32
-            for shard_id, texts in enumerate(_group_texts(batches, settings.shard_words), first_id):
-                yield build({"shard_id": [shard_id], **_shard_row(texts, draw_no, greatest_index, settings.pairs)})
+        def texts_in(row: pa.RecordBatch) -> pa.RecordBatch:
+            seeds = arrays.random_bits(row["text_seed"].flatten().to_numpy(), draw_no)
+            return pa.record_batch({"indices": row["indices"].flatten(), "text_seed": seeds})
+
+        def words_of(rows: pa.RecordBatch) -> pa.ListArray:
+            words = [_needed_words(texts_in(row), greatest_index, settings.pairs) for row in arrays.slices([rows], 1)]
+            return arrays.lists_of(pa.concat_arrays(words), list(map(len, words)))
 
         def open_shard(row: pa.RecordBatch, matches: Matches) -> arrays.Columns:
-            return compute(_Shard(row, matches, settings, greatest_index))
+            return compute(_Shard(texts_in(row), matches, settings, greatest_index))
 
-        shards = wave.mapInArrow(gather, _SHARDS)
-        return self._parameters.map(shards, "words", open_shard, schema, block_rows=1, block_id=F.col("shard_id"))
+        return self._parameters.map(shards, words_of, open_shard, schema, block_rows=1, block_id=F.col("shard_id"))
 
 
 def learn_word_vectors(messages: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()) -> DataFrame:

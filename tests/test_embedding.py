@@ -14,7 +14,7 @@ from flaretag.queries.terms_sql import VOCABULARY_BY_FREQUENCY
 from flaretag.session import BROADCAST_BYTES
 from flaretag.sources.store import Store
 from flaretag.sources.tables import read_table
-from tests.support import assert_same_rows, run_sql, settings, tuples, write_tables
+from tests.support import assert_same_rows, exchanged_columns, run_sql, settings, tuples, write_tables
 
 
 def cosines(matrix):
@@ -125,6 +125,19 @@ def test_passes_over_a_joined_vocabulary_do_not_store_the_texts_again(spark, sma
             assert_same_rows(loss_after_a_pass(joined), expected)
 
 
+def test_a_pass_over_a_joined_vocabulary_shuffles_no_text(spark, small_dir, as_if_large, monkeypatch):
+    trainer = EmbeddingTrainer(read_table(spark, small_dir, "messages"), EmbeddingSettings(4, rows_per_task=200))
+    exchanged = []
+
+    def watch(rows):
+        exchanged.extend(exchanged_columns(rows))
+        return rows.checkpoint()
+
+    monkeypatch.setattr("flaretag.models.embedding.checkpoint", watch)
+    trainer.train_pass()
+    assert "vector" in exchanged and not {"indices", "text_seed"} & set(exchanged)
+
+
 def test_vectors_are_stored_with_their_words_even_without_any_pair(spark, tmp_path):
     messages = spark.createDataFrame([(1, "alone"), (None, "alone"), (2, None)], "id bigint, message string")
     assert train_embedding(messages, str(tmp_path), EmbeddingSettings(passes=1)).isEmpty()
