@@ -6,13 +6,15 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 Columns = Mapping[str, "pa.Array | np.ndarray | list"]
 
 _ELEMENTS_PER_PIECE = 400_000
+_VECTOR = to_arrow_type(VectorUDT())
 
 
 def as_struct(schema: StructType | str) -> StructType:
@@ -100,6 +102,13 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return lists_of(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def sparse_vectors(size: int, lengths: np.ndarray, indices: np.ndarray, values: np.ndarray) -> pa.StructArray:
+    """MLlib's sparse vectors, each with as many of the ascending ``indices`` and ``values`` as its length says."""
+    entries = lists_of(indices.astype(np.int32), lengths), lists_of(values.astype(np.float64), lengths)
+    is_dense, sizes = np.zeros(len(lengths), np.int8), np.full(len(lengths), size, np.int32)
+    return pa.StructArray.from_arrays([is_dense, sizes, *entries], _VECTOR.names).cast(_VECTOR)
+
+
 def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
     """The rows of a matrix as single-precision bytes, which Spark moves far faster than arrays."""
     values = np.ascontiguousarray(matrix, np.float32)

@@ -59,6 +59,11 @@ def terms(text: Column) -> Column:
     return _matches(F.lower(text), _TERM)
 
 
+def terms_or_tokens(rows: DataFrame, text: Column) -> Column:
+    """The ``terms`` of a column of ``rows``, or its elements if it already is an array of tokens."""
+    return F.array_compact(text) if rows.select(text).dtypes[0][1] == "array<string>" else terms(text)
+
+
 def words_and_symbols(text: Column) -> Column:
     """Unicode words in their own case, and each other visible character as a token of its own."""
     return _matches(text, _WORD_OR_SYMBOL)

@@ -1,156 +1,79 @@
-"""Random forests over TF-IDF weights: one MLlib forest per label.
-
-MLlib bins its features densely, so it cannot take a column for every term. For each label, the terms that
-depend on it most therefore get columns of their own, and all other terms are hashed into further columns.
-Every term of the training rows is in some column, and the trees split on the weights themselves.
-"""
+"""Random forests over TF-IDF weights: one MLlib forest per label, all on one sparse vector (``term_features``)."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import product
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flaretag.functions import arrays
 from flaretag.functions.columns import constant_array
-from flaretag.functions.text import terms
 from flaretag.models.classifier import Candidate, Classifier
+from flaretag.models.multilabel import as_class
+from flaretag.models.term_features import TermFeatures
 from flaretag.operators.cleaning import Labelled
-from flaretag.operators.label_statistics import label_sums
-from flaretag.operators.lookup import Lookup, Matches
-from flaretag.operators.partitioning import shuffle_rows, top_per_group
 from flaretag.operators.splits import SEED
-from flaretag.operators.tfidf import idf, unit_weights
 from flaretag.operators.tokens import TextCleaner
-from flaretag.session import checkpoint, run_together
+from flaretag.session import run_together
 from flaretag.sources.store import Store
 
 # The split criteria that a search tries; the first is the default.
 CRITERIA = ("gini", "entropy")
 
-_ROWS_PER_TASK = 20_000
-_DENSE_VALUES_PER_BATCH = 1 << 21
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The parameters of each label's forest.
+    """The parameters of each label's forest. By default its trees are as deep as MLlib allows.
 
-    It sees ``own_columns`` single terms and ``hashed_columns`` sums of all the others. With a ``cleaner``,
-    its tokens are weighted in place of raw terms.
+    It sees ``own_columns`` single terms, ``hashed_columns`` sums of all the others and the pools of
+    ``TermFeatures``, and tries ``split_columns`` of all these at each split. With a ``cleaner``, its tokens are
+    weighted in place of raw terms. Terms are always counted over all training rows, but if there are more than
+    ``max_rows`` of these, the trees learn from a random sample of about that many.
     """
 
     criterion: str = "gini"
     trees: int = 10
-    max_depth: int = 10
-    max_bins: int = 8
-    own_columns: int = 48
-    hashed_columns: int = 48
+    max_depth: int = 30
+    min_leaf_rows: int = 2
+    max_bins: int = 4
+    own_columns: int = 1000
+    hashed_columns: int = 256
+    split_columns: int = 128
+    max_rows: int = 20_000_000
     cleaner: TextCleaner | None = None
     seed: int = SEED
 
-
-def _tokenize(cleaner: TextCleaner | None, rows: DataFrame, text: Column, *kept: str) -> DataFrame:
-    return cleaner.tokenize(rows, text, *kept) if cleaner else rows.select(*kept, terms(text).alias("tokens"))
-
-
-class TermFeatures:
-    """The forests' features. ``vocabulary`` is ``(term, idf, columns)``, with a column number per label."""
-
-    def __init__(self, vocabulary: DataFrame, settings: ForestSettings):
-        self.vocabulary = vocabulary
-        self._cleaner, self._width = settings.cleaner, settings.own_columns + settings.hashed_columns
-        self.lookup = Lookup(vocabulary, "term")
-
-    @classmethod
-    def fit(cls, data: Labelled, rows: int, positives: Sequence[int], settings: ForestSettings) -> TermFeatures:
-        """Count every term of the training rows, and rank the terms of each label by chi-squared."""
-        counts = checkpoint(
-            _tokenize(settings.cleaner, data.rows, F.col("message"), "label_values")
-            .select("label_values", F.explode(F.array_distinct("tokens")).alias("term"))
-            .groupBy("term")
-            .agg(F.count("*").alias("documents"), label_sums(data.labels).alias("with_labels"))
-        )
-        share = F.col("documents") / max(rows, 1)
-        excess = F.col("with_label") - share * constant_array(positives, "bigint")[F.col("label_no")]
-        dependence = F.try_divide(excess * excess, share * (1 - share))
-        pairs = counts.select("term", "documents", F.posexplode("with_labels").alias("label_no", "with_label"))
-        own = (
-            top_per_group(pairs, ["label_no"], [dependence.desc(), "term"], settings.own_columns)
-            .groupBy("term")
-            .agg(F.map_from_entries(F.collect_list(F.struct("label_no", F.col("rank") - 1))).alias("own"))
+    def learner(self, width: int) -> RandomForestClassifier:
+        """MLlib's unfitted forest with these parameters, for vectors of ``width`` columns."""
+        return RandomForestClassifier(
+            impurity=self.criterion,
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.max_bins,
+            featureSubsetStrategy=str(min(self.split_columns, width)),
+            seed=self.seed,
         )
-        hashed = settings.own_columns + F.pmod(F.hash("term"), F.lit(settings.hashed_columns))
-        columns = F.transform("with_labels", lambda _, label_no: F.coalesce(F.try_element_at("own", label_no), hashed))
-        # There are at most ``own_columns`` rows per label to broadcast.
-        placed = counts.join(F.broadcast(own), "term", "left")
-        return cls(checkpoint(placed.select("term", idf(rows), columns.alias("columns"))), settings)
-
-    def weigh(self, rows: DataFrame, text: Column, *kept: str) -> DataFrame:
-        """The ``kept`` columns, the ``weights`` of the text's terms, and their ``columns`` term by term."""
-
-        def sparse(matches: Matches) -> arrays.Columns:
-            documents, entries, weights = unit_weights(matches)
-            lengths, columns = np.bincount(documents, minlength=matches.rows), matches.entries["columns"].take(entries)
-            return {
-                "weights": arrays.lists_of(weights.astype(np.float32), lengths),
-                "columns": arrays.lists_of(columns.values, lengths * (len(columns.values) // max(len(entries), 1))),
-            }
-
-        tokens = _tokenize(self._cleaner, rows, text, *kept)
-        return self.lookup.derive(tokens, "tokens", sparse, "weights array<float>, columns array<int>")
-
-    def vectors(self, weighted: DataFrame, label_nos: Sequence[int]) -> DataFrame:
-        """Replace what ``weigh`` added with a vector ``features_<label_no>`` for each of these labels."""
-        width, names = self._width, {label_no: f"features_{label_no}" for label_no in label_nos}
-        schema = weighted.drop("weights", "columns").withColumns(
-            dict.fromkeys(names.values(), F.lit(None).cast("array<float>"))
-        ).schema
-        build, batch_rows = arrays.batch_builder(schema), _DENSE_VALUES_PER_BATCH // (width * len(names) + 1) + 1
-
-        def dense(batch: pa.RecordBatch) -> pa.RecordBatch:
-            weights, columns = (batch[name].flatten().to_numpy() for name in ("weights", "columns"))
-            row_starts, added = arrays.owners(arrays.list_lengths(batch["weights"])) * width, {}
-            for label_no, name in names.items():
-                cells = row_starts + columns[label_no :: len(columns) // len(weights) if len(weights) else 1]
-                sums = np.bincount(cells, weights, len(batch) * width).astype(np.float32)
-                added[name] = arrays.from_matrix(sums.reshape(-1, width))
-            return build({**arrays.columns_of(batch), **added})
-
-        filled = weighted.mapInArrow(lambda batches: map(dense, arrays.slices(batches, batch_rows)), schema)
-        return filled.withColumns({name: array_to_vector(F.col(name)) for name in names.values()})
 
 
 def _grow(
-    features: TermFeatures, weighted: DataFrame, label_no: int, settings: Sequence[ForestSettings]
-) -> list[RandomForestClassificationModel]:
-    """One label's forest for each of the settings."""
-    target = F.col("label_values")[label_no].cast("double").alias("label", metadata=_TWO_CLASSES)
-    examples = features.vectors(weighted, [label_no]).select(f"features_{label_no}", target).persist()
-    learners = [
-        RandomForestClassifier(
-            featuresCol=f"features_{label_no}",
-            probabilityCol=f"probability_{label_no}",
-            impurity=one.criterion,
-            numTrees=one.trees,
-            maxDepth=one.max_depth,
-            maxBins=one.max_bins,
-            featureSubsetStrategy="onethird",
-            seed=one.seed,
-        )
-        for one in settings
-    ]
-    try:
-        return [learner.fit(examples).setRawPredictionCol("").setPredictionCol("") for learner in learners]
-    finally:
-        examples.unpersist()
+    data: Labelled, rows: int, features: TermFeatures, label_nos: Sequence[int], settings: Sequence[ForestSettings]
+) -> list[dict[int, RandomForestClassificationModel]]:
+    """For each of the settings, which agree on the features, the forests of these labels."""
+    examples = features.examples(data, rows, settings[0].max_rows)
+
+    def grow(task: tuple[ForestSettings, int]) -> RandomForestClassificationModel:
+        one, label_no = task
+        targeted = examples.select("features", as_class(F.col("label_values")[label_no], 2, "label"))
+        forest = one.learner(features.width).setProbabilityCol(f"probability_{label_no}").fit(targeted)
+        return forest.setRawPredictionCol("").setPredictionCol("")
+
+    grown = iter(run_together(examples.sparkSession, grow, product(settings, label_nos)))
+    return [{label_no: next(grown) for label_no in label_nos} for _ in settings]
 
 
 @dataclass(frozen=True)
@@ -181,24 +104,21 @@ class Forest(Classifier):
 
     @classmethod
     def fit_all(cls, data: Labelled, settings: Sequence[ForestSettings]) -> list[Forest]:
-        spark, (rows, positives) = data.rows.sparkSession, data.totals()
+        rows, positives = data.totals()
         constants = {label: int(count > 0) for label, count in zip(data.labels, positives) if count in (0, rows)}
         learnable = [label_no for label_no, label in enumerate(data.labels) if label not in constants]
-        shuffled, sharing, fitted = shuffle_rows(data.rows, rows, SEED, _ROWS_PER_TASK), {}, {}
+        sharing, fitted = {}, {}
         for one in settings:
-            sharing.setdefault((one.cleaner, one.own_columns, one.hashed_columns), []).append(one)
-        for alike in sharing.values():
-            features = TermFeatures.fit(data, rows, positives, alike[0])
-            weighted = checkpoint(features.weigh(shuffled, F.col("message"), "label_values"))
-            grown = run_together(spark, lambda label_no: _grow(features, weighted, label_no, alike), learnable)
-            for place, one in enumerate(alike):
-                forests = {label_no: own[place] for label_no, own in zip(learnable, grown)}
+            sharing.setdefault((one.cleaner, one.own_columns, one.hashed_columns, one.max_rows), []).append(one)
+        for (cleaner, own_columns, hashed_columns, _), alike in sharing.items():
+            features = TermFeatures.fit(data, cleaner, own_columns, hashed_columns)
+            for one, forests in zip(alike, _grow(data, rows, features, learnable, alike)):
                 fitted[one] = cls(data.labels, one, rows, features, forests, constants, {})
         return [fitted[one] for one in settings]
 
     def probabilities(self, rows: DataFrame, text: Column, *kept: str) -> DataFrame:
         """The ``kept`` columns and ``probabilities``: one per label, 0 or 1 for a constant one."""
-        scored = self.features.vectors(self.features.weigh(rows, text, *kept), list(self.forests))
+        scored = self.features.vectors(rows, text, *kept)
         # A column per label, not a row, so that nothing has to be shuffled back together.
         for forest in self.forests.values():
             scored = forest.transform(scored)
@@ -237,7 +157,7 @@ class Forest(Classifier):
             tuple(saved["labels"]),
             settings,
             saved["train_rows"],
-            TermFeatures(store.read("vocabulary"), settings),
+            TermFeatures(store.read("vocabulary"), settings.cleaner),
             dict(zip(learnable, run_together(store.spark, RandomForestClassificationModel.load, paths))),
             saved["constants"],
             saved["thresholds"],

@@ -82,6 +82,18 @@ def subset_accuracy(scored: DataFrame) -> DataFrame:
     return scored.agg(F.count("*").alias("pairs"), all_right).select("*", _accuracy())
 
 
+def differing_values(one: Column, other: Column) -> Column:
+    """In how many places two arrays of labels differ."""
+    return F.size(F.array_remove(F.zip_with(one, other, lambda left, right: left == right), True))
+
+
+def error_counts(scored: DataFrame) -> DataFrame:
+    """Like ``subset_accuracy``, with the number of ``wrong_values`` over all labels before the share."""
+    wrong = differing_values(F.col("predicted"), F.col("label_values"))
+    counts = F.count("*").alias("pairs"), F.count_if(wrong == 0).alias("all_right"), total(wrong).alias("wrong_values")
+    return scored.agg(*counts).select("*", _accuracy())
+
+
 def compare_models(predictions: DataFrame, truth: Labelled) -> DataFrame:
     """The ``subset_accuracy`` of each model of a log, with the ``best`` marked; ties go to the first by name.
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flaretag.functions import arrays
 from flaretag.functions.columns import constant_array, total
 from flaretag.functions.labels import label_at
-from flaretag.functions.text import terms
+from flaretag.functions.text import terms, terms_or_tokens
 from flaretag.functions.vectors import SCORE_DECIMALS
 from flaretag.operators.cleaning import Labelled
 from flaretag.operators.label_statistics import label_sums
@@ -20,6 +22,8 @@ from flaretag.operators.partitioning import number_rows, top_per_group
 from flaretag.operators.vocabulary import count_tokens
 from flaretag.session import checkpoint
 
+FEATURES = StructType().add("features", VectorUDT())
+
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
@@ -35,7 +39,7 @@ def term_statistics(documents: DataFrame, text: str) -> DataFrame:
 
 def fit_idf(documents: DataFrame, text: str) -> DataFrame:
     """``(term, documents, idf)`` for every term. Each row is a document, also one with null text."""
-    present = documents.select(F.explode(F.array_distinct(terms(F.col(text)))).alias("term"))
+    present = documents.select(F.explode(F.array_distinct(terms_or_tokens(documents, F.col(text)))).alias("term"))
     counted = present.groupBy("term").agg(F.count("*").alias("documents"))
     return counted.select("*", idf(documents.count()))
 
@@ -76,6 +80,26 @@ def weigh(documents: DataFrame, text: str, vocabulary: DataFrame, kept: Sequence
     return weighted.select(*kept, F.inline(F.arrays_zip("term", "weight")))
 
 
+class TermVectors:
+    """A vocabulary ``(term, term_index, idf)``, prepared for turning texts into sparse vectors over all of it."""
+
+    def __init__(self, vocabulary: DataFrame):
+        self.size = vocabulary.count()
+        self._lookup = Lookup(vocabulary.select("term", "term_index", "idf"), "term")
+
+    def weigh(self, rows: DataFrame, text: Column, *kept: str) -> DataFrame:
+        """The ``kept`` columns and ``features``: the weights of the known terms of a text or an array of tokens."""
+        size = self.size
+
+        def vectors(matches: Matches) -> arrays.Columns:
+            documents, entries, weights = unit_weights(matches)
+            lengths, indices = np.bincount(documents, minlength=matches.rows), matches.entries["term_index"].to_numpy()
+            return {"features": arrays.sparse_vectors(size, lengths, indices[entries], weights)}
+
+        split = rows.select(*kept, terms_or_tokens(rows, text).alias("tokens"))
+        return self._lookup.derive(split, "tokens", vectors, FEATURES)
+
+
 def top_terms_per_label(data: Labelled, limit: int = 20) -> DataFrame:
     """For each label, the terms whose mean weight in its rows most exceeds that in all other rows."""
     data = data.checkpointed("message")

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +14,13 @@ from flaretag.models.classifier import Classifier
 from flaretag.models.embedding import EmbeddingSettings, EmbeddingTrainer
 from flaretag.models.forest import Forest, ForestSettings
 from flaretag.models.kinds import classifier_of_kind
+from flaretag.models.multilabel import LabelSets
 from flaretag.models.network import NetworkSettings, train_on_vectors
 from flaretag.models.perceptron import PerceptronSettings
-from flaretag.models.stages import PerLabel
 from flaretag.models.thresholds import tune_thresholds
 from flaretag.models.tuning import Experiment, cross_validate, score
 from flaretag.operators.cleaning import Labelled
-from flaretag.operators.metrics import OUTCOMES, label_scores
+from flaretag.operators.metrics import OUTCOMES, error_counts, label_scores
 from flaretag.operators.splits import SEED, TEST_SHARE, side_name
 from flaretag.operators.tokens import TextCleaner
 from flaretag.operators.word_vectors import WordVectors
@@ -116,18 +115,19 @@ def train_with_thresholds(experiment: Experiment, location: str, settings: Fores
     return store.read(CURVES)
 
 
-def train_chain(
-    data: Labelled, stages: Sequence[Transformer | Estimator], classifier: Estimator, location: str
-) -> None:
-    """Fit ``stages`` that end in ``features``, then the caller's classifier per label, and save them as one."""
-    model = Pipeline(stages=[*stages, PerLabel(classifier, len(data.labels))]).fit(data.rows)
-    store = Store(data.rows.sparkSession, location)
-    store.replace({}, {"labels": data.labels}, lambda folder: model.save(f"{folder}/chain"))
-
-
-def load_chain(spark: SparkSession, location: str) -> PipelineModel:
-    """The model that ``train_chain`` saved. It takes raw texts and adds the array ``predicted``."""
-    return PipelineModel.load(f"{Store(spark, location).folders()[0]}/chain")
+def compare_forest_layouts(experiment: Experiment, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """The test errors of a forest per label and of a single forest over label sets, on the same features."""
+    train, text = experiment.train, F.col("message")
+    per_label = Forest.fit(train, settings)
+    features = per_label.features
+    single = LabelSets(settings.learner(features.width), len(train.labels))
+    fitted = single.fit(features.examples(train, per_label.train_rows, settings.max_rows))
+    scored = {
+        "per_label": score(per_label, experiment.test).rows,
+        "label_sets": fitted.transform(features.vectors(experiment.test.rows, text, "label_values")),
+    }
+    counts = (error_counts(rows).select(F.lit(name).alias("layout"), "*") for name, rows in scored.items())
+    return reduce(DataFrame.union, counts).withColumnRenamed("pairs", "test_rows")
 
 
 def compare_tokenizers(experiment: Experiment, cleaners: Mapping[str, TextCleaner | None]) -> DataFrame:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from flaretag.models.classifier import Classifier
 from flaretag.models.forest import Forest, ForestSettings
 from flaretag.models.kinds import KINDS, load_classifier
 from flaretag.models.network import Network
-from flaretag.models.stages import MeanWordVectors, TextCleaning
 from flaretag.models.tuning import Experiment, cross_validate
 from flaretag.operators.cleaning import MESSAGE_COLUMNS
 from flaretag.operators.label_statistics import split_balance
@@ -95,6 +92,11 @@ def forest_tokenizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     return training.compare_tokenizers(inputs.experiment(spark, data_dir), cleaners)
 
 
+def forest_layout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test errors of a forest for each label, and of one forest that predicts whole label sets."""
+    return training.compare_forest_layouts(inputs.experiment(spark, data_dir))
+
+
 def forest_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, fit, test and save a forest; its scores per label."""
     return _training_job(spark, data_dir, Forest)
@@ -117,19 +119,6 @@ def custom_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.where(F.lit(bool(loaded.labels)))
 
 
-def own_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a chain of cleaning, mean vectors and logistic regression; the loaded copy's answers."""
-    experiment, location = inputs.experiment(spark, data_dir), new_folder(spark, "chain")
-    lexicon, stop_words = (read_table(spark, data_dir, name) for name in ("lemma_lexicon", "stop_words"))
-    stages = [TextCleaning(lexicon=lexicon, stop_words=stop_words), MeanWordVectors()]
-    training.train_chain(experiment.train, stages, LogisticRegression(regParam=0.001, maxIter=25), location)
-    side = side_name(experiment.split.is_test).alias("side")
-    rows = experiment.data.rows.select("id", "message", side, F.col("label_values").alias("actual"))
-    vector = vector_to_array(F.col("features")).alias("vector")
-    answers = training.load_chain(spark, location).transform(rows)
-    return answers.select("id", "message", "side", "tokens", "known_tokens", vector, "actual", "predicted")
-
-
 def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a forest in use, retrain after the deliveries, and compare both on ids that neither has learned."""
     in_use = new_folder(spark, "model")

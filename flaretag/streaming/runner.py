@@ -12,7 +12,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flaretag.functions import arrays
 from flaretag.sources.store import ROWS, RunningTable, Store
@@ -66,8 +66,17 @@ def start(
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.option("checkpointLocation", f"{location}/_progress").foreachBatch(apply_batch)
-    with _state_on_disk(stream.sparkSession):
+    return _launch(stream.sparkSession, stream.writeStream.foreachBatch(apply_batch), location, every)
+
+
+def write_files(stream: DataFrame, location: str, every: str | None) -> StreamingQuery:
+    """Append the rows to a Parquet folder by Spark's file sink. ``spark.read`` sees only complete batches there."""
+    return _launch(stream.sparkSession, stream.writeStream.format("parquet").option("path", location), location, every)
+
+
+def _launch(spark: SparkSession, writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", f"{location}/_progress")
+    with _state_on_disk(spark):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

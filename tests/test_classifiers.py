@@ -103,6 +103,54 @@ def test_forests_learn_a_two_word_label_and_a_rare_one_and_cut_no_term(spark):
     assert model.features.vocabulary.count() == len({word for _, text, _ in rows[:3000] for word in text.split()})
 
 
+def any_of(keywords):
+    def plant(draw):
+        return ([f"key{draw.randrange(keywords)}"], 1) if draw.random() < 0.3 else ([], 0)
+
+    return plant
+
+
+def exactly_one_of_two(draw):
+    words = [word for word in ("north", "bridge") if draw.random() < 0.5]
+    return words, len(words) % 2
+
+
+def planted_table(spark, plant, count):
+    """Texts of common and rare filler words, and of planted ones that decide the only label."""
+    draw, rows = random.Random(1), []
+    for id in range(count):
+        words, value = plant(draw)
+        rows.append((id, " ".join(words + [f"w{int(5000 ** draw.random())}" for _ in range(15)]), [value]))
+    data = Labelled(small_table(spark, rows, "id bigint, message string, label_values array<int>"), ("planted",))
+    return data.where(F.col("id") % 4 > 0), data.where(F.col("id") % 4 == 0)
+
+
+@pytest.mark.parametrize(
+    "plant, count, most_wrong",
+    [(any_of(100), 8000, 0.1), (any_of(400), 8000, 0.5), (exactly_one_of_two, 4000, 0.7)],
+    ids=["100 keywords", "400 keywords", "exactly one of two"],
+)
+def test_default_forests_learn_labels_that_need_many_terms_or_their_interplay(spark, plant, count, most_wrong):
+    train, test = planted_table(spark, plant, count)
+    (row,) = label_scores(score(Forest.fit(train), test)).collect()
+    assert row.fp + row.fn < most_wrong * min(row.tp + row.fn, row.tn + row.fp)
+
+
+def test_a_bound_on_the_rows_of_the_trees_leaves_the_vocabulary_whole(spark):
+    train, test = planted_table(spark, any_of(5), 4000)
+    model = Forest.fit(train, ForestSettings(max_rows=600))
+    assert 500 < model.features.examples(train, 3000, 600).count() < 700
+    assert model.features.vocabulary.count() == len({word for row in train.rows.collect() for word in row[1].split()})
+    assert label_scores(score(model, test)).first().f1 > 0.95
+
+
+def test_one_forest_over_label_sets_is_compared_with_a_forest_per_label(spark, sample_dir, truth):
+    rows = {row.layout: row for row in training.forest_layout_comparison(spark, sample_dir).collect()}
+    assert {row.test_rows for row in rows.values()} == {len(truth.test)}
+    commoner_is_right = (truth.test == truth.commoner).all(axis=1).mean()
+    assert min(rows["per_label"].accuracy, rows["label_sets"].accuracy) > commoner_is_right + 0.2
+
+
 def test_a_tie_goes_to_the_first_candidate():
     candidates = [Candidate({"name": name}, None) for name in "abc"]
     assert Search(candidates, [1, 1], [[0.25, 0.25], [0.25, 0.75], [0.5, 0.5]]).best is candidates[1]

@@ -10,14 +10,15 @@ from pyspark.ml.classification import DecisionTreeClassifier
 
 from flaretag.cli import main
 from flaretag.models.kinds import load_classifier
-from flaretag.models.stages import MeanWordVectors, PerLabel, TextCleaning
+from flaretag.models.multilabel import PerLabel
+from flaretag.models.stages import MeanWordVectors, TextCleaning
 from flaretag.models.thresholds import threshold_curves
 from flaretag.models.tuning import score
 from flaretag.operators.metrics import label_scores
 from flaretag.operators.tokens import StopWords
 from flaretag.plans.cleaning import CleaningOptions, store_cleaned
 from flaretag.plans.training import SCORES
-from flaretag.queries import cleaning, inputs, training
+from flaretag.queries import chains, cleaning, inputs, training
 from flaretag.queries.cleaning_sql import CLEANED_TABLE
 from flaretag.queries.deliveries_sql import MERGED_TABLE
 from flaretag.queries.text_sql import CLEANED_MESSAGE_TOKENS
@@ -94,7 +95,7 @@ def test_custom_training_learns_the_chosen_labels_from_cleaned_tokens(spark, sam
 
 
 def test_a_saved_chain_cleans_averages_and_classifies(spark, sample_dir):
-    rows = training.own_classifier_job(spark, sample_dir).collect()
+    rows = chains.own_classifier_job(spark, sample_dir).collect()
 
     cleaned = run_sql(sample_dir, CLEANED_MESSAGE_TOKENS)["tokens"].to_pylist()
     assert {tuple(row.tokens) for row in rows} <= set(map(tuple, cleaned))
@@ -162,7 +163,7 @@ def test_the_loaded_model_applies_the_thresholds_that_did_best_in_training(spark
     "query",
     [
         training.custom_training_job,
-        training.own_classifier_job,
+        chains.own_classifier_job,
         training.retrain_and_promote_job,
         training.threshold_tuning_job,
     ],
