@@ -81,6 +81,14 @@ def test_recall_holds_when_the_centers_need_an_index_of_their_own(spark, as_if_l
     assert 0.93 <= share_of_hits(found, words, words, 1e-5, skip_self=True) < 1
 
 
+@pytest.mark.parametrize("mode, count, recall", [("exact", 1000, 1), ("cells", 600, 0.9), ("levels", 600, 0.9)])
+def test_the_mode_can_be_chosen_whatever_the_size(spark, mode, count, recall):
+    table, words = vector_table(spark, np.random.default_rng(5).normal(size=(count, 24)))
+    found = word_neighbours(table, index=IndexSettings(cell_rows=20, mode=mode))
+    share = share_of_hits(found, words, words, 1e-5, skip_self=True)
+    assert share >= recall and (share == 1) == (mode == "exact")
+
+
 def test_a_missed_recall_widens_the_probes_and_starts_no_exact_search(spark, monkeypatch):
     monkeypatch.delattr("flaretag.operators.cell_index.exact_neighbours")
     table, words = vector_table(spark, np.random.default_rng(4).normal(size=(3000, 24)))
@@ -104,7 +112,7 @@ def test_similar_messages_of_the_tables(spark, request, folder):
 
     requests = directions({row[0]: summed(row[2]) for row in table_rows(data_dir, "requests")})
     messages = directions({row[1]: summed(row[1]) for row in table_rows(data_dir, "messages")})
-    assert share_of_hits(approx_similar_messages(spark, data_dir), requests, messages, 0.01) >= 0.85
+    assert share_of_hits(approx_similar_messages(spark, data_dir), requests, messages, 1e-5) >= 0.9
 
 
 def test_exact_search_in_tiles_equals_brute_force(spark, as_if_large):
