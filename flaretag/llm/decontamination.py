@@ -1,130 +1,81 @@
 """Benchmark items in a corpus, also where their numbers, names or units were swapped.
 
-Items and documents are reduced to templates: "Ann ran 5 km" and "Bo Li ran 12 miles" both become
-``<name> ran <number> <unit>``. Windows of template tokens are hashed and joined. The windows that line
-an item up with one place in a document then have their slots compared: a question that was merely given
-new parameters replaces each value in the same way throughout. A window of mostly slots says too little as
-a template, so it is hashed by its actual tokens. All steps are built-in Spark functions.
+Items and documents are reduced to their wording and their template (see ``templates``). Windows of these are
+hashed and joined (see ``benchmark_index``). The windows that line an item up with one place in a document then
+have their slots compared: a question that was merely given new parameters replaces each value in the same way
+throughout. All steps are built-in Spark functions.
+
+The corpus is read once, whatever lengths the windows have. At each place only the first few tokens are hashed,
+and these tell which lengths are worth trying there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import logging
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flaretag.llm.corpus import attach, document_key, texts_of, whole_text, without, write_working_table
+from flaretag.functions.columns import total
+from flaretag.llm import templates
+from flaretag.llm.benchmark_index import (
+    LEAD_TOKENS,
+    Matching,
+    index_benchmark,
+    union_of,
+    unsearchable_items,
+    window_hash,
+)
+from flaretag.llm.corpus import attach, document_key, texts_of, without, write_working_table
 from flaretag.llm.sieve import sieve
-from flaretag.session import BROADCAST_BYTES, byte_limit, checkpoint
-
-NAME, NUMBER, UNIT = SLOTS = ("<name>", "<number>", "<unit>")
-
-# English numerals.
-NUMBER_WORDS = """
-zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
-million billion dozen
-""".split()
+from flaretag.session import BROADCAST_BYTES, byte_limit
 
-# Units of length, mass, volume, time, money, speed, temperature and proportion.
-UNITS = """
-mm cm km meter meters metre metres centimeter centimeters kilometer kilometers inch inches ft foot feet
-yard yards mile miles
-mg kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton tons
-ml liter liters litre litres cup cups pint pints quart quarts gallon gallons
-second seconds minute minutes hour hours day days week weeks month months year years
-$ € £ ¥ cent cents dollar dollars euro euros
-mph kph ° degree degrees % percent
-""".split()
+log = logging.getLogger(__name__)
 
-# A token is a run of capitalised words, another word, a number or a unit sign. Punctuation is skipped.
-_CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
-_TOKEN = rf"{_CAPITALISED}(?: {_CAPITALISED})*+|\p{{L}}[\p{{L}}\p{{M}}]*+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥°%]"
-_BARE_DIGITS = r"^[0-9\s]*+$"
-
-_INDEX_BYTES_PER_TOKEN = 48
-
-
-@dataclass(frozen=True)
-class Matching:
-    """When an item counts as present.
-
-    Windows are ``window`` tokens long, or as long as a shorter item. One with ``min_literals`` tokens that
-    are no slot matches by its template, any other only word for word. Where literals lie further apart, a
-    longer template window spans each ``min_literals`` of them. The accepted windows must cover ``min_tokens``
-    of the item's tokens or ``min_share`` of them, or the template windows ``min_share`` of what they can cover.
-    """
-
-    window: int = 8
-    min_literals: int = 4
-    min_tokens: int = 13
-    min_share: float = 0.8
+_BYTES_PER_WINDOW, _BYTES_PER_SLOT, _BYTES_PER_LEAD = 200, 64, 64
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: Matching = Matching()) -> DataFrame:
     """``(doc, item_id, matched_tokens, coverage, reparameterised)`` for each item present in a document.
 
-    ``benchmark`` has ``item_id`` and ``text``. A window with the item's own values is always accepted;
-    one with other values only if the slots at that place are consistent. Punctuation, spacing, and
-    putting a whole passage in upper or lower case make no difference. Equal items go by their smallest
-    id. Items that any text could hold by chance match nothing: those of fewer than ``min_literals`` words,
-    numbers and unit signs in all, null and empty ones among them, and bare runs of digits. Repeated
-    documents are reported once.
+    ``benchmark`` has ``item_id`` and ``text``. Windows with other values than the item's are accepted only if
+    the slots at that place are consistent. Punctuation, spacing and case make no difference to a quotation.
+    Items with the same wording go by their smallest id, and so do items that share their whole template, where
+    only that is found. Null and empty texts match nothing; the log says how many ``unsearchable_items`` there are.
+    Repeated documents are reported once.
     """
-    hits = _hits(docs, _index(benchmark, settings), settings)
-    is_template = F.col("is_template")
-    is_held = F.zip_with("tokens", "item_tokens", lambda now, was: F.lower(now).contains(F.lower(was)))
-    item_values, values = (F.transform(tokens, _slot_value) for tokens in ("item_tokens", "tokens"))
-    compared = F.arrays_zip(F.col("item_template").alias("slot"), item_values.alias("was"), values.alias("now"))
-    slots = F.filter(compared, lambda token: is_template & token["slot"].isin(*SLOTS))
-    is_verbatim = F.forall("slots", lambda slot: slot["was"] == slot["now"])
-    covered = F.sequence("item_start", F.col("item_start") + F.size("tokens") - 1)
-    places = (
-        hits.withColumn("slots", slots)
-        .groupBy("doc", "item", "form", "reach", (F.col("start") - F.col("item_start")).alias("shift"))
-        .agg(
-            _union(F.col("slots")).alias("slots"),
-            _union(F.when(is_template, covered)).alias("aligned"),
-            _union(F.when(is_template & is_verbatim, covered)).alias("unchanged"),
-            _union(F.when(~is_template & F.array_min(is_held), covered)).alias("quoted"),
-        )
-    )
+    if unsearchable := unsearchable_items(benchmark).count():
+        log.warning("%d benchmark items have no word, number or unit sign, and are not searched for", unsearchable)
 
-    accepted = F.when(_is_consistent(F.col("slots")), F.col("aligned")).otherwise(F.col("unchanged"))
-    forms = places.groupBy("doc", "item", "form", "reach").agg(
-        _union(accepted).alias("accepted"), _union(F.concat("unchanged", "quoted")).alias("verbatim")
-    )
-    needed = F.least(F.lit(settings.min_tokens), F.col("item.length") * settings.min_share)
-    fills_template = F.size("accepted") >= F.greatest(F.col("reach") * settings.min_share, F.lit(1))
-    matched = F.col("matched_tokens")
+    def compared(slot: Column) -> Column:
+        return slot.withField("now", templates.slot_value(F.col("parts")[slot["at"]])).dropFields("at")
+
+    covered = F.sequence("item_start", F.col("item_start") + F.col("size") - 1)
+    proof = *(union_of(F.col(name)).alias(name) for name in ("covered", "evidence")), F.min("needed").alias("needed")
+    is_changed = F.exists("slots", lambda slot: slot["was"] != slot["now"])
     return (
-        forms.groupBy("doc", "item")
-        .agg(
-            F.size(_union(F.concat("accepted", "verbatim"))).alias("matched_tokens"),
-            F.size(_union(F.col("verbatim"))).alias("verbatim"),
-            F.bool_or(fills_template).alias("fills_template"),
-        )
-        .where((matched >= needed) | F.col("fills_template"))
-        .select(
-            "doc",
-            "item.item_id",
-            matched,
-            F.least(matched / F.col("item.length"), F.lit(1.0)).alias("coverage"),
-            (F.col("verbatim") < matched).alias("reparameterised"),
-        )
+        _hits(docs, index_benchmark(benchmark, settings))
+        .withColumns({"slots": F.transform("slots", compared), "covered": covered})
+        .groupBy("doc", "form", F.col("start") - F.col("item_start"))
+        .agg(*proof, union_of(F.col("slots")).alias("slots"))
+        .where(_is_consistent(F.col("slots")))
+        .groupBy("doc", "form")
+        .agg(*proof, F.bool_or(is_changed).alias("reparameterised"))
+        .where(F.size("evidence") >= F.col("needed"))
+        .withColumns({"matched_tokens": F.size("covered"), "coverage": F.size("covered") / F.col("form.length")})
+        .groupBy("doc", "form.item_id", "form.item_hash")
+        .agg(F.min(_ranked("form.form_no", "matched_tokens")).alias("best"))
+        .select("doc", "item_id", "best.matched_tokens", "best.coverage", "best.reparameterised")
     )
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, settings: Matching = Matching()) -> DataFrame:
     """``(doc_id, contaminated, n_items, best_item_id, coverage, reparameterised)`` for every row.
 
-    The last three describe the item with the highest coverage, or of these the one with the smallest id.
+    The last three describe the item with the highest coverage. Ties go to a quotation, then to the smallest id.
     """
-    ranked = F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised")
     found = find_contamination(docs, benchmark, settings).groupBy("doc")
-    summary = found.agg(F.count("*").alias("n_items"), F.min(ranked).alias("best"))
+    summary = found.agg(F.count("*").alias("n_items"), F.min(_ranked("item_id")).alias("best"))
     return (
         docs.select(document_key())
         .join(summary, "doc", "left")
@@ -144,114 +95,74 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, settings: Matching = Ma
     return without(docs, find_contamination(docs, benchmark, settings))
 
 
-def _placeholder(token: Column, lowered: Column) -> Column:
-    return (
-        F.when(F.ascii(token).between(ord("0"), ord("9")) | lowered.isin(NUMBER_WORDS), NUMBER)
-        .when(lowered.isin(UNITS), UNIT)
-        .when((token != lowered) & token.rlike(r"^\p{Lu}\p{Ll}"), NAME)
-        .otherwise(lowered)
-    )
-
-
-def _slot_value(token: Column) -> Column:
-    """A name goes by its last word, so that "If Ann" at the start of a sentence is still Ann."""
-    return F.lower(F.substring_index(token, " ", -1))
+def _ranked(*tie_breakers: str) -> Column:
+    return F.struct(-F.col("coverage"), "reparameterised", *tie_breakers, "coverage")
 
 
-def _templates(texts: DataFrame, *kept: Column | str) -> DataFrame:
-    """The ``kept`` columns, the ``tokens`` of the text, and its ``template`` of the same length."""
-    tokens = texts.select(*kept, F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
-    lowered = F.transform("tokens", lambda token: F.lower(token))
-    return tokens.withColumn("template", F.zip_with("tokens", lowered, _placeholder))
-
-
-def _wording(tokens: Column, size: Column) -> Column:
-    """A window in lower case. A name at either end may run on into the text around it, so its inner word counts."""
-    first = F.substring_index(F.get(tokens, 0), " ", -1)
-    last = F.when(size > 1, F.substring_index(F.get(tokens, size - 1), " ", 1))
-    return F.lower(F.concat_ws("|", first, F.slice(tokens, 2, F.greatest(size - 2, F.lit(0))), last))
-
-
-def _windows(templates: DataFrame, sizes: Sequence[int] | Column, settings: Matching, *kept: Column | str) -> DataFrame:
-    """The ``kept`` columns, ``start``, ``is_template``, hash (``window``) and ``tokens`` of every window.
+def _hits(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """Each window of a document beside every window of the index that has its hash.
 
-    These are all windows of the given sizes, and the longer ones that it takes to span enough literals.
+    An index that was measured to be small is broadcast. A larger one is joined with salt, and only to the
+    windows that ``sieve`` lets through, so the shuffle grows with the matches and not with the corpus.
+    """
+    slot_bytes = _BYTES_PER_SLOT * F.size("slots") + F.octet_length(F.array_join("slots.was", ""))
+    row_bytes = _BYTES_PER_WINDOW + 4 * F.size("evidence") + slot_bytes
+    index_bytes, sizes = index.agg(total(row_bytes), F.count_distinct("size")).first()
+    wanted, limit = index.drop("is_template", "lead", "size"), byte_limit(docs.sparkSession, BROADCAST_BYTES)
+    if index_bytes <= limit:
+        hits = _windows(docs, index, None).join(F.broadcast(wanted), "window")
+    else:
+        windows = _windows(docs, index, max(limit // (_BYTES_PER_LEAD * sizes), 1))
+        suspects = write_working_table(sieve(windows, index, "window", limit), "suspects")
+        hits = attach(suspects, wanted.hint("merge"), "window")
+    return hits.where(~F.col("is_whole_text") | F.col("fills_text"))
+
+
+def _windows(docs: DataFrame, index: DataFrame, lead_buckets: int | None) -> DataFrame:
+    """The windows of documents that begin like some window of the index, and are as long.
+
+    The beginnings are broadcast. For a large index, they are first hashed into ``lead_buckets`` buckets.
     """
-    start, size, fewest = F.col("start"), F.col("size"), max(settings.min_literals, 1)
+    start, size, length = F.col("start"), F.col("size"), F.size("tokens")
+    shortest = F.min(F.when(F.col("is_whole_text"), LEAD_TOKENS).otherwise(F.size("lead")))
+    lead_sizes = dict(index.groupBy("is_template").agg(shortest).collect()) or {False: LEAD_TOKENS}
+    lead_size = F.create_map(*(F.lit(value) for entry in lead_sizes.items() for value in entry))[F.col("is_template")]
 
-    def run(length: Column, first: Column, last: Column) -> Column:
-        return F.struct(length.alias("size"), first.alias("first_start"), last.alias("last_start"))
+    def lead(tokens: str, first: Column | int) -> Column:
+        hashed = window_hash(F.slice(tokens, first + 1, "lead_size"))
+        return (F.pmod(hashed, F.lit(lead_buckets)) if lead_buckets else hashed).alias("lead")
 
-    places = F.array_compact(F.transform("is_literal", lambda is_literal, place: F.when(is_literal, place)))
-    ends = F.slice("literals", fewest, F.size("literals"))
-    spanning = F.zip_with("literals", ends, lambda first, last: run(last - first + 1, first, first))
-    longer = F.filter(spanning, lambda span: span["size"] > settings.window)
-    sliding = F.transform(F.lit(sizes).cast("array<int>"), lambda it: run(it, F.lit(0), F.size("template") - it))
+    def reading(is_template: bool) -> Column:
+        parts = F.col("text_parts") if is_template else F.array().cast("array<string>")
+        tokens = templates.template(parts) if is_template else templates.wording(F.col("text"))
+        return F.struct(F.lit(is_template).alias("is_template"), tokens.alias("tokens"), parts.alias("parts"))
 
+    leads = index.withColumn("lead_size", lead_size).groupBy(lead("lead", 0)).agg(F.collect_set(size).alias("sizes"))
     # No lambda may follow the explosion: outside generated code, each window would copy its whole text.
-    tokens = F.slice("tokens", start + 1, size)
-    is_template = F.size(F.array_remove(F.slice("is_literal", start + 1, size), False)) >= fewest
-    by_template, by_wording = F.xxhash64(F.slice("template", start + 1, size)), F.xxhash64(_wording(tokens, size))
     return (
-        templates.withColumn("is_literal", F.transform("template", lambda token: ~token.isin(*SLOTS)))
-        .withColumn("literals", places)
-        .withColumn("runs", F.concat(sliding, longer))
-        .select("*", F.inline_outer("runs"))
-        .where((size > 0) & (F.col("last_start") >= 0))
-        .withColumn("start", F.explode(F.sequence("first_start", "last_start")))
+        texts_of(docs)
+        .withColumn("text_parts", templates.parts(F.col("text")))
+        .select(document_key(), F.array(*map(reading, lead_sizes)).alias("readings"))
+        .select("doc", F.inline_outer("readings"))
+        .withColumn("lead_size", lead_size)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)))))
+        .withColumn("lead", lead("tokens", start))
+        .join(F.broadcast(leads), "lead")
+        .withColumn("size", F.explode("sizes"))
+        .where(start + size <= length)
         .select(
-            *kept,
+            "doc",
             start,
-            is_template.alias("is_template"),
-            F.when(is_template, by_template).otherwise(by_wording).alias("window"),
-            tokens.alias("tokens"),
+            size,
+            (size == length).alias("fills_text"),
+            window_hash(F.slice("tokens", start + 1, size)).alias("window"),
+            F.slice("parts", start + 1, size).alias("parts"),
         )
     )
 
 
-def _index(benchmark: DataFrame, settings: Matching) -> DataFrame:
-    """The windows of all items, with the number of tokens that the template windows cover (``reach``)."""
-    is_telling = F.regexp_count(F.lower("text"), F.lit(_TOKEN)) >= settings.min_literals
-    items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
-    items = items.where(is_telling & ~F.col("text").rlike(_BARE_DIGITS))
-    item = F.struct("item_id", F.xxhash64("text"), F.regexp_count("text", F.lit(_TOKEN)).alias("length"))
-    # A passage in a single case shows no names, so each item is also indexed without them.
-    forms = F.posexplode(F.array_distinct(F.array("text", F.lower("text")))).alias("form", "text")
-    template = F.slice("template", F.col("start") + 1, F.col("size")).alias("item_template")
-    own_size = F.array(F.least(F.size("template"), F.lit(settings.window)))
-    templates = _templates(items.select(item.alias("item"), forms), "item", "form")
-    covered = F.when(F.col("is_template"), F.sequence("start", F.col("start") + F.size("tokens") - 1))
-    return checkpoint(
-        _windows(templates, own_size, settings, "item", "form", template)
-        .withColumn("reach", F.size(_union(covered, Window.partitionBy("item", "form"))))
-        .withColumnsRenamed({"start": "item_start", "tokens": "item_tokens"})
-    )
-
-
-def _hits(docs: DataFrame, index: DataFrame, settings: Matching) -> DataFrame:
-    """Each window of a document beside every window of the index that has its hash.
-
-    An index that was measured to be small is broadcast. A larger one is joined with salt, and only to the
-    windows that ``sieve`` lets through, so the shuffle grows with the matches and not with the corpus.
-    """
-    size, limit = F.size("item_tokens"), byte_limit(docs.sparkSession, BROADCAST_BYTES)
-    row_bytes = 2 * F.octet_length(F.array_join("item_tokens", "")) + _INDEX_BYTES_PER_TOKEN * size
-    sizes, index_bytes = index.agg(F.collect_set(size), F.sum(row_bytes)).first()
-    windows = _windows(_templates(texts_of(docs), document_key()), sorted(sizes), settings, "doc").drop("is_template")
-    if (index_bytes or 0) <= limit:
-        return windows.join(F.broadcast(index), "window")
-    suspects = write_working_table(sieve(windows, index, "window", limit), "suspects")
-    return attach(suspects, index.hint("merge"), "window")
-
-
-def _union(lists: Column, over: WindowSpec | None = None) -> Column:
-    """The distinct elements of a group's lists. Here they never outnumber the tokens of one item."""
-    collected = F.collect_set(lists)
-    return F.array_distinct(F.flatten(collected if over is None else collected.over(over)))
-
-
 def _is_consistent(slots: Column) -> Column:
     """Each value of the item has one replacement, and different names stay different."""
     originals = F.transform(slots, lambda slot: F.concat(slot["slot"], slot["was"]))
-    names = F.filter(slots, lambda slot: slot["slot"] == NAME)["now"]
+    names = F.filter(slots, lambda slot: slot["slot"] == templates.NAME)["now"]
     return (F.size(F.array_distinct(originals)) == F.size(slots)) & (F.size(F.array_distinct(names)) == F.size(names))

@@ -1,10 +1,14 @@
 """The questions here are made up for the tests."""
 
+import random
+
 import pytest
 
 from flaretag.llm import queries
-from flaretag.llm.decontamination import decontaminate, flag_contamination
+from flaretag.llm.benchmark_index import unsearchable_items
+from flaretag.llm.decontamination import decontaminate, find_contamination, flag_contamination
 from flaretag.session import small_table
+from tests.llm.plain_matcher import plain_matches
 from tests.llm.support import assert_native, documents, odd_rows, prose, stored_rows
 from tests.support import assert_same_rows, physical_plan
 
@@ -96,6 +100,76 @@ def test_only_likely_windows_are_joined_to_a_large_benchmark(spark, benchmark, a
     assert 30 <= spark.read.parquet(*flags.inputFiles()).count() < 100
 
 
+def found_pairs(spark, items, texts):
+    benchmark = small_table(spark, list(enumerate(items)), "item_id bigint, text string")
+    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark)
+    return sorted(map(tuple, found.select("doc.doc_id", "item_id", "coverage", "reparameterised").collect()))
+
+
+def test_short_unspaced_and_capitalised_items_are_found_and_lookalikes_are_not(spark):
+    cases = {
+        "中国最长的河流是哪一条？": (["请回答：中国最长的河流是哪一条？谢谢"], ["中国最长的铁路是哪一条？"]),
+        "Define photosynthesis briefly.": (["Now define photosynthesis briefly, please"], ["Define osmosis briefly."]),
+        "Explain electroencephalography": (["Task: explain electroencephalography now"], []),
+        "Name The Longest River In Peru": (["Quiz Name The Longest River In Peru Answer below"], []),
+        "What is the capital of France?": (["So: What is the capital of Chad?"], ["Money is the capital of Business."]),
+        "Rome is the capital of Italy.": (["ROME IS THE CAPITAL OF ITALY"], []),
+        "yes": (["Yes!"], ["yes and no", "oh yes"]),
+        "为什么": (["为什么？"], ["他为什么不来"]),
+        "1 2 3 4": (["1 2 3 4"], ["pages 1 2 3 4 5"]),
+    }
+    texts = [text for holding, clean in cases.values() for text in holding + clean]
+    expected = [(texts.index(text), no) for no, (holding, _) in enumerate(cases.values()) for text in holding]
+    assert [pair[:2] for pair in found_pairs(spark, cases, texts)] == expected
+
+
+def test_a_shared_instruction_proves_no_item_and_a_shared_template_counts_once(spark):
+    preamble = "Read the following question with great care and then give the single best answer below."
+    sums = "Ann buys {} red pens and then sells {} of them to a friend. How many are left?"
+    items = [f"{preamble} {prose(no, 60)}" for no in range(300)] + [sums.format(no + 50, no) for no in range(40)]
+    clean = [f"{preamble} {prose(1000 + no, 60)}" for no in range(200)]
+    quoting = [items[7], prose(8, 60), items[305], sums.format(9, 4)]
+    found = found_pairs(spark, items, quoting + clean)
+    assert [(*pair[:2], pair[3]) for pair in found] == [(0, 7, 0), (1, 8, 0), (2, 300, 1), (2, 305, 0), (3, 300, 1)]
+
+
+def test_lists_of_any_length_are_told_apart(spark, as_if_large):
+    lists = [f"add up all these values {' '.join(['7'] * count)} and report the total" for count in range(1, 41)]
+    texts = [prose(1, 2000), lists[20].replace("7", "9")]
+    assert [(*pair[:2], pair[3]) for pair in found_pairs(spark, lists, texts)] == [(1, 20, True)]
+
+
+def test_matches_equal_a_plain_matcher_on_fuzzed_questions(spark):
+    draw = random.Random(0)
+    swaps = [["Ann", "Bo Li", "Cem", "Dan"], ["3", "4.5", "twelve", "Seven"], ["km", "hours", "%"]]
+    words = [*sum(swaps, []), *"the of What If is walks buys red pens far home 河 流 ? , OK".split()]
+
+    def some_words(fewest, most):
+        return draw.choices(words, k=draw.randint(fewest, most))
+
+    def variant(item):
+        renamed = {old: new for kind in swaps for old, new in zip(kind, draw.sample(kind, len(kind)))}
+        share = draw.choice([0, 0.8, 1])
+        changed = [renamed.get(word, word) if draw.random() < share else word for word in item]
+        cut = draw.randrange(len(changed) * 3)
+        text = " ".join([*some_words(0, 4), *changed[:cut], *changed[cut + draw.randint(1, 3) :], *some_words(0, 4)])
+        return draw.choice([str, str, str.lower, str.upper])(text)
+
+    opening = some_words(10, 10)
+    items = [opening * (no % 5 == 0) + some_words(1, 24) for no in range(60)]
+    items += [variant(items[5]).split() for _ in range(8)]
+    texts, items = [variant(draw.choice(items)) for _ in range(300)], list(map(" ".join, items))
+    expected = plain_matches(items, texts)
+    assert 40 < sum(pair[3] for pair in expected) and len({pair[0] for pair in expected}) < 270
+    assert_same_rows(found_pairs(spark, items, texts), expected)
+
+
+def test_items_without_a_token_are_reported(spark, benchmark, caplog):
+    assert_same_rows(unsearchable_items(benchmark), [(3, None), (4, "")])
+    find_contamination(documents(spark, []), benchmark)
+    assert "2 benchmark items" in caplog.text
+
+
 def test_only_contaminated_rows_are_dropped(spark, benchmark):
     clean = [(no, text) for no, (text, item, _) in enumerate(CASES) if item is None] + odd_rows()
     assert_same_rows(decontaminate(documents(spark, ROWS + odd_rows()), benchmark), documents(spark, clean))
