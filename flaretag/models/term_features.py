@@ -10,8 +10,6 @@ levels deep, so they cannot ask for hundreds of terms in turn. The vector theref
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -154,9 +154,9 @@ class Lookup:
     ) -> DataFrame:
         """Replace each block of rows with what ``compute`` makes of it and of its keys' matches.
 
-        ``keys`` is an array column, or a function that derives the key lists from a batch of rows. Rows that
-        come in blocks already, the same ones at every reading, name their ``block_id``. They then need no
-        checkpoint, and no shuffle if they are stored in buckets by it.
+        Rows that come in blocks already, the same ones at every reading, name their ``block_id``. They then
+        need no checkpoint, and no shuffle if they are stored in buckets by it. For such rows, ``keys`` may be a
+        function that derives the key lists from a batch, in place of the name of an array column.
         """
         key, shared, build = self.key, self._broadcast, arrays.batch_builder(schema)
         keys_of = keys if callable(keys) else itemgetter(keys)
