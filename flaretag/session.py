@@ -10,7 +10,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
@@ -70,6 +71,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_sum(rows: DataFrame, value: Column) -> tuple[DataFrame, int]:
+    """``checkpoint(rows)``, and the sum of a whole number over the rows, observed in that same pass.
+
+    The metric goes by name. An ``Observation`` object would leave a Spark 4.1 session unable to be serialized,
+    and every MLlib model that is fitted in it afterwards unable to predict.
+    """
+    observed = rows.observe("sum", F.sum(value))
+    stored, metrics = checkpoint(observed), observed._jdf.queryExecution().observedMetrics()
+    return stored, (metrics.apply("sum").get(0) or 0) if metrics.contains("sum") else 0
+
+
 def write_scratch(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, which has a measured size and is read column by column."""
     folder = new_folder(rows.sparkSession, purpose)
