@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flaretag.functions.columns import named
-from flaretag.operators.partitioning import spread
-from flaretag.session import new_folder
+from flaretag.functions.columns import hashable_columns, named
+from flaretag.llm.sieve import sieve
+from flaretag.operators.lookup import fits_broadcast
+from flaretag.operators.partitioning import restore_copies, spread
+from flaretag.session import BROADCAST_BYTES, byte_limit, new_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_HASH_TABLE_BYTES_PER_ROW = 80
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,13 +38,55 @@ def document_key() -> Column:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is not a ``doc`` of ``unwanted``."""
-    keys = unwanted.select("doc").alias("unwanted")
-    return docs.alias("given").join(keys, document_key() == F.col("unwanted.doc"), "left_anti")
+    marked = with_findings(docs, unwanted.select("doc", F.lit(True).alias("is_unwanted")).distinct())
+    return marked.where(F.col("is_unwanted").isNull()).select("row.*")
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as one struct ``row``, beside the columns of ``findings`` for its ``doc``."""
-    return docs.select(document_key(), as_row(docs)).join(findings, "doc", "left")
+    """Each row of ``docs`` as one struct ``row``, beside the one row that ``findings`` may have for its ``doc``.
+
+    The findings are stored and measured first. Few are broadcast, so that no text is shuffled. Where they are
+    many, only the rows that their Bloom filter marks are shuffled, and the copies of a row travel as one.
+    """
+    rows, findings = docs.select(document_key(), as_row(docs)), write_working_table(findings, "findings")
+    if fits_broadcast(findings, _HASH_TABLE_BYTES_PER_ROW):
+        return rows.join(F.broadcast(findings), "doc", "left")
+    marked, unmarked = _sift(rows, findings, "doc")
+    joined = restore_copies(_count_rows(marked, "doc").join(findings.hint("merge"), "doc", "left"))
+    return joined.drop("copy_no").unionByName(unmarked, allowMissingColumns=True)
+
+
+def count_repeats(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """``(row, copies)`` for each distinct row, and whether any is repeated. Few but the repeated ones are shuffled."""
+    whole = rows.select(as_row(rows))
+    hashed = whole.withColumn("row_hash", row_hash(whole))
+    repeated = write_working_table(hashed.groupBy("row_hash").count().where("count > 1"), "repeated")
+    if repeated.isEmpty():
+        return whole.withColumn("copies", F.lit(1)), False
+    marked, unmarked = _sift(hashed, repeated, "row_hash")
+    return _count_rows(marked, "row_hash").unionByName(unmarked.withColumn("copies", F.lit(1))).drop("row_hash"), True
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of the struct ``row`` that also tells which of its fields are null."""
+    nulls = (F.col("row")[name].isNull() for name in rows.schema["row"].dataType.names)
+    return F.xxhash64(_comparable_row(rows), *nulls)
+
+
+def _comparable_row(rows: DataFrame) -> Column:
+    """Spark neither hashes nor compares maps and variants, so a ``row`` with any goes by its JSON."""
+    return F.col("row") if hashable_columns(rows.select("row")) else F.to_json("row")
+
+
+def _count_rows(rows: DataFrame, key: str) -> DataFrame:
+    counted = rows.groupBy(key, _comparable_row(rows).alias("content"))
+    return counted.agg(F.first("row").alias("row"), F.count("*").alias("copies")).drop("content")
+
+
+def _sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be wanted, and those whose key is certainly not."""
+    limit = byte_limit(rows.sparkSession, BROADCAST_BYTES)
+    return sieve(rows, wanted, key, limit), sieve(rows, wanted, key, limit, passing=False)
 
 
 def as_row(docs: DataFrame) -> Column:

@@ -69,7 +69,7 @@ def redact_secrets(
         lambda secret: F.struct(secret["value_start"].alias("start"), secret["end"].alias("end")),
     )
     redacted = F.col("row").withField("text", spans.mask(F.col("row.text"), values, marker))
-    findings = checkpoint(_findings(_scan(docs, repository, owner, settings), settings))
+    findings = _findings(_scan(docs, repository, owner, settings), settings)
     return with_findings(docs, findings).select(redacted.alias("row")).select("row.*")
 
 

@@ -12,8 +12,8 @@ _BROADCAST_BYTES_PER_BLOCK = 40
 _FEWEST_BLOCKS = 1024
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str, broadcast_bytes: int) -> DataFrame:
-    """All ``rows`` whose ``key`` is in ``wanted``, and a few others. ``rows`` is not shuffled.
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, broadcast_bytes: int, passing: bool = True) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``wanted`` and a few others, or if not ``passing`` the rest. None is shuffled.
 
     Each wanted key sets some bits of one 64-bit block. The number of blocks follows from ``broadcast_bytes``
     alone, so more keys only let more strangers through: about one in a thousand at three keys per block.
@@ -25,4 +25,4 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str, broadcast_bytes: int) ->
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
     filled = wanted.alias("keyed").groupBy(block.alias("block")).agg(F.bit_or(bits).alias("bits")).alias("filled")
     has_bits = (F.col("filled.block") == block) & (F.col("filled.bits").bitwiseAND(bits) == bits)
-    return rows.alias("keyed").join(F.broadcast(filled), has_bits, "left_semi")
+    return rows.alias("keyed").join(F.broadcast(filled), has_bits, "left_semi" if passing else "left_anti")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from flaretag.functions import arrays
 from flaretag.llm.batches import map_texts
 from flaretag.llm.components import connected_components, spanning_links
-from flaretag.llm.corpus import as_row, attach, document_key, texts_of
+from flaretag.llm.corpus import attach, document_key, texts_of, with_findings, without
 from flaretag.session import checkpoint
 
 _BITS = 64
@@ -115,9 +115,14 @@ def find_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """One row of each component, with all its columns: that with the smallest id, even if it is repeated."""
-    leaders = _leaders(_members(fingerprint_documents(docs, settings), settings))
-    kept = docs.select(document_key(), as_row(docs)).join(leaders, "doc", "left_semi")
-    return kept.dropDuplicates(["doc"]).select("row.*")
+    fingerprints = checkpoint(fingerprint_documents(docs, settings))
+    leaders = _leaders(_members(fingerprints, settings)).select("doc", F.lit(True).alias("leads"))
+    counted = fingerprints.groupBy("doc").count().join(leaders, "doc", "left")
+    losing_rows = checkpoint(counted.where("leads IS NULL OR count > 1"))
+    unrepeated, repeated = without(docs, losing_rows), losing_rows.where("leads").select("doc", "leads")
+    if repeated.isEmpty():
+        return unrepeated
+    return unrepeated.union(with_findings(docs, repeated).where("leads").dropDuplicates(["doc"]).select("row.*"))
 
 
 def _tiles(distinct: DataFrame, settings: SimHash) -> DataFrame:
