@@ -23,7 +23,7 @@ from flaretag.functions import arrays
 from flaretag.functions.columns import uniform_draw
 from flaretag.llm.batches import flat_bytes, map_texts, text_pieces
 from flaretag.llm.corpus import document_key, texts_of, whole_text, without
-from flaretag.operators.partitioning import number_rows
+from flaretag.operators.partitioning import count_copies, number_rows, restore_copies
 from flaretag.session import checkpoint, run_together
 
 _WORD, _PUNCTUATION, _SPACE = range(3)
@@ -136,8 +136,19 @@ def resample_by_quality(
     ``labels`` has ``doc_id`` and ``quality``. Null ids and labels are ignored, and an id is good only if
     all its labels are 1. ``k`` defaults to the number of documents whose weight reaches the bar that
     ``Resampling`` describes, so the labels need not be an even sample of the corpus. Without any good
-    document to learn from, all weights are 1 and every text that has a token is kept.
+    document to learn from, all weights are 1 and every text that has a token is kept. Repeated rows are one
+    document: they count once towards ``k`` and get equal results.
     """
+    return restore_copies(_draw(docs, labels, k, settings)).drop("copy_no")
+
+
+def keep_quality(docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
+    """The rows that ``resample_by_quality`` keeps, with all their columns."""
+    return without(docs, _draw(docs, labels, None, settings).where(~F.col("keep")))
+
+
+def _draw(docs: DataFrame, labels: DataFrame, k: int | None, settings: Resampling) -> DataFrame:
+    """The result for each distinct document, with its number of ``copies``."""
     judged = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
     good_ids = judged.where(F.col("quality") == 1).select("doc_id")
     if good_ids.count() > settings.max_target_documents:
@@ -147,7 +158,7 @@ def resample_by_quality(
     texts = texts_of(docs)
     target = texts.join(F.broadcast(good_ids), "doc_id", "left_semi")
     models = _Models.fit(texts, target, settings.buckets)
-    weights = checkpoint(importance_weights(docs, models.log_ratios()))
+    weights = checkpoint(count_copies(importance_weights(docs, models.log_ratios())))
     if k is None:
         allowance = F.col("ngrams") * _shortfall_per_ngram(target, models, settings)
         is_likely = F.col("log_weight") + allowance >= math.log(settings.min_weight)
@@ -155,12 +166,6 @@ def resample_by_quality(
     return gumbel_top_k(weights, k, settings.seed)
 
 
-def keep_quality(docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
-    """The rows that ``resample_by_quality`` keeps, with all their columns. Repeated rows stay if one does."""
-    decided = resample_by_quality(docs, labels, settings=settings).groupBy("doc").agg(F.max("keep").alias("keep"))
-    return without(docs, decided.where(~F.col("keep")))
-
-
 @dataclass(frozen=True)
 class _Models:
     """Per bucket, its probability in the raw texts and its count in the target texts."""

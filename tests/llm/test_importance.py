@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from flaretag.llm import queries
@@ -21,6 +22,7 @@ from flaretag.llm.importance import (
 )
 from flaretag.session import small_table
 from tests.llm.support import documents, odd_rows, prose
+from tests.llm.test_sharding import split_mix
 from tests.support import assert_same_rows
 
 LABELS = "doc_id bigint, quality int"
@@ -66,6 +68,39 @@ def test_gumbel_top_k_draws_k_rows_in_proportion_to_their_weights(spark):
     assert sum(doc % 2 for doc in first) / 2000 == pytest.approx(0.75, abs=0.03)
 
 
+def plain_buckets(text, buckets):
+    marks, base = re.escape(string.punctuation.encode()), 0x9E3779B97F4A7C15
+    words = re.findall(rb"[%s]+|[^\s%s]+" % (marks, marks), (text or "").encode())
+    hashes = [split_mix(sum(byte * pow(base, at, 2**64) for at, byte in enumerate(word, 1)), 0) for word in words]
+    tokens = [1 if own == before else own for own, before in zip(hashes, [None, *hashes])]
+    pairs = [(first * base + second) % 2**64 for first, second in zip(tokens, tokens[1:])]
+    return [(ngram >> 32) * buckets >> 32 for ngram in tokens + pairs]
+
+
+def plain_noise(doc_id, text):
+    state = xxhash.xxh64_intdigest(bytes(4), 42)
+    for value in (doc_id, xxhash.xxh64_intdigest(text.encode(), 42)):
+        state = xxhash.xxh64_intdigest(value.to_bytes(8, "little"), state)
+    return -math.log(-math.log((state >> 11) / 2**53))
+
+
+def test_the_kept_set_equals_a_plain_draw_and_copies_fare_alike(spark):
+    distinct = [(no, prose(no, 30, 40 if no % 2 else 3000)) for no in range(40)]
+    rows, good, buckets = distinct + distinct[:20] + [(50, None)], distinct[1:20:2], 256
+    raw, target = (Counter(b for _, text in some for b in plain_buckets(text, buckets)) for some in (rows, good * 2))
+
+    def perturbed_weight(row):
+        in_raw = [(b, (raw[b] + 1) / (raw.total() + buckets)) for b in plain_buckets(row[1], buckets)]
+        ratios = ((target[b] + buckets * chance) / (target.total() + buckets) / chance for b, chance in in_raw)
+        return sum(map(math.log, ratios)) + plain_noise(*row)
+
+    order = [*sorted(distinct, key=perturbed_weight, reverse=True), (50, None)]
+    labels = small_table(spark, [(doc_id, 1) for doc_id, _ in good], LABELS)
+    drawn = resample_by_quality(documents(spark, rows), labels, 15, Resampling(buckets=buckets))
+    expected = [(row[0], order.index(row), order.index(row) < 15) for row in rows]
+    assert_same_rows(drawn.select("doc.doc_id", "draw_no", "keep"), expected)
+
+
 def test_held_out_labels_are_predicted(spark, sample_dir):
     labels = read_table(spark, sample_dir, "labels")
     drawn = resample_by_quality(read_table(spark, sample_dir, "documents"), labels.where("doc_id % 3 > 0"))
