@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from flaretag.functions import arrays
 from flaretag.llm.batches import cut_bytes, flat_bytes, rows_as_bytes, text_pieces
-from flaretag.llm.corpus import attach, texts_of, write_working_table
+from flaretag.llm.corpus import attach, count_repeats, texts_of, write_working_table
 from flaretag.llm.multikey_quicksort import multikey_quicksort
 from flaretag.llm.suffixes import Shape, Suffixes
-from flaretag.operators.partitioning import number_rows
+from flaretag.operators.partitioning import number_rows, restore_copies
 from flaretag.session import BROADCAST_BYTES, byte_limit, checkpoint
 
 _SAMPLES_PER_BUCKET = 64
@@ -37,7 +37,7 @@ _PIECE_BYTES = 4 << 20
 _PACKED = "bucket int, passages binary, origins binary"
 # A range without a ``window`` is a repeat. One with a window still has to be compared across buckets.
 _RANGES = "doc_id bigint, checksum bigint, start int, size int, window binary"
-_RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+_RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary, copies bigint"
 
 
 def remove_repeated_passages(
@@ -50,10 +50,12 @@ def remove_repeated_passages(
     which may begin or end inside a character. Texts shorter than a window, null and empty ones among
     them, stay whole. Rows with the same id take nothing from each other, and a row without an id neither
     loses bytes nor causes a loss. ``bucket_suffixes`` bounds a task's memory, and ``fan_out`` the number of
-    ranges over which a task that reads texts scatters them. Neither changes the result.
+    ranges over which a task that reads texts scatters them. Neither changes the result. A repeated row is
+    sorted and cut only once.
     """
-    shape, texts = Shape(window), texts_of(docs)
-    ordered = texts.where(F.col("doc_id").isNotNull())
+    distinct, has_repeats = count_repeats(texts_of(docs))
+    shape, texts = Shape(window), distinct.select("row.*", F.col("copies").cast("long"))
+    ordered = texts.where(F.col("doc_id").isNotNull()).drop("copies")
     splitters = docs.sparkSession.sparkContext.broadcast(_splitters(ordered, shape, bucket_suffixes))
     dealt = _deal_into_buckets(ordered, shape, splitters, fan_out)
     ranges = write_working_table(_compare_in_buckets(dealt, shape, splitters), "repeats")
@@ -72,7 +74,8 @@ def remove_repeated_passages(
     )
     marked = texts.withColumn("checksum", F.crc32("text")).join(repeats, ["doc_id", "checksum"], "left")
     build = arrays.batch_builder(_RESULT)
-    return marked.mapInArrow(lambda batches: map(build, map(_cut_out, text_pieces(batches, _PIECE_BYTES))), _RESULT)
+    cut = marked.mapInArrow(lambda batches: map(build, map(_cut_out, text_pieces(batches, _PIECE_BYTES))), _RESULT)
+    return restore_copies(cut).drop("copy_no") if has_repeats else cut.drop("copies")
 
 
 def _range_keys(suffixes: Suffixes, shape: Shape) -> np.ndarray:
@@ -243,6 +246,7 @@ def _cut_out(docs: pa.RecordBatch) -> arrays.Columns:
     runs = pa.StructArray.from_arrays([starts - bounds[owners], ends - bounds[owners]], ["start", "end"])
     return {
         "doc_id": docs["doc_id"],
+        "copies": docs["copies"],
         "n_bytes": np.diff(bounds),
         "removed": arrays.lists_of(runs, np.bincount(owners, minlength=len(docs))),
         "kept": cut_bytes(kept, bounds - np.append(0, np.cumsum(lost))),
