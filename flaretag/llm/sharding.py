@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flaretag.functions import arrays
-from flaretag.llm.corpus import as_row, shuffle_partitions
+from flaretag.llm.corpus import count_repeats, row_hash, shuffle_partitions
+from flaretag.operators.partitioning import restore_copies
 
 _VACANT = -1
+_STRIPES_PER_TASK = 8
 
 
 class Place(NamedTuple):
@@ -110,22 +112,26 @@ class ShardTree:
 def assign_shards(docs: DataFrame, tree: ShardTree) -> DataFrame:
     """Every row with its ``shard`` and its ``slot``, which counts from 0 without gaps within the shard.
 
-    Slots follow a hash of ``doc_id``, so a shard is read in a fixed random order. Rows that share an id,
-    or have none, take neighbouring slots. Columns that were called ``shard`` or ``slot`` are replaced.
-    No task sees a whole shard: stripes of the hash range are numbered apart and then offset.
+    Slots follow a hash of the whole row, so a shard is read in a random order that no layout of the input changes.
+    Repeated rows take neighbouring slots. Columns that were called ``shard`` or ``slot`` are replaced. No task
+    sees a whole shard, or all rows of a null or repeated id: stripes of the hash range are numbered apart and
+    then offset, with the copies of a row counted and not carried.
     """
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit("slot"), F.col("doc_id").cast("long")), 33)
-    stripe = F.shiftright(ticket * shuffle_partitions(docs), 31)
+    distinct, has_repeats = count_repeats(docs.drop("shard", "slot"))
+    ticket, copies = F.shiftrightunsigned(row_hash(distinct), 1), F.col("copies")
+    stripe = F.shiftright(F.shiftright(ticket, 32) * (_STRIPES_PER_TASK * shuffle_partitions(docs)), 31)
     # Declared as never null, so that the join below does not locate every id once more to filter it.
-    shard = F.coalesce(tree.shard_of(F.col("doc_id")), F.lit(_VACANT))
-    placed = docs.select(
-        as_row(docs.drop("shard", "slot")), shard.alias("shard"), stripe.alias("stripe"), ticket.alias("ticket")
-    )
-    through_stripe = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe"))
-    offsets = placed.groupBy("shard", "stripe").count().withColumn("offset", through_stripe - F.col("count"))
-    within_stripe = F.row_number().over(Window.partitionBy("shard", "stripe").orderBy("ticket", "row.doc_id"))
-    slot = F.col("offset") + within_stripe - 1
-    return placed.join(offsets, ["shard", "stripe"]).select("row.*", "shard", slot.alias("slot"))
+    shard = F.coalesce(tree.shard_of(F.col("row.doc_id")), F.lit(_VACANT))
+    placed = distinct.withColumns({"shard": shard, "stripe": stripe, "ticket": ticket})
+    through_stripe = F.sum("rows").over(Window.partitionBy("shard").orderBy("stripe"))
+    sizes = placed.groupBy("shard", "stripe").agg(F.sum(copies).alias("rows"))
+    offsets = sizes.withColumn("offset", through_stripe - F.col("rows"))
+    in_stripe = Window.partitionBy("shard", "stripe").orderBy("ticket", "row.doc_id")
+    slot = F.col("offset") + F.sum(copies).over(in_stripe.rowsBetween(Window.unboundedPreceding, 0)) - copies
+    numbered = placed.join(offsets, ["shard", "stripe"]).select("row", "shard", slot.alias("slot"), copies)
+    if has_repeats:
+        numbered = restore_copies(numbered).withColumn("slot", F.col("slot") + F.col("copy_no"))
+    return numbered.select("row.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, tree: ShardTree, folder: str) -> None:

@@ -2,11 +2,13 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from tests.support import physical_plan, tuples
+from tests.support import physical_plan, settings, tuples
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
@@ -66,6 +68,19 @@ def assert_native(rows):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(rows))
 
 
+def hot_id_rows(spark):
+    """Half of the rows have no id, and a third are copies of one row."""
+    doc_id, text = "CASE WHEN id % 6 < 2 THEN 1 WHEN id % 6 = 2 THEN id END", "IF(id % 6 < 2, 'copy', string(id))"
+    return spark.range(0, 36_000, 1, 8).selectExpr(f"{doc_id} AS doc_id", f"{text} AS text")
+
+
+def largest_task_share(spark, build):
+    """The greatest share of a result's rows that one task gives, with no task merged or split at run time."""
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = Counter(tuples(build().select(F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
+
+
 def embeddings(spark, rows, element=pa.float32()):
     """``(vec_id, embedding, label)`` rows, with further columns under the names that the operators use."""
     ids, vectors, labels = zip(*rows) if rows else ((), (), ())

@@ -1,12 +1,14 @@
+import math
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from flaretag.llm import queries
 from flaretag.llm.sharding import Place, ShardTree, assign_shards, write_shards
-from tests.llm.support import documents, odd_rows, stored_rows
+from tests.llm.support import documents, hot_id_rows, largest_task_share, odd_rows, stored_rows
 from tests.support import assert_same_rows, settings
 
 KEYS = np.random.default_rng(5).integers(-(2**63), 2**63, 40_000)
@@ -19,6 +21,42 @@ def assert_gapless(placed):
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def split_mix(seed, step):
+    bits = (seed + (step + 1) * 0x9E3779B97F4A7C15) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits = (bits ^ bits >> shift) * factor % 2**64
+    return bits ^ bits >> 31
+
+
+def plain_descent(places, key):
+    def wait(path, ticket):
+        draw = split_mix(ticket ^ xxhash.xxh64_intdigest(repr(path).encode()), 0)
+        return -math.log(((draw >> 11) + 1) / 2**53) / sum(one.weight for one in places if one[: len(path)] == path)
+
+    turns = {one[:1]: (wait(one[:1], split_mix(key, 0)), 0) for one in places}
+    while True:
+        region = path = min(turns, key=turns.get)
+        clock, visits = turns[region]
+        while len(path) < 3:
+            children = {one[: len(path) + 1] for one in places if one[: len(path)] == path}
+            path = min(children, key=lambda child: wait(child, split_mix(key, visits)))
+        if next(one.is_open for one in places if one[:3] == path):
+            return path[2]
+        turns[region] = clock + wait(region, split_mix(key, visits + 1)), visits + 1
+
+
+def test_keys_go_where_a_plain_descent_of_the_tree_takes_them():
+    places = [Place(f"region {no // 6}", no // 2, no, 1 + no % 3, is_open=no % 4 > 0) for no in range(16)]
+    expected = [plain_descent(places, key % 2**64) for key in KEYS[:2000].tolist()]
+    assert ShardTree(places).locate(KEYS[:2000]).tolist() == expected
+
+
+def test_no_task_gets_twice_its_share_of_null_ids_and_copies(spark):
+    placed = assign_shards(hot_id_rows(spark), ShardTree.regular(40))
+    assert largest_task_share(spark, lambda: placed.where("slot >= 0")) < 2 / 8
+    assert_gapless(placed)
+
+
 def test_one_more_shard_takes_its_share_and_moves_nothing_else():
     before = ShardTree.regular(1).locate(KEYS)
     for shards in range(2, 51):
@@ -58,7 +96,7 @@ def test_slots_are_gapless_and_independent_of_the_layout(spark, tmp_path):
     assert_same_rows(written.drop("shard", "slot"), docs.drop("shard"))
     with settings(spark, {"spark.sql.shuffle.partitions": 3}):
         again = assign_shards(documents(spark, rows[::-1], partitions=1), tree)
-        assert_same_rows(*(placed.select("doc_id", "shard", "slot") for placed in (again, written)))
+        assert_same_rows(*(placed.select("doc_id", "text", "shard", "slot") for placed in (again, written)))
     assert assign_shards(documents(spark, []), tree).count() == 0
 
 
