@@ -32,13 +32,6 @@ _IP = r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"
 _CARD = r"[0-9](?:[ -]?[0-9])++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
-# What could be an identifier: groups of digits, or a joined-up word that holds a digit, "@" or "_".
-_DIGIT_GROUPS = r"\(?[0-9](?:[ ().-]{0,2}[0-9]){5,40}+(?!\w)"
-_MIXED_WORD = r"(?=[A-Za-z.+-]{0,64}+[0-9@_])@?\w++(?:[.:@+-]\w++)*+"
-_CANDIDATE = rf"(?<!\w)(?:{_DIGIT_GROUPS}|{_MIXED_WORD})"
-_CANDIDATE_CHARS = (6, 128)
-_CONTEXT_CHARS = 48
-
 KINDS = ("email", "ip", "card", "phone")
 
 
@@ -51,12 +44,27 @@ class Bootstrap:
     defaults, it takes at least five strings of one kind to trust a pattern.
 
     The search goes on until a turn adds no string. If ``iterations`` is given and ends it sooner, it warns.
+
+    Seeds may be of any length. Another string can be discovered if it has ``min_chars`` to ``max_chars`` characters
+    and is either groups of ``min_digits`` or more digits, or a joined-up word that holds a digit, "@" or "_".
+    Its patterns are made of the words within ``context_chars`` characters on either side.
     """
 
     iterations: int | None = None
     min_confidence: float = 0.65
     unknown_weight: float = 0.25
     prior: float = 2.0
+    min_chars: int = 6
+    max_chars: int = 128
+    min_digits: int = 6
+    context_chars: int = 48
+
+    @property
+    def candidate_pattern(self) -> str:
+        """What could be an identifier, before its length is checked."""
+        digit_groups = rf"\(?[0-9](?:[ ().-]{{0,2}}[0-9]){{{self.min_digits - 1},{self.max_chars}}}+(?!\w)"
+        mixed_word = rf"(?=[A-Za-z.+-]{{0,{self.max_chars}}}+[0-9@_])@?\w++(?:[.:@+-]\w++)*+"
+        return rf"(?<!\w)(?:{digit_groups}|{mixed_word})"
 
 
 class PersonalData(NamedTuple):
@@ -86,7 +94,7 @@ def redact_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap(), mar
 
     No row goes or multiplies, no other column changes, and a null text stays null.
     """
-    findings = checkpoint(_find(docs, settings)[0].where(F.size("spans") > 0).distinct())
+    findings = _find(docs, settings)[0].where(F.size("spans") > 0).distinct()
     redacted = F.col("row").withField("text", spans.mask(F.col("row.text"), F.col("spans"), marker))
     return with_findings(docs, findings).select(redacted.alias("row")).select("row.*")
 
@@ -95,7 +103,7 @@ def _find(docs: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
     """``(doc, spans)`` for every row, and the trusted patterns."""
     if settings.iterations is not None and settings.iterations < 1:
         raise ValueError("bootstrapping needs at least one iteration")
-    scanned = checkpoint(texts_of(docs).select(document_key(), _mentions(F.col("text")).alias("mentions")))
+    scanned = checkpoint(texts_of(docs).select(document_key(), _mentions(F.col("text"), settings).alias("mentions")))
     mentions = scanned.select("doc", F.inline("mentions"))
     known, patterns = _bootstrap(mentions, settings)
 
@@ -141,7 +149,7 @@ def _found(text: Column, pattern: str, kind: str | None, is_valid: Callable[[Col
     return F.transform(valid, lambda match: match.withField("kind", F.lit(kind).cast("string")))
 
 
-def _mentions(text: Column) -> Column:
+def _mentions(text: Column, settings: Bootstrap) -> Column:
     """``(start, end, kind, instance, patterns)`` of the seeds, and without a kind of all other candidates."""
     seeds = F.concat(
         _found(F.when(text.contains("@"), text).otherwise(""), _EMAIL, "email", lambda _: F.lit(True)),
@@ -149,12 +157,13 @@ def _mentions(text: Column) -> Column:
         _found(text, _CARD, "card", _is_card),
         _found(text, _PHONE, "phone", _is_phone),
     )
-    candidates = _found(text, _CANDIDATE, None, lambda value: F.length(value).between(*_CANDIDATE_CHARS))
+    lengths = settings.min_chars, settings.max_chars
+    candidates = _found(text, settings.candidate_pattern, None, lambda value: F.length(value).between(*lengths))
     both = evaluate_once(seeds, lambda taken: F.concat(taken, spans.clear_of(candidates, taken)))
 
     def in_context(match: Column, excerpt: Callable[[Column, Column], Column]) -> Column:
-        before = excerpt(F.greatest(match["start"] - _CONTEXT_CHARS, F.lit(0)), match["start"])
-        after = excerpt(match["end"], match["end"] + _CONTEXT_CHARS)
+        before = excerpt(F.greatest(match["start"] - settings.context_chars, F.lit(0)), match["start"])
+        after = excerpt(match["end"], match["end"] + settings.context_chars)
         place = (match[name].alias(name) for name in ("start", "end", "kind"))
         instance = digest(F.lower(match["value"]))
         return F.struct(*place, instance.alias("instance"), _patterns(before, after).alias("patterns"))
