@@ -36,11 +36,15 @@ class Packing:
 
     ``end_id`` follows every document and also fills the rest of a sequence. It is the greatest id, so it
     decides between 16 and 32 bits per id. About ``matrix_tokens`` tokens are packed together.
+
+    By default each task packs the documents that it reads. With ``groups``, these are first shuffled into that
+    many groups by a hash of id and content, so that neither input files nor cluster affect the sequences.
     """
 
     end_id: int
     sequence_length: int = 2048
     matrix_tokens: int = 4_000_000
+    groups: int | None = None
 
     def __post_init__(self):
         if self.end_id < 0 or self.sequence_length < 1:
@@ -109,16 +113,16 @@ def pack_sequences(encoded: DataFrame, settings: Packing) -> DataFrame:
     ``position_ids`` restart at 0 with each segment and are 0 in the padding. ``segments`` says which
     piece of which document each segment is; ``doc_no`` tells a matrix's documents apart, also those with
     a null or repeated id. Null or empty ids leave just the end mark. Ids outside 0 to ``end_id`` are an
-    error. Which documents share a sequence depends on how the input is partitioned.
+    error. Without ``settings.groups``, which documents share a sequence depends on how the input is partitioned.
     """
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(_packer(settings), SEQUENCES)
+    return _regroup(rows, settings).mapInArrow(_packer(settings), SEQUENCES)
 
 
 def pack_texts(docs: DataFrame, vocabulary: BytePairs, settings: Packing) -> DataFrame:
     """``pack_sequences`` of the encoded texts. One task does both, so the ids are never turned into rows."""
-    pack = _packer(settings)
-    return texts_of(docs).mapInArrow(lambda batches: pack(vocabulary.encode_batches(batches)), SEQUENCES)
+    texts, pack = _regroup(texts_of(docs), settings), _packer(settings)
+    return texts.mapInArrow(lambda batches: pack(vocabulary.encode_batches(batches)), SEQUENCES)
 
 
 def write_sequences(sequences: DataFrame, folder: str) -> DataFrame:
@@ -148,6 +152,13 @@ def unpack_sequences(sequences: DataFrame, settings: Packing) -> DataFrame:
     return arrays.map_batches(documents.select("doc_id", "pieces"), join_pieces, "doc_id bigint, ids array<int>")
 
 
+def _regroup(rows: DataFrame, settings: Packing) -> DataFrame:
+    if settings.groups is None:
+        return rows
+    ticket = F.xxhash64(*rows.columns)
+    return rows.repartition(settings.groups, ticket).sortWithinPartitions(ticket, "doc_id")
+
+
 def _packer(settings: Packing) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     build = arrays.batch_builder(SEQUENCES)
 
