@@ -2,7 +2,11 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables ``labels``
 and ``benchmark``. All stages but the last return the columns that they were given, extra ones included,
-and an empty table passes through all of them.
+and an empty table passes through all of them. Every stage reads texts whole, however long they are. Repeated rows
+all fare alike, except that deduplication keeps just one of them.
+
+Only secrets are masked. Personal data is encoded as it stands, unless ``flaretag.llm.personal_data`` has been
+applied to the documents first.
 """
 
 from __future__ import annotations
