@@ -1,9 +1,9 @@
 """Document fingerprints as Merkle trees, in built-in Spark functions.
 
-The leaves are the paragraphs, that is the text between line feeds. Sections group them, and the root
-hashes the sections. A section ends after a blank paragraph, or after one whose hash says so, which lets
-sections line up again behind an insertion. Equal roots mean equal texts. Where roots differ, only the
-sections without a counterpart are opened to find the paragraphs that were edited.
+The root hashes sections, a section its paragraphs (the text between line feeds), and a paragraph its passages,
+which are about a sentence long. A section ends after a blank paragraph, or after one whose hash says so. Passages
+end where the text says so too, which lets both line up again behind an insertion. Equal roots mean equal texts.
+Where roots differ, only the branches without a counterpart are opened, down to the passages that were edited.
 """
 
 from __future__ import annotations
@@ -20,57 +20,78 @@ from flaretag.llm.corpus import texts_of
 # One paragraph in four has a hash, in hexadecimal, that sorts before this.
 _ENDS_SECTION_BELOW = "4"
 
+# Past its first 32 characters, a passage ends with the next sentence. Without one in reach it ends after the next
+# short word, and without that after 256 characters.
+_PASSAGE = r"(?s).{32,255}?(?:[.!?] |[。！？\n])|.{32,255}? [^ ]{1,3} |.{1,256}"
+
+
+def passages_of(paragraph: Column) -> Column:
+    """The texts of a paragraph's leaves. Joined, they are the paragraph and a line feed."""
+    return F.regexp_extract_all(F.concat(paragraph, F.lit("\n")), F.lit(_PASSAGE), 0)
+
 
 def merkle_tree(text: Column) -> Column:
-    """``(root, chars, sections)``. A section is ``(hash, paragraphs)``, a paragraph ``(hash, number, chars)``.
+    """``(root, chars, sections)``, with SHA-256 hashes in hexadecimal.
 
-    Hashes are SHA-256 in hexadecimal. Paragraphs are numbered from 0, and ``chars`` counts a line feed
-    after each, the last too. A null or empty text is one empty paragraph.
+    A section is ``(hash, paragraphs)``, a paragraph ``(hash, number, passages)`` and a passage
+    ``(hash, paragraph, number, chars)``. Numbers count from 0, those of passages within their paragraph. ``chars``
+    counts a line feed after each paragraph, the last too. A null or empty text is one empty paragraph.
     """
     whole = F.coalesce(text, F.lit(""))
 
-    def leaf(paragraph: Column, number: Column) -> Column:
-        chars = F.length(paragraph) + 1
-        return F.struct(_hash("paragraph", paragraph).alias("hash"), number.alias("number"), chars.alias("chars"))
+    def paragraph(content: Column, number: Column) -> Column:
+        def leaf(passage: Column, at: Column) -> Column:
+            place = number.alias("paragraph"), at.alias("number")
+            return F.struct(_hash("passage", passage).alias("hash"), *place, F.length(passage).alias("chars"))
+
+        def branch(leaves: Column) -> Column:
+            hashed = _hash_nodes("paragraph", leaves)
+            return F.struct(hashed.alias("hash"), number.alias("number"), leaves.alias("passages"))
 
-    def ends_section(paragraph: Column, _: Column) -> Column:
-        blanks = (_hash("paragraph", F.lit(blank)) for blank in ("", "\r"))
-        return (paragraph["hash"] < _ENDS_SECTION_BELOW) | paragraph["hash"].isin(*blanks)
+        return evaluate_once(F.transform(passages_of(content), leaf), branch)
+
+    def ends_section(node: Column, _: Column) -> Column:
+        blanks = (_hash("paragraph", _hash("passage", F.lit(blank))) for blank in ("\n", "\r\n"))
+        return (node["hash"] < _ENDS_SECTION_BELOW) | node["hash"].isin(*blanks)
 
     def section(paragraphs: Column) -> Column:
-        joined = F.array_join(paragraphs["hash"], "")
-        return F.struct(_hash("section", joined).alias("hash"), paragraphs.alias("paragraphs"))
+        return F.struct(_hash_nodes("section", paragraphs).alias("hash"), paragraphs.alias("paragraphs"))
 
     def tree(sections: Column) -> Column:
-        root = _hash("document", F.array_join(sections["hash"], ""))
+        root = _hash_nodes("document", sections)
         return F.struct(root.alias("root"), (F.length(whole) + 1).alias("chars"), sections.alias("sections"))
 
-    return evaluate_once(F.transform(_runs(F.transform(F.split(whole, "\n"), leaf), ends_section), section), tree)
+    return evaluate_once(F.transform(_runs(F.transform(F.split(whole, "\n"), paragraph), ends_section), section), tree)
 
 
 def compare_trees(old: Column, new: Column) -> Column:
-    """``(is_equal, removed, added, likeness)`` for two columns that hold trees.
+    """``(is_equal, removed, added, removed_passages, added_passages, likeness)`` for two columns that hold trees.
 
-    ``removed`` numbers the paragraphs of ``old`` that ``new`` lacks, and ``added`` the reverse. Of
-    repeated paragraphs in differing sections, the later ones are the surplus. ``likeness`` is the
-    characters in shared paragraphs over those in either text. A paragraph that only moved is shared, so
-    only ``is_equal`` shows a change of order.
+    ``removed`` numbers the paragraphs of ``old`` that ``new`` lacks, and ``removed_passages`` holds those of their
+    passages that it lacks too; ``added`` and ``added_passages`` are the reverse. Of repeated nodes in differing
+    branches, the later ones are the surplus. ``likeness`` is the characters in shared passages over those in either
+    text. What only moved is shared, so only ``is_equal`` shows every change of order.
     """
 
-    def report(edits: Column) -> Column:
-        lost, gained = (F.aggregate(edits[side]["chars"], F.lit(0).cast("long"), operator.add) for side in (0, 1))
+    def opened(branches: Column, children: str) -> Column:
+        return _differences(F.transform(branches, lambda side: F.flatten(side[children])))
+
+    def report(paragraphs: Column, passages: Column) -> Column:
+        lost, gained = (F.aggregate(passages[side]["chars"], F.lit(0).cast("long"), operator.add) for side in (0, 1))
         return F.struct(
             (old["root"] == new["root"]).alias("is_equal"),
-            edits[0]["number"].alias("removed"),
-            edits[1]["number"].alias("added"),
+            paragraphs[0]["number"].alias("removed"),
+            paragraphs[1]["number"].alias("added"),
+            passages[0].alias("removed_passages"),
+            passages[1].alias("added_passages"),
             ((old["chars"] - lost) / (old["chars"] + gained)).alias("likeness"),
         )
 
-    def open_sections(sections: Column) -> Column:
-        return _differences(F.transform(sections, lambda side: F.flatten(side["paragraphs"])))
+    def descend(paragraphs: Column) -> Column:
+        return evaluate_once(opened(paragraphs, "passages"), lambda passages: report(paragraphs, passages))
 
-    edits = open_sections(_differences(F.array(old["sections"], new["sections"])))
-    return evaluate_once(F.when(old["root"] != new["root"], edits).otherwise(F.array(F.array(), F.array())), report)
+    edits = opened(_differences(F.array(old["sections"], new["sections"])), "paragraphs")
+    return evaluate_once(F.when(old["root"] != new["root"], edits).otherwise(F.array(F.array(), F.array())), descend)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -95,6 +116,10 @@ def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
+def _hash_nodes(level: str, children: Column) -> Column:
+    return _hash(level, F.array_join(children["hash"], ""))
+
+
 def _runs(nodes: Column, ends_run: Callable[[Column, Column], Column]) -> Column:
     """An array cut into arrays, after each node for which ``ends_run(node, next_node)`` holds."""
 

@@ -3,28 +3,46 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from flaretag.llm.merkle import fingerprint_documents, locate_edits
+from flaretag.llm.merkle import fingerprint_documents, locate_edits, passages_of
 from tests.llm.support import assert_native, documents, odd_rows
 from tests.support import assert_same_rows
 
 
+def cut_into_passages(paragraph):
+    text, start = paragraph + "\n", 0
+    while start < len(text):
+        reach = range(start + 32, min(start + 256, len(text)))
+        marks = (". ", "! ", "? ", "。", "！", "？", "\n")
+        sentence_ends = (at + len(mark) for at in reach for mark in marks if text.startswith(mark, at))
+        spaces = ((at, text.find(" ", at + 1, at + 5)) for at in reach if text[at] == " ")
+        short_word_ends = (following + 1 for at, following in spaces if following > at + 1)
+        end = next(sentence_ends, None) or next(short_word_ends, start + 256)
+        yield text[start:end]
+        start = end
+
+
+def passages_in(text):
+    return [passage for paragraph in (text or "").split("\n") for passage in cut_into_passages(paragraph)]
+
+
 def root_of(text):
     def hashed(level, content):
         return hashlib.sha256(f"{level}:{content}".encode()).hexdigest()
 
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        leaf = hashed("paragraph", paragraph)
-        sections[-1] += leaf
-        if leaf[0] in "0123" or paragraph in ("", "\r"):
+        node = hashed("paragraph", "".join(hashed("passage", passage) for passage in cut_into_passages(paragraph)))
+        sections[-1] += node
+        if node[0] in "0123" or paragraph in ("", "\r"):
             sections.append("")
-    return hashed("document", "".join(hashed("section", leaves) for leaves in sections if leaves))
+    return hashed("document", "".join(hashed("section", nodes) for nodes in sections if nodes))
 
 
 def likeness_of(old, new):
-    before, after = (Counter((text or "").split("\n")) for text in (old, new))
-    shared, either = (sum(len(line) + 1 for line in lines.elements()) for lines in (before & after, before | after))
+    before, after = (Counter(passages_in(text)) for text in (old, new))
+    shared, either = (sum(map(len, bag.elements())) for bag in (before & after, before | after))
     return shared / either
 
 
@@ -49,8 +67,29 @@ def test_differing_branches_locate_edits_in_a_long_text(spark):
     assert found == [(False, [500, 19_999], [10, 501]), (True, [], []), (False, [], []), (True, [], [])]
 
 
-def test_likeness_equals_the_overlap_of_paragraph_bags(spark):
+def test_passages_equal_a_plain_scan_and_lose_no_character(spark):
+    draw, pieces = random.Random(2), ["a", " ", "word ", "😀", "\r", "\u2028", "x" * 90, ". ", "。", "?"]
+    texts = ["".join(draw.choices(pieces[: draw.randint(1, 10)], k=draw.randint(0, 300))) for _ in range(200)]
+    found = documents(spark, list(enumerate(texts))).orderBy("doc_id").select(passages_of(F.col("text"))).collect()
+    assert [row[0] for row in found] == [passages_in(text) for text in texts]
+    assert ["".join(row[0]) for row in found] == [text + "\n" for text in texts]
+
+
+def test_an_insertion_is_located_within_one_long_line(spark):
+    draw = random.Random(3)
+    sentences = "".join(f"This is sentence number {no} of a very long line. " for no in range(5000))
+    unpunctuated = " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 9))) for _ in range(20_000))
+    pairs = [(f"title\n{line}", f"title\n{line[:9000]}NEW{line[9000:]}") for line in (sentences, unpunctuated)]
+    for (_, new), row in zip(pairs, edits_between(spark, pairs), strict=True):
+        passages = list(cut_into_passages(new.split("\n")[1]))
+        assert row.removed == row.added == [1] and {leaf.paragraph for leaf in row.added_passages} == {1}
+        assert "NEW" in "".join(passages[leaf.number] for leaf in row.added_passages)
+        assert len(row.added_passages) <= 5 and 0.99 < row.likeness < 1
+
+
+def test_likeness_equals_the_overlap_of_passage_bags(spark):
     draw, lines = random.Random(4), ["", "a", "bb", "ccc", "😀", "long line", "x", "y"]
+    lines += ["A first sentence that two lines share. " + ending for ending in ("One end.", "Another end.")]
     pairs = [tuple("\n".join(draw.choices(lines, k=draw.randint(0, 14))) for _ in range(2)) for _ in range(200)]
     for (old, new), row in zip(pairs, edits_between(spark, pairs), strict=True):
         assert row.likeness == pytest.approx(likeness_of(old, new))
