@@ -119,9 +119,10 @@ def _splitters(texts: DataFrame, shape: Shape, bucket_suffixes: int) -> list[byt
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
-        for suffixes in _in_bulk(_suffixes_of(batches, shape)):
-            drawn = suffixes.take(np.flatnonzero(random.random(len(suffixes.origins)) < rate))
-            yield pa.record_batch({"key": rows_as_bytes(_range_keys(drawn, shape))})
+        for docs in text_pieces(batches, _PIECE_BYTES):
+            size = len(flat_bytes(docs["text"])[0])
+            for drawn in shape.suffixes_at(docs, random.choice(size, random.binomial(size, rate), replace=False)):
+                yield pa.record_batch({"key": rows_as_bytes(_range_keys(drawn, shape))})
 
     ranked, drawn = number_rows(checkpoint(texts.mapInArrow(sample, "key binary")).orderBy("key"), "place")
     most = max(byte_limit(spark, BROADCAST_BYTES) // (2 * shape.window), 1024)

@@ -18,7 +18,8 @@ import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from flaretag.llm.batches import flat_bytes
+from flaretag.functions import arrays
+from flaretag.llm.batches import cut_bytes, flat_bytes
 
 _WINDOWS_PER_SLICE = 1 << 15
 _PLACE_BITS = np.uint64((1 << 20) - 1)
@@ -96,6 +97,26 @@ class Shape:
             around = sliding_window_view(np.pad(piece, self.reach), self.reach + self.window)[anchors]
             yield Suffixes(around * self._is_inside(origins), origins)
 
+    def suffixes_at(self, docs: pa.RecordBatch, places: np.ndarray) -> Iterator[Suffixes]:
+        """Those of ``suffixes`` whose passages begin at ``places`` of the joined texts, without their checksums.
+
+        Only the bytes around each place are read: the window before it, and as many as a passage can have.
+        """
+        data, bounds = flat_bytes(docs["text"])
+        owners = np.searchsorted(bounds, places, "right") - 1
+        starts = np.maximum(places - 1, bounds[owners])
+        sizes = np.minimum(places + self.reach + self.window, bounds[owners + 1]) - starts
+        # All excerpts of a batch lie in one slice, whose end would otherwise cut a passage in two.
+        step = _WINDOWS_PER_SLICE // (self.reach + self.window + 1)
+        texts = cut_bytes(data[starts.repeat(sizes) + arrays.places(sizes)], np.append(0, np.cumsum(sizes)))
+        for excerpts in arrays.slices([pa.record_batch({"doc_id": np.arange(len(places)), "text": texts})], step):
+            for found in self.suffixes(excerpts):
+                drawn = found.take(np.flatnonzero(found.origins["start"] == (places - starts)[found.origins["doc_id"]]))
+                place_nos = drawn.origins["doc_id"].astype(np.int64)
+                drawn.origins["doc_id"] = docs["doc_id"].to_numpy()[owners[place_nos]]
+                drawn.origins["start"], drawn.origins["checksum"] = places[place_nos] - bounds[owners[place_nos]], 0
+                yield drawn
+
     def pack(self, suffixes: Suffixes) -> tuple[bytes, bytes]:
         """The passages without their zeros, and the origins byte by byte, both compressed."""
         planes = suffixes.origins.view(np.uint8).reshape(-1, _ORIGIN.itemsize)
