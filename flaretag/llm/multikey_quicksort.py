@@ -45,6 +45,20 @@ def multikey_quicksort(*blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, is_new
 
 
+class Prefixes:
+    """Rows of bytes, sorted once. The prefixes that neighbours share then tell which rows begin alike."""
+
+    def __init__(self, rows: np.ndarray):
+        order, _ = multikey_quicksort(rows)
+        differs = rows[order] != rows[np.roll(order, 1)]
+        self._shared = np.where(differs.any(axis=1), differs.argmax(axis=1), rows.shape[1])
+        self._places = np.argsort(order)
+
+    def classes(self, length: int) -> np.ndarray:
+        """For each row a number, at most that of the rows, which is equal where the first ``length`` bytes are."""
+        return np.cumsum(self._shared < length)[self._places]
+
+
 def _as_words(blocks: tuple[np.ndarray, ...]) -> np.ndarray:
     """Unsigned 64-bit numbers that compare as the bytes do."""
     padding = np.zeros((len(blocks[0]), -sum(block.shape[1] for block in blocks) % 8), np.uint8)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from flaretag.functions import arrays
 from flaretag.llm.batches import cut_bytes, flat_bytes, rows_as_bytes, text_pieces
 from flaretag.llm.corpus import attach, count_repeats, texts_of, write_working_table
-from flaretag.llm.multikey_quicksort import multikey_quicksort
+from flaretag.llm.multikey_quicksort import Prefixes, multikey_quicksort
 from flaretag.llm.suffixes import Shape, Suffixes
 from flaretag.operators.partitioning import number_rows, restore_copies
 from flaretag.session import BROADCAST_BYTES, byte_limit, checkpoint
@@ -195,17 +195,19 @@ def _may_overlap(passages: np.ndarray, distinct: np.ndarray, leads: np.ndarray,
 
 
 def _compare_windows(suffixes: Suffixes, at_boundary: np.ndarray, shape: Shape) -> Iterator[arrays.Columns]:
-    """Compare window by window. Equal windows begin equally far before their anchors."""
+    """Compare window by window. Equal windows begin equally far before their anchors and agree on both sides."""
     passages, origins = suffixes
+    backwards, forwards = Prefixes(passages[:, shape.reach :: -1]), Prefixes(passages[:, shape.reach :])
     for first in range(shape.reach + 1):
+        keys = backwards.classes(shape.reach - first + 1) * (len(origins) + 1) + forwards.classes(first + shape.lead)
         rows = np.flatnonzero((origins["first"] <= first) & (first + shape.window <= origins["stop"]))
-        windows = passages[rows, first : first + shape.window]
-        order, is_new = multikey_quicksort(windows)
-        found = origins[rows[order]]
-        starts, is_later = found["start"] + (first - found["first"]), _is_later(found["doc_id"], is_new)
-        is_open = ~is_later & at_boundary[rows[order]]
-        yield _ranges(found[is_later], starts[is_later], shape.window)
-        yield _ranges(found[is_open], starts[is_open], shape.window, windows[order[is_open]])
+        rows = rows[np.argsort(keys[rows])]
+        is_later = _is_later(origins["doc_id"][rows], np.diff(keys[rows], prepend=-1) != 0)
+        starts = origins["start"] + (first - origins["first"])
+        later, still_open = rows[is_later], rows[~is_later & at_boundary[rows]]
+        windows = passages[still_open, first : first + shape.window]
+        yield _ranges(origins[later], starts[later], shape.window)
+        yield _ranges(origins[still_open], starts[still_open], shape.window, windows)
 
 
 def _has_equal(is_new: np.ndarray) -> np.ndarray:
