@@ -106,7 +106,15 @@ class KeyedTable:
         are too, and the key's stored rows are fetched for them if they are few. Null matches nothing.
         """
         how, key = "left" if keep_unmatched else "inner", named(self.key)
-        dominant = set() if is_small(others) else hot_keys(others, self.key, self.buckets) - {None}
+        dominant = set() if is_small(others) else hot_keys(others, self.key, self.buckets)
+        if None not in dominant:
+            return self._join(others, dominant, how)
+        keyless = others.where(key.isNull() & F.lit(keep_unmatched))
+        joined = self._join(others.where(key.isNotNull()), dominant - {None}, how)
+        return joined.unionByName(keyless, allowMissingColumns=True)
+
+    def _join(self, others: DataFrame, dominant: set[int], how: str) -> DataFrame:
+        key = named(self.key)
         if not dominant or not fits_broadcast(few := self.fetch(*dominant)):
             return self._join_in_place(others, how)
         rest = self._join_in_place(others.where(key.isNull() | ~key.isin(dominant)), how)
