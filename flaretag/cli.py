@@ -9,20 +9,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from typing import Any
 
+from pyspark.ml import Pipeline
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from flaretag.functions.labels import names_of_ones
+from flaretag.models.chains import named_grid
 from flaretag.models.kinds import KINDS, load_classifier
-from flaretag.operators.splits import SEED, TEST_SHARE
+from flaretag.models.tuning import Experiment
+from flaretag.operators.splits import FOLDS, SEED, TEST_SHARE
 from flaretag.operators.tokens import TextCleaner
+from flaretag.plans.chains import search_chain
 from flaretag.plans.cleaning import TABLE_NAME, CleaningOptions, clean_files, read_cleaned
 from flaretag.plans.files_to_report import files_to_report
 from flaretag.plans.ingestion import load_export
 from flaretag.plans.lookups import look_up, store_by_id
 from flaretag.plans.report import write_overview
 from flaretag.plans.scoring import classify_requests, show_labels
-from flaretag.plans.training import train_classifier
+from flaretag.plans.training import read_examples, train_classifier
 from flaretag.session import build_session
 from flaretag.sources.store import ROWS, Store, check_table_name
 from flaretag.sources.tables import SCHEMAS
@@ -87,6 +91,15 @@ def train(spark: SparkSession, given: argparse.Namespace) -> None:
     result.scores.orderBy("label").show(_ROWS_SHOWN, truncate=False)
 
 
+def search(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Tune a saved, unfitted Pipeline on a stored table, or with "-" on the catalog's, and save the whole search."""
+    chain = Pipeline.load(given.chain)
+    grid = named_grid(chain, given.grid)
+    examples = read_examples(spark, _location(given.table), given.table_name, given.labels)
+    experiment = Experiment.prepare(examples, given.test_share, given.seed, given.folds)
+    search_chain(experiment, chain, grid, given.model).orderBy("candidate_no", "part").show(_ROWS_SHOWN, truncate=False)
+
+
 def report(spark: SparkSession, given: argparse.Namespace) -> None:
     """Store the overview of a table, or with "-" of the catalog's table, and of the scores saved beside a model."""
     overview = write_overview(spark, _location(given.table), given.model, given.output, table_name=given.table_name)
@@ -155,15 +168,19 @@ def _parser() -> argparse.ArgumentParser:
     indexing = command(index, "table", "indexed")
     command(lookup, "indexed").add_argument("id", type=int)
     training = command(train, "table", "model")
-    training.add_argument("--labels", nargs="+", help="learn only these labels, in this order")
     training.add_argument("--settings", type=json.loads, default={}, help='as JSON, such as {"trees": 20}')
     training.add_argument("--clean-text", action="store_true", help="replace web addresses and drop stop words")
     training.add_argument("--stem", action="store_true", help="clean the text and stem it")
     training.add_argument("--lexicon", help="clean the text and lemmatize it with this Parquet table")
     training.add_argument("--stop-words", help="clean the text with this Parquet table, not the English list")
     training.add_argument("--no-search", action="store_true", help="use the default settings")
-    training.add_argument("--test-share", type=float, default=TEST_SHARE)
-    training.add_argument("--seed", type=int, default=SEED)
+    searching = command(search, "table", "chain", "model")
+    searching.add_argument("--grid", type=json.loads, default={}, help='such as {"TextCleaning.stem": [false, true]}')
+    searching.add_argument("--folds", type=int, default=FOLDS)
+    for own in (training, searching):
+        own.add_argument("--labels", nargs="+", help="learn only these labels, in this order")
+        own.add_argument("--test-share", type=float, default=TEST_SHARE)
+        own.add_argument("--seed", type=int, default=SEED)
     reporting = command(report, "table", "model", "output")
     command(classify, "model", "requests", "output")
     command(ask, "model", "text")
@@ -173,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     showing = command(show, "location")
     showing.add_argument("--table-name", type=check_table_name, default=ROWS)
     showing.add_argument("--rows", type=int, default=20)
-    for own in (cleaning, indexing, training, reporting):
+    for own in (cleaning, indexing, training, searching, reporting):
         own.add_argument("--table-name", type=check_table_name, default=TABLE_NAME)
     for own in (training, all_stages):
         own.add_argument("--kind", choices=sorted(KINDS), default="forest")

@@ -46,6 +46,14 @@ class TrainingResult:
     unknown_labels: Sequence[str]
 
 
+def read_examples(spark: SparkSession, location: str | None, table_name: str, labels: Sequence[str] | None) -> Labelled:
+    """The validly labelled rows of a stored table, with these ``labels`` in their given order, or else with all."""
+    valid = read_cleaned(spark, location, table_name).where(F.forall("label_values", lambda value: value.between(0, 1)))
+    if unknown := [label for label in labels or () if label not in valid.labels]:
+        log.warning("left out, as they are no labels of %s: %s", table_name, unknown)
+    return valid if labels is None else valid.only(labels)
+
+
 def train_classifier(
     spark: SparkSession,
     table_location: str | None,
@@ -72,12 +80,7 @@ def train_classifier(
     classifier = classifier_of_kind(kind)
     settings = settings or classifier.default().settings
     settings = replace(settings, cleaner=cleaner or settings.cleaner)
-    stored = read_cleaned(spark, table_location, table_name)
-    is_fully_labelled = F.forall("label_values", lambda value: value.between(0, 1))
-    valid = stored.where(is_fully_labelled)
-    if unknown := [label for label in labels or () if label not in valid.labels]:
-        log.warning("left out, as they are no labels of %s: %s", table_name, unknown)
-    experiment = Experiment.prepare(valid if labels is None else valid.only(labels), test_share, seed)
+    experiment = Experiment.prepare(read_examples(spark, table_location, table_name, labels), test_share, seed)
     chosen, records = classifier.default(settings), {}
     if search:
         results = cross_validate(classifier, experiment, classifier.grid(settings))
