@@ -14,6 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from flaretag.functions import arrays
+
 _CLUSTERING_ROUNDS = 4
 _FIRST_STRETCH, _LONGEST_STRETCH = 64, 4096
 
@@ -88,27 +90,42 @@ class SharedLists:
         order, bounds = self._sorted_list(cluster.anchors.vectors)
         reach, floors = lengths(cluster.anchors.vectors)[cluster.anchor_nos], cluster.low.copy()
         walking, best, products = np.flatnonzero(cluster.low <= cluster.high), np.zeros((3, 0), np.int64), 0
+        walking = walking[np.argsort(cluster.anchor_nos[walking])]
+        kind = _exact_type(reach.max(initial=0) * self._lengths.max(initial=0))
         for start, stop in _stretches(len(order)):
             walking = walking[reach[walking] * bounds[start] >= floors[walking]]
             if not len(walking):
                 break
             anchor_nos, owners = np.unique(cluster.anchor_nos[walking], return_inverse=True)
-            anchors, rows = cluster.anchors.take(anchor_nos), self._rows.take(order[start:stop])
-            scores = _inner_products(anchors.vectors, rows.vectors)[owners]
-            products += len(anchor_nos) * (stop - start)
-
-            in_range = (scores >= floors[walking, None]) & (scores <= cluster.high[walking, None])
-            asking, offered = np.divmod(np.flatnonzero(in_range), stop - start)
-            has_label = anchors.labels[owners[asking]] == rows.labels[offered]
-            is_allowed = (has_label == self._same_label) & (anchors.ids[owners[asking]] != rows.ids[offered])
-            asking, offered = asking[is_allowed], offered[is_allowed]
-            met = np.hstack([best, [walking[asking], scores[asking, offered], rows.ids[offered]]])
+            party = Searches(cluster.anchors.take(anchor_nos), owners, floors[walking], cluster.high[walking])
+            found = self._within_bands(party, self._rows.take(order[start:stop]), kind)
+            products += found.products
+
+            met = np.hstack([best, [walking[found.search_nos], found.scores, found.ids]])
             met = met[:, np.lexsort((met[2], -met[1], met[0]))]
             places = np.arange(met.shape[1]) - np.searchsorted(met[0], met[0])
             best, last = met[:, places < self._limit], met[:, places == self._limit - 1]
             floors[last[0]] = last[1]
         return Found(*best, products)
 
+    def _within_bands(self, party: Searches, rows: Rows, kind: type) -> Found:
+        """All of ``rows`` that each search may take, in no order. The searches are in the order of their anchors.
+
+        A score is first held against the span of all bands of its anchor, and only the few within it against each.
+        """
+        anchors, (_, firsts, counts) = party.anchors, np.unique(party.anchor_nos, return_index=True, return_counts=True)
+        scores = anchors.vectors.astype(kind) @ rows.vectors.astype(kind).T
+        # Rounding a limit cannot move it past a score, since ``kind`` holds every score exactly.
+        lowest = np.minimum.reduceat(party.low, firsts).astype(kind)[:, None]
+        highest = np.maximum.reduceat(party.high, firsts).astype(kind)[:, None]
+        owners, offered = np.divmod(np.flatnonzero((scores >= lowest) & (scores <= highest)), len(rows.ids))
+        has_label = anchors.labels[owners] == rows.labels[offered]
+        askers = counts[owners] * ((has_label == self._same_label) & (anchors.ids[owners] != rows.ids[offered]))
+        owners, offered = owners.repeat(askers), offered.repeat(askers)
+        asking, met = firsts[owners] + arrays.places(askers), scores[owners, offered].astype(np.int64)
+        fits = (met >= party.low[asking]) & (met <= party.high[asking])
+        return Found(asking[fits], met[fits], rows.ids[offered[fits]], scores.size)
+
     def _sorted_list(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows by descending bound on their score with any of the anchors at unit length, and these bounds."""
         members = directions(anchors)
@@ -129,7 +146,6 @@ def _stretches(size: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact: in floating point, which is far faster, as long as no sum can outgrow its 53 bits."""
-    kind = np.float64 if lengths(left).max() * lengths(right).max() < 2.0**52 else np.int64
-    return (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
+def _exact_type(largest_score: float) -> type:
+    """The fastest type that holds every partial sum of an inner product exactly, with a bit to spare."""
+    return np.float32 if largest_score < 2.0**23 else np.float64 if largest_score < 2.0**52 else np.int64

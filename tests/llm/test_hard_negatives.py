@@ -83,6 +83,21 @@ def test_walks_end_early_on_clustered_rows_and_still_find_the_best():
     assert products < 0.15 * len(anchors.ids) * len(rows.ids)
 
 
+@pytest.mark.parametrize("size", [3, 1400, 3000, 1 << 24, 1 << 29])
+def test_several_bands_of_an_anchor_are_exact_for_scores_of_any_size(size):
+    draw = np.random.default_rng(size)
+    rows = Rows(np.arange(300), np.arange(300) % 3, size + draw.integers(-2, 3, (300, 4)))
+    anchor_nos = draw.permutation(np.arange(40) % 8)
+    scores = rows.vectors[anchor_nos] @ rows.vectors.T
+    low, high = np.sort(draw.permuted(scores, axis=1)[:, :2]).T + draw.integers(-1, 2, (2, 40))
+    found = SharedLists(rows, same_label=False, limit=7).walk(Searches(rows.take(np.s_[:8]), anchor_nos, low, high))
+    expected = []
+    for no, own in enumerate(scores):
+        allowed = np.flatnonzero((low[no] <= own) & (own <= high[no]) & (rows.labels != rows.labels[anchor_nos[no]]))
+        expected += [(no, own[id], id) for id in allowed[np.argsort(-own[allowed], kind="stable")][:7]]
+    assert list(zip(found.search_nos, found.scores, found.ids)) == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(0, None, 1)], [(0, [1.0], 1)], [(1, [1.0], 1), (3, [0.5], 2)]])
 def test_tables_without_a_triple_give_no_rows(spark, rows):
     assert mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 2 == 0).count() == 0
