@@ -17,7 +17,7 @@ from flaretag.models.tuning import score
 from flaretag.operators.metrics import label_scores
 from flaretag.operators.tokens import StopWords
 from flaretag.plans.cleaning import CleaningOptions, store_cleaned
-from flaretag.plans.training import SCORES
+from flaretag.plans.training import SCORES, train_classifier
 from flaretag.queries import chains, cleaning, inputs, training
 from flaretag.queries.cleaning_sql import CLEANED_TABLE
 from flaretag.queries.deliveries_sql import MERGED_TABLE
@@ -170,3 +170,12 @@ def test_the_loaded_model_applies_the_thresholds_that_did_best_in_training(spark
 )
 def test_empty_tables_give_empty_results(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_training_reports_the_chosen_names_that_are_no_label(spark, tmp_path):
+    messages = spark.range(20).selectExpr("id", "'water' AS message", "string(NULL) AS original", "'news' AS genre")
+    table, model = str(tmp_path / "table"), str(tmp_path / "model")
+    store_cleaned(messages, spark.range(20).selectExpr("id", "'road-0;water-1' AS categories"), table)
+    result = train_classifier(spark, table, model, labels=["fire", "water"], search=False)
+    assert result.unknown_labels == ["fire"] and tuples(result.scores.select("label", "f1")) == [("water", 1.0)]
+    assert load_classifier(spark, model).labels == ("water",)
