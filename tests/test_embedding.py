@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flaretag.models.embedding import EmbeddingSettings, EmbeddingTrainer, descend, learn_word_vectors
+from flaretag.operators.sums import weighted_mean_vectors
 from flaretag.plans.training import train_embedding
 from flaretag.queries import embeddings
 from flaretag.queries.embeddings_sql import SKIPGRAM_PAIR_COUNTS
@@ -157,3 +158,24 @@ def test_waves_cover_the_same_pairs_and_learn_more_in_a_pass(spark, small_dir):
 
     at_once, in_waves = loss_after_a_pass(10**6), loss_after_a_pass(150)
     assert in_waves[:3] == at_once[:3] and in_waves["loss"] < at_once["loss"]
+
+
+def test_the_vectors_sent_back_in_a_pass_do_not_multiply_with_the_tasks(spark, monkeypatch):
+    words = "transform(sequence(1, 15), no -> concat('w', id % 20, 'x', pmod(hash(id, no), 10)))"
+    messages, sent = spark.range(800).selectExpr("id", f"array_join({words}, ' ') AS message"), []
+    many_tasks = EmbeddingSettings(dimensions=8, subsample=False, rows_per_task=100)
+    untrained = EmbeddingTrainer(messages, many_tasks).loss().first()
+
+    def watch(copies, *arguments, **options):
+        sent.append((copies.count(), exchanged_columns(copies)))
+        return weighted_mean_vectors(copies, *arguments, **options)
+
+    monkeypatch.setattr("flaretag.models.embedding.weighted_mean_vectors", watch)
+    monkeypatch.setattr("flaretag.models.embedding._SPARE_COPY_BYTES", 0)
+    trainer = EmbeddingTrainer(messages, many_tasks)
+    assert tuple(trainer.loss().first()) == pytest.approx(tuple(untrained))
+    trainer.train_pass()
+
+    trained = trainer.loss().first()
+    assert sent == [(2 * 201, set())]
+    assert trained[1:3] == untrained[1:3] and trained["loss"] < untrained["loss"] and trainer.vectors().count() == 200
