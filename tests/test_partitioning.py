@@ -171,3 +171,11 @@ def test_waves_are_even_hold_every_row_once_and_scan_only_their_own_files(spark)
     assert list(map(len, contents)) == pytest.approx([2000] * 3, rel=0.1)
     assert_same_rows([row for wave in contents for row in wave], spark.range(6000))
     assert "PartitionFilters: [isnotnull(wave_no" in physical_plan(waves[0])
+
+
+def test_task_sums_of_many_parts_are_added_where_they_arise(spark, monkeypatch):
+    parts = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, parts)
+    monkeypatch.setattr(type(rows), "repartition", None)
+    result = TaskSums(rows, fan_in=max(parts - 1, 2)).of_batches(lambda batch: np.array([len(batch)]), np.zeros(1))
+    assert result.tolist() == [1000]
