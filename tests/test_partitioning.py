@@ -179,3 +179,11 @@ def test_task_sums_of_many_parts_are_added_where_they_arise(spark, monkeypatch):
     monkeypatch.setattr(type(rows), "repartition", None)
     result = TaskSums(rows, fan_in=max(parts - 1, 2)).of_batches(lambda batch: np.array([len(batch)]), np.zeros(1))
     assert result.tolist() == [1000]
+
+
+def test_blocks_do_not_fetch_the_commonest_entries_of_a_large_table(spark):
+    with settings(spark, {BROADCAST_BYTES: 100}):
+        translated = squares_of_keys(spark)
+    assert_squares(translated)
+    plan = physical_plan(translated)
+    assert "CoGroups" in plan and "LeftAnti" in plan
