@@ -1,12 +1,14 @@
 """Neighbour searches against a brute-force matrix product."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from flaretag.operators.cell_index import IndexSettings
-from flaretag.operators.neighbours import exact_neighbours
+from flaretag.operators.neighbours import closest, exact_neighbours
 from flaretag.operators.similarity import word_neighbours
 from flaretag.plans.searching import REJECTED, answer_searches
 from flaretag.queries.vectors import approx_similar_messages, approx_word_neighbours
@@ -133,3 +135,15 @@ def test_rejected_searches_are_stored_with_their_reason(spark, awkward_dir, tmp_
     assert not answer_searches(searches, vectors, str(tmp_path)).isEmpty()
     rejected = Store(spark, str(tmp_path)).read(REJECTED)
     assert_same_rows(rejected, [(4, "empty"), (5, "unknown_word"), (6, "unknown_word")])
+
+
+def test_the_nearest_center_is_found_with_one_working_copy_of_the_scores():
+    rows, centers = np.random.default_rng(6).integers(-3, 4, size=(2, 1000, 4)) / 8
+    tracemalloc.start()
+    try:
+        nearest, _ = closest(rows, centers, 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    scores = rows @ centers.T
+    assert np.array_equal(nearest.ravel(), scores.argmax(axis=1)) and peak < 2.5 * scores.nbytes
