@@ -4,9 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from flaretag.functions import arrays
+from flaretag.models import perceptron
 from flaretag.models.perceptron import ACTIVATIONS, Perceptron, PerceptronSettings, Training, train_perceptrons
 from flaretag.queries.cleaning_sql import CLEANED_TABLE
 from flaretag.queries.training import network_early_stopping
+from flaretag.session import checkpoint
 from tests.support import run_sql, tuples
 
 
@@ -87,3 +90,18 @@ def test_each_wave_starts_from_the_one_before_and_an_empty_one_changes_nothing(q
     single, padded, triple = (train_perceptrons(waves, 2, 4, one_epoch)[0].network for waves in layouts)
     errors = [(network.predict(quadrants[1]) != quadrants[2]).sum() for network in (single, triple)]
     assert padded.parameters == pytest.approx(single.parameters) and errors[1] < errors[0]
+
+
+def stored_batch_bytes(spark, monkeypatch, rows):
+    """The sizes of the batches in which a task reads all that training on rows of 100 numbers has stored."""
+    stored = []
+    monkeypatch.setattr(perceptron, "checkpoint", lambda table: stored.append(checkpoint(table)) or stored[-1])
+    columns = "array_repeat(float(id % 2), 99) AS vector", "array(int(id % 2)) AS label_values"
+    train_perceptrons(spark.range(0, rows, 1, 1).selectExpr(*columns), 99, 1, [PerceptronSettings((2,), max_epochs=1)])
+    sizes = (arrays.map_batches(table, lambda batch: {"size": [batch.nbytes]}, "size bigint") for table in stored)
+    return [size for table in sizes for (size,) in tuples(table)]
+
+
+def test_a_task_with_many_examples_reads_them_in_small_batches(spark, monkeypatch):
+    sizes = stored_batch_bytes(spark, monkeypatch, 80_000)
+    assert sum(sizes) >= 80_000 * 400 and max(sizes) < 11 << 20
