@@ -105,3 +105,7 @@ def stored_batch_bytes(spark, monkeypatch, rows):
 def test_a_task_with_many_examples_reads_them_in_small_batches(spark, monkeypatch):
     sizes = stored_batch_bytes(spark, monkeypatch, 80_000)
     assert sum(sizes) >= 80_000 * 400 and max(sizes) < 11 << 20
+
+
+def test_examples_are_stored_only_once(spark, monkeypatch):
+    assert sum(stored_batch_bytes(spark, monkeypatch, 1000)) == pytest.approx(1000 * 400, rel=0.05)
