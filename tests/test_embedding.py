@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -179,3 +180,18 @@ def test_the_vectors_sent_back_in_a_pass_do_not_multiply_with_the_tasks(spark, m
     trained = trainer.loss().first()
     assert sent == [(2 * 201, set())]
     assert trained[1:3] == untrained[1:3] and trained["loss"] < untrained["loss"] and trainer.vectors().count() == 200
+
+
+def test_passes_leave_no_copies_of_the_vectors_on_the_local_disks(spark):
+    messages = spark.range(4000).selectExpr("id", "concat('w', id % 2000, ' w', id div 2) AS message")
+    trainer = EmbeddingTrainer(messages, EmbeddingSettings(subsample=False))
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    for _ in range(2):
+        trainer.train_pass()
+    left_bytes = sum(file.stat().st_size for file in shuffle_files() - before if file.exists())
+    assert left_bytes < 2000 * 100 and trainer.vectors().count() == 2000
