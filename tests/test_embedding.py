@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flaretag.functions import arrays
 from flaretag.models.embedding import EmbeddingSettings, EmbeddingTrainer, descend, learn_word_vectors
 from flaretag.operators.sums import weighted_mean_vectors
 from flaretag.plans.training import train_embedding
@@ -195,3 +197,26 @@ def test_passes_leave_no_copies_of_the_vectors_on_the_local_disks(spark):
         trainer.train_pass()
     left_bytes = sum(file.stat().st_size for file in shuffle_files() - before if file.exists())
     assert left_bytes < 2000 * 100 and trainer.vectors().count() == 2000
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+@pytest.mark.parametrize("dimensions", [3, 4])
+def test_repeated_rows_are_added_exactly_as_one_by_one(dimensions, precision):
+    generator = np.random.default_rng(1)
+    matrix, terms = (generator.normal(size=(rows, dimensions)).astype(precision) for rows in (5, 40))
+    picks, expected = generator.integers(5, size=40), matrix.copy()
+    for pick, term in zip(picks, terms):
+        expected[pick] += term
+    arrays.add_to_rows(matrix, picks, terms)
+    assert np.array_equal(matrix, expected)
+
+
+def test_a_step_builds_no_index_for_every_single_entry():
+    vectors, sides = np.ones((4096, 100), np.float32), np.arange(4096).reshape(2, -1)
+    tracemalloc.start()
+    try:
+        descend(vectors, 1.0, 0.0, sides, np.zeros(2048, np.int8), learning_rate=0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3.5 * vectors.nbytes
