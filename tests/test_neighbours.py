@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from flaretag.operators import cell_index, neighbours, similarity
 from flaretag.operators.cell_index import IndexSettings
 from flaretag.operators.neighbours import closest, exact_neighbours
 from flaretag.operators.similarity import word_neighbours
@@ -14,7 +15,7 @@ from flaretag.plans.searching import REJECTED, answer_searches
 from flaretag.queries.vectors import approx_similar_messages, approx_word_neighbours
 from flaretag.sources.store import Store
 from flaretag.sources.tables import SCHEMAS, read_table
-from tests.support import assert_same_rows, table_rows, tuples, words_of
+from tests.support import assert_same_rows, settings, table_rows, tuples, words_of
 
 FOLDERS = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 
@@ -147,3 +148,27 @@ def test_the_nearest_center_is_found_with_one_working_copy_of_the_scores():
         tracemalloc.stop()
     scores = rows @ centers.T
     assert np.array_equal(nearest.ravel(), scores.argmax(axis=1)) and peak < 2.5 * scores.nbytes
+
+
+def test_a_query_gets_one_list_per_region_and_regions_change_no_answer(spark, monkeypatch):
+    table, words = vector_table(spark, np.random.default_rng(7).normal(size=(1000, 24)))
+    rank, matches, answers = neighbours._rank, [], []
+    monkeypatch.setattr(neighbours, "_rank", lambda found: matches.append(found) or rank(found))
+    for regions, tile_rows in (100, 300), (2, 1000):
+        monkeypatch.setattr(cell_index, "_region_count", lambda *sizes, count=regions: count)
+        monkeypatch.setattr(cell_index, "_TILE_ROWS", tile_rows)
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 200}):
+            answers.append(tuples(word_neighbours(table, index=IndexSettings(cell_rows=10)).drop("score")))
+    assert matches[-1].count() <= 2 * 10 * len(words)
+    assert_same_rows(*answers)
+
+
+def test_only_vectors_with_many_twins_are_shuffled_to_drop_the_surplus(spark, monkeypatch):
+    matrix = np.random.default_rng(8).normal(size=(200, 4))
+    matrix[:20], matrix[20:23] = matrix[0], matrix[20]
+    table, words = vector_table(spark, matrix)
+    top, ranked = similarity.top_per_group, []
+    monkeypatch.setattr(similarity, "top_per_group", lambda rows, *how: ranked.append(rows.count()) or top(rows, *how))
+    kept = similarity._without_surplus_twins(table.withColumnRenamed("word", "candidate"), 3)
+    assert ranked == [20]
+    assert_same_rows(kept.select("candidate"), [(word,) for no, word in enumerate(words) if not 3 <= no < 20])
