@@ -2,7 +2,7 @@
 
 import math
 import re
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -101,6 +101,21 @@ def exchanged_columns(rows):
     return {name for inputs in re.findall(r"Exchange\nInput(.*)", plan) for name in re.findall(r"(\w+)#", inputs)}
 
 
+def shuffle_files(spark):
+    """The files that a local session holds for its shuffles."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+
+def total_bytes(files):
+    """The size of those files that Spark has not dropped in the meantime."""
+    size = 0
+    for file in files:
+        with suppress(FileNotFoundError):
+            size += file.stat().st_size
+    return size
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -18,7 +18,16 @@ from flaretag.queries.terms_sql import VOCABULARY_BY_FREQUENCY
 from flaretag.session import BROADCAST_BYTES
 from flaretag.sources.store import Store
 from flaretag.sources.tables import read_table
-from tests.support import assert_same_rows, exchanged_columns, run_sql, settings, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    exchanged_columns,
+    run_sql,
+    settings,
+    shuffle_files,
+    total_bytes,
+    tuples,
+    write_tables,
+)
 
 
 def cosines(matrix):
@@ -220,3 +229,11 @@ def test_a_step_builds_no_index_for_every_single_entry():
     finally:
         tracemalloc.stop()
     assert peak < 3.5 * vectors.nbytes
+
+
+def test_no_shuffled_copy_of_the_texts_outlasts_the_storing_of_their_shards(spark):
+    messages = spark.range(20_000).selectExpr("id", "concat('w', id % 20, ' w', id % 7) AS message")
+    before = shuffle_files(spark)
+    trainer = EmbeddingTrainer(messages, EmbeddingSettings(dimensions=4, subsample=False))
+    assert total_bytes(shuffle_files(spark) - before) < 20_000
+    assert trainer.loss().first()["positives"] == 2 * 20_000
