@@ -3,7 +3,32 @@
 import threading
 from unittest.mock import Mock
 
+import pytest
+
+from flaretag.models import term_features
+from flaretag.models.forest import ForestSettings
+from flaretag.models.tuning import Experiment
+from flaretag.operators.cleaning import Labelled
+from flaretag.plans.training import compare_forest_layouts
 from flaretag.queries import chains, deliveries
+from tests.support import tuples
+
+STUMPS = ForestSettings(max_depth=1)
+
+
+@pytest.fixture(scope="module")
+def experiment(spark):
+    """One word decides the only label."""
+    message, values = "IF(id % 2 = 0, 'floods', 'roads') AS message", "array(int(id % 2 = 0)) AS label_values"
+    rows = spark.range(0, 200, 1, 1).selectExpr("id", message, "'' AS original", values)
+    return Experiment.prepare(Labelled(rows, ("flooding",)), folds=2)
+
+
+def watch(monkeypatch, owner, name):
+    """A list that gets the arguments of each call of a function or method."""
+    function, calls = getattr(owner, name), []
+    monkeypatch.setattr(owner, name, lambda *arguments: calls.append(arguments) or function(*arguments))
+    return calls
 
 
 def meeting(parties):
@@ -26,3 +51,9 @@ def test_the_first_chain_is_trained_while_the_deliveries_are_merged(spark, awkwa
     monkeypatch.setattr(chains, "saved_tfidf_chain", together(lambda _: "chain"))
     monkeypatch.setattr(chains, "retrain_and_promote", lambda _, *locations: locations)
     assert chains.chain_promotion_job(spark, awkward_dir) == (table.store.location, "chain")
+
+
+def test_both_layouts_learn_from_one_table_of_examples(experiment, monkeypatch):
+    shuffles = watch(monkeypatch, term_features, "shuffle_rows")
+    errors = compare_forest_layouts(experiment, STUMPS).select("layout", "wrong_values")
+    assert len(shuffles) == 1 and sorted(tuples(errors)) == [("label_sets", 0), ("per_label", 0)]
