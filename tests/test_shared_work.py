@@ -1,14 +1,16 @@
 """Training jobs do nothing twice, and run the steps that do not need each other side by side."""
 
 import threading
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
 
 from flaretag.models import term_features
-from flaretag.models.forest import ForestSettings
-from flaretag.models.tuning import Experiment
+from flaretag.models.forest import Forest, ForestSettings
+from flaretag.models.tuning import Experiment, score
 from flaretag.operators.cleaning import Labelled
+from flaretag.operators.tokens import TextCleaner
 from flaretag.plans.training import compare_forest_layouts
 from flaretag.queries import chains, deliveries
 from tests.support import tuples
@@ -57,3 +59,14 @@ def test_both_layouts_learn_from_one_table_of_examples(experiment, monkeypatch):
     shuffles = watch(monkeypatch, term_features, "shuffle_rows")
     errors = compare_forest_layouts(experiment, STUMPS).select("layout", "wrong_values")
     assert len(shuffles) == 1 and sorted(tuples(errors)) == [("label_sets", 0), ("per_label", 0)]
+
+
+def is_all_right(model, data):
+    return all(actual == predicted for actual, predicted in tuples(score(model, data).rows))
+
+
+def test_a_fit_cleans_each_text_once(experiment, monkeypatch):
+    cleanings = watch(monkeypatch, TextCleaner, "tokenize")
+    model = Forest.fit(experiment.train, replace(STUMPS, cleaner=TextCleaner(stem=True)))
+    assert len(cleanings) == 1 and sorted(tuples(model.features.vocabulary.select("term"))) == [("flood",), ("road",)]
+    assert is_all_right(model, experiment.test)
