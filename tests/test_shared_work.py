@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from flaretag.models import term_features
+from flaretag.models import forest, term_features
 from flaretag.models.forest import Forest, ForestSettings
 from flaretag.models.tuning import Experiment, score
 from flaretag.operators.cleaning import Labelled
@@ -70,3 +70,11 @@ def test_a_fit_cleans_each_text_once(experiment, monkeypatch):
     model = Forest.fit(experiment.train, replace(STUMPS, cleaner=TextCleaner(stem=True)))
     assert len(cleanings) == 1 and sorted(tuples(model.features.vocabulary.select("term"))) == [("flood",), ("road",)]
     assert is_all_right(model, experiment.test)
+
+
+def test_forests_over_different_tokens_grow_side_by_side(experiment, monkeypatch):
+    monkeypatch.setattr(forest, "grow_forests", meeting(2)(forest.grow_forests))
+    settings = [STUMPS, replace(STUMPS, cleaner=TextCleaner())]
+    models = Forest.fit_all(experiment.train, settings)
+    assert [model.settings for model in models] == settings
+    assert all(is_all_right(model, experiment.test) for model in models)
