@@ -12,7 +12,7 @@ from flaretag.models.tuning import Experiment, score
 from flaretag.operators.cleaning import Labelled
 from flaretag.operators.tokens import TextCleaner
 from flaretag.plans.training import compare_forest_layouts
-from flaretag.queries import chains, deliveries
+from flaretag.queries import chains, deliveries, training
 from tests.support import tuples
 
 STUMPS = ForestSettings(max_depth=1)
@@ -78,3 +78,12 @@ def test_forests_over_different_tokens_grow_side_by_side(experiment, monkeypatch
     models = Forest.fit_all(experiment.train, settings)
     assert [model.settings for model in models] == settings
     assert all(is_all_right(model, experiment.test) for model in models)
+
+
+def test_the_first_forest_is_grown_while_the_deliveries_are_merged(spark, awkward_dir, monkeypatch):
+    together, table, model = meeting(2), Mock(), Mock()
+    monkeypatch.setattr(deliveries, "merged_table", together(lambda *_: table))
+    monkeypatch.setattr(Forest, "fit", together(lambda _: model))
+    monkeypatch.setattr(training, "retrain_and_promote", lambda _, *locations: locations)
+    locations = training.retrain_and_promote_job(spark, awkward_dir)
+    assert locations == (table.store.location, model.save.call_args.args[0].location)
