@@ -5,6 +5,7 @@ from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
+from pyspark import SparkContext
 
 from flaretag.models import forest, term_features
 from flaretag.models.forest import Forest, ForestSettings
@@ -87,3 +88,11 @@ def test_the_first_forest_is_grown_while_the_deliveries_are_merged(spark, awkwar
     monkeypatch.setattr(training, "retrain_and_promote", lambda _, *locations: locations)
     locations = training.retrain_and_promote_job(spark, awkward_dir)
     assert locations == (table.store.location, model.save.call_args.args[0].location)
+
+
+def test_all_batches_share_one_broadcast_of_the_trees_until_it_is_released(experiment, monkeypatch):
+    model, sent = Forest.fit(experiment.train, STUMPS), watch(monkeypatch, SparkContext, "broadcast")
+    for broadcasts in (1, 2):
+        assert is_all_right(model, experiment.train) and is_all_right(model, experiment.test)
+        assert sum(value is model.forests for _, value in sent) == broadcasts
+        model.release()
