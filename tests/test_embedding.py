@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flaretag.functions import arrays
+from flaretag.models import embedding
 from flaretag.models.embedding import EmbeddingSettings, EmbeddingTrainer, descend, learn_word_vectors
 from flaretag.operators.sums import weighted_mean_vectors
 from flaretag.plans.training import train_embedding
@@ -237,3 +238,17 @@ def test_no_shuffled_copy_of_the_texts_outlasts_the_storing_of_their_shards(spar
     trainer = EmbeddingTrainer(messages, EmbeddingSettings(dimensions=4, subsample=False))
     assert total_bytes(shuffle_files(spark) - before) < 20_000
     assert trainer.loss().first()["positives"] == 2 * 20_000
+
+
+def test_the_header_that_goes_with_every_vector_has_no_null_lists(spark):
+    shards = spark.range(0, 1, 1, 1).selectExpr("id AS shard_id", "array(array(1)) indices", "array(7L) text_seed")
+    assert tuples(embedding._with_headers(shards)) == [(None, [], []), (0, [[1]], [7])]
+
+
+def test_a_step_adds_only_repeated_words_entry_by_entry(monkeypatch):
+    added, add_to_rows = [], arrays.add_to_rows
+    monkeypatch.setattr(arrays, "add_to_rows", lambda *given: added.extend(given[1]) or add_to_rows(*given))
+    vectors = np.eye(5, dtype=np.float32)
+    descend(vectors, 1.0, 0.0, np.array([[0, 0, 3], [1, 2, 4]]), np.ones(3, np.int8), learning_rate=1.0)
+    quarters = [[4, 1, 1, 0, 0], [2, 4, 0, 0, 0], [2, 0, 4, 0, 0], [0, 0, 0, 4, 2], [0, 0, 0, 2, 4]]
+    assert added == [0] and (4 * vectors).tolist() == quarters

@@ -1,6 +1,7 @@
 """Training jobs do nothing twice, and run the steps that do not need each other side by side."""
 
 import threading
+import time
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -96,3 +97,20 @@ def test_all_batches_share_one_broadcast_of_the_trees_until_it_is_released(exper
         assert is_all_right(model, experiment.train) and is_all_right(model, experiment.test)
         assert sum(value is model.forests for _, value in sent) == broadcasts
         model.release()
+
+
+def test_the_first_export_is_verified_while_the_other_model_trains(spark, awkward_dir, monkeypatch):
+    scored, deadline = spark.sparkContext.accumulator(0), time.monotonic() + 120
+
+    def verify_export(*_):
+        return spark.range(0, 1, 1, 1).mapInArrow(lambda batches: scored.add(1) or batches, "id bigint")
+
+    def fit_slowly(_):
+        while not scored.value:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    monkeypatch.setattr(training.inputs, "experiment", Mock())
+    monkeypatch.setattr(training, "KINDS", {"quick": Mock(), "slow": Mock(fit=fit_slowly)})
+    monkeypatch.setattr(training.scoring, "verify_export", verify_export)
+    assert training.model_reload_predictions(spark, awkward_dir).count() == 2
